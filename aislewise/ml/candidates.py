@@ -1,20 +1,20 @@
 """Which products are worth scoring for a customer: the best sellers of the departments they use most."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.ml.features import CUSTOMER_FEATURES
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.ranking import top_per_group
 from aislewise.session import materialize
 
 # Customers with the same main departments share a pool. They are cut into blocks of about this size, each
-# with its own copy of the pool, so that neither a popular pool nor the catalog has to fit anywhere whole.
+# with its own copy of the pool, so that a popular pool is worked on by many tasks and nothing is broadcast.
 CUSTOMERS_PER_BLOCK = 256
-BLOCKS_PER_TASK = 64
+BLOCKS_PER_TASK = 128
 
 
 @dataclass(frozen=True)
@@ -28,62 +28,71 @@ class PoolRules:
 USUAL_POOL = PoolRules()
 
 
-def _best_first(entries: Column, size: int) -> Column:
-    return F.slice(F.sort_array(entries), 1, size)
+def _pools(choices: DataFrame, products: DataFrame, rules: PoolRules, carried: Sequence[Column]) -> DataFrame:
+    """Add ``pool`` and ``used_fallback`` to each distinct choice of ``main_departments``."""
 
+    def best_first(entries: Column) -> Column:
+        return F.slice(F.sort_array(entries), 1, rules.size)
 
-def _pools(choices: DataFrame, products: DataFrame, rules: PoolRules) -> DataFrame:
-    """Add ``pool`` and ``used_fallback`` to each distinct choice of ``main_departments``."""
     best_selling = [F.desc("line_count"), "product_id"]
-    entry = F.struct((-F.col("line_count")).alias("minus_lines"), "product_id", "product_name", "avg_cart_position")
+    entries = F.collect_list(F.struct((-F.col("line_count")).alias("minus_lines"), "product_id", "product_name", *carried))
     shelves = top_per_group(products, ["department"], best_selling, rules.size, "place")
-    shelves = shelves.groupBy("department").agg(_best_first(F.collect_list(entry), rules.size).alias("shelf"))
-    overall = products.orderBy(*best_selling).limit(rules.size).agg(_best_first(F.collect_list(entry), rules.size))
+    shelves = shelves.groupBy("department").agg(best_first(entries).alias("shelf"))
+    overall = products.orderBy(*best_selling).limit(rules.size).agg(best_first(entries))
 
     departments = choices.withColumn("department", F.explode_outer("main_departments"))
     merged = lookup_join(departments, shelves, "department", "left").groupBy(*choices.columns)
-    pools = merged.agg(_best_first(F.flatten(F.collect_list("shelf")), rules.size).alias("pool"))
+    pools = merged.agg(best_first(F.flatten(F.collect_list("shelf"))).alias("pool"))
     too_small = F.array_size("pool") < rules.minimum
     return pools.withColumns(
         {"used_fallback": too_small, "pool": F.when(too_small, overall.scalar()).otherwise(F.col("pool"))}
     )
 
 
-def candidate_blocks(profiles: DataFrame, products: DataFrame, rules: PoolRules = USUAL_POOL) -> DataFrame:
-    """One row per block: its ``customers``, the ``pool`` they share, best seller first, and ``used_fallback``."""
-    main = F.sort_array(F.slice("departments", 1, rules.main_departments))
-    customers = profiles.select("user_id", *CUSTOMER_FEATURES, "top_products", main.alias("main_departments"))
-    choices = customers.groupBy("main_departments").agg(F.ceil(F.count("*") / CUSTOMERS_PER_BLOCK).alias("blocks"))
-    choices = materialize(choices)
+def candidate_blocks(
+    profiles: DataFrame,
+    products: DataFrame,
+    rules: PoolRules = USUAL_POOL,
+    of_customer: Sequence[Column] = (),
+    of_product: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per block: its ``customers``, the ``pool`` they share, best seller first, and ``used_fallback``.
 
-    # A block is small to store and heavy to work on, so the number of tasks is not left to its size in bytes.
+    ``of_customer`` and ``of_product`` are further columns to carry in the entries of the two lists.
+    """
+    customers = profiles.select(
+        F.sort_array(F.slice("departments", 1, rules.main_departments)).alias("main_departments"),
+        F.struct("user_id", "top_products", *of_customer).alias("customer"),
+    )
+    blocks = F.ceil(F.count("*") / CUSTOMERS_PER_BLOCK).alias("blocks")
+    choices = materialize(customers.groupBy("main_departments").agg(blocks))
+
+    # These rows are small to store and heavy to work on, so the number of tasks is not left to their size in bytes.
     block_count = choices.agg(F.sum("blocks")).first()[0] or 0
     tasks = max(profiles.sparkSession.sparkContext.defaultParallelism, math.ceil(block_count / BLOCKS_PER_TASK))
     block = ["main_departments", "block"]
     members = (
         lookup_join(customers, choices, "main_departments")
-        .withColumn("block", F.pmod(F.xxhash64("user_id"), F.col("blocks")))
+        .withColumn("block", F.pmod(F.xxhash64("customer.user_id"), F.col("blocks")))
         .repartition(tasks, *block)
         .groupBy(*block)
-        .agg(F.collect_list(F.struct("user_id", *CUSTOMER_FEATURES, "top_products")).alias("customers"))
+        .agg(F.collect_list("customer").alias("customers"))
+    )
+    copies = (
+        _pools(choices.repartition(tasks, "main_departments"), products, rules, of_product)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .repartition(tasks, *block)
     )
-    copies = _pools(choices, products, rules).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return members.join(copies.repartition(tasks, *block).hint("merge"), block).select("customers", "pool", "used_fallback")
+    return copies.join(members.hint("shuffle_hash"), block).select("customers", "pool", "used_fallback")
 
 
 def candidates(profiles: DataFrame, products: DataFrame, rules: PoolRules = USUAL_POOL) -> DataFrame:
-    """One row per customer and pool product that is not one of their favourites, with the base features.
+    """One row per customer and pool product that is not one of their favourites.
 
     ``pool_rank`` is given before the favourites are removed, and nothing takes their place.
     """
     customers = candidate_blocks(profiles, products, rules).select(F.inline("customers"), "pool", "used_fallback")
     pairs = customers.select("*", F.posexplode("pool").alias("place", "product"))
     return pairs.where(~F.array_contains("top_products", F.col("product.product_name"))).select(
-        "user_id",
-        "product.product_id",
-        (F.col("place") + 1).alias("pool_rank"),
-        "used_fallback",
-        *CUSTOMER_FEATURES,
-        (-F.col("product.minus_lines")).alias("product_lines"),
-        "product.avg_cart_position",
+        "user_id", "product.product_id", (F.col("place") + 1).alias("pool_rank"), "used_fallback"
     )

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.ml.features import BASE_FEATURES, CUSTOMER_FEATURES, product_features
 from aislewise.ml.sampling import SEED, sample, ticket
 from aislewise.operators.joins import lookup_join
+from aislewise.session import materialize
 
 
 @dataclass(frozen=True)
@@ -53,40 +54,30 @@ def positive_examples(profiles: DataFrame, products: DataFrame, rules: ExampleRu
     return resolved.select("user_id", "favourite_rank", *_EXAMPLE_COLUMNS, F.lit(1).alias("label"))
 
 
-def _outside_favourites(profiles: DataFrame, few_products: DataFrame) -> DataFrame:
-    """Add ``eligible``: a list of those of a fixed number of products that are not the customer's favourites."""
-    entries = product_features(few_products, "product_name").agg(F.sort_array(F.collect_list(F.struct("*"))))
-    eligible = F.filter("eligible", lambda product: ~F.array_contains("top_products", product["product_name"]))
-    return profiles.withColumn("eligible", entries.scalar()).withColumn("eligible", eligible)
-
-
-def _distinct_places(size: Column, draws: int, seed: int) -> list[Column]:
-    """Uniform draws without replacement from 0 to ``size`` - 1. Each is made among the places still free."""
-    places: list[Column] = []
-    for taken in range(draws):
-        free = F.pmod(ticket(seed, f"popular {taken}", "user_id"), F.when(size > taken, size - taken)).cast("int")
-        used = F.sort_array(F.array(*places).cast("array<int>"))
-        places.append(F.aggregate(used, free, lambda place, other: place + (place >= other).cast("int")))
-    return places
-
-
 def popular_negatives(profiles: DataFrame, products: DataFrame, rules: ExampleRules = USUAL_RULES) -> DataFrame:
-    """Label 0 for best sellers outside a customer's favourites, drawn for each customer on their own.
+    """Label 0 for best sellers outside a customer's favourites, drawn without replacement for each customer.
 
-    The draws are positions in a list, so customers are never paired with the whole pool.
+    A draw is a position in the list of names that are left, so customers are never paired with the whole pool.
     """
-    customers = _outside_favourites(profiles, popular_pool(products, rules.pool_size))
-    places = _distinct_places(F.array_size("eligible"), rules.popular_draws, rules.seed)
-    drawn = F.posexplode(F.array(*[F.get("eligible", place) for place in places])).alias("draw", "product")
-    draws = customers.select("user_id", *CUSTOMER_FEATURES, drawn).where(F.col("product").isNotNull())
-    draws = draws.select("*", "product.*")
-    return draws.select("user_id", (F.col("draw") + 1).alias("draw_no"), *_EXAMPLE_COLUMNS, F.lit(0).alias("label"))
+    pool = materialize(product_features(popular_pool(products, rules.pool_size), "product_name"))
+    names = pool.agg(F.sort_array(F.collect_list("product_name"))).scalar()
+    customers = profiles.withColumn("left", F.array_except(names, "top_products"))
+    draws = [f"draw_{number}" for number in range(rules.popular_draws)]
+    for draw in draws:
+        place = F.pmod(ticket(rules.seed, draw, "user_id"), F.greatest(F.array_size("left"), F.lit(1)))
+        customers = customers.withColumn(draw, F.get("left", place.cast("int")))
+        customers = customers.withColumn("left", F.array_remove("left", F.col(draw)))
+    drawn = customers.select("user_id", *CUSTOMER_FEATURES, F.posexplode(F.array(*draws)).alias("place", "product_name"))
+    return lookup_join(drawn, pool, "product_name").select(
+        "user_id", (F.col("place") + 1).alias("draw_no"), *_EXAMPLE_COLUMNS, F.lit(0).alias("label")
+    )
 
 
 def random_negatives(profiles: DataFrame, products: DataFrame, rules: ExampleRules = USUAL_RULES) -> DataFrame:
     """Label 0 for a few random products, the same for all customers. A favourite is dropped, not drawn again."""
-    customers = _outside_favourites(profiles, sample(products, "product_id", rules.random_draws, rules.seed))
-    pairs = customers.select("user_id", *CUSTOMER_FEATURES, F.inline("eligible"))
+    drawn = sample(product_features(products, "product_name"), "product_id", rules.random_draws, rules.seed)
+    customers = profiles.withColumn("drawn", drawn.agg(F.collect_list(F.struct("*"))).scalar())
+    pairs = customers.select("*", F.inline_outer("drawn")).where(~F.array_contains("top_products", F.col("product_name")))
     return pairs.select("user_id", *_EXAMPLE_COLUMNS, F.lit(0).alias("label"))
 
 

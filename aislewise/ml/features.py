@@ -106,5 +106,9 @@ class Scaling:
     def z_score(self, name: str) -> Column:
         return (F.col(name).cast("double") - F.lit(self.means[name])) / F.lit(self.deviations[name])
 
+    def model_inputs(self, columns: Sequence[str]) -> list[Column]:
+        """Features as a model gets them. One that cannot be computed counts as average."""
+        return [F.coalesce(self.z_score(name), F.lit(0.0)).alias(name) for name in columns]
+
     def apply(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: self.z_score(name) for name in self.means})

@@ -1,25 +1,41 @@
 """Recommendations: each customer's candidates, ranked by the reorder model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.errors import InvalidDataError
-from aislewise.ml.candidates import USUAL_POOL, PoolRules, candidates
-from aislewise.ml.reorder_model import ReorderModel
+from aislewise.ml.block_scoring import RANKED, rank_blocks
+from aislewise.ml.candidates import USUAL_POOL, PoolRules, candidate_blocks
+from aislewise.ml.features import CUSTOMER_FEATURES, PRODUCT_FEATURES, customer_derived, product_derived
+from aislewise.ml.reorder_model import SERVING_POPULARITY_DIVISOR, ReorderModel
 from aislewise.operators.joins import lookup_join
-from aislewise.operators.ranking import ordered_list, top_per_group
+from aislewise.operators.ranking import ordered_list
 from aislewise.operators.requests import LONGEST_LIST, SHORTEST_LIST, USUAL_LIST, parse_requests
+from aislewise.session import materialize
 
 # A list whose mean score is above these is graded good, or medium.
 GOOD_SCORE, MEDIUM_SCORE = 0.5, 0.3
 
 
 def best_candidates(
-    model: ReorderModel, profiles: DataFrame, products: DataFrame, length: int, rules: PoolRules = USUAL_POOL
+    model: ReorderModel,
+    profiles: DataFrame,
+    products: DataFrame,
+    length: int,
+    rules: PoolRules = USUAL_POOL,
+    popularity_divisor: float = SERVING_POPULARITY_DIVISOR,
 ) -> DataFrame:
     """Score all candidates of every customer and keep the ``length`` best, ties going to the lower product id."""
-    scored = model.score(candidates(profiles, products, rules)).select("user_id", "product_id", "probability")
-    return top_per_group(scored, ["user_id"], [F.desc("probability"), "product_id"], length, "rec_rank")
+    blocks = candidate_blocks(
+        profiles.withColumns(customer_derived()),
+        products.withColumn("product_lines", F.col("line_count")).withColumns(product_derived(popularity_divisor)),
+        rules,
+        of_customer=model.scaling.model_inputs([*CUSTOMER_FEATURES, *customer_derived()]),
+        of_product=model.scaling.model_inputs([*PRODUCT_FEATURES, *product_derived(popularity_divisor)]),
+    )
+    return blocks.drop("used_fallback").mapInArrow(partial(rank_blocks, leaves=model.leaves, length=length), RANKED)
 
 
 def recommend(
@@ -32,8 +48,8 @@ def recommend(
     """The best products for every customer in ``profiles``, with their details from the product mart."""
     if not SHORTEST_LIST <= length <= LONGEST_LIST:
         raise InvalidDataError(f"a list holds {SHORTEST_LIST} to {LONGEST_LIST} products, not {length}")
-    detailed = lookup_join(best_candidates(model, profiles, products, length, rules), products, "product_id")
-    return detailed.select(
+    best = materialize(best_candidates(model, profiles, products, length, rules))
+    return lookup_join(best, products, "product_id").select(
         *["user_id", "rec_rank", "product_id", "product_name", "department", "aisle", "probability"],
         F.col("line_count").alias("product_lines"),
         F.col("reorder_pct").alias("product_reorder_pct"),
@@ -52,7 +68,8 @@ def grade_lists(recommendations: DataFrame) -> DataFrame:
     """Summarize each customer's scores and grade the list good, medium or poor."""
     lists = recommendations.groupBy("user_id").agg(
         F.count("*").cast("int").alias("recommendation_count"),
-        F.avg("probability").alias("mean_score"),
+        # Summing ten equal doubles can end a last digit outside their range.
+        F.least(F.greatest(F.avg("probability"), F.min("probability")), F.max("probability")).alias("mean_score"),
         F.max("probability").alias("max_score"),
         F.min("probability").alias("min_score"),
     )
@@ -66,7 +83,7 @@ def answer_requests(requests: DataFrame, model: ReorderModel, profiles: DataFram
     Only customers who were asked for are scored, and each of them once, however many requests name them.
     """
     asked = parse_requests(requests)
-    customers = profiles.join(asked.select("user_id").distinct(), "user_id", "left_semi")
+    customers = materialize(profiles.join(asked.select("user_id").distinct(), "user_id", "left_semi"))
     lists = as_lists(best_candidates(model, customers, products, LONGEST_LIST))
     known = customers.select("user_id", F.lit("ok").alias("status")).join(lists, "user_id", "left")
     ids, scores = (F.coalesce(F.slice(name, 1, F.col("list_length")), F.array()) for name in lists.columns[1:])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from aislewise.errors import InvalidDataError, MissingDataError
 from aislewise.functions.times import utc_now
 from aislewise.ml import metrics
+from aislewise.ml.block_scoring import Leaves
 from aislewise.ml.examples import EXAMPLE_KEY, USUAL_RULES, ExampleRules, class_balance, training_set
 from aislewise.ml.features import FEATURES, Scaling, impute_medians, with_derived_features
 from aislewise.ml.sampling import SEED, TEST, TRAIN, in_fixed_order, sample, stratified_split
@@ -51,6 +53,14 @@ class ReorderModel:
     forest: RandomForestClassificationModel
     scaling: Scaling
     metadata: dict
+    saved_forest: Folder | None = None
+
+    @cached_property
+    def leaves(self) -> Leaves:
+        """The forest in the form that scores whole blocks. It is read from the saved files, so load the model first."""
+        if self.saved_forest is None:
+            raise MissingDataError("recommendations need a model that was saved and loaded")
+        return Leaves.from_nodes(self.saved_forest.spark.read.parquet((self.saved_forest / "data").path), FEATURES)
 
     @property
     def training_divisor(self) -> float:
@@ -83,7 +93,8 @@ class ReorderModel:
         scaling, metadata = Scaling(**saved.read_json("scaling.json")), saved.read_json("metadata.json")
         if metadata["feature_names"] != list(FEATURES):
             raise InvalidDataError(f"the model in {saved.path} was trained on other features")
-        return cls(RandomForestClassificationModel.load((saved / "forest").require("forest").path), scaling, metadata)
+        forest = (saved / "forest").require("forest")
+        return cls(RandomForestClassificationModel.load(forest.path), scaling, metadata, forest)
 
 
 @dataclass(frozen=True)
@@ -138,13 +149,8 @@ def train(profiles: DataFrame, products: DataFrame, settings: TrainingSettings =
     return Training(replace(model, metadata=metadata), scored, report)
 
 
-def model_input(scaling: Scaling, name: str) -> Column:
-    """A feature as the forest sees it. One that cannot be computed counts as average."""
-    return F.coalesce(scaling.z_score(name), F.lit(0.0))
-
-
 def _feature_vector(scaling: Scaling) -> Column:
-    return array_to_vector(F.array(*[model_input(scaling, name) for name in FEATURES]))
+    return array_to_vector(F.array(*scaling.model_inputs(FEATURES)))
 
 
 def _fit_forest(rows: DataFrame, scaling: Scaling, settings: TrainingSettings) -> RandomForestClassificationModel:

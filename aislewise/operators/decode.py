@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.json_text import object_members, parse_object
 from aislewise.functions.text import unsigned_number
-from aislewise.schemas import LINE_NUMBERS
+from aislewise.schemas import LINE_NUMBERS, MESSAGE_KEY
+from aislewise.session import spread
 
 OK = "ok"
 ID_FIELDS = ("order_id", "product_id")
@@ -18,13 +19,13 @@ LARGEST_OPTIONAL_VALUE = 255
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. A later filter on a plain column would compute it again for every mention."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_members(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
     """Add ``members``: a struct of those members as text, null unless ``text`` is one strict JSON object."""
-    parsed = with_column_once(rows, "members", parse_object(text, members))
-    return parsed.withColumn("members", object_members(F.col("members")))
+    parsed = with_column_once(rows.withColumn("_text", text), "members", parse_object(F.col("_text"), members))
+    return parsed.withColumn("members", object_members(F.col("members"))).drop("_text")
 
 
 def with_line_members(rows: DataFrame, text: Column) -> DataFrame:
@@ -60,8 +61,9 @@ def validate_members(rows: DataFrame, unreadable: Column) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``status`` and the order line that each message's ``payload`` holds. Works on a table and on a stream."""
-    return validate_members(with_line_members(messages, F.col("payload").cast("string")), F.lit("bad_json"))
+    """Add ``status`` and the order line that each message's ``payload`` holds."""
+    parsed = with_line_members(spread(messages, *MESSAGE_KEY), F.col("payload").cast("string"))
+    return validate_members(parsed, F.lit("bad_json"))
 
 
 def encode_line() -> Column:

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+
+from aislewise.session import estimated_bytes
 
 # A key is hot if it holds more than this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
@@ -18,7 +19,7 @@ _SALT = "_salt"
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -45,11 +46,15 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, keys, how)
 
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]).isin(hot)
-    # Unlike a random salt, the partition number is the same when a lost task is run again.
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    is_hot, home = key_hash.isin(hot), F.pmod(key_hash, F.lit(tasks)).cast("int")
+    # Unlike a random salt, the number of the input partition is the same when a lost task is run again.
+    salted = rows.withColumn(_SALT, F.when(is_hot, (home + F.spark_partition_id()) % tasks).otherwise(home))
+    every_task = F.sequence(F.lit(0), F.lit(tasks - 1))
+    copies = lookup.withColumn(_SALT, F.explode(F.when(is_hot, every_task).otherwise(F.array(home))))
+    # The salt is the number of the task. Hashing it would pile some shares of a hot key on top of each other.
+    salted, copies = (side.repartitionById(tasks, _SALT) for side in (salted, copies))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -60,10 +65,7 @@ def narrowed_to(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     uses its index. If the values pass the size check, all other rows are dropped as they are read.
     """
     values = rows.select(column)
-    is_time = isinstance(rows.schema[column].dataType, TimestampType)
-    number = F.unix_micros(column) if is_time else F.col(column)
-    bounds = [F.lit(bound) for bound in values.agg(F.min(number), F.max(number)).first()]
-    in_range = table.where(F.col(column).between(*(map(F.timestamp_micros, bounds) if is_time else bounds)))
+    in_range = table.where(F.col(column).between(*values.agg(F.min(column), F.max(column)).first()))
     if not fits_in_broadcast(values):
         return in_range
     return in_range.join(F.broadcast(values), column, "left_semi").select(*table.columns)

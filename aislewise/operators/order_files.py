@@ -41,16 +41,13 @@ def parse_records(records: DataFrame, header_lines: DataFrame) -> DataFrame:
 
     Every CSV file has its own column order, so its records are joined to the layout of its header line.
     """
-    json_records = with_line_members(records.where(_has_suffix(".json")), F.col("line_text"))
-
-    csv_records = lookup_join(records.where(_has_suffix(".csv")), csv_layouts(header_lines), "file_name", "left")
-    csv_records = with_column_once(csv_records, "fields", csv_fields(_content()))
+    is_json = _has_suffix(".json")
+    rows = lookup_join(records, csv_layouts(header_lines), "file_name", "left")
+    rows = with_line_members(rows, F.when(is_json, F.col("line_text")))
+    rows = with_column_once(rows.withColumn("fields", F.when(~is_json, _content())), "fields", csv_fields(F.col("fields")))
     texts = [
         F.nullif(F.try_element_at("fields", -F.col("from_end")[name]), F.lit("")).alias(name) for name in LINE_FIELDS
     ]
-    csv_records = csv_records.withColumn("members", F.when(F.array_size("fields") == F.col("width"), F.struct(*texts)))
-    csv_fault = F.when(F.col("width").isNull(), NO_HEADER).otherwise("bad_csv")
-
-    columns = [*FILE_LINES.names, "status", *LINE_FIELDS]
-    from_json = validate_members(json_records, F.lit("bad_json")).select(*columns)
-    return from_json.unionByName(validate_members(csv_records, csv_fault).select(*columns))
+    members = F.when(F.array_size("fields") == F.col("width"), F.struct(*texts)).otherwise(F.col("members"))
+    fault = F.when(is_json, "bad_json").when(F.col("width").isNull(), NO_HEADER).otherwise("bad_csv")
+    return validate_members(rows.withColumn("members", members), fault).select(*FILE_LINES.names, "status", *LINE_FIELDS)

@@ -45,7 +45,8 @@ def approx_top_products(facts: DataFrame, limit: int = 200, tracked: int = NAMES
     groups = facts.select(group, "product_name").groupBy("merge_group").agg(sketch.alias("sketch"), F.count("*").alias("n"))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     items = F.call_function("approx_top_k_estimate", merged, F.lit(limit))
-    summary = groups.agg(items.alias("items"), F.sum("n").alias("total_lines"))
+    # With a key, empty input gives no group. Without one, the merge would fail on having no sketch.
+    summary = groups.groupBy(F.lit("all").alias("scope")).agg(items.alias("items"), F.sum("n").alias("total_lines"))
     summary = materialize(summary.where(_is_full_list(limit, "total_lines")))
     if summary.isEmpty():
         exact = sales.top_products(facts, limit).withColumnRenamed("line_count", "estimated_lines")

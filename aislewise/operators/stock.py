@@ -33,7 +33,7 @@ def stock_indicators(facts: DataFrame, stock: DataFrame | None = None, policy: S
     (product_id, on_hand), a product that it lacks having none. Without such a table, it is what the last
     review period's sales leave of the target. ``days_of_cover`` is how long that lasts at the recent pace.
 
-    The status is ``stockout`` if a selling product has nothing left, ``reorder`` at or below the reorder point,
+    The status is ``stockout`` if a selling product has nothing left, ``reorder`` below the reorder point,
     ``overstock`` if stock does not sell or outlasts ``overstock_days``, ``idle`` without stock and sales, else ``ok``.
     """
     last_day = facts.agg(utc_date(F.max("event_time"))).first()[0]
@@ -72,7 +72,7 @@ def stock_indicators(facts: DataFrame, stock: DataFrame | None = None, policy: S
     status = (
         F.when(pace == 0, F.when(on_hand > 0, "overstock").otherwise("idle"))
         .when(on_hand <= 0, "stockout")
-        .when(on_hand <= reorder_point, "reorder")
+        .when(on_hand < reorder_point, "reorder")
         .when(cover > policy.overstock_days, "overstock")
         .otherwise("ok")
     )

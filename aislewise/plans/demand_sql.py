@@ -35,7 +35,7 @@ SELECT product_id, product_name, department, baseline_daily, recent_lines / 7 AS
        CASE WHEN recent_lines = 0 AND on_hand = 0 THEN 'idle'
             WHEN recent_lines = 0 THEN 'overstock'
             WHEN on_hand = 0 THEN 'stockout'
-            WHEN on_hand <= reorder_point THEN 'reorder'
+            WHEN on_hand < reorder_point THEN 'reorder'
             WHEN days_of_cover > 28 THEN 'overstock' ELSE 'ok' END AS status
 FROM demand JOIN product_mart USING (product_id)
 """

@@ -12,6 +12,7 @@ from aislewise.sources.tables import Tables
 from aislewise.sources.topics import ParquetTopic
 from aislewise.streaming.alerts import AnomalyAlerts
 from aislewise.streaming.dashboard import LiveDashboard
+from aislewise.streaming.runner import wait_for
 from aislewise.streaming.tail import MessageTail
 from aislewise.streaming.totals import DailyKpis, ProductStats, Throughput, TopProducts
 from aislewise.warehouse import Warehouse
@@ -26,8 +27,7 @@ def stream_live_dashboard(
 ) -> DataFrame:
     """All figures of the sales dashboard."""
     view = LiveDashboard(output_folder(spark, out) / "dashboard", selection)
-    for query in view.start(_fact_stream(spark, data_dir), every=None):
-        query.awaitTermination()
+    wait_for(*view.start(_fact_stream(spark, data_dir), every=None))
     return view.figures()
 
 

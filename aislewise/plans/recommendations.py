@@ -6,8 +6,10 @@ from aislewise.ml.candidates import USUAL_POOL, PoolRules, candidates
 from aislewise.ml.features import with_base_features
 from aislewise.ml.recommend import grade_lists
 from aislewise.ml.reorder_model import SERVING_POPULARITY_DIVISOR
+from aislewise.operators import marts
 from aislewise.operators.requests import USUAL_LIST
 from aislewise.plans.training import warehouse_with_model_marts
+from aislewise.session import materialize_together
 from aislewise.sources.tables import Tables
 from aislewise.streaming.serving import RequestAnswers
 from aislewise.warehouse import Warehouse
@@ -21,8 +23,10 @@ def _warehouse_with_model(spark: SparkSession, data_dir: str, out: str | None) -
 
 def recommendation_candidates(spark: SparkSession, data_dir: str, rules: PoolRules = USUAL_POOL) -> DataFrame:
     """Every customer's candidates: best sellers of their main departments, without their favourites."""
-    pairs = candidates(*warehouse_with_model_marts(spark, data_dir).model_marts(), rules)
-    return pairs.select("user_id", "product_id", "pool_rank", "used_fallback")
+    facts = Tables(spark, data_dir).facts()
+    tastes = marts.customer_departments(facts).join(marts.customer_favourites(facts), "user_id")
+    products = marts.product_stats(facts).select("product_id", "product_name", "department", "line_count")
+    return candidates(*materialize_together(tastes, products), rules)
 
 
 def score_reorder(

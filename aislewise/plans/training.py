@@ -13,7 +13,7 @@ from aislewise.ml.reorder_model import USUAL_SETTINGS, TrainingSettings
 from aislewise.operators import marts, quality
 from aislewise.operators.enrich import with_customer
 from aislewise.plans.marts import customer_profiles, product_stats
-from aislewise.session import materialize, output_folder, run_together
+from aislewise.session import materialize, materialize_together, output_folder
 from aislewise.sources.mart_store import MODEL_MARTS
 from aislewise.sources.tables import Tables
 from aislewise.sources.versions import Versions
@@ -70,10 +70,9 @@ def training_set(spark: SparkSession, data_dir: str, rules: ExampleRules = USUAL
 
 def _feature_marts(facts: DataFrame) -> list[DataFrame]:
     """Just the numbers of the customer and the product mart, stored so that their size is known."""
-    return run_together(
-        facts.sparkSession,
-        lambda: materialize(marts.customer_totals(facts).select("user_id", *features.CUSTOMER_FEATURES)),
-        lambda: materialize(marts.product_stats(facts).select("product_id", "line_count", "avg_cart_position")),
+    return materialize_together(
+        marts.customer_totals(facts).select("user_id", *features.CUSTOMER_FEATURES),
+        marts.product_stats(facts).select("product_id", "line_count", "avg_cart_position"),
     )
 
 

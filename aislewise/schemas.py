@@ -8,6 +8,7 @@ UNKNOWN_TEXT = "Inconnu"
 UNKNOWN_ORDER_TYPE = "unknown"
 
 PRODUCT_TEXTS = ("product_name", "aisle", "department")
+MESSAGE_KEY = ("partition_id", "msg_offset")
 
 INT, LONG, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 TEXT, BYTES, DATE, TIME = T.StringType(), T.BinaryType(), T.DateType(), T.TimestampType()

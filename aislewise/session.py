@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,13 +17,25 @@ from aislewise.sources.folders import Folder
 
 Result = TypeVar("Result")
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A stream runs the same few dozen plans in every micro-batch. Keep their compiled code from one to the next.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# By default Spark cuts files no finer than 4 MiB. Below 256 KiB a shuffle costs more than it saves.
+_SMALLEST_SPLIT = 4 << 20
+_SMALLEST_SPREAD = 256 << 10
+
 
 def build_session(
     app_name: str = "aislewise", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session that shows times in UTC. Sizing is left to ``spark-submit`` or to ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -51,6 +64,18 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path) if path else scratch_folder(spark)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate. It runs no job, and is huge where nothing is known."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores before costly work on each row. A large one is split already."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = not rows.isStreaming and _SMALLEST_SPREAD <= estimated_bytes(rows) < cores * _SMALLEST_SPLIT
+    return rows.repartition(cores, *keys) if is_small else rows
+
+
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], columns).limit(0)
@@ -82,3 +107,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     with ThreadPoolExecutor(len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    return run_together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])

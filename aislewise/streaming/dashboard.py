@@ -38,9 +38,10 @@ class LiveDashboard:
             .groupBy("tally", "item", "order_id", "user_id")
             .agg(F.count("*").alias("lines"), is_new())
         )
+        lines = self._selection.apply(facts).select(*sales.LATEST_LINE_COLUMNS)
         return [
             runner.start(groups, self._count, self._folder / "tallies", every, "update", large_state=True),
-            runner.start(self._selection.apply(facts), self._keep_latest, self._folder / "latest_lines", every),
+            runner.start(lines, self._keep_latest, self._folder / "latest_lines", every),
         ]
 
     def figures(self) -> DataFrame:
@@ -85,8 +86,7 @@ class LiveDashboard:
             self._tallies.replace(tallies.where(~is_product).unionByName(leaders), batch)
         self._figures.replace(self._panels().figures(), batch)
 
-    def _keep_latest(self, facts: DataFrame, batch: str) -> None:
-        lines = facts.select(*sales.LATEST_LINE_COLUMNS)
+    def _keep_latest(self, lines: DataFrame, batch: str) -> None:
         if self._latest.exists():
             lines = lines.unionByName(self._latest.read().drop("recency_rank"))
         self._latest.replace(sales.latest_lines(lines), batch)

@@ -53,20 +53,29 @@ class FileRouter:
     def handle(self, file_lines: DataFrame, batch: str) -> None:
         """Log one micro-batch, then publish from the log, so that a retry sends the same messages."""
         with cached(file_lines.where(is_record() | is_csv_header()).distinct()) as (lines, _):
-            self._log.append(self._routed(lines), batch)
+            if self._log.batches():
+                with cached(self._in_light_of_log(lines)) as (due, _):
+                    self._log.append(_routed(due), batch)
+            else:
+                self._log.append(_routed(lines.withColumn("logged", F.lit(False))), batch)
         accepted = self._log.read_batch(batch).where(F.col("route") == "topic")
         self._topic.publish(accepted.select(F.col("landed_at").alias("msg_time"), encode_line().alias("payload")), batch)
 
-    def _routed(self, lines: DataFrame) -> DataFrame:
-        """The new lines with their route. Records that had failed for want of a header that is here now get another go."""
+    def _in_light_of_log(self, lines: DataFrame) -> DataFrame:
+        """Drop the lines seen before. Add the ``logged`` headers, and the records whose header has come at last."""
         earlier = narrowed_to(self._log.read(), lines, "file_name")
-        place = ["file_name", "line_no"]
-        new = lines.join(earlier.select(*place), place, "left_anti")
-        new_headers = new.where(is_csv_header())
-        headers = new_headers.unionByName(earlier.where(F.col("route") == "header").select(*FILE_LINES.names))
+        new = lines.join(earlier, ["file_name", "line_no"], "left_anti")
         headerless = earlier.where((F.col("route") == "failure") & (F.col("status") == NO_HEADER))
-        retried = lookup_join(headerless, new_headers.select("file_name"), "file_name", "left_semi")
+        retried = lookup_join(headerless, new.where(is_csv_header()).select("file_name"), "file_name", "left_semi")
+        headers = earlier.where(F.col("route") == "header")
+        from_log = headers.unionByName(retried).select(*FILE_LINES.names, (F.col("route") == "header").alias("logged"))
+        return new.withColumn("logged", F.lit(False)).unionByName(from_log)
 
-        records = parse_records(new.where(is_record()).unionByName(retried.select(*FILE_LINES.names)), headers)
-        routed = records.withColumn("route", F.when(F.col("status") == OK, "topic").otherwise("failure"))
-        return routed.unionByName(new_headers.withColumn("route", F.lit("header")), allowMissingColumns=True)
+
+def _routed(lines: DataFrame) -> DataFrame:
+    """Log entries for the records among ``lines``, and for the headers that are not ``logged`` yet."""
+    headers = lines.where(is_csv_header())
+    records = parse_records(lines.where(is_record()), headers)
+    routed = records.withColumn("route", F.when(F.col("status") == OK, "topic").otherwise("failure"))
+    new_headers = headers.where(~F.col("logged")).select(*FILE_LINES.names, F.lit("header").alias("route"))
+    return routed.unionByName(new_headers, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from aislewise.operators.decode import OK, decode_messages
 from aislewise.operators.enrich import as_facts, attach_headers, attach_products
 from aislewise.operators.headers import first_headers
 from aislewise.operators.joins import narrowed_to
-from aislewise.schemas import LINE_NUMBERS, MESSAGES, TEXT, schema
+from aislewise.schemas import LINE_NUMBERS, MESSAGE_KEY, MESSAGES, TEXT, schema
 from aislewise.session import cached, materialize
 from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.fact_table import FactTable
@@ -58,8 +58,7 @@ class Ingest:
             with cached(headers):
                 matched = attach_headers(lines, headers)
                 self._set_aside.append(_left_out(matched), batch)
-                position = ["partition_id", "msg_offset"]
-                kept = matched.join(self._set_aside.read_batch(batch).select(*position), position, "left_anti")
+                kept = matched.join(self._set_aside.read_batch(batch), list(MESSAGE_KEY), "left_anti")
                 self._facts.append(self._fact_rows(kept, lines), batch)
 
     def _fact_rows(self, kept: DataFrame, lines: DataFrame) -> DataFrame:

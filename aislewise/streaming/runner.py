@@ -45,6 +45,16 @@ def start(
         return writer.start()
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all have ended. If one fails, or the wait is interrupted, the others are stopped."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _disk_state(spark: SparkSession) -> Iterator[None]:
     """Apply those of the state settings that the session leaves open. A query copies them when it starts."""

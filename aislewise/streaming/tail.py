@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from aislewise.functions.json_text import string_member
 from aislewise.operators.decode import with_members
 from aislewise.operators.ranking import top_rows
-from aislewise.schemas import MESSAGES
-from aislewise.session import cached, no_rows
+from aislewise.schemas import MESSAGE_KEY, MESSAGES
+from aislewise.session import cached, no_rows, spread
 from aislewise.sources.folders import Folder
 from aislewise.sources.topics import Topic
 from aislewise.sources.versions import Snapshot
@@ -20,7 +20,7 @@ from aislewise.streaming import runner
 log = logging.getLogger(__name__)
 
 NOT_AVAILABLE = "N/A"
-_POSITION = ("msg_time", "partition_id", "msg_offset")
+_POSITION = ("msg_time", *MESSAGE_KEY)
 _SHOWN_AS = {
     "order_id": "order_text",
     "product_id": "product_text",
@@ -48,7 +48,8 @@ class MessageTail:
         return runner.start(messages, self.handle, self._folder, every)
 
     def handle(self, messages: DataFrame, batch: str) -> None:
-        readable = _with_shown_members(messages).where(F.col("members").isNotNull()).select(*MESSAGES.names)
+        parsed = _with_shown_members(spread(messages, *MESSAGE_KEY))
+        readable = parsed.where(F.col("members").isNotNull()).select(*MESSAGES.names)
         with self._writing, cached(readable) as (new, new_count):
             if self._buffer.notes()["handled"] == batch:
                 return

@@ -14,9 +14,10 @@ from aislewise.operators import demand
 from aislewise.operators.catalog import Catalog
 from aislewise.operators.enrich import enrich_lines
 from aislewise.operators.headers import first_headers
+from aislewise.operators.joins import narrowed_to
 from aislewise.operators.requests import USUAL_LIST
 from aislewise.schemas import LINES, TEXT, schema
-from aislewise.session import materialize, run_together
+from aislewise.session import materialize, materialize_together
 from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.fact_table import FactTable
 from aislewise.sources.folders import Folder
@@ -28,8 +29,11 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse:
+    """The topic, the fact table, the marts, the models and their results. Each is created when first written."""
+
     def __init__(self, folder: Folder):
         self.folder = folder
+        self.spark = folder.spark
         self.topic = ParquetTopic(folder / "topic")
         self.facts = FactTable(folder / "facts")
         self.marts = MartStore(folder / "marts")
@@ -44,13 +48,10 @@ class Warehouse:
         self, lines: DataFrame, headers: DataFrame, catalog: Catalog, batch: str, now: datetime | None = None
     ) -> DataFrame:
         """Enrich lines that missed ingest, append them as ``batch`` and return the stored fact rows."""
-        lookups = run_together(
-            self.folder.spark, lambda: materialize(first_headers(headers)), lambda: materialize(catalog.dimension())
-        )
+        lookups = materialize_together(first_headers(narrowed_to(headers, lines, "order_id")), catalog.dimension())
         facts, set_aside = enrich_lines(lines, *lookups, now or utc_now())
-        run_together(
-            self.folder.spark, lambda: self.backfill_set_aside.append(set_aside, batch), lambda: self.facts.append(facts, batch)
-        )
+        self.backfill_set_aside.append(set_aside, batch)
+        self.facts.append(facts, batch)
         return self.facts.read_batch(batch)
 
     @property
