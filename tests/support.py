@@ -1,17 +1,24 @@
 """Helpers for building small tables and for comparing results."""
 
+import io
 import os
+import uuid
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aislewise.schemas import FACTS, HEADERS, LINES, TABLES
+from aislewise.operators.catalog import Catalog
+from aislewise.schemas import AISLES, DEPARTMENTS, FACTS, HEADERS, LINES, PRODUCTS, TABLES
+from aislewise.sources.folders import Folder
+from aislewise.sources.tables import stream_parquet
 
 
 def data_dir(scale: str) -> str:
@@ -47,6 +54,48 @@ def line(order_id: int | None, product_id: int | None = 10, **values) -> dict:
     return dict(zip(LINES.names, [order_id, product_id, 1, 0, at("03-01 12:00:00")])) | values
 
 
+def small_catalog(spark: SparkSession) -> Catalog:
+    products = [(10, "Banana", 1, 1), (11, "Milk, Whole", 2, 2), (12, "Banana", 1, 1), (13, "Orphan", 99, 1)]
+    return Catalog(
+        table(spark, products, PRODUCTS),
+        table(spark, [(1, "fruit"), (2, "milk")], AISLES),
+        table(spark, [(1, "produce"), (2, "dairy")], DEPARTMENTS),
+    )
+
+
+class Feed:
+    """A table that grows by one file at a time."""
+
+    def __init__(self, folder: Folder, schema: StructType):
+        self.folder = folder.create()
+        self._schema = schema
+
+    def add(self, rows: list) -> None:
+        unfinished = Path(self.folder.path) / "_unfinished"
+        pq.write_table(arrow_table(rows, self._schema), unfinished)
+        unfinished.rename(unfinished.with_name(f"{uuid.uuid4().hex}.parquet"))
+
+    def read(self) -> DataFrame:
+        return self.folder.read_rows(self._schema)
+
+    def stream(self) -> DataFrame:
+        return stream_parquet(self.folder, self._schema)
+
+
+def forget_last_commit(job: Folder) -> None:
+    """Leave a stopped job as if it had crashed after writing its last batch, so that it runs that batch again."""
+    commits = Path(job.path) / "_checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(value) -> str:
     if isinstance(value, float):
         return f"{value + 0.0:.5e}"
