@@ -74,6 +74,10 @@ def command(options: Options | None = None) -> Callable[[Command], Command]:
     return register
 
 
+def _job_name(usual: str, differing_in: str) -> Options:
+    return {"--name": dict(default=usual, help=f"the job's folder; each {differing_in} needs its own")}
+
+
 def _input(warehouse: Warehouse, path: str) -> Folder:
     return Folder(warehouse.spark, path).require("input")
 
@@ -118,10 +122,11 @@ def route_files(warehouse: Warehouse, args: Namespace) -> None:
     wait_for(router.watch(_input(warehouse, args.landing), args.every))
 
 
-@command(CATALOG | HEADERS | TOPIC | SCHEDULE | RATE)
+@command(_job_name("ingest", "topic") | CATALOG | HEADERS | TOPIC | SCHEDULE | RATE)
 def ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Enrich the topic's messages into the fact table."""
-    job = Ingest(warehouse.folder / "ingest", warehouse.facts, _catalog(warehouse, args), _header_reader(warehouse, args))
+    catalog, read_headers = _catalog(warehouse, args), _header_reader(warehouse, args)
+    job = Ingest(warehouse.folder / args.name, warehouse.facts, catalog, read_headers)
     wait_for(job.start(_topic(warehouse, args), args.every, args.max_messages))
 
 
@@ -149,7 +154,7 @@ def repair(warehouse: Warehouse, args: Namespace) -> None:
 @command(SELECTION)
 def dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Show every panel of the sales dashboard."""
-    _show(**vars(sales.dashboard(warehouse.facts.read(), _selection(args))))
+    _show(**vars(warehouse.dashboard(_selection(args))))
 
 
 @command({f"--{name.replace('_', '-')}": dict(type=type(x), default=x) for name, x in vars(quality.USUAL).items()})
@@ -219,7 +224,7 @@ def watch(warehouse: Warehouse, args: Namespace) -> None:
     wait_for(_VIEWS[args.view](warehouse.folder / args.view, warehouse).start(warehouse.facts.stream(), args.every))
 
 
-@command({"--name": dict(default="dashboard", help="its folder; each selection needs its own")} | SELECTION | SCHEDULE)
+@command(_job_name("dashboard", "selection") | SELECTION | SCHEDULE)
 def watch_dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Keep the sales dashboard current."""
     view = LiveDashboard(warehouse.folder / args.name, _selection(args))

@@ -39,7 +39,8 @@ class Leaves:
     @classmethod
     def from_nodes(cls, saved_nodes: DataFrame, features: Sequence[str]) -> Leaves:
         """Read the node table of a saved forest, in which a parent has a lower id than its children."""
-        rows = saved_nodes.select("treeID", "nodeData.*").toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+        rows = saved_nodes.select("treeID", "nodeData.*").toArrow()
+        rows = rows.sort_by([("treeID", "ascending"), ("id", "ascending")])
         unbounded = np.tile([-np.inf, np.inf], (len(features), 1))
         pending, boxes, votes = {}, [], []
         for node in rows.select(["id", "leftChild", "rightChild", "split", "impurityStats"]).to_pylist():
@@ -65,7 +66,8 @@ class Leaves:
         inside = np.ones((len(rows), len(leaves)), bool)
         for name in self.above.keys() & set(rows.type.names):
             values, row_of = np.unique(rows.field(name).to_numpy(), return_inverse=True)
-            inside &= ((values[:, None] > self.above[name][leaves]) & (values[:, None] <= self.up_to[name][leaves]))[row_of]
+            column = values[:, None]
+            inside &= ((column > self.above[name][leaves]) & (column <= self.up_to[name][leaves]))[row_of]
         return inside
 
     def probabilities(self, customers: pa.StructArray, products: pa.StructArray) -> np.ndarray:

@@ -35,7 +35,8 @@ def _pools(choices: DataFrame, products: DataFrame, rules: PoolRules, carried: S
         return F.slice(F.sort_array(entries), 1, rules.size)
 
     best_selling = [F.desc("line_count"), "product_id"]
-    entries = F.collect_list(F.struct((-F.col("line_count")).alias("minus_lines"), "product_id", "product_name", *carried))
+    minus_lines = (-F.col("line_count")).alias("minus_lines")
+    entries = F.collect_list(F.struct(minus_lines, "product_id", "product_name", *carried))
     shelves = top_per_group(products, ["department"], best_selling, rules.size, "place")
     shelves = shelves.groupBy("department").agg(best_first(entries).alias("shelf"))
     overall = products.orderBy(*best_selling).limit(rules.size).agg(best_first(entries))

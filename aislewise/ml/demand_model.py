@@ -76,12 +76,10 @@ class DemandModel:
 
     def save(self, folder: Folder, **metrics: float | None) -> None:
         """Replace the model in ``folder``."""
-        versions = Versions(folder)
-        with versions.draft() as draft:
+        with Versions(folder).next_version() as draft:
             self.forest.save((draft / "forest").path)
             (draft / "levels").write_rows(self.levels)
             draft.write_json("metadata.json", {"training_date": utc_now().isoformat(), "inputs": INPUTS, **metrics})
-            versions.publish(draft, after=versions.latest())
 
     @classmethod
     def load(cls, folder: Folder) -> DemandModel:
@@ -99,11 +97,9 @@ class DemandModel:
         Each department is one row that carries its last week along, so the steps need no shuffle and run as one job.
         """
         last = F.lit(Calendar.of(daily).last).cast("date")
-        week = [
-            F.sum(F.when(F.col("event_date") == F.date_sub(last, back), F.col("line_count")).otherwise(0)).cast("double")
-            for back in reversed(range(WEEK))
-        ]
-        rows = daily.groupBy("department").agg(F.array(*week).alias("week"))
+        age = F.datediff(last, "event_date")
+        week = [F.sum(F.when(age == back, F.col("line_count")).otherwise(0)) for back in reversed(range(WEEK))]
+        rows = daily.groupBy("department").agg(F.array(*week).cast("array<double>").alias("week"))
         history = {
             "lag_1": F.col("week")[WEEK - 1],
             "lag_7": F.col("week")[0],
@@ -142,7 +138,10 @@ def fit_and_backtest(
     rows = materialize(demand.features(daily, calendar, next_day=True))
     held_out = F.col("event_date") > F.date_sub(F.lit(calendar.last).cast("date"), test_days)
     model = DemandModel.fit(rows.where(~held_out), settings)
-    predicted = model.predict(rows.where(held_out)) if model else rows.limit(0).withColumn("predicted_lines", F.lit(0.0))
+    if model:
+        predicted = model.predict(rows.where(held_out))
+    else:
+        predicted = rows.limit(0).withColumn("predicted_lines", F.lit(0.0))
     return model, predicted.select(
         "department",
         F.col("event_date").alias("forecast_date"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.ml.features import BASE_FEATURES, CUSTOMER_FEATURES, product_features
+from aislewise.ml.features import BASE_FEATURES, product_features
 from aislewise.ml.sampling import SEED, sample, ticket
 from aislewise.operators.joins import lookup_join
 from aislewise.session import materialize
@@ -46,7 +46,7 @@ def popular_pool(products: DataFrame, size: int = USUAL_RULES.pool_size) -> Data
 
 def positive_examples(profiles: DataFrame, products: DataFrame, rules: ExampleRules = USUAL_RULES) -> DataFrame:
     """Label 1 for a customer's next-best favourites. A name that resolves to no product is skipped."""
-    favourites = profiles.select("user_id", *CUSTOMER_FEATURES, F.posexplode("top_products").alias("place", "product_name"))
+    favourites = profiles.select("*", F.posexplode("top_products").alias("place", "product_name"))
     favourites = favourites.withColumn("favourite_rank", F.col("place") + 1).where(
         F.col("favourite_rank").between(rules.first_positive_rank, rules.last_positive_rank)
     )
@@ -67,7 +67,7 @@ def popular_negatives(profiles: DataFrame, products: DataFrame, rules: ExampleRu
         place = F.pmod(ticket(rules.seed, draw, "user_id"), F.greatest(F.array_size("left"), F.lit(1)))
         customers = customers.withColumn(draw, F.get("left", place.cast("int")))
         customers = customers.withColumn("left", F.array_remove("left", F.col(draw)))
-    drawn = customers.select("user_id", *CUSTOMER_FEATURES, F.posexplode(F.array(*draws)).alias("place", "product_name"))
+    drawn = customers.select("*", F.posexplode(F.array(*draws)).alias("place", "product_name"))
     return lookup_join(drawn, pool, "product_name").select(
         "user_id", (F.col("place") + 1).alias("draw_no"), *_EXAMPLE_COLUMNS, F.lit(0).alias("label")
     )
@@ -77,7 +77,8 @@ def random_negatives(profiles: DataFrame, products: DataFrame, rules: ExampleRul
     """Label 0 for a few random products, the same for all customers. A favourite is dropped, not drawn again."""
     drawn = sample(product_features(products, "product_name"), "product_id", rules.random_draws, rules.seed)
     customers = profiles.withColumn("drawn", drawn.agg(F.collect_list(F.struct("*"))).scalar())
-    pairs = customers.select("*", F.inline_outer("drawn")).where(~F.array_contains("top_products", F.col("product_name")))
+    is_favourite = F.array_contains("top_products", F.col("product_name"))
+    pairs = customers.select("*", F.inline_outer("drawn")).where(~is_favourite)
     return pairs.select("user_id", *_EXAMPLE_COLUMNS, F.lit(0).alias("label"))
 
 

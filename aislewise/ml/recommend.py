@@ -9,7 +9,7 @@ from aislewise.errors import InvalidDataError
 from aislewise.ml.block_scoring import RANKED, rank_blocks
 from aislewise.ml.candidates import USUAL_POOL, PoolRules, candidate_blocks
 from aislewise.ml.features import CUSTOMER_FEATURES, PRODUCT_FEATURES, customer_derived, product_derived
-from aislewise.ml.reorder_model import SERVING_POPULARITY_DIVISOR, ReorderModel
+from aislewise.ml.reorder_model import ReorderModel
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.ranking import ordered_list
 from aislewise.operators.requests import LONGEST_LIST, SHORTEST_LIST, USUAL_LIST, parse_requests
@@ -20,20 +20,16 @@ GOOD_SCORE, MEDIUM_SCORE = 0.5, 0.3
 
 
 def best_candidates(
-    model: ReorderModel,
-    profiles: DataFrame,
-    products: DataFrame,
-    length: int,
-    rules: PoolRules = USUAL_POOL,
-    popularity_divisor: float = SERVING_POPULARITY_DIVISOR,
+    model: ReorderModel, profiles: DataFrame, products: DataFrame, length: int, rules: PoolRules = USUAL_POOL
 ) -> DataFrame:
     """Score all candidates of every customer and keep the ``length`` best, ties going to the lower product id."""
+    for_customer, for_product = customer_derived(), product_derived(model.popularity_divisor)
     blocks = candidate_blocks(
-        profiles.withColumns(customer_derived()),
-        products.withColumn("product_lines", F.col("line_count")).withColumns(product_derived(popularity_divisor)),
+        profiles.withColumns(for_customer),
+        products.withColumn("product_lines", F.col("line_count")).withColumns(for_product),
         rules,
-        of_customer=model.scaling.model_inputs([*CUSTOMER_FEATURES, *customer_derived()]),
-        of_product=model.scaling.model_inputs([*PRODUCT_FEATURES, *product_derived(popularity_divisor)]),
+        of_customer=model.scaling.model_inputs([*CUSTOMER_FEATURES, *for_customer]),
+        of_product=model.scaling.model_inputs([*PRODUCT_FEATURES, *for_product]),
     )
     return blocks.drop("used_fallback").mapInArrow(partial(rank_blocks, leaves=model.leaves, length=length), RANKED)
 
@@ -74,7 +70,8 @@ def grade_lists(recommendations: DataFrame) -> DataFrame:
         F.min("probability").alias("min_score"),
     )
     mean = F.col("mean_score")
-    return lists.withColumn("grade", F.when(mean > GOOD_SCORE, "good").when(mean > MEDIUM_SCORE, "medium").otherwise("poor"))
+    grade = F.when(mean > GOOD_SCORE, "good").when(mean > MEDIUM_SCORE, "medium").otherwise("poor")
+    return lists.withColumn("grade", grade)
 
 
 def answer_requests(requests: DataFrame, model: ReorderModel, profiles: DataFrame, products: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from aislewise.sources.versions import Versions
 log = logging.getLogger(__name__)
 
 # When scoring, popularity is measured against this fixed number of lines, so that a score never depends
-# on which other products are scored. Pass ``model.training_divisor`` to measure it as in training instead.
+# on which other products are scored. ``ReorderModel.as_trained`` measures it as in training instead.
 SERVING_POPULARITY_DIVISOR = 50_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -50,9 +50,12 @@ USUAL_SETTINGS = TrainingSettings()
 
 @dataclass(frozen=True)
 class ReorderModel:
+    """The forest, the scaling of its inputs, and a record of how it was trained."""
+
     forest: RandomForestClassificationModel
     scaling: Scaling
     metadata: dict
+    popularity_divisor: float = SERVING_POPULARITY_DIVISOR
     saved_forest: Folder | None = None
 
     @cached_property
@@ -62,13 +65,13 @@ class ReorderModel:
             raise MissingDataError("recommendations need a model that was saved and loaded")
         return Leaves.from_nodes(self.saved_forest.spark.read.parquet((self.saved_forest / "data").path), FEATURES)
 
-    @property
-    def training_divisor(self) -> float:
-        return self.metadata["popularity_divisor"]
+    def as_trained(self) -> ReorderModel:
+        """The same model, measuring popularity against the best seller among its training examples."""
+        return replace(self, popularity_divisor=self.metadata["popularity_divisor"])
 
-    def score(self, pairs: DataFrame, popularity_divisor: float = SERVING_POPULARITY_DIVISOR) -> DataFrame:
+    def score(self, pairs: DataFrame) -> DataFrame:
         """Add the derived features and ``probability`` to rows that have the base features. Nothing is refitted."""
-        rows = with_derived_features(pairs, popularity_divisor)
+        rows = with_derived_features(pairs, self.popularity_divisor)
         scored = self.forest.transform(rows.withColumn("features", _feature_vector(self.scaling)))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
@@ -80,12 +83,10 @@ class ReorderModel:
 
     def save(self, folder: Folder) -> None:
         """Replace the model in ``folder``. Forest, scaling and metadata become current together."""
-        versions = Versions(folder)
-        with versions.draft() as draft:
+        with Versions(folder).next_version() as draft:
             self.forest.save((draft / "forest").path)
             draft.write_json("scaling.json", asdict(self.scaling))
             draft.write_json("metadata.json", self.metadata)
-            versions.publish(draft, after=versions.latest())
 
     @classmethod
     def load(cls, folder: Folder) -> ReorderModel:
@@ -94,7 +95,7 @@ class ReorderModel:
         if metadata["feature_names"] != list(FEATURES):
             raise InvalidDataError(f"the model in {saved.path} was trained on other features")
         forest = (saved / "forest").require("forest")
-        return cls(RandomForestClassificationModel.load(forest.path), scaling, metadata, forest)
+        return cls(RandomForestClassificationModel.load(forest.path), scaling, metadata, saved_forest=forest)
 
 
 @dataclass(frozen=True)
@@ -131,17 +132,17 @@ def train(profiles: DataFrame, products: DataFrame, settings: TrainingSettings =
     training_rows = with_derived_features(split.where(F.col("split_name") == TRAIN), divisor)
     scaling = Scaling.fit(training_rows)
     started = time.perf_counter()
-    model = ReorderModel(_fit_forest(training_rows, scaling, settings), scaling, {})
+    model = ReorderModel(_fit_forest(training_rows, scaling, settings), scaling, {"popularity_divisor": divisor})
     fit_seconds = time.perf_counter() - started
 
-    scored = materialize(model.score(split, divisor))
+    scored = materialize(model.as_trained().score(split))
     report = materialize(_report(scored))
     metadata = {
         "training_date": utc_now().isoformat(),
         "model_type": "RandomForestClassifier",
         "feature_names": list(FEATURES),
         "feature_count": len(FEATURES),
-        "popularity_divisor": divisor,
+        **model.metadata,
         "fit_seconds": fit_seconds,
         "metrics": report.first().asDict(),
     }

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.session import estimated_bytes
+from aislewise.session import estimated_bytes, task_count
 
 # A key is hot if it holds more than this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
@@ -13,13 +13,17 @@ HOT_SHARE = 0.001
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
 
+_BYTES_PER_BROADCAST_KEY = 32
 _SALT = "_salt"
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -46,7 +50,7 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, keys, how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(rows.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     is_hot, home = key_hash.isin(hot), F.pmod(key_hash, F.lit(tasks)).cast("int")
     # Unlike a random salt, the number of the input partition is the same when a lost task is run again.
@@ -62,10 +66,10 @@ def narrowed_to(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Cut a large ``table`` down, without a shuffle, to a part that holds every match for ``rows`` on ``column``.
 
     The range of their values becomes a literal filter, so that Parquet skips row groups and a database
-    uses its index. If the values pass the size check, all other rows are dropped as they are read.
+    uses its index. If the values are few enough to broadcast, all other rows are dropped as they are read.
     """
-    values = rows.select(column)
-    in_range = table.where(F.col(column).between(*values.agg(F.min(column), F.max(column)).first()))
-    if not fits_in_broadcast(values):
+    lowest, highest, value_count = rows.agg(F.min(column), F.max(column), F.count(column)).first()
+    in_range = table.where(F.col(column).between(lowest, highest))
+    if value_count * _BYTES_PER_BROADCAST_KEY > _broadcast_limit(rows):
         return in_range
-    return in_range.join(F.broadcast(values), column, "left_semi").select(*table.columns)
+    return in_range.join(F.broadcast(rows.select(column).dropna()), column, "left_semi").select(*table.columns)

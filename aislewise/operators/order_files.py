@@ -44,10 +44,12 @@ def parse_records(records: DataFrame, header_lines: DataFrame) -> DataFrame:
     is_json = _has_suffix(".json")
     rows = lookup_join(records, csv_layouts(header_lines), "file_name", "left")
     rows = with_line_members(rows, F.when(is_json, F.col("line_text")))
-    rows = with_column_once(rows.withColumn("fields", F.when(~is_json, _content())), "fields", csv_fields(F.col("fields")))
+    rows = rows.withColumn("csv_line", F.when(~is_json, _content()))
+    rows = with_column_once(rows, "fields", csv_fields(F.col("csv_line")))
     texts = [
         F.nullif(F.try_element_at("fields", -F.col("from_end")[name]), F.lit("")).alias(name) for name in LINE_FIELDS
     ]
     members = F.when(F.array_size("fields") == F.col("width"), F.struct(*texts)).otherwise(F.col("members"))
     fault = F.when(is_json, "bad_json").when(F.col("width").isNull(), NO_HEADER).otherwise("bad_csv")
-    return validate_members(rows.withColumn("members", members), fault).select(*FILE_LINES.names, "status", *LINE_FIELDS)
+    validated = validate_members(rows.withColumn("members", members), fault)
+    return validated.select(*FILE_LINES.names, "status", *LINE_FIELDS)

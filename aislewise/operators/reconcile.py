@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.times import utc_date
-from aislewise.operators.decode import OK
+from aislewise.operators.decode import OK, decode_messages
 from aislewise.operators.headers import header_arrivals
 from aislewise.operators.joins import lookup_join
+from aislewise.schemas import MESSAGE_KEY
 
 
 def orders_with_lost_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -25,13 +26,15 @@ def orders_with_lost_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def daily_message_outcomes(decoded: DataFrame, headers: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Per day, how many decoded messages are rejected, unmatched or enriched, and what troubled the enriched ones."""
-    messages = lookup_join(decoded, header_arrivals(headers), "order_id", "left")
+def daily_message_outcomes(messages: DataFrame, headers: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per day, how many messages are rejected, unmatched or enriched, and what troubled the enriched ones."""
+    # Hot keys are looked for in a part of the messages, so that they are not all decoded twice.
+    probe = decode_messages(messages.sample(0.05, seed=0))
     known = dimension.select("product_id", F.lit(True).alias("known"))
-    messages = lookup_join(messages, known, "product_id", "left", probe=decoded)
+    lines = lookup_join(decode_messages(messages), known, "product_id", "left", probe)
+    lines = lookup_join(lines, header_arrivals(headers), "order_id", "left", probe)
     valid, enriched = F.col("status") == OK, F.col("header_at").isNotNull()
-    return messages.groupBy(utc_date("msg_time").alias("message_date")).agg(
+    return lines.groupBy(utc_date("msg_time").alias("message_date")).agg(
         F.count("*").alias("message_count"),
         F.count_if(~valid).alias("rejected_count"),
         F.count_if(valid & ~enriched).alias("unmatched_count"),
@@ -43,8 +46,7 @@ def daily_message_outcomes(decoded: DataFrame, headers: DataFrame, dimension: Da
 
 def handled_messages(facts: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Per topic partition, what ingest wrote. The fact rows need the ``partition_id`` and ``msg_offset`` columns."""
-    position = ["partition_id", "msg_offset"]
-    stored = facts.select(*position, F.lit("fact").alias("route")).unionByName(set_aside.select(*position, "route"))
+    stored = set_aside.select(*MESSAGE_KEY, "route").union(facts.select(*MESSAGE_KEY, F.lit("fact")))
     return stored.groupBy("partition_id").agg(
         F.count("*").alias("message_count"),
         *[F.count_if(F.col("route") == route).alias(f"{route}_count") for route in ("fact", "unmatched", "rejected")],

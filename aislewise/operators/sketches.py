@@ -20,8 +20,11 @@ DISTINCT_PRECISION = 14
 
 def _ranked(items: str) -> Column:
     """One row per reported name, as ``place`` from 0 and ``entry``; the most frequent first, ties by name."""
-    entries = F.transform(items, lambda item: F.struct((-item["count"]).alias("minus_lines"), item["item"].alias("name")))
-    return F.posexplode(F.sort_array(entries)).alias("place", "entry")
+
+    def sortable(item: Column) -> Column:
+        return F.struct((-item["count"]).alias("minus_lines"), item["item"].alias("name"))
+
+    return F.posexplode(F.sort_array(F.transform(items, sortable))).alias("place", "entry")
 
 
 def _estimate_columns(rank: str) -> list[Column]:
@@ -42,7 +45,8 @@ def approx_top_products(facts: DataFrame, limit: int = 200, tracked: int = NAMES
     """The best-selling names, from one sketch per input partition. If too few stand out, they are counted exactly."""
     group = (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
     sketch = F.call_function("approx_top_k_accumulate", F.col("product_name"), F.lit(tracked))
-    groups = facts.select(group, "product_name").groupBy("merge_group").agg(sketch.alias("sketch"), F.count("*").alias("n"))
+    names = facts.select(group, "product_name")
+    groups = names.groupBy("merge_group").agg(sketch.alias("sketch"), F.count("*").alias("n"))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     items = F.call_function("approx_top_k_estimate", merged, F.lit(limit))
     # With a key, empty input gives no group. Without one, the merge would fail on having no sketch.

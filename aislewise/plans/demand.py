@@ -22,7 +22,9 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.features(daily, Calendar.of(daily))
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS, out: str | None = None) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS, out: str | None = None
+) -> DataFrame:
     """Train and save the demand model; return its forecasts for the held-out days and the day after them."""
     return Warehouse(output_folder(spark, out)).forecast_demand(Tables(spark, data_dir).facts(), test_days)
 

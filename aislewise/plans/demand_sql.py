@@ -3,7 +3,8 @@
 from aislewise.plans.shared_sql import MARTS, utc_date
 
 DEMAND_FEATURES = f"""
-WITH daily AS (SELECT department, {utc_date("event_time")} AS event_date, count(*) AS lines FROM order_facts GROUP BY ALL),
+WITH daily AS (
+    SELECT department, {utc_date("event_time")} AS event_date, count(*) AS lines FROM order_facts GROUP BY ALL),
 grid AS (
     SELECT department,
            unnest((SELECT generate_series(min(event_date), max(event_date), INTERVAL 1 DAY) FROM daily))::DATE

@@ -99,8 +99,8 @@ def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each day's messages."""
     tables = Tables(spark, data_dir)
-    decoded = decode_messages(tables.read("line_messages"))
-    return reconcile.daily_message_outcomes(decoded, tables.headers(), materialize(tables.catalog().dimension()))
+    dimension = materialize(tables.catalog().dimension())
+    return reconcile.daily_message_outcomes(tables.read("line_messages"), tables.headers(), dimension)
 
 
 def evolve_fact_schema(

@@ -83,7 +83,8 @@ UNMATCHED_ORDER_LINES = f"""
 SELECT order_id, CASE WHEN header_at IS NULL THEN 'no_header' ELSE 'late_header' END AS reason,
        count(*) FILTER (lost) AS lost_count, count(*) AS line_count, min(event_time) FILTER (lost) AS first_lost_at,
        header_at
-FROM (SELECT *, header_at IS NULL OR header_at > event_time AS lost FROM order_lines LEFT JOIN {_ARRIVALS} USING (order_id))
+FROM (SELECT *, header_at IS NULL OR header_at > event_time AS lost
+      FROM order_lines LEFT JOIN {_ARRIVALS} USING (order_id))
 WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 GROUP BY order_id, header_at HAVING lost_count > 0
 """

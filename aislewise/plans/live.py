@@ -62,7 +62,8 @@ def stream_ingest_throughput(spark: SparkSession, data_dir: str, out: str | None
 def stream_product_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The product mart, kept current without recomputing it."""
     warehouse = Warehouse(output_folder(spark, out))
-    ProductStats(warehouse.folder / "product_stats", warehouse.marts).start(_fact_stream(spark, data_dir)).awaitTermination()
+    view = ProductStats(warehouse.folder / "product_stats", warehouse.marts)
+    view.start(_fact_stream(spark, data_dir)).awaitTermination()
     return warehouse.marts.read("product_stats").drop("updated_at")
 
 

@@ -33,7 +33,8 @@ FROM order_facts GROUP BY department, product_name QUALIFY sales_rank <= 10
 
 STREAM_DAILY_KPIS = f"""
 SELECT {utc_date("event_time")} AS event_date, count(DISTINCT order_id) AS order_count, count(*) AS line_count,
-       count(DISTINCT user_id) AS customer_count, {ratio("count(*)", "count(DISTINCT (order_id, user_id))")} AS avg_basket
+       count(DISTINCT user_id) AS customer_count,
+       {ratio("count(*)", "count(DISTINCT (order_id, user_id))")} AS avg_basket
 FROM order_facts GROUP BY event_date
 """
 

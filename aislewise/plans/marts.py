@@ -67,7 +67,8 @@ def popular_products(
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile behind each submitted customer id."""
-    return look_up_customers(Tables(spark, data_dir).read("recommendation_requests"), customer_profiles(spark, data_dir))
+    requests = Tables(spark, data_dir).read("recommendation_requests")
+    return look_up_customers(requests, customer_profiles(spark, data_dir))
 
 
 def profile_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Scores and recommendations. Each job that needs a model trains and saves one, then works from the saved copy."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.ml.candidates import USUAL_POOL, PoolRules, candidates
@@ -35,7 +37,7 @@ def score_reorder(
     """The chance of a reorder for every customer and product they bought."""
     facts, warehouse = Tables(spark, data_dir).facts(), _warehouse_with_model(spark, data_dir, out)
     pairs = with_base_features(facts.select("user_id", "product_id").distinct(), *warehouse.model_marts(), probe=facts)
-    scored = warehouse.reorder_model().score(pairs, popularity_divisor)
+    scored = replace(warehouse.reorder_model(), popularity_divisor=popularity_divisor).score(pairs)
     return scored.select("user_id", "product_id", "popularity_ratio", "probability")
 
 

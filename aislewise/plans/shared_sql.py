@@ -72,7 +72,8 @@ profiles AS (
                {reorder} AS reorder_pct
         FROM sized GROUP BY user_id)
     JOIN (SELECT user_id, list(department ORDER BY lines DESC, department) AS departments
-          FROM (SELECT user_id, department, count(*) AS lines FROM {facts} GROUP BY ALL) GROUP BY user_id) USING (user_id)
+          FROM (SELECT user_id, department, count(*) AS lines FROM {facts} GROUP BY ALL)
+          GROUP BY user_id) USING (user_id)
     JOIN (SELECT user_id, list(product_name ORDER BY favourite_rank) AS top_products
           FROM favourites GROUP BY user_id) USING (user_id)),
 product_mart AS (

@@ -95,7 +95,9 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_features(facts.select("user_id", "product_id").distinct(), facts)
 
 
-def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = sampling.SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = sampling.SEED
+) -> DataFrame:
     """Every bought pair, labelled by whether it was ever reordered, and split so that both parts keep that mix."""
     pairs = Tables(spark, data_dir).facts().groupBy("user_id", "product_id")
     labelled = materialize(pairs.agg(F.max(F.col("reordered") == 1).cast("int").alias("label")))
@@ -126,7 +128,9 @@ def _train(spark: SparkSession, data_dir: str, settings: TrainingSettings) -> re
     return reorder_model.train(*warehouse_with_model_marts(spark, data_dir).model_marts(), settings)
 
 
-def reorder_holdout_scores(spark: SparkSession, data_dir: str, settings: TrainingSettings = USUAL_SETTINGS) -> DataFrame:
+def reorder_holdout_scores(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = USUAL_SETTINGS
+) -> DataFrame:
     """The model's score for each held-out example, and the cell of the confusion matrix that it falls in."""
     held_out = _train(spark, data_dir, settings).held_out()
     return metrics.with_predictions(held_out.select(*EXAMPLE_KEY, "label", "probability"))
@@ -148,8 +152,8 @@ def model_roundtrip(
     """Check a saved model: the positive examples as scored by the fitted model and by the one loaded back."""
     warehouse = warehouse_with_model_marts(spark, data_dir, out)
     positives = warehouse.train_reorder_model(settings).examples.where(F.col("label") == 1)
-    loaded = warehouse.reorder_model()
-    return loaded.score(positives.withColumnRenamed("probability", "probability_before"), loaded.training_divisor).select(
+    loaded = warehouse.reorder_model().as_trained()
+    return loaded.score(positives.withColumnRenamed("probability", "probability_before")).select(
         "user_id",
         "product_id",
         "probability_before",

@@ -59,7 +59,7 @@ STANDARDIZE_FEATURES = f"""
 WITH pairs AS MATERIALIZED (
     SELECT * FROM ({DERIVE_FEATURES}) JOIN (
         SELECT user_id, product_id,
-               CASE WHEN min(event_time) < TIMESTAMPTZ '2025-04-01 00:00:00+00' THEN 'train' ELSE 'test' END AS split_name
+               if(min(event_time) < TIMESTAMPTZ '2025-04-01 00:00:00+00', 'train', 'test') AS split_name
         FROM order_facts GROUP BY user_id, product_id) USING (user_id, product_id))
 SELECT user_id, product_id, split_name, {", ".join(map(_z_score, FEATURES))} FROM pairs
 """

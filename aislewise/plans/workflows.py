@@ -38,7 +38,8 @@ def files_to_recommendations(spark: SparkSession, data_dir: str, out: str | None
     lists = as_lists(warehouse.recommend())
 
     earlier = line_counts(tables.facts(), "user_id").withColumnRenamed("line_count", "earlier_lines")
-    customers = warehouse.marts.read("customer_profiles").join(earlier, "user_id", "left").join(lists, "user_id", "left")
+    profiles = warehouse.marts.read("customer_profiles")
+    customers = profiles.join(earlier, "user_id", "left").join(lists, "user_id", "left")
     product_ids = F.coalesce("product_ids", F.array())
     return customers.select(
         "user_id",

@@ -1,10 +1,10 @@
 """The Spark session, its shared scratch space, and ways to compute an intermediate result only once."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -30,6 +30,8 @@ _SETTINGS = {
 _SMALLEST_SPLIT = 4 << 20
 _SMALLEST_SPREAD = 256 << 10
 
+_scoped_scratch: ContextVar[list[Folder]] = ContextVar("scoped_scratch")
+
 
 def build_session(
     app_name: str = "aislewise", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,8 +57,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new shared folder, removed when the application ends."""
-    return Folder(spark, shared_root(spark)).temporary_child(f"aislewise-{uuid.uuid4().hex}")
+    """A new shared folder, removed when the enclosing :func:`scratch_scope` or else the application ends."""
+    folder = Folder(spark, shared_root(spark)).temporary_child("aislewise-")
+    _scoped_scratch.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that a long-running job does not pile them up."""
+    made: list[Folder] = []
+    outer = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
@@ -64,6 +81,11 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path) if path else scratch_folder(spark)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a full-size stage has in this session."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It runs no job, and is huge where nothing is known."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -105,7 +127,7 @@ def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
 
 

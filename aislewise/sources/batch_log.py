@@ -27,8 +27,11 @@ class BatchLog:
             raise InvalidDataError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
         return self.folder / f"{_PREFIX}{batch}"
 
-    def batches(self) -> list[str]:
-        return [name.removeprefix(_PREFIX) for name in self.folder.names(_PREFIX)]
+    def batches(self, starting_with: str = "") -> list[str]:
+        return [name.removeprefix(_PREFIX) for name in self.folder.names(_PREFIX + starting_with)]
+
+    def batch_count(self) -> int:
+        return self.folder.count(_PREFIX)
 
     def append(self, rows: DataFrame, batch: str, check: Callable[[DataFrame], None] | None = None) -> bool:
         """Store ``rows`` unless ``batch`` is there already, and say whether they were stored.

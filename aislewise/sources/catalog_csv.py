@@ -33,5 +33,5 @@ def _read_by_header(file: Folder, declared: StructType) -> DataFrame:
     if missing := [name for name in declared.names if name not in header]:
         raise InvalidDataError(f"{path} lacks the columns {missing}")
     in_file = StructType([declared[name] if name in declared.names else StructField(name, TEXT) for name in header])
-    reader = file.spark.read.options(**CSV_DIALECT, mode="FAILFAST").schema(in_file)
+    reader = file.spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema="false").schema(in_file)
     return reader.csv(path).select(*declared.names)

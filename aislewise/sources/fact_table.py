@@ -41,7 +41,7 @@ def _refuse_nulls(written: DataFrame) -> None:
 
 
 class FactTable:
-    """Append-only order lines, created on first use. Stored files are never changed.
+    """Append-only order lines. Stored files are never changed.
 
     Each batch is divided by month, which lets a date filter skip folders, and keeps the lines of unknown
     products apart, which lets a repair rewrite those alone.
@@ -52,6 +52,10 @@ class FactTable:
         self._schemas = Versions(folder / "added_columns")
         self._repairs = Versions(folder / "repairs")
 
+    def create(self) -> None:
+        """Make the table if it is absent. Appending does so too; reading an absent table raises."""
+        self._batches.create()
+
     def added_columns(self) -> StructType:
         """The columns beyond the usual 14. Each field's metadata holds its ``default``."""
         version = self._schemas.latest()
@@ -85,6 +89,7 @@ class FactTable:
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The table as it is now, repairs included."""
+        self._batches.require("the fact table")
         added = self.added_columns()
         rows = self._repaired(self._log(added).read(), self._repairs.latest())
         if selection.first_date:
@@ -141,7 +146,8 @@ class FactTable:
 
 
 def _defaults(added: StructType) -> Mapping[str, Column]:
-    return {field.name: F.coalesce(field.name, F.lit(field.metadata["default"]).cast(field.dataType)) for field in added}
+    defaults = {field.name: F.lit(field.metadata["default"]).cast(field.dataType) for field in added}
+    return {name: F.coalesce(name, default) for name, default in defaults.items()}
 
 
 def _presented(rows: DataFrame, added: StructType) -> DataFrame:

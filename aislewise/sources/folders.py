@@ -54,18 +54,23 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def temporary_child(self, name: str) -> Folder:
-        """Make a subfolder that did not exist before, to be removed when the application ends."""
-        child = self / name
-        if child.exists():
-            raise WriteConflictError(f"{child.path} exists already")
-        self._files.deleteOnExit(child.create()._location)
+    def temporary_child(self, prefix: str = "") -> Folder:
+        """Make a subfolder with a new random name, to be removed when the application ends at the latest."""
+        child = (self / f"{prefix}{uuid.uuid4().hex}").create()
+        child._made_here = True
+        self._files.deleteOnExit(child._location)
         return child
 
-    def names(self, prefix: str = "") -> list[str]:
+    def _entries(self, prefix: str):
+        return self._files.globStatus((self / f"{prefix}*")._location) or []
+
+    def names(self, prefix: str) -> list[str]:
         """Sorted names of the entries that start with ``prefix``."""
-        entries = self._files.listStatus(self._location) if self.exists() else []
-        return sorted(name for name in (entry.getPath().getName() for entry in entries) if name.startswith(prefix))
+        return sorted(entry.getPath().getName() for entry in self._entries(prefix))
+
+    def count(self, prefix: str) -> int:
+        """How many :meth:`names` there are, without fetching them."""
+        return len(self._entries(prefix))
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open((self / name).require(name)._location)
@@ -90,8 +95,7 @@ class Folder:
     @contextmanager
     def draft(self) -> Iterator[Folder]:
         """A new subfolder that readers ignore. It is removed at the end of the block unless it was published."""
-        draft = (self / "_drafts" / uuid.uuid4().hex).create()
-        draft._made_here = True
+        draft = (self / "_drafts").temporary_child()
         try:
             yield draft
         finally:
@@ -110,7 +114,8 @@ class Folder:
         return target
 
     def discard(self) -> None:
-        """Remove a folder that began as a draft in this run. Any other folder is refused."""
+        """Remove a folder that this run made as a draft or for scratch. Any other folder is refused."""
         if not self._made_here:
             raise WriteConflictError(f"{self.path} was not made by this run")
         self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

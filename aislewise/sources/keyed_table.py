@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.errors import InvalidDataError
+from aislewise.operators.ranking import top_per_group
 from aislewise.sources.folders import Folder
 from aislewise.sources.versions import NOTES, Versions, read_version, write_version
 
@@ -26,14 +29,13 @@ class UpsertCounts:
 def merge_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite the columns that ``updates`` supplies, even with nulls, and keep all other rows and columns.
 
-    A key that is twice among the updates fails the job, as there would be no telling which row should win.
+    An update with a null key, or with a key twice, fails the job: there would be no telling which row it means.
     """
-    key = F.struct(*keys).alias("_key")
-    repeated = F.raise_error(F.concat(F.lit("the update holds a key twice: "), F.col("_key").cast("string")))
     # Spark keeps only two rows per key on either side of the shuffle, however often a key is repeated.
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    new = updates.select(key, F.struct("*").alias("new")).withColumn("_copy", copy).where(F.col("_copy") <= 2)
-    both = stored.select(key, F.struct("*").alias("old")).join(new, "_key", "full_outer")
+    new = top_per_group(updates.select(*keys, F.struct("*").alias("new")), keys, keys, 2, "_copy")
+    both = stored.select(*keys, F.struct("*").alias("old")).join(new, list(keys), "full_outer")
+    bad_key = reduce(or_, [F.col(key).isNull() for key in keys], F.col("_copy") > 1)
+    complaint = F.concat(F.lit("the update holds a null or repeated key: "), F.struct(*keys).cast("string"))
 
     supplied = F.col("new").isNotNull()
     columns = {name: F.col("old")[name] for name in stored.columns}
@@ -41,7 +43,7 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
         columns[name] = F.when(supplied, F.col("new")[name]).otherwise(columns.get(name))
     columns[_OUTCOME] = (
         F.when(~supplied, "kept")
-        .when(F.col("_copy") > 1, repeated)
+        .when(bad_key, F.raise_error(complaint))
         .when(F.col("old").isNull(), "inserted")
         .otherwise("updated")
     )
@@ -101,17 +103,13 @@ class KeyedTable:
         """The patch, and the other rows of the full copy; of the latter ``only`` those with the given keys."""
         rows = read_version(full)
         if only is not None:
-            rows = self._filter_by_keys(rows, only, "left_semi")
+            rows = rows.join(only, self.keys, "left_semi").select(*rows.columns)
         if patch is None:
             return rows
         changed = read_version(patch)
-        unchanged = self._filter_by_keys(rows, changed, "left_anti").withColumn(_OUTCOME, F.lit("kept"))
+        unchanged = rows.join(changed, self.keys, "left_anti").withColumn(_OUTCOME, F.lit("kept"))
         return changed.unionByName(unchanged, allowMissingColumns=True)
 
-    def _filter_by_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        other_keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in self.keys])
-        return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)
-
     def _write(
         self, versions: Versions, after: Folder | None, stored: DataFrame, updates: DataFrame, notes: dict
     ) -> UpsertCounts:

@@ -8,6 +8,7 @@ from aislewise.functions.text import split_list
 from aislewise.functions.times import utc_text
 from aislewise.schemas import LONG, TEXT, schema
 from aislewise.sources.folders import Folder
+from aislewise.sources.versions import Versions
 
 TEXT_FIELDS = schema(
     user_id=LONG, first_seen_text=TEXT, last_seen_text=TEXT, departments_text=TEXT, top_products_text=TEXT
@@ -17,19 +18,21 @@ DOCUMENTS = schema(TEXT_FIELDS, top_products=ArrayType(TEXT))
 
 def write_documents(profiles: DataFrame, folder: Folder) -> None:
     """One line of JSON per customer. The favourites are there as a list too, since commas can damage the text."""
-    profiles.select(
+    documents = profiles.select(
         "user_id",
         utc_text("first_seen").alias("first_seen_text"),
         utc_text("last_seen").alias("last_seen_text"),
         F.array_join("departments", ",").alias("departments_text"),
         F.array_join("top_products", ",").alias("top_products_text"),
         "top_products",
-    ).write.json(folder.path)
+    )
+    with Versions(folder).next_version() as draft:
+        documents.write.mode("append").json(draft.path)
 
 
 def read_documents(folder: Folder) -> DataFrame:
-    """The text fields, the favourites as a reader of the text gets them, and whether that is ``lossless``."""
-    documents = folder.spark.read.schema(DOCUMENTS).option("mode", "FAILFAST").json(folder.require("export").path)
+    """The last export, with the favourites as a reader of the text gets them and whether that is ``lossless``."""
+    documents = folder.spark.read.schema(DOCUMENTS).option("mode", "FAILFAST").json(Versions(folder).current().path)
     reread = split_list(F.col("top_products_text"))
     return documents.select(
         *TEXT_FIELDS.names, reread.alias("reread_products"), (reread == F.col("top_products")).alias("lossless")

@@ -7,14 +7,22 @@ from pyspark.sql.types import StructType
 
 from aislewise.operators.catalog import Catalog
 from aislewise.schemas import TABLES
+from aislewise.session import task_count
 from aislewise.sources.folders import Folder
 
+BATCH_BYTES_PER_TASK = 64 << 20
+
 
 def stream_parquet(folder: Folder, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files at or below a path as a stream, at most ``max_files`` of them per micro-batch."""
+    """The Parquet files at or below a path as a stream, at most ``max_files`` of them per micro-batch.
+
+    Without that limit, a backlog is taken in micro-batches of a size that suits the cluster.
+    """
     reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", task_count(folder.spark) * BATCH_BYTES_PER_TASK)
     # The file source insists on a directory unless the path is a pattern, so the last name is written as one.
     return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", folder.path))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.schemas import MESSAGES
+from aislewise.session import task_count
 from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.folders import Folder
 from aislewise.sources.tables import stream_parquet
@@ -53,7 +54,7 @@ class ParquetTopic:
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Each task writes its own partition, at offsets above those of all earlier batches."""
         files = BatchLog(self.folder, MESSAGES)
-        offset = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH + len(files.batches()) * _OFFSETS_PER_BATCH
+        offset = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH + files.batch_count() * _OFFSETS_PER_BATCH
         placed = messages.withColumns({"partition_id": F.spark_partition_id().cast("bigint"), "msg_offset": offset})
         files.append(placed.select(*MESSAGES.names), batch)
 
@@ -76,13 +77,12 @@ class KafkaTopic:
     messages_per_task: int = 500_000
 
     def reader_options(self, max_messages: int | None = None, latest: bool = False) -> dict[str, str]:
-        limit = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest" if latest else "earliest",
             "maxRecordsPerPartition": str(self.messages_per_task),
-            **limit,
+            "maxOffsetsPerTrigger": str(max_messages or self.messages_per_task * task_count(self.spark)),
             **self.options,
         }
 

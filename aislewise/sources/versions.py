@@ -1,7 +1,8 @@
 """Results that replace each other: numbered folders, of which the highest is the current one."""
 
 from collections import deque
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -44,6 +45,14 @@ class Versions:
         if len(self._published_here) > RETAINED_VERSIONS:
             self._published_here.popleft().discard()
 
+    @contextmanager
+    def next_version(self) -> Iterator[Folder]:
+        """A folder to fill. It becomes the current version if the block ends without an error."""
+        previous = self.latest()
+        with self.draft() as draft:
+            yield draft
+            self.publish(draft, after=previous)
+
     def notes(self) -> dict:
         """What was recorded with the current version; empty before the first one."""
         version = self.latest()
@@ -51,9 +60,8 @@ class Versions:
 
     def publish_notes(self, notes: dict) -> None:
         """Publish a version that holds nothing but a small record."""
-        with self.draft() as draft:
+        with self.next_version() as draft:
             draft.write_json(NOTES, notes)
-            self.publish(draft, after=self.latest())
 
 
 def read_version(version: Folder) -> DataFrame:
@@ -85,9 +93,7 @@ class Snapshot:
 
     def replace(self, rows: DataFrame, batch: str | None = None, **notes: object) -> None:
         """Publish new rows, which may be computed from the current ones. Repeating the last ``batch`` does nothing."""
-        previous = self._versions.latest()
-        if batch and previous and previous.read_json(NOTES)["batch"] == batch:
+        if batch and self.notes().get("batch") == batch:
             return
-        with self._versions.draft() as draft:
+        with self._versions.next_version() as draft:
             draft.write_json(NOTES, {**write_version(draft, rows), "batch": batch, **notes})
-            self._versions.publish(draft, after=previous)

@@ -58,11 +58,14 @@ class AnomalyAlerts:
         return with_stored(baskets, self._baskets).withColumns(merged).drop("stored")
 
     def _touched_customers(self, baskets: DataFrame) -> DataFrame:
-        orders = baskets.select("user_id", F.struct(F.col("earliest")[0].alias("first_seen"), "order_id").alias("order"))
+        orders = baskets.select("user_id", F.struct(F.col("earliest")[0].alias("began"), "order_id").alias("order"))
         earliest = top_per_group(orders, ["user_id"], ["order"], self._crossing_order, "place")
         lists = earliest.groupBy("user_id").agg(F.collect_list("order").alias("earliest"))
         untouched = F.filter("stored.earliest", lambda order: ~F.array_contains("earliest.order_id", order["order_id"]))
-        merged = {**plus_stored(["order_count"]), "earliest": _smallest(F.col("earliest"), untouched, self._crossing_order)}
+        merged = {
+            **plus_stored(["order_count"]),
+            "earliest": _smallest(F.col("earliest"), untouched, self._crossing_order),
+        }
         customers = baskets.groupBy("user_id").agg(F.count_if("is_new").alias("order_count")).join(lists, "user_id")
         return with_stored(customers, self._customers).withColumns(merged).drop("stored")
 
@@ -71,7 +74,7 @@ class AnomalyAlerts:
             F.lit("oversized_basket"), "user_id", "order_id", "line_count", F.array_max("earliest")
         )
         hyperactive = customers.where(F.col("order_count") >= self._crossing_order).select(
-            F.lit("hyperactive_customer"), "user_id", F.lit(0), "order_count", F.array_max("earliest.first_seen")
+            F.lit("hyperactive_customer"), "user_id", F.lit(0), "order_count", F.array_max("earliest.began")
         )
         return oversized.union(hyperactive).toDF("alert_kind", "user_id", "order_id", "observed_count", "crossed_at")
 

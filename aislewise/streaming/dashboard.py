@@ -56,8 +56,8 @@ class LiveDashboard:
         """The groups that a line falls in. One with ids is a thing to count once; one without counts lines."""
 
         def group(tally: str, item: Column, *ids: str) -> Column:
-            order, user = (F.col(name) if name in ids else F.lit(None).cast("bigint") for name in ("order_id", "user_id"))
-            return F.struct(F.lit(tally).alias("tally"), item.alias("item"), order.alias("order_id"), user.alias("user_id"))
+            members = [F.when(F.lit(name in ids), F.col(name)).alias(name) for name in ("order_id", "user_id")]
+            return F.struct(F.lit(tally).alias("tally"), item.alias("item"), *members)
 
         department = group("department", F.col("department"))
         selected = F.array(
@@ -83,8 +83,8 @@ class LiveDashboard:
             # A product's full count comes again whenever it is sold, so only the leaders need to be kept.
             is_product = F.col("tally") == "product"
             leaders = tallies.where(is_product).orderBy(F.desc("amount"), "item").limit(self._top_products)
-            self._tallies.replace(tallies.where(~is_product).unionByName(leaders), batch)
-        self._figures.replace(self._panels().figures(), batch)
+            self._tallies.replace(tallies.where(~is_product).unionByName(leaders).repartition(1), batch)
+        self._figures.replace(self._panels().figures().coalesce(1), batch)
 
     def _keep_latest(self, lines: DataFrame, batch: str) -> None:
         if self._latest.exists():

@@ -53,13 +53,14 @@ class FileRouter:
     def handle(self, file_lines: DataFrame, batch: str) -> None:
         """Log one micro-batch, then publish from the log, so that a retry sends the same messages."""
         with cached(file_lines.where(is_record() | is_csv_header()).distinct()) as (lines, _):
-            if self._log.batches():
+            if self._log.batch_count():
                 with cached(self._in_light_of_log(lines)) as (due, _):
                     self._log.append(_routed(due), batch)
             else:
                 self._log.append(_routed(lines.withColumn("logged", F.lit(False))), batch)
         accepted = self._log.read_batch(batch).where(F.col("route") == "topic")
-        self._topic.publish(accepted.select(F.col("landed_at").alias("msg_time"), encode_line().alias("payload")), batch)
+        messages = accepted.select(F.col("landed_at").alias("msg_time"), encode_line().alias("payload"))
+        self._topic.publish(messages, batch)
 
     def _in_light_of_log(self, lines: DataFrame) -> DataFrame:
         """Drop the lines seen before. Add the ``logged`` headers, and the records whose header has come at last."""

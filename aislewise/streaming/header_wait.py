@@ -45,15 +45,15 @@ class HeaderWait:
 
     def handle(self, arrivals: DataFrame, batch: str) -> None:
         """Take one micro-batch of lines and headers. A row with a ``header_id`` is a header."""
-        steps = self._log.batches()
-        if any(step.endswith(batch) for step in steps):
+        last_step = self._last_step()
+        if last_step.endswith(batch):
             return
         with cached(arrivals):
             lines = arrivals.where(F.col("header_id").isNull()).select(*LINES.names)
             usable = F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_time").isNotNull()
             headers = _earliest(arrivals.dropna(subset=["order_id", "header_id"]))
             undecided, known, reopened = lines.where(usable), headers, headers.select("order_id").limit(0)
-            if steps:
+            if last_step:
                 reopened, again = self._overturned_by(headers)
                 undecided = undecided.unionByName(self.waiting()).unionByName(again)
                 seen = narrowed_to(self._log.read().where(_is("header")), undecided, "order_id")
@@ -70,12 +70,13 @@ class HeaderWait:
     def expire_waiting(self) -> None:
         """Give up on the lines that still wait. Call it after the streams have ended."""
         expired = dict.fromkeys(["outcome", "output"], F.lit("expired"))
-        self._append("end", self.waiting().withColumns(expired))
+        last_batch = self._last_step().rpartition(".")[2]
+        self._append(f"end.{last_batch}", self.waiting().withColumns(expired))
 
     def waiting(self) -> DataFrame:
-        steps = self._log.batches()
-        last = self._log.read_batch(steps[-1]) if steps else self._log.read()
-        return last.where(_is("waiting")).select(*LINES.names)
+        last_step = self._last_step()
+        entries = self._log.read_batch(last_step) if last_step else self._log.read()
+        return entries.where(_is("waiting")).select(*LINES.names)
 
     def set_aside(self) -> DataFrame:
         """Lines without an order, a product or a time."""
@@ -118,8 +119,12 @@ class HeaderWait:
         orders = lookup_join(decided, newcomers, "order_id").where(overturned).select("order_id").distinct()
         return orders, lookup_join(decided, orders, "order_id", "left_semi").select(*LINES.names)
 
+    def _last_step(self) -> str:
+        """Its name, which is its number and its micro-batch; empty before the first step."""
+        return "".join(self._log.batches(starting_with=f"{self._log.batch_count() - 1:010d}."))
+
     def _append(self, batch: str, *outputs: DataFrame) -> None:
-        step = len(self._log.batches())
+        step = self._log.batch_count()
         entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
         self._log.append(entries.withColumn("step", F.lit(step).cast("bigint")), f"{step:010d}.{batch}")
 

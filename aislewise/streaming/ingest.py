@@ -14,7 +14,7 @@ from aislewise.operators.decode import OK, decode_messages
 from aislewise.operators.enrich import as_facts, attach_headers, attach_products
 from aislewise.operators.headers import first_headers
 from aislewise.operators.joins import narrowed_to
-from aislewise.schemas import LINE_NUMBERS, MESSAGE_KEY, MESSAGES, TEXT, schema
+from aislewise.schemas import FACTS, LINE_NUMBERS, MESSAGE_KEY, MESSAGES, TEXT, schema
 from aislewise.session import cached, materialize
 from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.fact_table import FactTable
@@ -23,6 +23,8 @@ from aislewise.sources.topics import Topic
 from aislewise.streaming import runner
 
 SET_ASIDE = schema(MESSAGES, LINE_NUMBERS, reason=TEXT, route=TEXT)
+# A small micro-batch is written by few tasks, so that the fact table does not fill up with tiny files.
+ROWS_PER_WRITER = 30_000
 
 
 class Ingest:
@@ -41,6 +43,7 @@ class Ingest:
 
     def start(self, topic: Topic, every: str | None = None, max_messages: int | None = None) -> StreamingQuery:
         """Read from the saved position, or from the earliest offset, up to ``max_messages`` per micro-batch."""
+        self._facts.create()
         return runner.start(topic.stream(max_messages), self.handle, self._folder, every)
 
     def set_aside(self) -> DataFrame:
@@ -53,18 +56,18 @@ class Ingest:
         What is set aside is stored first, and the fact rows are all the other messages. So a retry divides
         the batch the same way, even if the missing headers have arrived in the meantime.
         """
-        with cached(decode_messages(messages)) as (lines, _):
+        with cached(decode_messages(messages)) as (lines, line_count):
             headers = first_headers(narrowed_to(self._read_headers(), lines, "order_id"))
             with cached(headers):
                 matched = attach_headers(lines, headers)
                 self._set_aside.append(_left_out(matched), batch)
                 kept = matched.join(self._set_aside.read_batch(batch), list(MESSAGE_KEY), "left_anti")
-                self._facts.append(self._fact_rows(kept, lines), batch)
+                self._facts.append(self._fact_rows(kept, lines).coalesce(1 + line_count // ROWS_PER_WRITER), batch)
 
     def _fact_rows(self, kept: DataFrame, lines: DataFrame) -> DataFrame:
-        added = {field.name: _added_value(field) for field in self._facts.added_columns()}
-        enriched = attach_products(kept, self._dimension, probe=lines)
-        return as_facts(enriched.withColumns({"event_time": F.col("msg_time"), **added}), utc_now(), keep=list(added))
+        enriched = attach_products(kept, self._dimension, probe=lines).withColumn("event_time", F.col("msg_time"))
+        facts = as_facts(enriched, utc_now(), keep=MESSAGES.names)
+        return facts.select(*FACTS.names, *map(_added_value, self._facts.added_columns()))
 
 
 def _left_out(matched: DataFrame) -> DataFrame:
@@ -73,11 +76,13 @@ def _left_out(matched: DataFrame) -> DataFrame:
         "reason": F.when(rejected, F.col("status")).otherwise(F.col("reason")),
         "route": F.when(rejected, "rejected").otherwise("unmatched"),
     }
-    return matched.where(F.col("reason").isNotNull()).withColumns(verdict).select(*SET_ASIDE.names)
+    left_out = matched.where(F.col("reason").isNotNull()).withColumns(verdict).select(*SET_ASIDE.names)
+    # Usually a small part of the batch, which would otherwise become a tiny file per task.
+    return left_out.hint("rebalance")
 
 
 def _added_value(field: StructField) -> Column:
     """A column added to the fact table is filled from the envelope field, or the string member, of that name."""
     name = field.name
     value = F.col(name) if name in MESSAGES.names else string_member(F.col("payload").cast("string"), name)
-    return value.try_cast(field.dataType)
+    return value.try_cast(field.dataType).alias(name)

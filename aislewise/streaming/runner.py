@@ -6,6 +6,7 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewise.session import scratch_scope
 from aislewise.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -37,7 +38,8 @@ def start(
     checkpoint = folder / "_checkpoint"
 
     def named(rows: DataFrame, number: int) -> None:
-        handle(rows, f"{checkpoint.read_json('metadata')['id']}-{number:010d}")
+        with scratch_scope():
+            handle(rows, f"{checkpoint.read_json('metadata')['id']}-{number:010d}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(named).option("checkpointLocation", checkpoint.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -1,6 +1,7 @@
 """Everything that the jobs store, under one folder, and the batch jobs that lead from one store to the next."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from aislewise.functions.times import utc_now
 from aislewise.ml import recommend, reorder_model
 from aislewise.ml.demand_model import TEST_DAYS, DemandModel, fit_and_backtest
 from aislewise.ml.reorder_model import USUAL_SETTINGS, ReorderModel, Training, TrainingSettings
-from aislewise.operators import demand
+from aislewise.operators import demand, sales
 from aislewise.operators.catalog import Catalog
 from aislewise.operators.enrich import enrich_lines
+from aislewise.operators.filters import EVERYTHING, Selection
 from aislewise.operators.headers import first_headers
 from aislewise.operators.joins import narrowed_to
 from aislewise.operators.requests import USUAL_LIST
@@ -59,6 +61,11 @@ class Warehouse:
         """Backfilled lines that lacked an id or a header, with the ``reason``."""
         return BatchLog(self.folder / "backfill_set_aside", schema(LINES, reason=TEXT))
 
+    def dashboard(self, selection: Selection = EVERYTHING) -> sales.Dashboard:
+        """The sales dashboard. Only the facets read the months outside the selection."""
+        panels = sales.dashboard(self.facts.read(selection.dates_only()), selection)
+        return replace(panels, facets=sales.department_lines(self.facts.read()))
+
     def model_marts(self) -> list[DataFrame]:
         """The customer and the product mart. Raises if either is absent or empty."""
         return [self.marts.scan(name) for name in MODEL_MARTS]

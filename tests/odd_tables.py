@@ -17,7 +17,8 @@ NAMES = ["Banana", "banana", "Milk, Whole", "", " padded ", 'say "cheese"', "bac
 NAMES += ["caf\u00e9", "cafe\u0301", "\U0001f33f tea", "\uff5e wave", None]
 DEPARTMENTS = ["greengrocer", "Greengrocer", "crèmerie", "baker's shelf", "grains, pulses", None]
 EDGE_TIMES = [at(text) for text in ("01-31 23:59:59", "02-01 00:00:00", "03-31 23:59:59", "04-01 00:00:00")]
-DAMAGED_PAYLOADS = [None, b"", b'{"order_id": 1', b"[1]", b'{"order_id":1,"product_id":2,"n":"\xe9"}', b'{"order_id":1}']
+NOT_UTF8 = b'{"order_id":1,"product_id":2,"n":"\xe9"}'
+DAMAGED_PAYLOADS = [None, b"", b'{"order_id": 1', b"[1]", NOT_UTF8, b'{"order_id":1}']
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:

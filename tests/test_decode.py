@@ -47,7 +47,7 @@ def assert_decodes_like_python(spark, payloads):
 
 def test_only_one_strict_object_is_readable(spark):
     endings = ["", " \r\n\t", "x", "}", "]", ",", ',"a":1', ',"a":1}', VALID, f",{VALID}", "\0", " // note"]
-    others = [None, b"\xff", "", " ", "null", "1", '""', "[]", "{}", f"[{VALID}]", f"﻿{VALID}", VALID[:-1] + ",}"]
+    others = [None, b"\xff", "", " ", "null", "1", '""', "[]", "{}", f"[{VALID}]", f"\ufeff{VALID}", VALID[:-1] + ",}"]
     not_utf8 = VALID[:-1].encode() + b', "note": "livr\xe9"}'
     cut_off = [VALID[:length] for length in range(len(VALID))]
     assert_decodes_like_python(spark, [VALID + ending for ending in endings] + others + cut_off + [not_utf8])
@@ -59,7 +59,8 @@ def test_every_kind_of_value_in_every_member(spark):
 
 def test_nested_and_very_long_members_are_ignored(spark):
     note = "é" * 2_000_000
-    assert_decodes_like_python(spark, [f'{{"was": {VALID}}}', f'{{"note": "{note}", "was": {{"order_id": 9}}, {VALID[1:]}'])
+    with_extras = f'{{"note": "{note}", "was": {{"order_id": 9}}, {VALID[1:]}'
+    assert_decodes_like_python(spark, [f'{{"was": {VALID}}}', with_extras])
 
 
 @settings(max_examples=4, deadline=None, database=None)
@@ -76,6 +77,7 @@ def test_an_encoded_line_decodes_to_itself(spark):
 
 
 def test_string_member_takes_only_strings(spark):
-    cases = {'{"c":" Télé "}': " Télé ", '{"c":""}': "", '{"c":1}': None, '{"c":"a","c":null}': None, '{"x":{"c":"a"}}': None}
+    cases = {'{"c":" Télé "}': " Télé ", '{"c":""}': ""}
+    cases |= dict.fromkeys(['{"c":1}', '{"c":"a","c":null}', '{"x":{"c":"a"}}'])
     texts = table(spark, list(zip(cases)), "text string")
     assert dict(rows_of(texts.withColumn("member", string_member(F.col("text"), "c")))) == cases

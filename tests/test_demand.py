@@ -27,7 +27,8 @@ def test_the_forecast_explains_most_of_the_held_out_demand(spark):
 
 def test_no_forecast_uses_its_own_day_or_a_later_one(spark):
     counts = [10 + 7 * (day % 7) + day for day in range(60)]
-    usual, altered = (rows_of(fit_and_backtest(days_of(spark, series))[1]) for series in (counts, counts[:50] + [1] * 10))
+    usual = rows_of(fit_and_backtest(days_of(spark, counts))[1])
+    altered = rows_of(fit_and_backtest(days_of(spark, counts[:50] + [1] * 10))[1])
     assert [row[2] for row in usual] == [*counts[-14:], None]
     assert [row[3] for row in usual[:5]] == [row[3] for row in altered[:5]]
     assert [row[3] for row in usual[5:]] != [row[3] for row in altered[5:]]
@@ -40,7 +41,8 @@ def test_a_forecast_needs_22_days(spark, days, forecasts):
 
 def test_without_a_model_there_are_no_rows(spark, tmp_path):
     tables = write_tables(tmp_path, {"order_facts": [fact()]})
-    for job in (demand.demand_forecast, demand.forecast_vs_actual, demand.demand_week_ahead, demand.stream_demand_scoring):
+    jobs = [demand.demand_forecast, demand.forecast_vs_actual, demand.demand_week_ahead, demand.stream_demand_scoring]
+    for job in jobs:
         assert job(spark, tables).isEmpty()
 
 
@@ -85,8 +87,11 @@ class TestStock:
     @pytest.fixture
     def facts(self, spark):
         """Products 0 to 3 sold four a day for four weeks, then 4, 6, 1 and 0 a day. Product 4 sold long ago."""
-        sales = [(product, day) for product, recent in enumerate([4, 6, 1, 0]) for day in [*range(28)] * 4 + [*range(28, 35)] * recent]
-        rows = [fact(product_id=product, event_time=at("03-01 12:00:00") + timedelta(day)) for product, day in [*sales, (4, -1)]]
+        first_day = at("03-01 12:00:00")
+        rows = [fact(product_id=4, event_time=first_day - timedelta(1))]
+        for product, recent in enumerate([4, 6, 1, 0]):
+            for day, sold in enumerate([4] * 28 + [recent] * 7):
+                rows += [fact(product_id=product, event_time=first_day + timedelta(day))] * sold
         return table(spark, rows, FACTS)
 
     def test_warnings_from_demand_alone(self, facts):

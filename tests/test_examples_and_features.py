@@ -87,7 +87,8 @@ class TestJobsOnOddTables:
         stats = {row["product_id"]: row for row in run_sql(marts_sql.PRODUCT_STATS, tables).to_pylist()}
         for row in records_of(rows):
             profile, product = profiles[row["user_id"]], stats[row["product_id"]]
-            expected = [*map(profile.get, features.CUSTOMER_FEATURES), product["line_count"], product["avg_cart_position"]]
+            expected = [profile[name] for name in features.CUSTOMER_FEATURES]
+            expected += [product["line_count"], product["avg_cart_position"]]
             assert [row[name] for name in features.BASE_FEATURES] == expected
             assert row["label"] == (product["product_name"] in profile["top_products"])
 
@@ -107,7 +108,8 @@ class TestFeatures:
     def test_gaps_get_the_exact_median(self, spark):
         rows = [(1, 5, None), (2, 5, None), (3, 9, None), (4, None, None), (None, None, None)]
         filled = features.impute_medians(table(spark, rows, "a long, b long, c long"), ["a", "b", "c"])
-        assert rows_of(filled) == [(1, 5, None, 1), (2, 5, None, 1), (2.5, 5, None, 3), (3, 9, None, 1), (4, 5, None, 2)]
+        expected = [(1, 5, None, 1), (2, 5, None, 1), (2.5, 5, None, 3), (3, 9, None, 1), (4, 5, None, 2)]
+        assert rows_of(filled) == expected
 
     def test_medians_of_many_repeated_values(self, spark, set_conf):
         set_conf("spark.sql.adaptive.enabled", "false")

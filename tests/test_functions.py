@@ -47,7 +47,7 @@ def test_minutes_are_counted_by_boundaries(spark):
 
 
 def test_typed_numbers(spark):
-    cases = {" +007 ": 7, "-3": -3, "9" * 18: 10**18 - 1, "9" * 19: None, "7.0": None, "\t7": None, "7\n": None, "-": None}
+    cases = {" +007 ": 7, "-3": -3, "9" * 18: 10**18 - 1} | dict.fromkeys(["9" * 19, "7.0", "\t7", "7\n", "-"])
     assert evaluate(spark, text.typed_number(F.col("s")), "s string", list(zip(cases))) == list(cases.values())
 
 

@@ -63,4 +63,5 @@ def test_running_total_across_slices(spark, set_conf):
     rows = spark.range(900).withColumn("part", F.col("id") >= 700)
     totals = running_total(rows, ["id"], F.col("id") % 7, "total", by=["part"])
     amounts = [n % 7 for n in range(900)]
-    assert [total for _, total in rows_of(totals, "id", "total")] == [*accumulate(amounts[:700]), *accumulate(amounts[700:])]
+    expected = [*accumulate(amounts[:700]), *accumulate(amounts[700:])]
+    assert rows_of(totals, "id", "total") == list(enumerate(expected))

@@ -73,7 +73,8 @@ def test_an_alert_is_raised_in_the_crossing_batch_and_moved_back_by_a_late_row(s
     steps = [([3, 4], []), ([5], [(3, at("03-05 00:00:00"))]), ([1], [(4, at("03-04 00:00:00"))])]
     try:
         for days, expected in steps:
-            facts.append(table(spark, [fact(event_time=at(f"03-0{day} 00:00:00")) for day in days], FACTS), str(days[0]))
+            lines = [fact(event_time=at(f"03-0{day} 00:00:00")) for day in days]
+            facts.append(table(spark, lines, FACTS), f"day-{days[0]}")
             query.processAllAvailable()
             assert rows_of(alerts.read(), "observed_count", "crossed_at") == expected
     finally:

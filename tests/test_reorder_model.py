@@ -51,7 +51,7 @@ def best_twenty(warehouse, model):
 def test_the_model_does_well_on_held_out_examples(trained):
     (report,) = records_of(trained.report)
     assert report["test_auc"] > 0.8 and report["test_accuracy"] > 0.8
-    assert report["tn"] + report["fp"] + report["fn"] + report["tp"] == report["test_count"] == trained.held_out().count()
+    assert sum(report[cell] for cell in ("tn", "fp", "fn", "tp")) == report["test_count"] == trained.held_out().count()
     assert abs(report["fn"] + report["tp"] - report["positive_count"] / 5) < 1
 
 
@@ -67,7 +67,7 @@ def test_a_product_feature_matters_most(spark, trained):
 
 
 def test_a_loaded_model_gives_the_same_scores(trained, model):
-    again = model.score(trained.examples.drop("probability"), model.training_divisor)
+    again = model.as_trained().score(trained.examples.drop("probability"))
     assert_same_rows(again, trained.examples)
     assert model.metadata == trained.model.metadata and model.metadata["feature_names"] == list(FEATURES)
 
@@ -83,9 +83,8 @@ def test_a_missing_model_or_piece_is_reported(folder):
 def test_training_is_repeatable_however_the_marts_are_divided(spark, warehouse):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     settings = TrainingSettings(trees=3, depth=4, customers=200)
-    first, second = (
-        reorder_model.train(*[mart.repartition(parts) for mart in warehouse.model_marts()], settings) for parts in (1, 5)
-    )
+    marts = warehouse.model_marts()
+    first, second = (reorder_model.train(*[mart.repartition(n) for mart in marts], settings) for n in (1, 5))
     assert_same_rows(first.examples, second.examples)
     assert first.examples.select("user_id").distinct().count() == 200
 
@@ -93,7 +92,7 @@ def test_training_is_repeatable_however_the_marts_are_divided(spark, warehouse):
 def test_recommendations_are_the_best_of_all_candidates(warehouse, best_twenty, monkeypatch):
     monkeypatch.setattr(candidates, "CUSTOMERS_PER_BLOCK", 4)
     lists = warehouse.recommend(length=7)
-    expected = [(user, rank, *entry) for user in sorted(best_twenty) for rank, entry in enumerate(best_twenty[user][:7], 1)]
+    expected = [(user, place + 1, *best_twenty[user][place]) for user in sorted(best_twenty) for place in range(7)]
     assert rows_of(lists, "user_id", "rec_rank", "probability", "product_id") == expected
     texts = ["product_id", "product_name", "department", "aisle"]
     in_mart = rows_of(warehouse.marts.read("product_stats"), *texts, "line_count", "reorder_pct")

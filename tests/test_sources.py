@@ -14,7 +14,8 @@ from tests.support import at, rows_of, table
 @pytest.fixture
 def catalog_files(tmp_path):
     products = 'aisle_id,note,product_name,department_id,product_id\n1,x," a, ""b""\nc\\",,10\n,,"",2,11\n'
-    files = {"products": products, "aisles": "aisle,aisle_id\r\ncrème ,1\r\n", "departments": "department_id,department\n"}
+    aisles = "aisle,aisle_id\r\ncrème ,1\r\n"
+    files = {"products": products, "aisles": aisles, "departments": "department_id,department\n"}
     for name, content in files.items():
         (tmp_path / f"{name}.csv").write_bytes(content.encode())
     return tmp_path
@@ -42,7 +43,8 @@ def test_a_missing_file_or_table_stops_the_catalog_load(spark, folder):
 def test_published_messages_get_unique_rising_offsets_once(spark, folder):
     topic = ParquetTopic(folder)
     for batch in ("z", "z", "a"):
-        topic.publish(table(spark, [(at("05-01 00:00:00"), batch.encode())] * 9, "msg_time timestamp, payload binary"), batch)
+        sent = [(at("05-01 00:00:00"), batch.encode())] * 9
+        topic.publish(table(spark, sent, "msg_time timestamp, payload binary"), batch)
     messages = rows_of(topic.read(), "msg_offset", "partition_id", "payload")
     assert len(set(messages)) == 18
     assert [payload for *_, payload in messages] == [b"z"] * 9 + [b"a"] * 9
@@ -52,8 +54,10 @@ def test_kafka_options_and_records(spark):
     # A made-up address. Nothing connects to it.
     topic = KafkaTopic(spark, "broker.invalid:9092", "lines")
     assert topic.reader_options()["startingOffsets"] == "earliest"
-    assert topic.reader_options(20, latest=True).items() >= {"startingOffsets": "latest", "maxOffsetsPerTrigger": "20"}.items()
-    records = table(spark, [(b"{}", 3, 40, at("05-01 00:00:00"))], "value binary, partition int, offset long, timestamp timestamp")
+    tailing = topic.reader_options(20, latest=True)
+    assert (tailing["startingOffsets"], tailing["maxOffsetsPerTrigger"]) == ("latest", "20")
+    columns = "value binary, partition int, offset long, timestamp timestamp"
+    records = table(spark, [(b"{}", 3, 40, at("05-01 00:00:00"))], columns)
     assert rows_of(from_kafka_records(records)) == [(3, 40, at("05-01 00:00:00"), b"{}")]
 
 

@@ -78,8 +78,9 @@ class TestKeyedTable:
         assert rows_of(stored.read(), "n") == [(11,), (20,)]
 
     def test_a_bad_update_is_reported_and_loses_no_row(self, spark, stored):
-        with pytest.raises(Exception, match="holds a key twice"):
-            stored.upsert(table(spark, [(1, 1), (1, 2)], "k long, n long"))
+        for rows in ([(1, 1), (1, 2)], [(None, 1)]):
+            with pytest.raises(Exception, match="null or repeated key"):
+                stored.upsert(table(spark, rows, "k long, n long"))
         with pytest.raises(Exception, match="made-up failure"):
             stored.upsert(failing(stored.read()))
         with pytest.raises(InvalidDataError):
@@ -90,7 +91,7 @@ class TestKeyedTable:
         pick, stored, expected = random.Random(3), KeyedTable(folder, "k"), {}
         for step in range(8):
             column = pick.choice("ab") if step else "a"
-            updates = [(key, pick.choice([step, None])) for key in pick.sample([None, *range(24)], 3 if step else 20)]
+            updates = [(key, pick.choice([step, None])) for key in pick.sample(range(25), 3 if step else 20)]
             counts = stored.upsert(table(spark, updates, f"k long, {column} long"), few=True)
             assert counts.updated == sum(key in expected for key, _ in updates) and counts.changed == len(updates)
             for key, value in updates:
@@ -108,6 +109,9 @@ class TestFactTable:
         return facts
 
     def test_a_new_table_is_empty_and_has_the_fact_columns(self, folder):
+        with pytest.raises(MissingDataError):
+            FactTable(folder).read()
+        FactTable(folder).create()
         assert FactTable(folder).read().schema == FACTS and FactTable(folder).read().isEmpty()
 
     def test_a_retried_batch_is_stored_once_and_repeated_lines_stay(self, spark, facts):

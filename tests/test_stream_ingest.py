@@ -58,7 +58,9 @@ class TestIngest:
         kept = rows_of(job.set_aside(), "msg_offset", "route", "reason")
         assert kept == [(2, "unmatched", "no_header"), (3, "rejected", "bad_json")]
 
-    def test_a_crash_between_the_outputs_neither_loses_nor_repeats(self, job, facts, folder, messages, headers, monkeypatch):
+    def test_a_crash_between_the_outputs_neither_loses_nor_repeats(
+        self, job, facts, folder, messages, headers, monkeypatch
+    ):
         messages.add([message(1, order_id=1, product_id=10), message(2, order_id=2, product_id=10)])
         topic = ParquetTopic(messages.folder)
         with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
@@ -95,7 +97,8 @@ class TestFileRouter:
             forget_last_commit(folder / "job")
         records = router.records().select("file_name", "line_no", "route", *LINE_FIELDS)
         assert_same_rows(records, run_sql(ingest_sql.INGEST_ORDER_FILES, folder.path))
-        assert rows_of(decode_messages(topic.read()), *LINE_FIELDS) == rows_of(records.where("route = 'topic'"), *LINE_FIELDS)
+        accepted = records.where("route = 'topic'")
+        assert rows_of(decode_messages(topic.read()), *LINE_FIELDS) == rows_of(accepted, *LINE_FIELDS)
 
     def test_landed_files_are_numbered_across_tasks_and_picked_up_once(self, folder, topic, tmp_path, set_conf):
         set_conf("spark.sql.files.maxPartitionBytes", "1000")
@@ -109,7 +112,8 @@ class TestFileRouter:
         router = FileRouter(folder / "job", topic)
         router.watch(folder / "landing").awaitTermination()
 
-        assert rows_of(router.records().where("route = 'topic'"), "line_no", "order_id") == [(n, n) for n in range(1, 600)]
+        accepted = router.records().where("route = 'topic'")
+        assert rows_of(accepted, "line_no", "order_id") == [(n, n) for n in range(1, 600)]
         failures = router.records().where("route = 'failure'")
         assert rows_of(failures, "line_no", "line_text", "status") == [(601, "1,x,5", "bad_number")]
         assert topic.read().count() == 599
@@ -161,7 +165,8 @@ class TestMessageTail:
             tail.start(ParquetTopic(messages.folder)).awaitTermination()
             forget_last_commit(folder / "job")
             assert tail.counts() == counts
-        assert rows_of(tail.read(), "recency_rank", "msg_offset", "shown") == [(1, 9, True), (2, 5, True), (3, 3, False)]
+        buffered = rows_of(tail.read(), "recency_rank", "msg_offset", "shown")
+        assert buffered == [(1, 9, True), (2, 5, True), (3, 3, False)]
         tail.clear()
         assert tail.read().isEmpty()
 

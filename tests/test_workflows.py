@@ -55,7 +55,8 @@ class TestCommandLine:
 
     def test_a_day_of_operations(self, run, folder, tables, tmp_path, capsys):
         (tmp_path / "landing").mkdir()
-        (tmp_path / "landing" / "a.csv").write_text("product_id,order_id\n" + "".join(f"3,{n}\n" for n in range(250, 290)))
+        records = "".join(f"3,{order_id}\n" for order_id in range(250, 290))
+        (tmp_path / "landing" / "a.csv").write_text(f"product_id,order_id\n{records}")
         lookups = ["--catalog", tables, "--headers", f"{tables}/order_headers.parquet"]
         for words in (
             ["load-history", f"{tables}/order_facts.parquet"],
@@ -80,6 +81,8 @@ class TestCommandLine:
         for totals in (DailyKpis(warehouse.folder / "daily_kpis").read(), warehouse.marts.read("customer_profiles")):
             assert totals.agg({"line_count": "sum"}).first()[0] == stored
 
-    @pytest.mark.parametrize("words", [["train"], ["recommend"], ["inspect-marts"], ["sql", "SELEKT"], ["load-history", "/x"]])
+    @pytest.mark.parametrize(
+        "words", [["train"], ["recommend"], ["inspect-marts"], ["refresh-marts"], ["dashboard"], ["load-history", "/x"]]
+    )
     def test_a_failure_shows_in_the_exit_status(self, run, words):
         assert run(*words) == 1
