@@ -1,11 +1,13 @@
 """The command line: ``python -m aislewise COMMAND``. The exit status is 0 only if the command succeeded."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pkgutil import resolve_name
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -28,6 +30,7 @@ from aislewise.sources.topics import KafkaTopic, ParquetTopic, Topic
 from aislewise.streaming.alerts import AnomalyAlerts
 from aislewise.streaming.dashboard import REFRESH_INTERVAL, LiveDashboard
 from aislewise.streaming.file_router import FileRouter
+from aislewise.streaming.header_wait import HeaderWait
 from aislewise.streaming.ingest import Ingest
 from aislewise.streaming.runner import wait_for
 from aislewise.streaming.serving import DemandOutlook, RequestAnswers
@@ -139,6 +142,14 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
         warehouse.marts.refresh_profiles(warehouse.facts.read(), new_facts)
 
 
+@command({"lines": dict(help="Parquet path where lines arrive"), "headers": dict(help="and headers"), **SCHEDULE})
+def wait_for_headers(warehouse: Warehouse, args: Namespace) -> None:
+    """Match arriving lines with their headers, holding each line for up to an hour."""
+    lines = stream_parquet(_input(warehouse, args.lines), schemas.LINES)
+    headers = stream_parquet(_input(warehouse, args.headers), schemas.HEADERS)
+    wait_for(HeaderWait(warehouse.folder / "header_wait").start(lines, headers, args.every))
+
+
 @command({"name": {}, "default": {}})
 def add_column(warehouse: Warehouse, args: Namespace) -> None:
     """Add a text column to the fact table; ingest fills it from the message member of that name."""
@@ -241,6 +252,20 @@ def tail(warehouse: Warehouse, args: Namespace) -> None:
     _show(newest_messages=view.read().where("shown"))
 
 
+def _plan(name: str) -> Callable[..., DataFrame]:
+    try:
+        return resolve_name(f"aislewise.plans.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"aislewise.plans has no job {name}") from error
+
+
+@command({"job": dict(type=_plan, help="such as workflows.files_to_recommendations"), "data_dir": {}})
+def run(warehouse: Warehouse, args: Namespace) -> None:
+    """Run one of the ready-made jobs on a folder of input tables."""
+    kept = {"out": warehouse.folder.path} if "out" in inspect.signature(args.job).parameters else {}
+    _show(result=args.job(warehouse.spark, args.data_dir, **kept))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aislewise", description="Order analytics for an online grocer.")
     parser.add_argument("--warehouse", required=True, help="folder that holds everything the commands store")

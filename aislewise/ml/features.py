@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.joins import lookup_join
 from aislewise.operators.ranking import running_total
+from aislewise.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +33,9 @@ def with_base_features(
     pairs: DataFrame, profiles: DataFrame, products: DataFrame, probe: DataFrame | None = None
 ) -> DataFrame:
     """Add the base features to (user_id, product_id) pairs; null where a mart lacks the customer or product."""
+    probe = pairs if probe is None else probe
     with_customer = lookup_join(pairs, profiles.select("user_id", *CUSTOMER_FEATURES), "user_id", "left", probe)
-    with_product = lookup_join(with_customer, product_features(products), "product_id", "left", probe or pairs)
+    with_product = lookup_join(with_customer, product_features(products), "product_id", "left", probe)
     return with_product.select(*pairs.columns, *BASE_FEATURES)
 
 
@@ -103,6 +105,13 @@ class Scaling:
         means, deviations = zip(*training_rows.agg(*map(statistics, columns)).first())
         return cls(dict(zip(columns, means)), dict(zip(columns, deviations)))
 
+    def save(self, folder: Folder) -> None:
+        folder.write_json("scaling.json", asdict(self))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Scaling:
+        return cls(**folder.read_json("scaling.json"))
+
     def z_score(self, name: str) -> Column:
         return (F.col(name).cast("double") - F.lit(self.means[name])) / F.lit(self.deviations[name])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -85,13 +85,13 @@ class ReorderModel:
         """Replace the model in ``folder``. Forest, scaling and metadata become current together."""
         with Versions(folder).next_version() as draft:
             self.forest.save((draft / "forest").path)
-            draft.write_json("scaling.json", asdict(self.scaling))
+            self.scaling.save(draft)
             draft.write_json("metadata.json", self.metadata)
 
     @classmethod
     def load(cls, folder: Folder) -> ReorderModel:
         saved = Versions(folder).current()
-        scaling, metadata = Scaling(**saved.read_json("scaling.json")), saved.read_json("metadata.json")
+        scaling, metadata = Scaling.load(saved), saved.read_json("metadata.json")
         if metadata["feature_names"] != list(FEATURES):
             raise InvalidDataError(f"the model in {saved.path} was trained on other features")
         forest = (saved / "forest").require("forest")
@@ -185,5 +185,6 @@ def _report(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("split_name") == TRAIN).alias("train_count"),
         F.count_if(F.col("split_name") == TEST).alias("test_count"),
     )
-    measured = metrics.evaluate(scored)
-    return measured.withColumn("sizes", scored.agg(sizes).scalar()).select("sizes.*", *measured.columns)
+    measured, cells = metrics.evaluate(scored), metrics.CELLS.values()
+    report = measured.withColumn("sizes", scored.agg(sizes).scalar())
+    return report.select("sizes.*", *cells, *measured.drop(*cells).columns)

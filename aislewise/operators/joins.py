@@ -68,7 +68,9 @@ def narrowed_to(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     The range of their values becomes a literal filter, so that Parquet skips row groups and a database
     uses its index. If the values are few enough to broadcast, all other rows are dropped as they are read.
     """
-    lowest, highest, value_count = rows.agg(F.min(column), F.max(column), F.count(column)).first()
+    # Arrow hands timestamps over as instants; plain rows would give local times, which can be ambiguous.
+    summary = rows.agg(F.min(column), F.max(column), F.count(column)).toArrow()
+    lowest, highest, value_count = (values[0].as_py() for values in summary.columns)
     in_range = table.where(F.col(column).between(lowest, highest))
     if value_count * _BYTES_PER_BROADCAST_KEY > _broadcast_limit(rows):
         return in_range

@@ -19,6 +19,8 @@ from aislewise.session import materialize
 
 FAVOURITE_COUNT = 5
 
+_PROFILE_INPUTS = ("user_id", "order_id", "order_number", "event_time", "reordered", "department", "product_name")
+
 
 def order_sizes(facts: DataFrame) -> DataFrame:
     return facts.groupBy("order_id").agg(F.count("*").alias("basket_size"))
@@ -101,7 +103,7 @@ def profiles_changed_by(facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     def sharing(column: str, rows: DataFrame) -> DataFrame:
         return lookup_join(facts, materialize(rows.select(column).distinct()), column, "left_semi")
 
-    their_lines = sharing("user_id", sharing("order_id", new_facts))
+    their_lines = materialize(sharing("user_id", sharing("order_id", new_facts)).select(*_PROFILE_INPUTS))
     return customer_profiles(their_lines, order_sizes(sharing("order_id", their_lines)))
 
 

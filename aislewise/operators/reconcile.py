@@ -1,5 +1,9 @@
 """Accounting for what ingest keeps and what it loses."""
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +48,19 @@ def daily_message_outcomes(messages: DataFrame, headers: DataFrame, dimension: D
     )
 
 
-def handled_messages(facts: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """Per topic partition, what ingest wrote. The fact rows need the ``partition_id`` and ``msg_offset`` columns."""
-    stored = set_aside.select(*MESSAGE_KEY, "route").union(facts.select(*MESSAGE_KEY, F.lit("fact")))
-    return stored.groupBy("partition_id").agg(
+def handled_by_run(outputs: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """What each run of ingest wrote, per topic partition, from the facts and set-aside messages after each run.
+
+    The fact table needs ``partition_id`` and ``msg_offset`` as added columns.
+    """
+    states = [
+        set_aside.select(*MESSAGE_KEY, "route").union(facts.select(*MESSAGE_KEY, F.lit("fact")))
+        for facts, set_aside in outputs
+    ]
+    gains = [states[0]] + [after.exceptAll(before) for before, after in pairwise(states)]
+    runs = [rows.withColumn("run_no", F.lit(number)) for number, rows in enumerate(gains, 1)]
+    partitions = reduce(DataFrame.unionByName, runs).groupBy("run_no", "partition_id")
+    return partitions.agg(
         F.count("*").alias("message_count"),
         *[F.count_if(F.col("route") == route).alias(f"{route}_count") for route in ("fact", "unmatched", "rejected")],
         F.min("msg_offset").alias("first_offset"),

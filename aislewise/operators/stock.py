@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.times import utc_date
 from aislewise.operators.sales import line_counts
+from aislewise.schemas import PRODUCT_TEXTS
 
 
 @dataclass(frozen=True)
@@ -26,16 +27,8 @@ class StockPolicy:
 USUAL_POLICY = StockPolicy()
 
 
-def stock_indicators(facts: DataFrame, stock: DataFrame | None = None, policy: StockPolicy = USUAL_POLICY) -> DataFrame:
-    """One row per product, as of the last day in ``facts``, with a ``status`` that warns of trouble.
-
-    ``target_stock`` is what the policy would stock for the baseline demand. ``on_hand`` comes from ``stock``
-    (product_id, on_hand), a product that it lacks having none. Without such a table, it is what the last
-    review period's sales leave of the target. ``days_of_cover`` is how long that lasts at the recent pace.
-
-    The status is ``stockout`` if a selling product has nothing left, ``reorder`` below the reorder point,
-    ``overstock`` if stock does not sell or outlasts ``overstock_days``, ``idle`` without stock and sales, else ``ok``.
-    """
+def _demand_per_product(facts: DataFrame, policy: StockPolicy) -> DataFrame:
+    """Lines in the review period, and the mean and mean square of the daily lines in the baseline before it."""
     last_day = facts.agg(utc_date(F.max("event_time"))).first()[0]
     review_start = last_day and last_day - timedelta(days=policy.review_days - 1)
     days_before = F.datediff(F.lit(review_start).cast("date"), utc_date("event_time"))
@@ -44,25 +37,33 @@ def stock_indicators(facts: DataFrame, stock: DataFrame | None = None, policy: S
 
     sold = F.col("line_count").cast("double")
     in_baseline = F.when(F.col("day") > 0, sold).otherwise(0)
-    demand = (
-        line_counts(facts, "product_id", day)
-        .groupBy("product_id")
-        .agg(
-            F.sum(F.when(F.col("day") == 0, F.col("line_count")).otherwise(0)).alias("recent_lines"),
-            (F.sum(in_baseline) / policy.baseline_days).alias("baseline_daily"),
-            (F.sum(in_baseline * in_baseline) / policy.baseline_days).alias("mean_square"),
-        )
+    days = line_counts(facts, "product_id", day, *PRODUCT_TEXTS).groupBy("product_id", "day")
+    days = days.agg(F.sum("line_count").alias("line_count"), F.min(F.struct(*PRODUCT_TEXTS)).alias("texts"))
+    return days.groupBy("product_id").agg(
+        F.min("texts").alias("texts"),
+        F.sum(F.when(F.col("day") == 0, F.col("line_count")).otherwise(0)).alias("recent_lines"),
+        (F.sum(in_baseline) / policy.baseline_days).alias("baseline_daily"),
+        (F.sum(in_baseline * in_baseline) / policy.baseline_days).alias("mean_square"),
     )
-    spellings = facts.select("product_id", "product_name", "aisle", "department").distinct()
-    texts = spellings.groupBy("product_id").agg(F.min(F.struct("product_name", "aisle", "department")).alias("texts"))
 
+
+def stock_indicators(facts: DataFrame, stock: DataFrame | None = None, policy: StockPolicy = USUAL_POLICY) -> DataFrame:
+    """One row per product, as of the last day in ``facts``, with a ``status`` that warns of trouble.
+
+    ``target_stock`` is what the policy would stock for the baseline demand. ``on_hand`` comes from ``stock``
+    (product_id, on_hand), a product that it lacks having none. Without such a table, it is what the last
+    review period's sales leave of the target. ``days_of_cover`` is how long that lasts at the recent pace.
+
+    The status is ``stockout`` if a selling product has nothing left, ``reorder`` below the reorder point,
+    ``overstock`` if stock does not sell or outlasts ``overstock_days``, ``idle`` without stock and sales, else ``ok``.
+    """
     baseline, pace = F.col("baseline_daily"), F.col("recent_lines") / policy.review_days
     deviation = F.sqrt(F.greatest(F.col("mean_square") - baseline * baseline, F.lit(0.0)))
     horizon = policy.review_days + policy.lead_days
     target = F.ceil(baseline * horizon + deviation * (policy.safety_factor * horizon**0.5))
     reorder_point = F.ceil(pace * policy.lead_days + deviation * (policy.safety_factor * policy.lead_days**0.5))
 
-    products = demand.join(texts, "product_id")
+    products = _demand_per_product(facts, policy)
     if stock is None:
         on_hand = F.greatest(target - F.col("recent_lines"), F.lit(0))
     else:

@@ -1,4 +1,4 @@
-"""Scores and recommendations. Each job that needs a model trains and saves one, then works from the saved copy."""
+"""Scores and recommendations from the reorder model saved in ``out``. If there is none, one is trained first."""
 
 from dataclasses import replace
 
@@ -19,7 +19,8 @@ from aislewise.warehouse import Warehouse
 
 def _warehouse_with_model(spark: SparkSession, data_dir: str, out: str | None) -> Warehouse:
     warehouse = warehouse_with_model_marts(spark, data_dir, out)
-    warehouse.train_reorder_model()
+    if not warehouse.has_reorder_model():
+        warehouse.train_reorder_model()
     return warehouse
 
 

@@ -1,6 +1,5 @@
 """From the marts to a trained reorder model, one step at a time or all at once."""
 
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,7 +112,8 @@ def standardize_features(
     pairs = materialize(facts.groupBy("user_id", "product_id").agg(split_name.alias("split_name")))
     rows = _with_features(pairs, facts)
     scaling = features.Scaling.fit(rows.where(F.col("split_name") == sampling.TRAIN))
-    Versions(output_folder(spark, out) / "feature_scaling").publish_notes(asdict(scaling))
+    with Versions(output_folder(spark, out) / "feature_scaling").next_version() as draft:
+        scaling.save(draft)
     return scaling.apply(rows)
 
 

@@ -17,9 +17,14 @@ from aislewise.sources.folders import Folder
 
 Result = TypeVar("Result")
 
+# Spark's default encoding of timestamps has no statistics, so a filter on time could skip no row group.
+PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _SETTINGS = {
+    **PRUNABLE_TIMES,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A stream runs the same few dozen plans in every micro-batch. Keep their compiled code from one to the next.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every expression takes longer than building it.
@@ -41,6 +46,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves open, for the length of the block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

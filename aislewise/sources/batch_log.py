@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.errors import InvalidDataError
 from aislewise.schemas import TEXT, schema
+from aislewise.session import PRUNABLE_TIMES, unless_set
 from aislewise.sources.folders import Folder
 from aislewise.sources.tables import stream_parquet
 
@@ -41,7 +42,7 @@ class BatchLog:
         target = self._batch_folder(batch)
         if target.exists():
             return False
-        with self.folder.draft() as draft:
+        with self.folder.draft() as draft, unless_set(rows.sparkSession, PRUNABLE_TIMES):
             rows.write.mode("append").partitionBy(*self._partition_by).parquet(draft.path)
             if check:
                 check(draft.read_rows(self.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.errors import InvalidDataError
+from aislewise.operators.joins import fits_in_broadcast, narrowed_to
 from aislewise.operators.ranking import top_per_group
 from aislewise.sources.folders import Folder
 from aislewise.sources.versions import NOTES, Versions, read_version, write_version
@@ -67,13 +68,18 @@ class KeyedTable:
 
     def read(self, outcome: str | None = None) -> DataFrame:
         """The current rows. ``outcome`` names a column for what the last upsert did: inserted, updated or kept."""
-        rows = self._rows(*self._layers())
+        full, patch = self._layers()
+        rows = self._patched(read_version(full), patch)
         return rows.withColumnRenamed(_OUTCOME, outcome) if outcome else rows.drop(_OUTCOME)
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys in ``wanted``."""
+        return self._having_keys(self.read(), wanted)
+
     def upsert(self, updates: DataFrame, batch: str | None = None, few: bool = False) -> UpsertCounts:
         """Merge ``updates`` in, as :func:`merge_by_key` does. No rows, or the last ``batch`` again, change nothing.
 
-        ``few`` says that the updates touch a small part of the table; they are then read twice. The patch
+        ``few`` says that the updates touch a small part of the table; they are then read repeatedly. The patch
         is folded into a new full copy once writing patches has cost as much as that copy would.
         """
         if missing := set(self.keys) - set(updates.columns):
@@ -88,8 +94,8 @@ class KeyedTable:
             return UpsertCounts()
         spent = notes["spent"] + notes["rows"] if patch else 0
         if not few or spent >= full.read_json(NOTES)["rows"]:
-            return self._write(self._copies, full, self._rows(full, patch), updates, {"batch": batch})
-        touched = self._rows(full, patch, only=updates)
+            return self._write(self._copies, full, self._patched(read_version(full), patch), updates, {"batch": batch})
+        touched = self._patched(self._having_keys(read_version(full), updates), patch)
         notes = {"batch": batch, "over": full.name, "spent": spent}
         return self._write(self._patches, last_patch, touched, updates, notes)
 
@@ -99,11 +105,13 @@ class KeyedTable:
         full = self._copies.current()
         return full, patch if patch and patch.read_json(NOTES)["over"] == full.name else None
 
-    def _rows(self, full: Folder, patch: Folder | None, only: DataFrame | None = None) -> DataFrame:
-        """The patch, and the other rows of the full copy; of the latter ``only`` those with the given keys."""
-        rows = read_version(full)
-        if only is not None:
-            rows = rows.join(only, self.keys, "left_semi").select(*rows.columns)
+    def _having_keys(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Files are sorted by key, so most of a large table is skipped when the wanted keys lie close together."""
+        if not fits_in_broadcast(rows):
+            rows = narrowed_to(rows, wanted, self.keys[0])
+        return rows.join(wanted, self.keys, "left_semi").select(*rows.columns)
+
+    def _patched(self, rows: DataFrame, patch: Folder | None) -> DataFrame:
         if patch is None:
             return rows
         changed = read_version(patch)

@@ -39,6 +39,7 @@ class ParquetTopic:
 
     def stream(self, max_messages: int | None = None, latest_mark: Folder | None = None) -> DataFrame:
         """Files are read whole, so a micro-batch holds at least one file, whatever ``max_messages`` is."""
+        self.folder.require("the topic")
         messages = stream_parquet(self.folder, MESSAGES, max_messages and self._files_holding(max_messages))
         if latest_mark is None:
             return messages

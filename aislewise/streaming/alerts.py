@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aislewise.operators.quality import USUAL, Thresholds
 from aislewise.operators.ranking import top_per_group
 from aislewise.operators.sales import line_counts
-from aislewise.session import cached
+from aislewise.session import materialize
 from aislewise.sources.folders import Folder
 from aislewise.sources.keyed_table import KeyedTable
 from aislewise.streaming import runner
@@ -40,34 +40,43 @@ class AnomalyAlerts:
 
     def handle(self, lines: DataFrame, batch: str) -> None:
         """Each table is written before those it is computed from, so a retry finds its inputs unchanged."""
-        with cached(self._touched_baskets(lines)) as (baskets, _):
-            with cached(self._touched_customers(baskets)) as (customers, _):
-                self._alerts.upsert(self._crossings(baskets, customers), batch, few=True)
-                self._customers.upsert(customers, batch, few=True)
-            self._baskets.upsert(baskets.drop("is_new"), batch, few=True)
+        baskets = self._with_history(self._summarize_baskets(lines), self._baskets, self._merged_baskets())
+        customers = self._with_history(self._summarize_customers(baskets), self._customers, self._merged_customers())
+        self._alerts.upsert(self._crossings(baskets, customers), batch, few=True)
+        self._customers.upsert(customers, batch, few=True)
+        self._baskets.upsert(baskets.drop("is_new"), batch, few=True)
 
-    def _touched_baskets(self, lines: DataFrame) -> DataFrame:
+    @staticmethod
+    def _with_history(summaries: DataFrame, table: KeyedTable, merged: dict[str, Column]) -> DataFrame:
+        summaries = materialize(summaries)
+        if not table.exists():
+            return summaries
+        return materialize(with_stored(summaries, table).withColumns(merged).drop("stored"))
+
+    def _summarize_baskets(self, lines: DataFrame) -> DataFrame:
         earliest = top_per_group(lines, _BASKET, ["event_time"], self._crossing_line, "place")
-        times = earliest.groupBy(*_BASKET).agg(F.collect_list("event_time").alias("earliest"))
-        merged = {
+        times = earliest.groupBy(*_BASKET).agg(F.sort_array(F.collect_list("event_time")).alias("earliest"))
+        return line_counts(lines, *_BASKET).join(times, _BASKET).withColumn("is_new", F.lit(True))
+
+    def _merged_baskets(self) -> dict[str, Column]:
+        return {
             **plus_stored(["line_count"]),
             "earliest": _smallest(F.col("earliest"), F.col("stored.earliest"), self._crossing_line),
             "is_new": F.col("stored").isNull(),
         }
-        baskets = line_counts(lines, *_BASKET).join(times, _BASKET)
-        return with_stored(baskets, self._baskets).withColumns(merged).drop("stored")
 
-    def _touched_customers(self, baskets: DataFrame) -> DataFrame:
+    def _summarize_customers(self, baskets: DataFrame) -> DataFrame:
         orders = baskets.select("user_id", F.struct(F.col("earliest")[0].alias("began"), "order_id").alias("order"))
         earliest = top_per_group(orders, ["user_id"], ["order"], self._crossing_order, "place")
-        lists = earliest.groupBy("user_id").agg(F.collect_list("order").alias("earliest"))
+        lists = earliest.groupBy("user_id").agg(F.sort_array(F.collect_list("order")).alias("earliest"))
+        return baskets.groupBy("user_id").agg(F.count_if("is_new").alias("order_count")).join(lists, "user_id")
+
+    def _merged_customers(self) -> dict[str, Column]:
         untouched = F.filter("stored.earliest", lambda order: ~F.array_contains("earliest.order_id", order["order_id"]))
-        merged = {
+        return {
             **plus_stored(["order_count"]),
             "earliest": _smallest(F.col("earliest"), untouched, self._crossing_order),
         }
-        customers = baskets.groupBy("user_id").agg(F.count_if("is_new").alias("order_count")).join(lists, "user_id")
-        return with_stored(customers, self._customers).withColumns(merged).drop("stored")
 
     def _crossings(self, baskets: DataFrame, customers: DataFrame) -> DataFrame:
         oversized = baskets.where(F.col("line_count") >= self._crossing_line).select(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.operators.joins import lookup_join, narrowed_to
 from aislewise.schemas import LINES, LONG, TEXT, TIME, schema
-from aislewise.session import cached
+from aislewise.session import cached, materialize
 from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.folders import Folder
 from aislewise.streaming import runner
@@ -84,11 +84,7 @@ class HeaderWait:
 
     def decided(self) -> DataFrame:
         """Matched and expired lines with their ``outcome`` and header, leaving out overturned decisions."""
-        logged = self._log.read()
-        reopenings = logged.where(_is("reopened")).groupBy("order_id").agg(F.max("step").alias("reopened_in"))
-        decisions = lookup_join(logged.where(_is("matched", "expired")), reopenings, "order_id", "left")
-        standing = decisions.where(F.col("step") >= F.coalesce("reopened_in", F.lit(0)))
-        return standing.select(*LINES.names, "outcome", *_HEADER)
+        return _standing_decisions(self._log.read())
 
     def _deadline(self) -> Column:
         return F.timestamp_micros(F.unix_micros("event_time") + self._patience // timedelta(microseconds=1))
@@ -111,7 +107,7 @@ class HeaderWait:
 
     def _overturned_by(self, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The orders for which one of ``headers`` changes a decision, and all decided lines of those orders."""
-        decided = narrowed_to(self.decided(), headers, "order_id")
+        decided = materialize(_standing_decisions(narrowed_to(self._log.read(), headers, "order_id")))
         newcomers = headers.select("order_id", F.struct("loaded_at", "header_id").alias("newcomer"))
         overturned = F.when(F.col("outcome") == "expired", F.col("newcomer.loaded_at") <= self._deadline()).otherwise(
             F.col("newcomer") < F.struct("loaded_at", "header_id")
@@ -129,5 +125,12 @@ class HeaderWait:
         self._log.append(entries.withColumn("step", F.lit(step).cast("bigint")), f"{step:010d}.{batch}")
 
 
+def _standing_decisions(entries: DataFrame) -> DataFrame:
+    reopenings = entries.where(_is("reopened")).groupBy("order_id").agg(F.max("step").alias("reopened_in"))
+    decisions = lookup_join(entries.where(_is("matched", "expired")), materialize(reopenings), "order_id", "left")
+    standing = decisions.where(F.col("step") >= F.coalesce("reopened_in", F.lit(0)))
+    return standing.select(*LINES.names, "outcome", *_HEADER)
+
+
 def _earliest(headers: DataFrame) -> DataFrame:
     return headers.groupBy("order_id").agg(F.min(F.struct(*_HEADER)).alias("first")).select("order_id", "first.*")

@@ -1,12 +1,11 @@
 """Starting a streaming job that hands each micro-batch to a function."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.session import scratch_scope
+from aislewise.session import scratch_scope, unless_set
 from aislewise.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -43,7 +42,7 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(named).option("checkpointLocation", checkpoint.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _disk_state(stream.sparkSession) if large_state else nullcontext():
+    with unless_set(stream.sparkSession, _DISK_STATE if large_state else {}):
         return writer.start()
 
 
@@ -55,16 +54,3 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _disk_state(spark: SparkSession) -> Iterator[None]:
-    """Apply those of the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _DISK_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

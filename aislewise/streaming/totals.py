@@ -40,7 +40,7 @@ def is_new() -> Column:
 
 def with_stored(changes: DataFrame, table: KeyedTable) -> DataFrame:
     """Add ``stored``, the table's row for each changed key, or null. Only the changed keys are taken from the table."""
-    stored = table.read().join(changes, table.keys, "left_semi") if table.exists() else changes.limit(0)
+    stored = table.look_up(changes) if table.exists() else changes.limit(0)
     return changes.join(stored.select(*table.keys, F.struct("*").alias("stored")), table.keys, "left")
 
 
@@ -117,7 +117,7 @@ class ProductStats:
         with cached(products):
             merged = {"texts": F.least("texts", "stored.texts"), **plus_stored(["customer_count", "order_count"])}
             self._totals.upsert(with_stored(products, self._totals).withColumns(merged).drop("stored"), batch, few=True)
-            touched = self._totals.read().join(products, "product_id", "left_semi")
+            touched = self._totals.look_up(products)
             self._marts.upsert("product_stats", product_stats_from_totals(touched), few=True)
 
 

@@ -25,7 +25,7 @@ from aislewise.sources.fact_table import FactTable
 from aislewise.sources.folders import Folder
 from aislewise.sources.mart_store import MODEL_MARTS, MartStore
 from aislewise.sources.topics import ParquetTopic
-from aislewise.sources.versions import Snapshot
+from aislewise.sources.versions import Snapshot, Versions
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +36,16 @@ class Warehouse:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
-        self.topic = ParquetTopic(folder / "topic")
         self.facts = FactTable(folder / "facts")
         self.marts = MartStore(folder / "marts")
         self.recommendations = Snapshot(folder / "recommendations")
         self.forecasts = Snapshot(folder / "forecasts")
 
+    @property
+    def topic(self) -> ParquetTopic:
+        """The warehouse's own topic, for shops without Kafka."""
+        return ParquetTopic((self.folder / "topic").create())
+
     def load_history(self, facts: DataFrame) -> None:
         """Start the fact table from rows that were enriched elsewhere. Only the first call stores anything."""
         self.facts.append(facts, "history")
@@ -76,6 +80,9 @@ class Warehouse:
         training.model.save(self.folder / "reorder_model")
         return training
 
+    def has_reorder_model(self) -> bool:
+        return Versions(self.folder / "reorder_model").latest() is not None
+
     def reorder_model(self) -> ReorderModel:
         return ReorderModel.load(self.folder / "reorder_model")
 

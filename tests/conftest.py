@@ -14,7 +14,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

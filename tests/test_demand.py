@@ -73,6 +73,12 @@ def test_the_live_forecast_ends_equal_to_the_batch_forecast(spark, folder):
     assert outlook.read().schema.simpleString() == NEXT_DAY.simpleString()
 
 
+def test_separate_runs_train_the_same_model(spark, tmp_path):
+    tables, shown = write_tables(tmp_path, {"order_facts": odd_facts()}), ["department", "predicted_lines"]
+    in_batch = demand.demand_forecast(spark, tables).where("actual_lines IS NULL")
+    assert rows_of(demand.stream_demand_scoring(spark, tables), *shown) == rows_of(in_batch, *shown) != []
+
+
 def test_forecast_errors(spark):
     rows = [("a", 1, 2.0), ("a", 5, 4.0), ("", 3, 3.0), ("", 3, 7.0), ("a", None, 9.0)]
     errors = forecast_errors(table(spark, rows, "department string, actual_lines long, predicted_lines double"))

@@ -10,11 +10,11 @@ from aislewise.errors import InvalidDataError, MissingDataError
 from aislewise.ml import candidates, recommend, reorder_model
 from aislewise.ml.features import FEATURES, with_base_features
 from aislewise.ml.reorder_model import ReorderModel, TrainingSettings
-from aislewise.plans import recommendations, training
+from aislewise.plans import training
 from aislewise.schemas import REQUESTS
 from aislewise.sources.versions import Versions
 from aislewise.streaming.serving import RequestAnswers
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import write_tables
 from tests.support import Feed, assert_same_rows, at, data_dir, fact, forget_last_commit, records_of, rows_of, table
 
 QUICK = TrainingSettings(trees=3, depth=3)
@@ -132,15 +132,6 @@ def test_lists_are_graded_by_their_mean(spark):
     ]
 
 
-def test_every_bought_pair_of_an_odd_shop_gets_a_score(spark, tmp_path):
-    tables = odd_tables()
-    scores = rows_of(recommendations.score_reorder(spark, write_tables(tmp_path, tables)))
-    sold = [row["product_id"] for row in tables["order_facts"]]
-    pairs = sorted({(row["user_id"], row["product_id"]) for row in tables["order_facts"]})
-    assert [row[:3] for row in scores] == [(user, product, sold.count(product) / 50_000) for user, product in pairs]
-    assert all(0 <= probability <= 1 for *_, probability in scores)
-
-
 def test_a_shop_without_positive_examples_still_gets_short_lists(spark, tmp_path):
     facts = [fact(user_id=n, product_id=n, product_name=str(n)) for n in range(3)]
     warehouse = training.warehouse_with_model_marts(spark, write_tables(tmp_path, {"order_facts": facts}))

@@ -4,28 +4,30 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from aislewise.operators import sales, sketches
 from aislewise.operators.filters import Selection
-from aislewise.plans.sales import approx_sales_rollup
+from aislewise.plans.marts import approx_customer_top_products
+from aislewise.plans.sales import approx_sales_rollup, approx_top_products
 from aislewise.schemas import FACTS
-from aislewise.sources.tables import Tables
-from tests.odd_tables import odd_facts
-from tests.support import data_dir, rows_of, run_sql, table
+from tests.odd_tables import odd_facts, write_tables
+from tests.support import data_dir, fact, rows_of, run_sql, table
 
 
 @pytest.fixture(params=["sample", "odd", "long tail", "flat", "empty"])
-def lines(request, spark):
-    many = spark.range(120_000).withColumn("user_id", F.col("id") % 7)
-    long_tail = F.when(F.col("id") % 2 == 0, F.col("id") % 601).otherwise(F.col("id"))
-    return {
-        "sample": lambda: Tables(spark, data_dir("sf0.01")).facts(),
-        "odd": lambda: table(spark, odd_facts(), FACTS),
-        "long tail": lambda: many.withColumn("product_name", long_tail.cast("string")),
-        "flat": lambda: many.withColumn("product_name", F.col("id").cast("string")),
-        "empty": lambda: table(spark, [], FACTS),
-    }[request.param]()
+def tables(request, tmp_path):
+    """In the long tail some names stand out from many that are sold once. In the flat table none does."""
+    if request.param == "sample":
+        return data_dir("sf0.01")
+    facts = odd_facts() if request.param == "odd" else []
+    if request.param in ("long tail", "flat"):
+        names = [n % 601 if request.param == "long tail" and n % 2 == 0 else n for n in range(120_000)]
+        facts = [fact(user_id=n % 7, product_name=str(name)) for n, name in enumerate(names)]
+    return write_tables(tmp_path, {"order_facts": facts})
+
+
+def purchases(tables):
+    return rows_of(run_sql("SELECT user_id, product_name FROM order_facts", tables))
 
 
 def assert_good_list(listed, true_counts, length, count_error, omission_error):
@@ -33,22 +35,22 @@ def assert_good_list(listed, true_counts, length, count_error, omission_error):
     total = true_counts.total()
     assert list(ranks) == list(range(1, min(length, len(true_counts)) + 1)) and set(totals) <= {total}
     assert len(set(names)) == len(names) and list(estimates) == sorted(estimates, reverse=True)
-    best_omitted = max((count for name, count in true_counts.items() if name not in set(names)), default=0)
+    best_omitted = max((true_counts[name] for name in true_counts.keys() - set(names)), default=0)
     for name, estimate in zip(names, estimates):
         assert true_counts[name] and abs(estimate - true_counts[name]) <= total * count_error
         assert best_omitted - true_counts[name] <= total * omission_error
 
 
-def test_top_products(lines):
-    true_counts = Counter(lines.select("product_name").toArrow().column(0).to_pylist())
-    assert_good_list(rows_of(sketches.approx_top_products(lines)), true_counts, 200, 1 / 5000, 1 / 2500)
+def test_top_products(spark, tables):
+    true_counts = Counter(name for _, name in purchases(tables))
+    assert_good_list(rows_of(approx_top_products(spark, tables)), true_counts, 200, 1 / 5000, 1 / 2500)
 
 
-def test_customer_top_products(lines):
+def test_customer_top_products(spark, tables):
     true_counts, listed = defaultdict(Counter), defaultdict(list)
-    for user_id, name in rows_of(lines.select("user_id", "product_name")):
+    for user_id, name in purchases(tables):
         true_counts[user_id][name] += 1
-    for user_id, *entry in rows_of(sketches.approx_customer_top_products(lines)):
+    for user_id, *entry in rows_of(approx_customer_top_products(spark, tables)):
         listed[user_id].append(entry)
     assert listed.keys() == true_counts.keys()
     for user_id, entries in listed.items():

@@ -87,6 +87,14 @@ class TestKeyedTable:
             stored.upsert(spark.range(1))
         assert rows_of(stored.read()) == [(1, "a", 10), (2, "b", 20)]
 
+    def test_a_lookup_in_a_large_table_reads_only_the_range_of_its_keys(self, spark, folder, as_if_huge):
+        minutes = table(spark, [(at(f"04-05 13:{minute}:00"),) for minute in range(10, 20)], "k timestamp")
+        stored = KeyedTable(folder, "k")
+        stored.upsert(minutes)
+        found = stored.look_up(minutes.limit(2))
+        assert "LessThanOrEqual(k," in plan_of(found)
+        assert_same_rows(found, minutes.limit(2))
+
     def test_small_upserts_behave_like_a_dict_and_rarely_copy_the_table(self, spark, folder):
         pick, stored, expected = random.Random(3), KeyedTable(folder, "k"), {}
         for step in range(8):

@@ -69,6 +69,7 @@ class TestCommandLine:
             ["inspect-marts"],
             ["watch", "daily_kpis", "--once"],
             ["tail", "--once"],
+            ["run", "sales.top_products", tables],
             ["dashboard", "--department", "baker's shelf", "--first-date", "2025-02-01"],
             ["check-quality", "--basket-lines", "5"],
             ["sql", "SELECT upper(max(channel)) FROM order_facts WHERE aisle = :a", "--parameter", "a", "fruit"],
