@@ -112,6 +112,10 @@ def _show(**results: DataFrame) -> None:
         rows.show(SHOWN_ROWS, truncate=60)
 
 
+def _show_sorted(panels: dict[str, DataFrame]) -> None:
+    _show(**{title: rows.orderBy(rows.columns[0]) for title, rows in panels.items()})
+
+
 @command({"facts": dict(help="Parquet path of enriched lines")})
 def load_history(warehouse: Warehouse, args: Namespace) -> None:
     """Start the fact table from existing fact rows."""
@@ -165,14 +169,14 @@ def repair(warehouse: Warehouse, args: Namespace) -> None:
 @command(SELECTION)
 def dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Show every panel of the sales dashboard."""
-    _show(**vars(warehouse.dashboard(_selection(args))))
+    _show_sorted(vars(warehouse.dashboard(_selection(args))))
 
 
 @command({f"--{name.replace('_', '-')}": dict(type=type(x), default=x) for name, x in vars(quality.USUAL).items()})
 def check_quality(warehouse: Warehouse, args: Namespace) -> None:
     """Show every section of the data-quality report, as of now."""
     thresholds = quality.Thresholds(**{name: getattr(args, name) for name in vars(quality.USUAL)})
-    _show(**vars(quality.report(warehouse.facts.read(), utc_now(), thresholds)))
+    _show_sorted(vars(quality.report(warehouse.facts.read(), utc_now(), thresholds)))
 
 
 @command({"statement": {}, "--parameter": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))})
@@ -200,10 +204,18 @@ def train(warehouse: Warehouse, args: Namespace) -> None:
     _show(metrics=training.report, top_features=training.model.top_features(warehouse.spark))
 
 
-@command({"--length": dict(type=int, default=USUAL_LIST, help="products per customer, 5 to 20")})
+@command(
+    {
+        "--length": dict(type=int, default=USUAL_LIST, help="products per customer, 5 to 20"),
+        "--customer": dict(type=int, help="only show the list of this customer"),
+    }
+)
 def recommend(warehouse: Warehouse, args: Namespace) -> None:
     """Store recommendations for every customer, from the saved model."""
-    _show(recommendations=warehouse.recommend(args.length))
+    if args.customer is None:
+        _show(recommendations=warehouse.recommend(args.length))
+    else:
+        _show(recommendations=warehouse.recommend_for(args.customer, args.length).orderBy("rec_rank"))
 
 
 @command({"requests": dict(help="Parquet path where requests arrive"), **SCHEDULE})
@@ -279,6 +291,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

@@ -20,6 +20,7 @@ def utc_now() -> datetime:
 
 
 def utc_date(moment: Column | str) -> Column:
+    """The date in UTC. ``to_date`` would give the one in the session's zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -35,6 +36,7 @@ def month_text(day: Column) -> Column:
 
 
 def whole_seconds(moment: Column | str) -> Column:
+    """The time without its fraction of a second."""
     return F.timestamp_seconds(F.unix_seconds(moment))
 
 

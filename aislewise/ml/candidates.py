@@ -19,6 +19,8 @@ BLOCKS_PER_TASK = 128
 
 @dataclass(frozen=True)
 class PoolRules:
+    """A pool is the ``size`` best sellers of a customer's ``main_departments`` most used departments."""
+
     main_departments: int = 3
     size: int = 1000
     # With fewer products than this in the main departments, the best sellers of all departments are used.

@@ -28,6 +28,8 @@ _LEVELS = schema(department=TEXT, department_level=DOUBLE)
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The size of the demand forest."""
+
     trees: int = 40
     depth: int = 8
     rows_per_leaf: int = 3

@@ -40,6 +40,7 @@ def with_base_features(
 
 
 def customer_derived() -> dict[str, Column]:
+    """The features that follow from the customer's base features alone."""
     return {
         "client_loyalty": F.col("reorder_pct") * F.col("order_count"),
         "client_engagement": F.col("order_count") * F.col("weighted_basket"),
@@ -47,6 +48,7 @@ def customer_derived() -> dict[str, Column]:
 
 
 def product_derived(popularity_divisor: float | Column) -> dict[str, Column]:
+    """The features that follow from the product's base features alone."""
     return {
         "popularity_ratio": F.col("product_lines") / popularity_divisor,
         "product_popularity_score": F.try_divide(F.log1p("product_lines"), F.col("avg_cart_position") + 1),
@@ -73,6 +75,7 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
 
 def missing_counts(rows: DataFrame, columns: Sequence[str] = BASE_FEATURES) -> dict[str, int]:
+    """How many rows lack each column."""
     return rows.agg(*[F.count_if(F.col(name).isNull()).alias(name) for name in columns]).first().asDict()
 
 

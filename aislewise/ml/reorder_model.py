@@ -35,6 +35,8 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class TrainingSettings:
+    """The size of the reorder forest, and what it is trained and tested on."""
+
     trees: int = 50
     depth: int = 10
     rows_per_leaf: int = 10

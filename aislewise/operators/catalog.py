@@ -11,6 +11,8 @@ from aislewise.schemas import PRODUCT_TEXTS
 
 @dataclass(frozen=True)
 class Catalog:
+    """The three tables, each with one row per id. A product's aisle or department may not exist."""
+
     products: DataFrame
     aisles: DataFrame
     departments: DataFrame

@@ -23,6 +23,7 @@ _PROFILE_INPUTS = ("user_id", "order_id", "order_number", "event_time", "reorder
 
 
 def order_sizes(facts: DataFrame) -> DataFrame:
+    """The lines of each order, across customers, dates and departments."""
     return facts.groupBy("order_id").agg(F.count("*").alias("basket_size"))
 
 
@@ -126,6 +127,7 @@ def product_totals(facts: DataFrame) -> DataFrame:
 
 
 def product_stats_from_totals(totals: DataFrame) -> DataFrame:
+    """Turn the sums of :func:`product_totals` into rates. The live product mart keeps the same sums."""
     return totals.select(
         "product_id",
         "texts.*",
@@ -167,6 +169,7 @@ def temporal_patterns(facts: DataFrame, sizes: DataFrame | None = None) -> DataF
 
 
 def top_customers(profiles: DataFrame, limit: int = 5) -> DataFrame:
+    """The customers with the most orders, ties going to the lower id."""
     customers = profiles.select("user_id", "order_count", "line_count", "weighted_basket")
     return top_rows(customers, [F.desc("order_count"), "user_id"], limit, "activity_rank")
 

@@ -20,6 +20,7 @@ def _has_suffix(suffix: str) -> Column:
 
 
 def is_csv_header() -> Column:
+    """Whether a line names the columns of its file."""
     return _has_suffix(".csv") & (F.col("line_no") == 1)
 
 

@@ -137,6 +137,7 @@ def _section(name: str, rows: DataFrame, item: Column, amount: str, status: Colu
 
 
 def report(facts: DataFrame, now: datetime, thresholds: Thresholds = USUAL) -> QualityReport:
+    """All sections, with freshness as of ``now``. Each is computed only when asked for, from its own columns."""
     return QualityReport(
         overview=overview(facts),
         completeness=completeness(facts, KEY_COLUMNS, thresholds.complete_pct),

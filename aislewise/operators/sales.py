@@ -48,10 +48,12 @@ def top_products(facts: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def department_lines(facts: DataFrame) -> DataFrame:
+    """Lines per department."""
     return line_counts(facts, "department")
 
 
 def department_share(facts: DataFrame) -> DataFrame:
+    """Each department's lines, and their percentage of all lines."""
     return with_share(department_lines(facts))
 
 
@@ -66,6 +68,7 @@ def orders_by_hour(facts: DataFrame) -> DataFrame:
 
 
 def latest_lines(facts: DataFrame, limit: int = 100) -> DataFrame:
+    """The newest lines. Those of the same second are ordered by their other columns."""
     newest_first = [F.desc("event_time"), *LATEST_LINE_COLUMNS[1:]]
     return top_rows(facts.select(*LATEST_LINE_COLUMNS), newest_first, limit, "recency_rank")
 

@@ -150,4 +150,5 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
 
 
 def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent tables at once."""
     return run_together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])

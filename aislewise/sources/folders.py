@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aislewise.errors import MissingDataError, WriteConflictError
+from aislewise.errors import AislewiseError, MissingDataError, WriteConflictError
 
 
 class Folder:
@@ -116,6 +116,6 @@ class Folder:
     def discard(self) -> None:
         """Remove a folder that this run made as a draft or for scratch. Any other folder is refused."""
         if not self._made_here:
-            raise WriteConflictError(f"{self.path} was not made by this run")
+            raise AislewiseError(f"{self.path} was not made by this run")
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)

@@ -19,6 +19,8 @@ _OUTCOME = "_outcome"
 
 @dataclass(frozen=True)
 class UpsertCounts:
+    """How many keys were new, and how many were there already, whether or not their values differ."""
+
     inserted: int = 0
     updated: int = 0
 

@@ -40,6 +40,8 @@ class MartStore:
         return self._tables[mart].exists()
 
     def read(self, mart: str) -> DataFrame:
+        if not self.holds(mart):
+            raise MissingDataError(f"mart {mart} has never been refreshed in {self._folder.path}")
         return self._tables[mart].read()
 
     def scan(self, mart: str) -> DataFrame:

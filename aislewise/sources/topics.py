@@ -21,6 +21,8 @@ _OFFSETS_PER_BATCH = 2**33
 
 
 class Topic(Protocol):
+    """A replayable sequence of messages, each known by its ``partition_id`` and ``msg_offset``."""
+
     def stream(self, max_messages: int | None = None, latest_mark: Folder | None = None) -> DataFrame:
         """Messages from the earliest offset, up to ``max_messages`` per micro-batch.
 
@@ -97,6 +99,7 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Rename the Kafka source's columns to those of a message."""
     return records.select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),

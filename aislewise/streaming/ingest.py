@@ -58,8 +58,7 @@ class Ingest:
         """
         with cached(decode_messages(messages)) as (lines, line_count):
             headers = first_headers(narrowed_to(self._read_headers(), lines, "order_id"))
-            with cached(headers):
-                matched = attach_headers(lines, headers)
+            with cached(attach_headers(lines, headers)) as (matched, _):
                 self._set_aside.append(_left_out(matched), batch)
                 kept = matched.join(self._set_aside.read_batch(batch), list(MESSAGE_KEY), "left_anti")
                 self._facts.append(self._fact_rows(kept, lines).coalesce(1 + line_count // ROWS_PER_WRITER), batch)

@@ -45,6 +45,7 @@ def with_stored(changes: DataFrame, table: KeyedTable) -> DataFrame:
 
 
 def plus_stored(names: Sequence[str]) -> dict[str, Column]:
+    """After :func:`with_stored`: each named count added to its stored value."""
     return {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in names}
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.errors import MissingDataError
 from aislewise.functions.times import utc_now
 from aislewise.ml import recommend, reorder_model
 from aislewise.ml.demand_model import TEST_DAYS, DemandModel, fit_and_backtest
@@ -91,6 +92,14 @@ class Warehouse:
         self.recommendations.replace(recommend.recommend(self.reorder_model(), *self.model_marts(), length))
         return self.recommendations.read()
 
+    def recommend_for(self, user_id: int, length: int = USUAL_LIST) -> DataFrame:
+        """One customer's list, without storing it. Raises if the customer mart does not know them."""
+        profiles, products = self.model_marts()
+        profile = profiles.where(F.col("user_id") == user_id)
+        if profile.isEmpty():
+            raise MissingDataError(f"customer {user_id} is not in the customer mart")
+        return recommend.recommend(self.reorder_model(), profile, products, length)
+
     def forecast_demand(self, facts: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
         """Train and save the demand model, and store its forecasts for the held-out days and the day after."""
         model, forecasts = fit_and_backtest(materialize(demand.daily_lines(facts)), test_days)

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from aislewise.schemas import TABLES
 from tests.support import arrow_table, at, fact, header, line
 
-NAMES = ["Banana", "banana", "Milk, Whole", "", " padded ", 'say "cheese"', "back\\slash", "two\nlines", "Inconnu"]
+NAMES = ["Banana", "banana", "Milk, Whole", "", " padded ", 'say "cheese"', "back\\slash", "two\r\n\0lines", "Inconnu"]
 NAMES += ["caf\u00e9", "cafe\u0301", "\U0001f33f tea", "\uff5e wave", None]
 DEPARTMENTS = ["greengrocer", "Greengrocer", "crèmerie", "baker's shelf", "grains, pulses", None]
 EDGE_TIMES = [at(text) for text in ("01-31 23:59:59", "02-01 00:00:00", "03-31 23:59:59", "04-01 00:00:00")]

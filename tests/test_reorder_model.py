@@ -99,6 +99,13 @@ def test_recommendations_are_the_best_of_all_candidates(warehouse, best_twenty,
     assert set(rows_of(lists, *texts, "product_lines", "product_reorder_pct")) <= set(in_mart)
 
 
+def test_one_customer_gets_the_same_list_on_their_own(warehouse, best_twenty):
+    listed = rows_of(warehouse.recommend_for(7, length=20), "rec_rank", "probability", "product_id")
+    assert [row[1:] for row in listed] == best_twenty[7]
+    with pytest.raises(MissingDataError, match="customer -1"):
+        warehouse.recommend_for(-1)
+
+
 def test_a_list_length_out_of_range_is_refused(warehouse, model):
     with pytest.raises(InvalidDataError):
         recommend.recommend(model, *warehouse.model_marts(), length=21)

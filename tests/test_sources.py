@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from aislewise.errors import AislewiseError, InvalidDataError, MissingDataError
-from aislewise.session import scratch_folder, shared_root
+from aislewise.session import scratch_folder, scratch_scope, shared_root
 from aislewise.sources.catalog_csv import read_catalog
 from aislewise.sources.header_jdbc import JdbcHeaders
 from aislewise.sources.tables import Tables
@@ -74,6 +74,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark).path.startswith(shared_root(spark))
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outer = scratch_folder(spark)
+    with scratch_scope():
+        inner = scratch_folder(spark)
+        assert inner.exists()
+    assert outer.exists() and not inner.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(AislewiseError, match="spark.checkpoint.dir"):

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.errors import InvalidDataError, MissingDataError, WriteConflictError
+from aislewise.errors import AislewiseError, InvalidDataError, MissingDataError, WriteConflictError
 from aislewise.operators import marts
 from aislewise.operators.filters import Selection
 from aislewise.schemas import FACTS, LONG, PRODUCT_TEXTS, TEXT, schema
@@ -54,7 +54,7 @@ class TestFolders:
         assert [int(name[1:]) for name in folder.names("v")] == [1, 4, 5]
 
     def test_a_folder_that_came_from_outside_is_never_removed(self, folder):
-        with pytest.raises(WriteConflictError):
+        with pytest.raises(AislewiseError, match="not made by this run"):
             folder.discard()
         assert folder.exists()
 
