@@ -20,6 +20,9 @@ Result = TypeVar("Result")
 # Spark's default encoding of timestamps has no statistics, so a filter on time could skip no row group.
 PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# By default the shuffle files of a finished write stay until the next garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SETTINGS = {
     **PRUNABLE_TIMES,
     "spark.sql.session.timeZone": "UTC",
@@ -132,6 +135,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return folder.read_rows(rows.schema)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``steps`` returns, and free the scratch folders and shuffle files used on the way."""
+    folder = scratch_folder(spark) / "rows"
+    with scratch_scope(), unless_set(spark, _FREE_SHUFFLE_FILES):
+        rows = steps()
+        folder.write_rows(rows)
+    return folder.read_rows(rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Compute all of ``rows`` and hold them, with their count, for the length of the block."""
