@@ -33,6 +33,7 @@ _OTHER_STORY_WORDS = frozenset(
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -107,6 +108,8 @@ def _child(parent: Element, tag: str, attributes: dict) -> Element:
 class _LineReader(HTMLParser):
     """Reads markup as forgivingly as a browser: end tags may be missing, stray or crossed."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
     def __init__(self):
         super().__init__()
         self._open = Element("")
@@ -161,8 +164,9 @@ class _LineReader(HTMLParser):
 def read_lines(html: str) -> list[Line]:
     """The page's visible blocks of text, without those that its markup labels as menus, adverts, comments and such."""
     reader = _LineReader()
-    # Some versions of the parser raise on a marked section that they do not know. Browsers read it as a comment.
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+    # The parser raises on an unknown marked section and on an endless character number, both of which browsers skip.
+    html = _CHARACTER_NUMBER.sub(r"&#\1", html.replace("<![", "<! ["))
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
     reader.end_line()
 

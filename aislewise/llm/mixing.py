@@ -136,8 +136,8 @@ def _whole_part(dividend: Column, divisor: Column) -> Column:
 
 def _ranked(docs: DataFrame, shares: DataFrame, seed: int) -> DataFrame:
     """Number each source's documents in the order of a seeded hash. Its leading bits split a source over all tasks."""
-    document = F.struct(*[docs[place] for place, name in enumerate(docs.columns) if name.lower() not in _ADDED])
-    rows = docs.select(document.alias("document"), "source", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+    draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+    rows = docs.drop(*_ADDED).select(F.struct("*").alias("document"), "source", draw)
     rows = rows.join(shares, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     chunk = F.shiftright("draw", 64 - (8 * task_count(docs.sparkSession)).bit_length())
     rows = rows.withColumns({"chunk": chunk, "one": F.lit(1)})
