@@ -16,13 +16,15 @@ def parse_object(text: Column, members: Sequence[str]) -> Column:
 
     ``from_json`` stops after the first value and overlooks whatever follows it. So the text is read once
     as a member of an object and once as the only item of an array: no trailing text is legal in both places.
-    A flat object that ends the text, as nearly all do, needs no second reading.
+    A flat object that ends the text, as nearly all do, needs no second reading. The text must open with a brace, or
+    it could add members of its own to the object around it.
     """
     wrapped = schema(value=schema(**dict.fromkeys(members, TEXT)), corrupt=TEXT)
     parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), wrapped, _STRICT)
     ends_at_first_brace = F.instr(text, "}") == F.length(text)
     only_item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    single = F.is_valid_utf8(text) & (ends_at_first_brace | only_item)
+    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    single = opens_object & F.is_valid_utf8(text) & (ends_at_first_brace | only_item)
     return F.struct(parsed.alias("parsed"), single.alias("single"))
 
 

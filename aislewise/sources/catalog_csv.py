@@ -1,11 +1,14 @@
 """The catalog as three CSV files: ``products.csv``, ``aisles.csv`` and ``departments.csv``."""
 
+import csv
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aislewise.errors import InvalidDataError
 from aislewise.operators.catalog import Catalog
-from aislewise.schemas import TABLES, TEXT
+from aislewise.schemas import TABLES, TEXT, schema
 from aislewise.sources.folders import Folder
 
 CATALOG_FILES = ("products", "aisles", "departments")
@@ -28,11 +31,20 @@ def read_catalog(folder: Folder) -> Catalog:
 
 
 def _read_by_header(file: Folder, declared: StructType) -> DataFrame:
-    """Spark applies a CSV schema by position, so the declared one is first put in the order of the header row."""
+    """Fields are read as text, by position, and then named after the header row and typed.
+
+    Left to detect line ends, Spark would also rewrite those inside quoted names. So records end at a line feed, and
+    in a file with CRLF line ends the carriage return is taken off the last field.
+    """
     path = file.require("catalog file").path
-    header = file.spark.read.options(**CSV_DIALECT).csv(path).columns
+    options = {**CSV_DIALECT, "lineSep": "\n", "comment": "\r", "mode": "FAILFAST"}
+    first_line = file.spark.read.text(path, lineSep="\n").first()
+    header = next(csv.reader([first_line[0].removeprefix("\N{BYTE ORDER MARK}")])) if first_line else []
     if missing := [name for name in declared.names if name not in header]:
         raise InvalidDataError(f"{path} lacks the columns {missing}")
-    in_file = StructType([declared[name] if name in declared.names else StructField(name, TEXT) for name in header])
-    reader = file.spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema="false").schema(in_file)
-    return reader.csv(path).select(*declared.names)
+    fields = [F.col(f"field_{place}") for place in range(len(header))]
+    if first_line[0].endswith("\r"):
+        fields[-1] = F.nullif(F.regexp_replace(fields[-1], r"\r\z", ""), F.lit(""))
+    texts = schema(**{f"field_{place}": TEXT for place in range(len(header))})
+    records = file.spark.read.options(**options).schema(texts).csv(path)
+    return records.select(*[fields[header.index(f.name)].cast(f.dataType).alias(f.name) for f in declared])

@@ -53,6 +53,11 @@ def test_only_one_strict_object_is_readable(spark):
     assert_decodes_like_python(spark, [VALID + ending for ending in endings] + others + cut_off + [not_utf8])
 
 
+def test_nothing_but_white_space_may_come_before_the_object(spark):
+    openings = [" \r\n\t", "x", "[", "{", ",", "\0", "\u00a0", "1,", '"value":', 'null,"value":', '1,"a":1,"value":']
+    assert_decodes_like_python(spark, [opening + VALID for opening in openings] + ['{},"value":' + VALID])
+
+
 def test_every_kind_of_value_in_every_member(spark):
     assert_decodes_like_python(spark, [f'{VALID[:-1]}, "{name}": {value}}}' for name in NAMES for value in VALUES])
 

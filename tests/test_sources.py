@@ -28,6 +28,13 @@ def test_catalog_columns_are_found_by_name_and_names_survive(catalog_files, fold
     assert catalog.departments.isEmpty()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_names_survive_either_kind_of_line_end(catalog_files, folder, line_end):
+    lines = ["aisle_id,aisle", '1,"a\r\nb"', '2,"c\nd\re"', "3,plain", "4,", "", ""]
+    (catalog_files / "aisles.csv").write_bytes(line_end.join(lines).encode())
+    assert rows_of(read_catalog(folder).aisles) == [(1, "a\r\nb"), (2, "c\nd\re"), (3, "plain"), (4, None)]
+
+
 def test_a_missing_column_stops_the_catalog_load(catalog_files, folder):
     (catalog_files / "aisles.csv").write_text("aisle_id,name\n1,fruit\n")
     with pytest.raises(InvalidDataError, match="aisle"):
