@@ -1,18 +1,27 @@
 """Lookup joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
 
 from aislewise.session import estimated_bytes, task_count
 
-# A key is hot if it holds more than this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.001
+# A key is hot if it holds more than this part of one task's fair share, so there are at most two hot keys per task.
+HOT_PART_OF_TASK = 0.5
 # Hot keys are recognised on a sample. It steers only where rows are processed, never what is returned.
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
 
+# A lookup reads at most so many ranges of keys, and does not bother to skip a narrower gap than this.
+MAX_KEY_RANGES = 16
+_SMALLEST_GAP = 1024
+_BINS_PER_E_FOLD = 16
+
 _BYTES_PER_BROADCAST_KEY = 32
 _SALT = "_salt"
 
@@ -27,10 +36,11 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the key values, null included, that hold more than ``HOT_SHARE`` of the rows."""
+    """Hashes of the key values, null included, that would overload the task that got all their rows."""
     sample = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
     hits = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    enough = F.greatest(hits.agg(F.sum("count")).scalar() * HOT_SHARE, F.lit(MIN_PROBE_HITS))
+    hot_share = HOT_PART_OF_TASK / task_count(rows.sparkSession)
+    enough = F.greatest(hits.agg(F.sum("count")).scalar() * hot_share, F.lit(MIN_PROBE_HITS))
     return [row.key_hash for row in hits.where(F.col("count") > enough).collect()]
 
 
@@ -63,15 +73,35 @@ def lookup_join(
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Cut a large ``table`` down, without a shuffle, to a part that holds every match for ``rows`` on ``column``.
+    """The rows of a large ``table`` that match any of ``rows`` on ``column``, found without reading all of it.
+
+    A few ranges around the values become a literal filter, so that Parquet skips row groups and a database uses its
+    index; a stray old value gets a range of its own. Within the ranges, the distinct values filter the table. They are
+    broadcast if they are few enough.
+    """
+    values = rows.select(column).dropna().distinct()
+    ranges, value_count = _value_ranges(values, column)
+    in_ranges = table.where(reduce(or_, [F.col(column).between(*bounds) for bounds in ranges], F.lit(False)))
+    if value_count * _BYTES_PER_BROADCAST_KEY <= _broadcast_limit(rows):
+        values = F.broadcast(values)
+    return in_ranges.join(values, column, "left_semi").select(*table.columns)
+
+
+def _value_ranges(values: DataFrame, column: str) -> tuple[list[tuple], int]:
+    """Ranges that cover all values and leave out the widest gaps between them, and the number of values.
 
-    The range of their values becomes a literal filter, so that Parquet skips row groups and a database
-    uses its index. If the values are few enough to broadcast, all other rows are dropped as they are read.
+    Values are binned by the logarithm of their distance from the median, which bounds the bins whatever the outliers.
     """
+    has_distance = isinstance(values.schema[column].dataType, (NumericType, TimestampType))
+    number = F.col(column).cast("double") if has_distance else F.lit(0.0)
+    distance = number - values.agg(F.percentile_approx(number, 0.5, 100)).scalar()
+    binned = values.withColumns({"_number": number, "_bin": F.round(F.asinh(distance) * _BINS_PER_E_FOLD)})
+    edge = F.struct("_number", column)
+    summary = binned.groupBy("_bin").agg(F.min(edge).alias("low"), F.max(edge).alias("high"), F.count("*").alias("n"))
     # Arrow hands timestamps over as instants; plain rows would give local times, which can be ambiguous.
-    summary = rows.agg(F.min(column), F.max(column), F.count(column)).toArrow()
-    lowest, highest, value_count = (values[0].as_py() for values in summary.columns)
-    in_range = table.where(F.col(column).between(lowest, highest))
-    if value_count * _BYTES_PER_BROADCAST_KEY > _broadcast_limit(rows):
-        return in_range
-    return in_range.join(F.broadcast(rows.select(column).dropna()), column, "left_semi").select(*table.columns)
+    bins = summary.toArrow().sort_by("_bin").to_pylist()
+    gaps = [(b["low"]["_number"] - a["high"]["_number"], at) for at, (a, b) in enumerate(pairwise(bins), 1)]
+    cuts = sorted(at for gap, at in sorted(gaps, reverse=True)[: MAX_KEY_RANGES - 1] if gap > _SMALLEST_GAP)
+    spans = pairwise([0, *cuts, len(bins)]) if bins else ()
+    ranges = [(bins[first]["low"][column], bins[end - 1]["high"][column]) for first, end in spans]
+    return ranges, sum(entry["n"] for entry in bins)

@@ -54,10 +54,10 @@ class HeaderWait:
             headers = _earliest(arrivals.dropna(subset=["order_id", "header_id"]))
             undecided, known, reopened = lines.where(usable), headers, headers.select("order_id").limit(0)
             if last_step:
+                headers = materialize(self._new_firsts(headers))
                 reopened, again = self._overturned_by(headers)
                 undecided = undecided.unionByName(self.waiting()).unionByName(again)
-                seen = narrowed_to(self._log.read().where(_is("header")), undecided, "order_id")
-                known = _earliest(headers.unionByName(seen.select(*headers.columns)))
+                known = _earliest(headers.unionByName(self._seen_headers(undecided)))
             clock = arrivals.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
             self._append(
                 batch,
@@ -105,6 +105,14 @@ class HeaderWait:
             }
         )
 
+    def _seen_headers(self, orders: DataFrame) -> DataFrame:
+        return narrowed_to(self._log.read().where(_is("header")), orders, "order_id").select("order_id", *_HEADER)
+
+    def _new_firsts(self, headers: DataFrame) -> DataFrame:
+        """Those of ``headers`` that come before all that their order has had. The others change nothing."""
+        seen = self._seen_headers(headers)
+        return _earliest(headers.unionByName(seen)).join(seen, ["order_id", "header_id"], "left_anti")
+
     def _overturned_by(self, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The orders for which one of ``headers`` changes a decision, and all decided lines of those orders."""
         decided = materialize(_standing_decisions(narrowed_to(self._log.read(), headers, "order_id")))

@@ -96,6 +96,27 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def file_scans(result: DataFrame) -> list:
+    """The file scans that ran for a result which has been collected. A reused shuffle scans nothing."""
+
+    def each(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def below(node) -> list:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        found = [scan for child in each(node.children()) + each(node.subqueries()) for scan in below(child)]
+        return [node] if node.nodeName().startswith("Scan parquet") else found
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def rows_scanned(result: DataFrame) -> int:
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in file_scans(result))
+
+
 def _sort_key(value) -> str:
     if isinstance(value, float):
         return f"{value + 0.0:.5e}"

@@ -1,12 +1,14 @@
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.operators.joins import fits_in_broadcast, lookup_join, narrowed_to
+from aislewise.operators.joins import fits_in_broadcast, hot_key_hashes, lookup_join, narrowed_to
 from aislewise.operators.ranking import running_total, top_per_group, top_rows
 from aislewise.session import materialize
-from tests.support import assert_same_rows, plan_of, rows_of, table
+from tests.support import assert_same_rows, plan_of, rows_of, rows_scanned, table
 
 
 @pytest.fixture
@@ -34,6 +36,13 @@ def test_salted_join_gives_every_task_a_fair_share(spark, as_if_huge, set_conf,
     assert max(row["count"] for row in sizes.collect()) < 1.1 * 30_000 / 4
 
 
+def test_the_more_tasks_there_are_the_smaller_a_hot_key_is(spark, as_if_huge, set_conf):
+    rows = spark.range(100_000).select(F.greatest("id", F.lit(50)).alias("key"))
+    assert hot_key_hashes(rows, ["key"]) == []
+    set_conf("spark.sql.shuffle.partitions", "2000")
+    assert len(hot_key_hashes(rows, ["key"])) == 1
+
+
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark, skewed, lookup):
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, "key"))
     assert not fits_in_broadcast(spark.range(10**9))
@@ -47,6 +56,14 @@ def test_narrowing_reaches_the_scan_and_keeps_every_match(spark):
     assert narrowed_to(stored, stored.limit(0), "id").isEmpty()
 
 
+def test_a_lookup_with_one_old_key_reads_no_more_as_the_table_grows(spark, tmp_path, as_if_huge):
+    for size in (100_000, 1_000_000):
+        pq.write_table(pa.table({"id": range(size)}), tmp_path / str(size), row_group_size=5000)
+        wanted = spark.range(size - 2000, size).union(spark.range(17, 18))
+        found = narrowed_to(spark.read.parquet(str(tmp_path / str(size))), wanted.union(wanted), "id")
+        assert len(found.collect()) == 2001 and rows_scanned(found) <= 10_000
+
+
 @pytest.mark.parametrize("limit", [3, 20_000, None])
 def test_top_rows_at_any_length(spark, limit):
     ranked = top_rows(spark.range(25_000), [F.desc("id")], limit, "place")
