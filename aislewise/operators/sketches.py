@@ -1,79 +1,68 @@
-"""Estimates from mergeable sketches of fixed size: frequent names, and distinct orders and customers."""
+"""Estimates from small mergeable summaries: frequent names, and distinct orders and customers."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.times import month_text, utc_date
-from aislewise.operators import marts, sales
+from aislewise.operators import marts
 from aislewise.operators.filters import EVERYTHING, Selection
-from aislewise.operators.joins import lookup_join
-from aislewise.session import materialize
-
-# A frequent-items sketch that tracks m names is off by at most 2.7 / m of the lines it has seen.
-NAMES_TRACKED_OVERALL = 20_000
-NAMES_TRACKED_PER_CUSTOMER = 96
-# The sketches of the input partitions are merged in this many groups before the final merge.
-MERGE_GROUPS = 256
+from aislewise.operators.ranking import top_per_group
+
+# An estimate is too low by at most this share of all lines, or of the customer's lines.
+OVERALL_ERROR = 1 / 5000
+CUSTOMER_ERROR = 1 / 15
+# So many Arrow batches, of 10,000 lines by default, are counted together. That bounds a task's memory.
+BATCHES_PER_BLOCK = 100
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 
 
-def _ranked(items: str) -> Column:
-    """One row per reported name, as ``place`` from 0 and ``entry``; the most frequent first, ties by name."""
-
-    def sortable(item: Column) -> Column:
-        return F.struct((-item["count"]).alias("minus_lines"), item["item"].alias("name"))
-
-    return F.posexplode(F.sort_array(F.transform(items, sortable))).alias("place", "entry")
-
-
-def _estimate_columns(rank: str) -> list[Column]:
-    return [
-        (F.col("place") + 1).alias(rank),
-        F.col("entry.name").alias("product_name"),
-        (-F.col("entry.minus_lines")).alias("estimated_lines"),
-    ]
+def _frequent_names(facts: DataFrame, owner: Column, limit: int, error: float) -> DataFrame:
+    """Each owner's ``limit`` most frequent names, from one pass of lossy counting (Manku and Motwani, 2002).
 
-
-def _is_full_list(limit: int, lines: str) -> Column:
-    """A sketch reports only names that stand out from its error. A short list is whole only if it has every line."""
-    listed_lines = F.aggregate("items.count", F.lit(0).cast("bigint"), lambda total, count: total + count)
-    return (F.array_size("items") == limit) | (listed_lines == F.col(lines))
-
-
-def approx_top_products(facts: DataFrame, limit: int = 200, tracked: int = NAMES_TRACKED_OVERALL) -> DataFrame:
-    """The best-selling names, from one sketch per input partition. If too few stand out, they are counted exactly."""
-    group = (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
-    sketch = F.call_function("approx_top_k_accumulate", F.col("product_name"), F.lit(tracked))
-    names = facts.select(group, "product_name")
-    groups = names.groupBy("merge_group").agg(sketch.alias("sketch"), F.count("*").alias("n"))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    items = F.call_function("approx_top_k_estimate", merged, F.lit(limit))
-    # With a key, empty input gives no group. Without one, the merge would fail on having no sketch.
-    summary = groups.groupBy(F.lit("all").alias("scope")).agg(items.alias("items"), F.sum("n").alias("total_lines"))
-    summary = materialize(summary.where(_is_full_list(limit, "total_lines")))
-    if summary.isEmpty():
-        exact = sales.top_products(facts, limit).withColumnRenamed("line_count", "estimated_lines")
-        return exact.withColumn("total_lines", facts.agg(F.count("*")).scalar())
-    return summary.select(_ranked("items"), "total_lines").select(*_estimate_columns("sales_rank"), "total_lines")
+    A block of lines is counted exactly, and passes on only an owner's leading names and those above the share
+    ``error`` of its lines there. A name thus loses at most that share in any block, and no list comes out short.
+    """
+    batches_per_block = BATCHES_PER_BLOCK
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, batches_per_block)):
+            counts = pa.Table.from_batches(block).group_by(["owner", "name"], use_threads=False)
+            counts = counts.aggregate([([], "count_all")]).rename_columns(["owner", "name", "lines"])
+            counts = counts.sort_by([("owner", "ascending"), ("lines", "descending")])
+            lines = counts["lines"].to_numpy()
+            owners, firsts, sizes = np.unique(counts["owner"].to_numpy(), return_index=True, return_counts=True)
+            totals = np.add.reduceat(lines, firsts)
+            is_leading = np.arange(len(lines)) - np.repeat(firsts, sizes) < limit
+            yield from counts.filter(is_leading | (lines > error * np.repeat(totals, sizes))).to_batches()
+            yield pa.record_batch([owners, pa.nulls(len(owners), counts["name"].type), totals], counts.schema)
+
+    names = facts.select(owner.cast("bigint").alias("owner"), F.col("product_name").alias("name"))
+    summaries = names.mapInArrow(summarize, "owner bigint, name string, lines bigint")
+    estimates = summaries.groupBy("owner", "name").agg(F.sum("lines").alias("lines"))
+    # The row without a name holds the owner's exact total, and so comes first.
+    ranked = top_per_group(estimates, ["owner"], [F.desc("lines"), F.asc_nulls_first("name")], limit + 1, "place")
+    with_total = ranked.withColumn("total", F.max("lines").over(Window.partitionBy("owner")))
+    return with_total.where(F.col("place") > 1).select("owner", F.col("place") - 1, "name", "lines", "total")
+
+
+def approx_top_products(facts: DataFrame, limit: int = 200, error: float = OVERALL_ERROR) -> DataFrame:
+    """The best-selling names, without shuffling the long tail."""
+    names = _frequent_names(facts, F.lit(0), limit, error).drop("owner")
+    return names.toDF("sales_rank", "product_name", "estimated_lines", "total_lines")
 
 
 def approx_customer_top_products(
-    facts: DataFrame, limit: int = marts.FAVOURITE_COUNT, tracked: int = NAMES_TRACKED_PER_CUSTOMER
+    facts: DataFrame, limit: int = marts.FAVOURITE_COUNT, error: float = CUSTOMER_ERROR
 ) -> DataFrame:
-    """Each customer's most bought names, from a small sketch each.
-
-    Customers with more names than the sketch holds and too few that stand out are counted exactly.
-    """
-    items = F.call_function("approx_top_k", F.col("product_name"), F.lit(limit), F.lit(tracked))
-    customers = materialize(facts.groupBy("user_id").agg(items.alias("items"), F.count("*").alias("customer_lines")))
-    full = _is_full_list(limit, "customer_lines")
-    estimated = customers.where(full).select("user_id", _ranked("items"), "customer_lines")
-    estimated = estimated.select("user_id", *_estimate_columns("favourite_rank"), "customer_lines")
-
-    others = customers.where(~full).drop("items")
-    exact = marts.customer_top_products(lookup_join(facts, others, "user_id", "left_semi"), limit)
-    return estimated.unionByName(exact.withColumnRenamed("line_count", "estimated_lines").join(others, "user_id"))
+    """Each customer's most bought names. A block of lines sends on at most 1 / ``error`` names per customer."""
+    names = _frequent_names(facts, F.col("user_id"), limit, error)
+    return names.toDF("user_id", "favourite_rank", "product_name", "estimated_lines", "customer_lines")
 
 
 def daily_summaries(facts: DataFrame) -> DataFrame:

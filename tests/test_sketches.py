@@ -10,6 +10,7 @@ from aislewise.operators.filters import Selection
 from aislewise.plans.marts import approx_customer_top_products
 from aislewise.plans.sales import approx_sales_rollup, approx_top_products
 from aislewise.schemas import FACTS
+from aislewise.sources.tables import Tables
 from tests.odd_tables import odd_facts, write_tables
 from tests.support import data_dir, fact, rows_of, run_sql, table
 
@@ -57,6 +58,13 @@ def test_customer_top_products(spark, tables):
         assert_good_list(entries, true_counts[user_id], 5, 1 / 15, 1 / 15)
 
 
+def test_many_small_blocks_keep_the_error_within_bounds(spark, tables, set_conf, monkeypatch):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    monkeypatch.setattr(sketches, "BATCHES_PER_BLOCK", 2)
+    listed = rows_of(sketches.approx_top_products(Tables(spark, tables).facts(), limit=20, error=0.005))
+    assert_good_list(listed, Counter(name for _, name in purchases(tables)), 20, 0.005, 0.005)
+
+
 def test_rollup_at_every_grain(spark):
     exact = """
     SELECT ['department_month', 'department', 'month', 'overall'][grouping(department, month) + 1],
