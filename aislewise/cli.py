@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 from pkgutil import resolve_name
 
@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise import schemas
-from aislewise.errors import AislewiseError
+from aislewise.errors import AislewiseError, InvalidDataError
 from aislewise.functions.times import utc_now
 from aislewise.ml.reorder_model import TrainingSettings
 from aislewise.operators import quality, sales
@@ -23,36 +23,45 @@ from aislewise.operators.filters import Selection
 from aislewise.operators.requests import USUAL_LIST
 from aislewise.session import build_session, materialize
 from aislewise.sources.catalog_csv import read_catalog
+from aislewise.sources.exports import export_results
 from aislewise.sources.folders import Folder
 from aislewise.sources.header_jdbc import JdbcHeaders
 from aislewise.sources.tables import Tables, stream_parquet
 from aislewise.sources.topics import KafkaTopic, ParquetTopic, Topic
+from aislewise.sources.versions import RETENTION
 from aislewise.streaming.alerts import AnomalyAlerts
 from aislewise.streaming.dashboard import REFRESH_INTERVAL, LiveDashboard
 from aislewise.streaming.file_router import FileRouter
 from aislewise.streaming.header_wait import HeaderWait
 from aislewise.streaming.ingest import Ingest
+from aislewise.streaming.open_dashboard import OpenDashboard
 from aislewise.streaming.runner import wait_for
 from aislewise.streaming.serving import DemandOutlook, RequestAnswers
+from aislewise.streaming.stockouts import StockoutAlerts
 from aislewise.streaming.tail import MessageTail
 from aislewise.streaming.totals import DailyKpis, ProductStats, Throughput, TopProducts
 from aislewise.warehouse import Warehouse
 
 log = logging.getLogger("aislewise")
 
-SHOWN_ROWS = 100
+# A result of any size is previewed at this length. A report is short by its nature and is shown whole.
+PREVIEW_ROWS = 100
+_ALL_ROWS = 2**31 - 2
 
 Options = dict[str, dict]
 Command = Callable[[Warehouse, Namespace], None]
 _COMMANDS: list[tuple[Command, Options]] = []
 
+_PAIRS = dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 CATALOG = {"--catalog": dict(required=True, help="folder of products, aisles and departments, as .csv or .parquet")}
 HEADERS = {
     "--headers": dict(required=True, help="Parquet path or JDBC URL of the order headers"),
     "--header-table": dict(default="order_headers", help="the table behind a JDBC URL"),
+    "--jdbc-option": dict(**_PAIRS, help="a property of the database connection, such as its user"),
 }
 TOPIC = {
     "--kafka": dict(nargs=2, metavar=("SERVERS", "TOPIC"), help="use a Kafka topic"),
+    "--kafka-option": dict(**_PAIRS, help="a further option of the Kafka connection"),
     "--messages": dict(help="use a folder of Parquet messages; the default is the warehouse's own topic"),
 }
 SCHEDULE = {
@@ -65,6 +74,7 @@ SELECTION = {
     "--first-date": dict(type=date.fromisoformat),
     "--last-date": dict(type=date.fromisoformat),
 }
+THRESHOLDS = {f"--{name.replace('_', '-')}": dict(type=type(x), default=x) for name, x in vars(quality.USUAL).items()}
 
 
 def command(options: Options | None = None) -> Callable[[Command], Command]:
@@ -92,13 +102,13 @@ def _catalog(warehouse: Warehouse, args: Namespace) -> Catalog:
 
 def _header_reader(warehouse: Warehouse, args: Namespace) -> Callable[[], DataFrame]:
     if args.headers.startswith("jdbc:"):
-        return JdbcHeaders(warehouse.spark, args.headers, args.header_table)
+        return JdbcHeaders(warehouse.spark, args.headers, args.header_table, dict(args.jdbc_option))
     return partial(_input(warehouse, args.headers).read_rows, schemas.HEADERS)
 
 
 def _topic(warehouse: Warehouse, args: Namespace) -> Topic:
     if args.kafka:
-        return KafkaTopic(warehouse.spark, *args.kafka)
+        return KafkaTopic(warehouse.spark, *args.kafka, dict(args.kafka_option))
     return ParquetTopic(Folder(warehouse.spark, args.messages)) if args.messages else warehouse.topic
 
 
@@ -106,20 +116,44 @@ def _selection(args: Namespace) -> Selection:
     return Selection(args.department, args.first_date, args.last_date)
 
 
-def _show(**results: DataFrame) -> None:
+def _result(shown_rows: int = PREVIEW_ROWS) -> Options:
+    return {
+        "--output": dict(help="write every row to this new Parquet folder; a report gets a subfolder per section"),
+        "--rows": dict(type=int, default=shown_rows, help="how many rows to show; it never limits what is written"),
+    }
+
+
+def _show(length: int = PREVIEW_ROWS, **results: DataFrame) -> None:
     for title, rows in results.items():
         print(title.replace("_", " "))
-        rows.show(SHOWN_ROWS, truncate=60)
+        rows.show(length, truncate=False)
 
 
-def _show_sorted(panels: dict[str, DataFrame]) -> None:
-    _show(**{title: rows.orderBy(rows.columns[0]) for title, rows in panels.items()})
+def _deliver(args: Namespace, **results: DataFrame) -> None:
+    """Show the results. With ``--output`` they are first written whole, and shown from their files."""
+    if args.output:
+        output = Folder(next(iter(results.values())).sparkSession, args.output)
+        for title, written in export_results(results, output).items():
+            folder = output if len(results) == 1 else output / title
+            print(f"wrote {written} rows to {folder.path}")
+            results[title] = folder.read_rows(results[title].schema)
+    _show(args.rows, **results)
 
 
-@command({"facts": dict(help="Parquet path of enriched lines")})
+def _deliver_report(args: Namespace, sections: dict[str, DataFrame]) -> None:
+    _deliver(args, **{title: rows.orderBy(rows.columns[0]) for title, rows in sections.items()})
+
+
+@command(
+    {
+        "facts": dict(help="Parquet path of enriched lines"),
+        "--batch": dict(default="history", help="a name for them; other rows need another name"),
+    }
+)
 def load_history(warehouse: Warehouse, args: Namespace) -> None:
-    """Start the fact table from existing fact rows."""
-    warehouse.load_history(_input(warehouse, args.facts).read_rows(schemas.FACTS))
+    """Append existing fact rows to the fact table."""
+    is_new = warehouse.load_history(_input(warehouse, args.facts).read_rows(schemas.FACTS), args.batch)
+    print(f"batch {args.batch}: {'stored' if is_new else 'these rows were stored before'}")
 
 
 @command({"landing": dict(help="folder in which order files land"), **TOPIC, **SCHEDULE})
@@ -160,29 +194,38 @@ def add_column(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.facts.add_column(args.name, schemas.TEXT, args.default)
 
 
-@command(CATALOG)
+@command(CATALOG | _result())
 def repair(warehouse: Warehouse, args: Namespace) -> None:
     """Describe stored lines whose product has reached the catalog since."""
-    _show(unknown_products=warehouse.facts.repair_unknown_products(materialize(_catalog(warehouse, args).dimension())))
+    dimension = materialize(_catalog(warehouse, args).dimension())
+    _deliver(args, unknown_products=warehouse.facts.repair_unknown_products(dimension))
+
+
+@command()
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the fact table's small batches, and list the replaced folders that nothing needs any more."""
+    print(f"merged {warehouse.facts.compact()} batches")
+    for path in warehouse.facts.remove_replaced():
+        print(f"safe to delete: {path}")
 
 
-@command(SELECTION)
+@command(SELECTION | _result(_ALL_ROWS))
 def dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Show every panel of the sales dashboard."""
-    _show_sorted(vars(warehouse.dashboard(_selection(args))))
+    _deliver_report(args, vars(warehouse.dashboard(_selection(args))))
 
 
-@command({f"--{name.replace('_', '-')}": dict(type=type(x), default=x) for name, x in vars(quality.USUAL).items()})
+@command(THRESHOLDS | _result(_ALL_ROWS))
 def check_quality(warehouse: Warehouse, args: Namespace) -> None:
     """Show every section of the data-quality report, as of now."""
     thresholds = quality.Thresholds(**{name: getattr(args, name) for name in vars(quality.USUAL)})
-    _show_sorted(vars(quality.report(warehouse.facts.read(), utc_now(), thresholds)))
+    _deliver_report(args, vars(quality.report(warehouse.facts.read(), utc_now(), thresholds)))
 
 
-@command({"statement": {}, "--parameter": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))})
+@command({"statement": {}, "--parameter": _PAIRS} | _result())
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run a statement on order_facts."""
-    _show(result=sales.run_sql(warehouse.facts.read(), args.statement, dict(args.parameter)))
+    _deliver(args, result=sales.run_sql(warehouse.facts.read(), args.statement, dict(args.parameter)))
 
 
 @command()
@@ -209,13 +252,14 @@ def train(warehouse: Warehouse, args: Namespace) -> None:
         "--length": dict(type=int, default=USUAL_LIST, help="products per customer, 5 to 20"),
         "--customer": dict(type=int, help="only show the list of this customer"),
     }
+    | _result()
 )
 def recommend(warehouse: Warehouse, args: Namespace) -> None:
     """Store recommendations for every customer, from the saved model."""
     if args.customer is None:
-        _show(recommendations=warehouse.recommend(args.length))
+        _deliver(args, recommendations=warehouse.recommend(args.length))
     else:
-        _show(recommendations=warehouse.recommend_for(args.customer, args.length).orderBy("rec_rank"))
+        _deliver(args, recommendations=warehouse.recommend_for(args.customer, args.length).orderBy("rec_rank"))
 
 
 @command({"requests": dict(help="Parquet path where requests arrive"), **SCHEDULE})
@@ -225,16 +269,17 @@ def answer_requests(warehouse: Warehouse, args: Namespace) -> None:
     wait_for(answers.start(stream_parquet(_input(warehouse, args.requests), schemas.REQUESTS), args.every))
 
 
-@command()
+@command(_result(_ALL_ROWS))
 def forecast(warehouse: Warehouse, args: Namespace) -> None:
     """Train and save the demand model, and store its forecasts."""
-    _show(next_day=warehouse.forecast_demand(warehouse.facts.read()).where("actual_lines IS NULL"))
+    _deliver(args, next_day=warehouse.forecast_demand(warehouse.facts.read()).where("actual_lines IS NULL"))
 
 
 _VIEWS = {
     "alerts": lambda folder, warehouse: AnomalyAlerts(folder),
     "daily_kpis": lambda folder, warehouse: DailyKpis(folder),
     "demand_outlook": lambda folder, warehouse: DemandOutlook(folder, warehouse.demand_model()),
+    "open_dashboard": lambda folder, warehouse: OpenDashboard(folder),
     "product_stats": lambda folder, warehouse: ProductStats(folder, warehouse.marts),
     "throughput": lambda folder, warehouse: Throughput(folder),
     "top_products": lambda folder, warehouse: TopProducts(folder),
@@ -244,14 +289,38 @@ _VIEWS = {
 @command({"view": dict(choices=list(_VIEWS)), **SCHEDULE})
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a view of the fact table current, in the warehouse folder of its name."""
-    wait_for(_VIEWS[args.view](warehouse.folder / args.view, warehouse).start(warehouse.facts.stream(), args.every))
+    folder = warehouse.folder / args.view
+    wait_for(_VIEWS[args.view](folder, warehouse).start(warehouse.facts.stream(folder), args.every))
 
 
 @command(_job_name("dashboard", "selection") | SELECTION | SCHEDULE)
 def watch_dashboard(warehouse: Warehouse, args: Namespace) -> None:
-    """Keep the sales dashboard current."""
-    view = LiveDashboard(warehouse.folder / args.name, _selection(args))
-    wait_for(*view.start(warehouse.facts.stream(), args.every))
+    """Keep the sales dashboard current for one fixed selection."""
+    folder = warehouse.folder / args.name
+    wait_for(*LiveDashboard(folder, _selection(args)).start(warehouse.facts.stream(folder), args.every))
+
+
+@command({"name": {}, "--drop": dict(action="store_true", help="stop answering this selection")} | SELECTION)
+def choose(warehouse: Warehouse, args: Namespace) -> None:
+    """Add or change a selection that "watch open_dashboard" answers, from its next refresh on."""
+    view = OpenDashboard(warehouse.folder / "open_dashboard")
+    others = {name: selection for name, selection in view.selections().items() if name != args.name}
+    view.choose(others if args.drop else others | {args.name: _selection(args)})
+
+
+@command({"name": {}} | _result(_ALL_ROWS))
+def show_choice(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the panels that "watch open_dashboard" last published for a selection."""
+    _deliver_report(args, vars(OpenDashboard(warehouse.folder / "open_dashboard").panels(args.name)))
+
+
+@command({"levels": dict(help="Parquet path where counts arrive"), "deliveries": dict(help="and these")} | SCHEDULE)
+def watch_stock(warehouse: Warehouse, args: Namespace) -> None:
+    """Raise an alert when a product runs out, and close it when stock returns."""
+    folder = warehouse.folder / "stockouts"
+    levels = stream_parquet(_input(warehouse, args.levels), schemas.STOCK_LEVELS)
+    deliveries = stream_parquet(_input(warehouse, args.deliveries), schemas.DELIVERIES)
+    wait_for(StockoutAlerts(folder).start(warehouse.facts.stream(folder), levels, deliveries, args.every))
 
 
 @command({"--from-latest": dict(action="store_true"), "--clear": dict(action="store_true")} | TOPIC | SCHEDULE | RATE)
@@ -271,16 +340,37 @@ def _plan(name: str) -> Callable[..., DataFrame]:
         raise argparse.ArgumentTypeError(f"aislewise.plans has no job {name}") from error
 
 
-@command({"job": dict(type=_plan, help="such as workflows.files_to_recommendations"), "data_dir": {}})
+@command(
+    {"job": dict(type=_plan, help="such as workflows.files_to_recommendations"), "data_dir": {}}
+    | {f"--{name}": dict(type=datetime.fromisoformat, help="a time in UTC") for name in ("now", "as-of")}
+    | SELECTION
+    | RATE
+    | _result()
+)
 def run(warehouse: Warehouse, args: Namespace) -> None:
     """Run one of the ready-made jobs on a folder of input tables."""
-    kept = {"out": warehouse.folder.path} if "out" in inspect.signature(args.job).parameters else {}
-    _show(result=args.job(warehouse.spark, args.data_dir, **kept))
+    signature = inspect.signature(args.job)
+    given = {name: getattr(args, name) for name in ("now", "as_of", "max_messages") if getattr(args, name) is not None}
+    if args.department or args.first_date or args.last_date:
+        given["selection"] = _selection(args)
+    if "out" in signature.parameters:
+        given["out"] = warehouse.folder.path
+    try:
+        call = signature.bind(warehouse.spark, args.data_dir, **given)
+    except TypeError as error:
+        raise InvalidDataError(f"{args.job.__name__}: {error}") from error
+    _deliver(args, result=args.job(*call.args, **call.kwargs))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aislewise", description="Order analytics for an online grocer.")
     parser.add_argument("--warehouse", required=True, help="folder that holds everything the commands store")
+    parser.add_argument(
+        "--retention-hours",
+        type=float,
+        default=RETENTION / timedelta(hours=1),
+        help="how long replaced files stay for readers still at work on them (default: %(default)s)",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in _COMMANDS:
         subparser = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__)
@@ -296,7 +386,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(Warehouse(Folder(spark or build_session(), args.warehouse)), args)
+        folder = Folder(spark or build_session(), args.warehouse)
+        args.run(Warehouse(folder, timedelta(hours=args.retention_hours)), args)
     except (AislewiseError, PySparkException, Py4JJavaError) as error:
         log.error("%s", error)
         return 1

@@ -24,6 +24,11 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(moment: Column | str) -> Column:
+    """The instant at which the time's UTC date began."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY) * SECONDS_PER_DAY)
+
+
 def utc_text(moment: Column | str) -> Column:
     """The time as text in whole seconds, like ``2025-01-31 09:05:00``."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -30,18 +30,25 @@ class PoolRules:
 USUAL_POOL = PoolRules()
 
 
+def _best_selling() -> list[Column | str]:
+    return [F.desc("line_count"), "product_id"]
+
+
+def shelved_products(products: DataFrame, rules: PoolRules = USUAL_POOL) -> DataFrame:
+    """The best sellers of each department. No other product can be in any pool."""
+    return top_per_group(products, ["department"], _best_selling(), rules.size, "place").drop("place")
+
+
 def _pools(choices: DataFrame, products: DataFrame, rules: PoolRules, carried: Sequence[Column]) -> DataFrame:
     """Add ``pool`` and ``used_fallback`` to each distinct choice of ``main_departments``."""
 
     def best_first(entries: Column) -> Column:
         return F.slice(F.sort_array(entries), 1, rules.size)
 
-    best_selling = [F.desc("line_count"), "product_id"]
     minus_lines = (-F.col("line_count")).alias("minus_lines")
     entries = F.collect_list(F.struct(minus_lines, "product_id", "product_name", *carried))
-    shelves = top_per_group(products, ["department"], best_selling, rules.size, "place")
-    shelves = shelves.groupBy("department").agg(best_first(entries).alias("shelf"))
-    overall = products.orderBy(*best_selling).limit(rules.size).agg(best_first(entries))
+    shelves = shelved_products(products, rules).groupBy("department").agg(best_first(entries).alias("shelf"))
+    overall = products.orderBy(*_best_selling()).limit(rules.size).agg(best_first(entries))
 
     departments = choices.withColumn("department", F.explode_outer("main_departments"))
     merged = lookup_join(departments, shelves, "department", "left").groupBy(*choices.columns)

@@ -37,5 +37,14 @@ class Selection:
     def dates_only(self) -> Selection:
         return replace(self, departments=())
 
+    def notes(self) -> dict:
+        """The selection as JSON values, which are equal for selections that mean the same."""
+        dates = [day and day.isoformat() for day in (self.first_date, self.last_date)]
+        return {"departments": sorted(set(self.departments)), "dates": dates}
+
+    @classmethod
+    def from_notes(cls, notes: dict) -> Selection:
+        return cls(notes["departments"], *[day and date.fromisoformat(day) for day in notes["dates"]])
+
 
 EVERYTHING = Selection()

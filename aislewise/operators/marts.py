@@ -6,7 +6,7 @@ to. Baskets of 3 and 1 lines give 2.5, where the plain average of the sales figu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.ratios import rounded_percent, rounded_ratio
@@ -32,10 +32,14 @@ def with_basket_size(facts: DataFrame) -> DataFrame:
     return lookup_join(facts, order_sizes(facts), "order_id").select(*facts.columns, "basket_size")
 
 
-def _order_parts(facts: DataFrame, sizes: DataFrame | None, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """One row per order and group, with its ``lines`` there and the ``basket_size`` of the whole order."""
-    parts = facts.groupBy("order_id", *keys).agg(F.count("*").alias("lines"), *measures)
-    return lookup_join(parts, order_sizes(facts) if sizes is None else sizes, "order_id", probe=facts)
+def _order_parts(facts: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per order and group, with its ``lines`` there."""
+    return facts.groupBy("order_id", *keys).agg(F.count("*").alias("lines"), *measures)
+
+
+def _with_whole_order(parts: DataFrame) -> DataFrame:
+    """Add ``basket_size``. A window will do, for an order has no more parts than there are departments or hours."""
+    return parts.withColumn("basket_size", F.sum("lines").over(Window.partitionBy("order_id")))
 
 
 def _weighted_basket() -> Column:
@@ -48,17 +52,22 @@ def _reorder_pct() -> Column:
 
 
 def customer_totals(facts: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
-    """The numbers of a customer's profile. ``sizes`` are the :func:`order_sizes`, if the caller has them."""
+    """The numbers of a customer's profile. ``sizes`` are the :func:`order_sizes`, if ``facts`` cuts orders short.
+
+    Any number of customers may share an order id, so its size is joined on and not taken from a window.
+    """
     parts = _order_parts(
         facts,
-        sizes,
         ["user_id"],
         F.sum("reordered").alias("reorders"),
         F.max("order_number").alias("order_number"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
     )
-    return parts.groupBy("user_id").agg(
+    if sizes is None:
+        parts = materialize(parts)
+        sizes = parts.groupBy("order_id").agg(F.sum("lines").alias("basket_size"))
+    return lookup_join(parts, sizes, "order_id").groupBy("user_id").agg(
         F.count("*").alias("order_count"),
         F.sum("lines").alias("line_count"),
         _weighted_basket(),
@@ -71,27 +80,38 @@ def customer_totals(facts: DataFrame, sizes: DataFrame | None = None) -> DataFra
 
 def customer_departments(facts: DataFrame) -> DataFrame:
     """Every department that a customer bought from, the most used first."""
-    by_customer = line_counts(facts, "user_id", "department").groupBy("user_id")
-    return by_customer.agg(ordered_list("department", -F.col("line_count")).alias("departments"))
+    return _departments(line_counts(facts, "user_id", "department"))
+
+
+def _departments(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_id").agg(ordered_list("department", -F.col("line_count")).alias("departments"))
 
 
 def customer_top_products(facts: DataFrame, limit: int = FAVOURITE_COUNT) -> DataFrame:
     """Each customer's most bought product names, with exact counts."""
-    counts = line_counts(facts, "user_id", "product_name")
+    return _top_products(line_counts(facts, "user_id", "product_name"), limit)
+
+
+def _top_products(counts: DataFrame, limit: int = FAVOURITE_COUNT) -> DataFrame:
     ranked = top_per_group(counts, ["user_id"], [F.desc("line_count"), "product_name"], limit, "favourite_rank")
     return ranked.select("user_id", "favourite_rank", "product_name", "line_count")
 
 
-def customer_favourites(facts: DataFrame) -> DataFrame:
-    """:func:`customer_top_products` as one list per customer."""
-    by_customer = customer_top_products(facts).groupBy("user_id")
-    return by_customer.agg(ordered_list("product_name", "favourite_rank").alias("top_products"))
+def customer_tastes(facts: DataFrame) -> DataFrame:
+    """Each customer's ``departments`` and ``top_products`` as lists, from one scan and one shared shuffle."""
+    purchases = line_counts(facts, "user_id", "department", "product_name")
+
+    def lines_by(name: str) -> DataFrame:
+        return purchases.groupBy("user_id", name).agg(F.sum("line_count").alias("line_count"))
+
+    by_customer = _top_products(lines_by("product_name")).groupBy("user_id")
+    favourites = by_customer.agg(ordered_list("product_name", "favourite_rank").alias("top_products"))
+    return _departments(lines_by("department")).join(favourites, "user_id")
 
 
 def customer_profiles(facts: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
-    """The customer mart. The lists are left-joined so that Spark skips the ones that a caller does not select."""
-    profiles = customer_totals(facts, sizes).join(customer_departments(facts), "user_id", "left")
-    return profiles.join(customer_favourites(facts), "user_id", "left")
+    """The customer mart. The lists are left-joined so that Spark skips them if a caller selects neither."""
+    return customer_totals(facts, sizes).join(customer_tastes(facts), "user_id", "left")
 
 
 def profiles_changed_by(facts: DataFrame, new_facts: DataFrame) -> DataFrame:
@@ -144,9 +164,9 @@ def product_stats(facts: DataFrame) -> DataFrame:
     return product_stats_from_totals(product_totals(facts))
 
 
-def department_performance(facts: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def department_performance(facts: DataFrame) -> DataFrame:
     """The department mart. Its weighted basket counts the whole order, other departments included."""
-    parts = _order_parts(facts, sizes, ["department"], F.sum("reordered").alias("reorders"))
+    parts = _with_whole_order(_order_parts(facts, ["department"], F.sum("reordered").alias("reorders")))
     sales = parts.groupBy("department").agg(
         F.sum("lines").alias("line_count"), F.count("*").alias("order_count"), _reorder_pct(), _weighted_basket()
     )
@@ -158,10 +178,10 @@ def department_performance(facts: DataFrame, sizes: DataFrame | None = None) ->
     )
 
 
-def temporal_patterns(facts: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def temporal_patterns(facts: DataFrame) -> DataFrame:
     """The time-of-week mart: one row per weekday and hour at which orders were placed."""
     patterns = (
-        _order_parts(facts, sizes, ["dow", "hour"])
+        _with_whole_order(_order_parts(facts, ["dow", "hour"]))
         .groupBy("dow", "hour")
         .agg(F.count("*").alias("order_count"), F.sum("lines").alias("line_count"), _weighted_basket())
     )

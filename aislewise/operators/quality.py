@@ -12,6 +12,7 @@ from aislewise.functions.ratios import rounded_percent
 from aislewise.functions.times import instant, minute_boundaries, utc_date
 from aislewise.operators.ranking import top_rows
 from aislewise.operators.sales import line_counts
+from aislewise.session import materialize
 
 KEY_COLUMNS = ("order_id", "product_id", "user_id", "event_time")
 
@@ -47,8 +48,12 @@ def completeness(
 ) -> DataFrame:
     """The share of non-null values in each of ``columns`` of any table, from a single scan."""
     counts = table.agg(F.count("*").alias("total_count"), *[F.count(name).alias(name) for name in columns])
+    return _graded(counts, complete_pct)
+
+
+def _graded(counts: DataFrame, complete_pct: float) -> DataFrame:
     percent = rounded_percent(F.col("non_null_count"), F.col("total_count"))
-    return counts.unpivot("total_count", list(columns), "column_name", "non_null_count").select(
+    return counts.unpivot("total_count", counts.columns[1:], "column_name", "non_null_count").select(
         "column_name",
         "total_count",
         "non_null_count",
@@ -59,19 +64,30 @@ def completeness(
 
 def oversized_baskets(facts: DataFrame, basket_lines: int = USUAL.basket_lines, limit: int = 10) -> DataFrame:
     """The largest baskets with more than ``basket_lines`` lines."""
-    baskets = line_counts(facts, "order_id", "user_id").where(F.col("line_count") > basket_lines)
-    return top_rows(baskets, [F.desc("line_count"), "order_id", "user_id"], limit, "size_rank")
+    return _oversized(line_counts(facts, "order_id", "user_id"), basket_lines, limit)
+
+
+def _oversized(baskets: DataFrame, basket_lines: int, limit: int = 10) -> DataFrame:
+    large = baskets.where(F.col("line_count") > basket_lines)
+    return top_rows(large, [F.desc("line_count"), "order_id", "user_id"], limit, "size_rank")
 
 
 def customer_activity(facts: DataFrame) -> DataFrame:
     """Distinct orders and lines per customer."""
-    baskets = line_counts(facts, "order_id", "user_id")
+    return _activity(line_counts(facts, "order_id", "user_id"))
+
+
+def _activity(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy("user_id").agg(F.count("*").alias("order_count"), F.sum("line_count").alias("line_count"))
 
 
 def hyperactive_customers(facts: DataFrame, customer_orders: int = USUAL.customer_orders, limit: int = 10) -> DataFrame:
     """The most active customers with more than ``customer_orders`` orders."""
-    customers = customer_activity(facts).where(F.col("order_count") > customer_orders)
+    return _hyperactive(line_counts(facts, "order_id", "user_id"), customer_orders, limit)
+
+
+def _hyperactive(baskets: DataFrame, customer_orders: int, limit: int = 10) -> DataFrame:
+    customers = _activity(baskets).where(F.col("order_count") > customer_orders)
     return top_rows(customers, [F.desc("order_count"), "user_id"], limit, "activity_rank")
 
 
@@ -137,12 +153,39 @@ def _section(name: str, rows: DataFrame, item: Column, amount: str, status: Colu
 
 
 def report(facts: DataFrame, now: datetime, thresholds: Thresholds = USUAL) -> QualityReport:
-    """All sections, with freshness as of ``now``. Each is computed only when asked for, from its own columns."""
+    """All sections, with freshness as of ``now``.
+
+    The facts are read twice: once for a stored summary per basket and day, and once for the distinct products.
+    """
+    by_basket_and_day = facts.groupBy("order_id", "user_id", utc_date("event_time").alias("event_date"))
+    parts = materialize(
+        by_basket_and_day.agg(
+            F.count("*").alias("lines"),
+            F.count("product_id").alias("with_product"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("event_time"),
+        )
+    )
+
+    def total(lines: Column | str, name: str) -> Column:
+        return F.zeroifnull(F.sum(lines)).alias(name)
+
+    baskets = parts.groupBy("order_id", "user_id").agg(total("lines", "line_count"))
+    filled = {name: F.when(F.isnotnull(name), F.col("lines")) for name in KEY_COLUMNS} | {"product_id": "with_product"}
+    counts = parts.agg(total("lines", "total_count"), *[total(lines, name) for name, lines in filled.items()])
+    sizes = parts.agg(
+        total("lines", "line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.count_distinct("user_id").alias("customer_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+    products = facts.agg(F.count_distinct("product_id")).scalar().alias("product_count")
     return QualityReport(
-        overview=overview(facts),
-        completeness=completeness(facts, KEY_COLUMNS, thresholds.complete_pct),
-        oversized_baskets=oversized_baskets(facts, thresholds.basket_lines),
-        hyperactive_customers=hyperactive_customers(facts, thresholds.customer_orders),
-        daily_orders=daily_orders(facts),
-        freshness=freshness(facts, [now], thresholds),
+        overview=sizes.select(*sizes.columns[:3], products, *sizes.columns[3:]),
+        completeness=_graded(counts, thresholds.complete_pct),
+        oversized_baskets=_oversized(baskets, thresholds.basket_lines),
+        hyperactive_customers=_hyperactive(baskets, thresholds.customer_orders),
+        daily_orders=daily_orders(parts),
+        freshness=freshness(parts, [now], thresholds),
     )

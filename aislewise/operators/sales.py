@@ -12,6 +12,7 @@ from aislewise.operators.filters import EVERYTHING, Selection
 from aislewise.operators.ranking import top_rows
 
 LATEST_LINE_COLUMNS = ("event_time", "order_id", "user_id", "product_name", "department")
+LATEST_LINE_COUNT = 100
 
 
 def line_counts(facts: DataFrame, *keys: Column | str) -> DataFrame:
@@ -67,10 +68,14 @@ def orders_by_hour(facts: DataFrame) -> DataFrame:
     return facts.groupBy("hour").agg(F.count_distinct("order_id").alias("order_count"))
 
 
-def latest_lines(facts: DataFrame, limit: int = 100) -> DataFrame:
-    """The newest lines. Those of the same second are ordered by their other columns."""
-    newest_first = [F.desc("event_time"), *LATEST_LINE_COLUMNS[1:]]
-    return top_rows(facts.select(*LATEST_LINE_COLUMNS), newest_first, limit, "recency_rank")
+def newest_first() -> list[Column | str]:
+    """Lines of the same second are ordered by their other columns."""
+    return [F.desc("event_time"), *LATEST_LINE_COLUMNS[1:]]
+
+
+def latest_lines(facts: DataFrame, limit: int = LATEST_LINE_COUNT) -> DataFrame:
+    """The newest lines, numbered as ``recency_rank``."""
+    return top_rows(facts.select(*LATEST_LINE_COLUMNS), newest_first(), limit, "recency_rank")
 
 
 def throughput(facts: DataFrame) -> DataFrame:

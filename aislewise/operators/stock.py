@@ -1,91 +1,176 @@
-"""Stock indicators from demand: how fast each product sells, and whether its stock is too low or too high."""
+"""Stock from counts, deliveries and sales: what is on hand, whether that is too little or too much, and what to buy.
+
+Each fact row takes one unit out of stock. A count includes all that happened up to and at its instant.
+"""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.times import utc_date
+from aislewise.functions.times import instant, utc_date, utc_now
+from aislewise.operators.joins import lookup_join
 from aislewise.operators.sales import line_counts
-from aislewise.schemas import PRODUCT_TEXTS
+from aislewise.session import materialize
 
 
 @dataclass(frozen=True)
 class StockPolicy:
-    """Shelves are refilled every ``review_days``, and a delivery takes ``lead_days``. One line is one unit."""
+    """Demand is measured over the last ``recent_days``, and a delivery takes ``lead_days``."""
 
-    review_days: int = 7
+    recent_days: int = 28
     lead_days: int = 2
-    # The plan is based on this many days before the current review period.
-    baseline_days: int = 28
-    # Standard deviations of demand held as safety stock; 1.65 meets demand in 95% of periods.
+    # Standard deviations of demand held as safety stock; 1.65 meets demand in 95% of lead times.
     safety_factor: float = 1.65
-    overstock_days: int = 28
+    overstock_days: int = 56
+    # Fewer recent units, or fewer days since the first sale, are too little to warn on.
+    least_units: int = 7
+    least_days: int = 7
 
 
 USUAL_POLICY = StockPolicy()
 
 
-def _demand_per_product(facts: DataFrame, policy: StockPolicy) -> DataFrame:
-    """Lines in the review period, and the mean and mean square of the daily lines in the baseline before it."""
-    last_day = facts.agg(utc_date(F.max("event_time"))).first()[0]
-    review_start = last_day and last_day - timedelta(days=policy.review_days - 1)
-    days_before = F.datediff(F.lit(review_start).cast("date"), utc_date("event_time"))
-    # Day 0 stands for the whole review period and null for all that is older than the baseline.
-    day = F.when(days_before <= policy.baseline_days, F.greatest(days_before, F.lit(0))).alias("day")
-
-    sold = F.col("line_count").cast("double")
-    in_baseline = F.when(F.col("day") > 0, sold).otherwise(0)
-    days = line_counts(facts, "product_id", day, *PRODUCT_TEXTS).groupBy("product_id", "day")
-    days = days.agg(F.sum("line_count").alias("line_count"), F.min(F.struct(*PRODUCT_TEXTS)).alias("texts"))
-    return days.groupBy("product_id").agg(
-        F.min("texts").alias("texts"),
-        F.sum(F.when(F.col("day") == 0, F.col("line_count")).otherwise(0)).alias("recent_lines"),
-        (F.sum(in_baseline) / policy.baseline_days).alias("baseline_daily"),
-        (F.sum(in_baseline * in_baseline) / policy.baseline_days).alias("mean_square"),
-    )
+@dataclass(frozen=True)
+class RecentDays:
+    """The last days of the fact table: as many as the policy wants, or as it has. They end just before ``end``."""
+
+    end: date
+    count: int
+
+    @classmethod
+    def of(cls, facts: DataFrame, policy: StockPolicy) -> "RecentDays":
+        first, last = facts.agg(utc_date(F.min("event_time")), utc_date(F.max("event_time"))).first()
+        if last is None:
+            return cls(utc_now().date() + timedelta(days=1), 1)
+        return cls(last + timedelta(days=1), min(policy.recent_days, (last - first).days + 1))
+
+    def hold(self) -> Column:
+        return F.col("event_time") >= instant(self.end - timedelta(days=self.count))
+
 
+def usable_levels(levels: DataFrame) -> DataFrame:
+    return levels.dropna().where(F.col("on_hand") >= 0)
 
-def stock_indicators(facts: DataFrame, stock: DataFrame | None = None, policy: StockPolicy = USUAL_POLICY) -> DataFrame:
-    """One row per product, as of the last day in ``facts``, with a ``status`` that warns of trouble.
 
-    ``target_stock`` is what the policy would stock for the baseline demand. ``on_hand`` comes from ``stock``
-    (product_id, on_hand), a product that it lacks having none. Without such a table, it is what the last
-    review period's sales leave of the target. ``days_of_cover`` is how long that lasts at the recent pace.
+def usable_deliveries(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
 
-    The status is ``stockout`` if a selling product has nothing left, ``reorder`` below the reorder point,
-    ``overstock`` if stock does not sell or outlasts ``overstock_days``, ``idle`` without stock and sales, else ``ok``.
+
+def stocktakes(levels: DataFrame) -> DataFrame:
+    """``counted_units`` per product and ``counted_at``, over all places. A later entry corrects an earlier one."""
+    by_place = usable_levels(levels).groupBy("product_id", "counted_at", "location_id")
+    places = by_place.agg(F.max_by("on_hand", "level_id").alias("on_hand"))
+    return places.groupBy("product_id", "counted_at").agg(F.sum("on_hand").alias("counted_units"))
+
+
+def stock_on_hand(facts: DataFrame, levels: DataFrame, deliveries: DataFrame, as_of: datetime | date) -> DataFrame:
+    """Per product that any table knows: its last count, what came and went since, ``on_hand`` and ``on_order``.
+
+    Only what happened strictly before ``as_of`` counts. Without a count, all but ``on_order`` is null.
     """
-    baseline, pace = F.col("baseline_daily"), F.col("recent_lines") / policy.review_days
-    deviation = F.sqrt(F.greatest(F.col("mean_square") - baseline * baseline, F.lit(0.0)))
-    horizon = policy.review_days + policy.lead_days
-    target = F.ceil(baseline * horizon + deviation * (policy.safety_factor * horizon**0.5))
-    reorder_point = F.ceil(pace * policy.lead_days + deviation * (policy.safety_factor * policy.lead_days**0.5))
 
-    products = _demand_per_product(facts, policy)
-    if stock is None:
-        on_hand = F.greatest(target - F.col("recent_lines"), F.lit(0))
-    else:
-        products = products.join(stock.groupBy("product_id").agg(F.sum("on_hand").alias("held")), "product_id", "left")
-        on_hand = F.coalesce("held", F.lit(0)).cast("bigint")
-    cover = F.try_divide(on_hand, pace)
+    def happened(moment: str) -> Column:
+        return F.coalesce(F.col(moment) < instant(as_of), F.lit(False))
+
+    latest = F.when(happened("counted_at"), F.col("counted_at"))
+    counts = stocktakes(levels).groupBy("product_id")
+    counts = counts.agg(F.max(latest).alias("counted_at"), F.max_by("counted_units", latest).alias("counted_units"))
+    counts = materialize(counts)
+
+    awaited = F.when(happened("ordered_at") & ~happened("received_at"), F.col("quantity")).alias("awaited")
+    moves = [
+        facts.select("product_id", F.col("event_time").alias("at"), F.lit(1).alias("sold")),
+        usable_deliveries(deliveries).select("product_id", F.col("received_at").alias("at"), "quantity", awaited),
+        counts.select("product_id"),
+    ]
+    moves = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), moves)
+
+    def since_count(units: str) -> Column:
+        total = F.sum(F.when(happened("at") & (F.col("at") > F.col("counted_at")), F.col(units)))
+        return F.when(F.col("counted_at").isNotNull(), F.zeroifnull(total))
+
+    by_product = lookup_join(moves, counts, "product_id", "left").groupBy("product_id", "counted_at", "counted_units")
+    return by_product.agg(
+        since_count("quantity").alias("received_units"),
+        since_count("sold").alias("sold_units"),
+        (F.col("counted_units") + since_count("quantity") - since_count("sold")).alias("on_hand"),
+        F.zeroifnull(F.sum("awaited")).alias("on_order"),
+    )
+
+
+def stock_indicators(
+    facts: DataFrame, stock: DataFrame, days: RecentDays, policy: StockPolicy = USUAL_POLICY
+) -> DataFrame:
+    """For each row of ``stock`` (:func:`stock_on_hand`): recent demand, reorder point, days of cover and ``status``.
+
+    The reorder point is the demand of a lead time plus safety stock. No warning is given for a product that is
+    ``uncounted``, ``new``, ``idle`` (no recent sale) or ``slow`` (too few). Any other is ``stockout`` with nothing on
+    hand, ``reorder`` if stock and open orders are below the reorder point, ``overstock`` if stock outlasts
+    ``overstock_days``, and else ``ok``.
+    """
+    sold = F.when(F.col("day").isNotNull(), F.col("units"))
+    daily = facts.groupBy("product_id", F.when(days.hold(), utc_date("event_time")).alias("day"))
+    daily = daily.agg(F.count("*").alias("units"), F.min("event_time").alias("first_sold"))
+    demand = daily.groupBy("product_id").agg(
+        F.sum(sold).alias("recent_units"),
+        F.sum(F.pow(sold, 2)).alias("squares"),
+        F.min("first_sold").alias("first_sold"),
+    )
+
+    units, on_hand = F.zeroifnull("recent_units"), F.col("on_hand")
+    pace = units / days.count
+    deviation = F.sqrt(F.greatest(F.zeroifnull("squares") / days.count - pace * pace, F.lit(0.0)))
+    reorder_point = F.ceil(pace * policy.lead_days + deviation * (policy.safety_factor * policy.lead_days**0.5))
+    cover = F.try_divide(F.when(on_hand < 0, 0).otherwise(on_hand) * days.count, units)
     status = (
-        F.when(pace == 0, F.when(on_hand > 0, "overstock").otherwise("idle"))
+        F.when(on_hand.isNull(), "uncounted")
+        .when(F.datediff(F.lit(days.end), utc_date("first_sold")) < policy.least_days, "new")
+        .when(units == 0, "idle")
+        .when(units < policy.least_units, "slow")
         .when(on_hand <= 0, "stockout")
-        .when(on_hand < reorder_point, "reorder")
+        .when(on_hand + F.col("on_order") < reorder_point, "reorder")
         .when(cover > policy.overstock_days, "overstock")
         .otherwise("ok")
     )
-    return products.select(
+    return stock.join(demand, "product_id", "left").select(
         "product_id",
-        "texts.product_name",
-        "texts.department",
-        "baseline_daily",
-        pace.alias("recent_daily"),
-        target.alias("target_stock"),
+        units.alias("recent_units"),
+        pace.alias("daily_units"),
+        "on_hand",
+        "on_order",
         reorder_point.alias("reorder_point"),
-        on_hand.alias("on_hand"),
         cover.alias("days_of_cover"),
         status.alias("status"),
     )
+
+
+def purchase_plan(facts: DataFrame, indicators: DataFrame, days: RecentDays, forecast: DataFrame) -> DataFrame:
+    """For each product with recent sales, the ``order_units`` that cover its forecast and leave its reorder point.
+
+    ``forecast`` has the ``predicted_lines`` of each department and coming day. A product belongs to the department
+    under which it sold most, and gets the share of that forecast which it has of the recent sales. Without a count of
+    its stock, the quantity is null.
+    """
+    sales = line_counts(facts.where(days.hold()), "product_id", "department").groupBy("product_id")
+    home = F.min(F.struct(-F.col("line_count"), "department"))["department"].alias("department")
+    products = materialize(sales.agg(home).join(indicators, "product_id"))
+    totals = products.groupBy("department").agg(F.sum("recent_units").alias("department_units"))
+    expected = forecast.groupBy("department").agg(F.sum("predicted_lines").alias("department_forecast"))
+
+    share = F.col("recent_units") / F.col("department_units")
+    wanted = share * F.col("department_forecast")
+    missing = F.ceil(wanted + F.col("reorder_point")) - F.col("on_hand") - F.col("on_order")
+    return lookup_join(products, materialize(totals.join(expected, "department")), "department").select(
+        "product_id",
+        "department",
+        share.alias("demand_share"),
+        "department_forecast",
+        wanted.alias("forecast_units"),
+        "on_hand",
+        "on_order",
+        "reorder_point",
+        F.when(missing < 0, 0).otherwise(missing).alias("order_units"),
+    )

@@ -1,11 +1,10 @@
-"""Demand per department, its forecast, and what it means for stock."""
+"""Demand per department, and its forecast."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.ml.demand_model import DAYS_AHEAD, NEXT_DAY, TEST_DAYS, DemandModel, fit_and_backtest
 from aislewise.operators import demand
 from aislewise.operators.demand import WEEK, Calendar
-from aislewise.operators.stock import USUAL_POLICY, StockPolicy, stock_indicators
 from aislewise.session import materialize, no_rows, output_folder
 from aislewise.sources.tables import Tables
 from aislewise.streaming.serving import DemandOutlook
@@ -49,8 +48,3 @@ def stream_demand_scoring(spark: SparkSession, data_dir: str, out: str | None =
     outlook = DemandOutlook(warehouse.folder / "demand_outlook", warehouse.demand_model())
     outlook.start(tables.stream("order_facts")).awaitTermination()
     return outlook.read()
-
-
-def stock_kpis(spark: SparkSession, data_dir: str, policy: StockPolicy = USUAL_POLICY) -> DataFrame:
-    """Per product: pace of sales, stock needed, days of cover, and a warning of stockout or overstock."""
-    return stock_indicators(Tables(spark, data_dir).facts(), policy=policy)

@@ -1,6 +1,6 @@
-"""The demand series and the stock indicators in DuckDB SQL."""
+"""The demand series in DuckDB SQL."""
 
-from aislewise.plans.shared_sql import MARTS, utc_date
+from aislewise.plans.shared_sql import utc_date
 
 DEMAND_FEATURES = f"""
 WITH daily AS (
@@ -18,25 +18,3 @@ FROM series
 WINDOW days AS (PARTITION BY department ORDER BY event_date),
        week AS (PARTITION BY department ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 """
-
-STOCK_KPIS = f"""
-WITH {MARTS},
-daily AS (
-    SELECT product_id, max({utc_date("event_time")}) OVER () - {utc_date("event_time")} AS age FROM order_facts),
-demand AS (
-    SELECT product_id, coalesce(sum(lines) FILTER (age < 7), 0)::BIGINT AS recent_lines,
-           coalesce(sum(lines) FILTER (age BETWEEN 7 AND 34), 0) / 28 AS baseline_daily,
-           sqrt(greatest(coalesce(sum(lines * lines) FILTER (age BETWEEN 7 AND 34), 0) / 28 - baseline_daily ** 2, 0))
-               AS deviation
-    FROM (SELECT product_id, age, count(*) AS lines FROM daily GROUP BY ALL) GROUP BY product_id)
-SELECT product_id, product_name, department, baseline_daily, recent_lines / 7 AS recent_daily,
-       ceil(baseline_daily * 9 + deviation * (1.65 * sqrt(9)))::BIGINT AS target_stock,
-       ceil(recent_daily * 2 + deviation * (1.65 * sqrt(2)))::BIGINT AS reorder_point,
-       greatest(target_stock - recent_lines, 0) AS on_hand, on_hand / nullif(recent_daily, 0) AS days_of_cover,
-       CASE WHEN recent_lines = 0 AND on_hand = 0 THEN 'idle'
-            WHEN recent_lines = 0 THEN 'overstock'
-            WHEN on_hand = 0 THEN 'stockout'
-            WHEN on_hand < reorder_point THEN 'reorder'
-            WHEN days_of_cover > 28 THEN 'overstock' ELSE 'ok' END AS status
-FROM demand JOIN product_mart USING (product_id)
-"""

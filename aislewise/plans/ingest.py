@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.times import utc_date
+from aislewise.functions.times import utc_date, utc_now
 from aislewise.operators import reconcile
 from aislewise.operators.decode import LINE_FIELDS, decode_messages
 from aislewise.operators.enrich import enrich_lines
@@ -19,9 +19,6 @@ from aislewise.streaming.header_wait import HeaderWait
 from aislewise.streaming.ingest import Ingest
 from aislewise.warehouse import Warehouse
 
-# Backfilled lines without a time of their own get this one, in UTC, unless the caller gives another.
-BACKFILL_TIME = datetime(2025, 6, 1)
-
 
 def decode_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed line, or the reason why it is none."""
@@ -71,9 +68,12 @@ def stream_wait_for_headers(spark: SparkSession, data_dir: str, out: str | None
 
 
 def backfill_order_lines(
-    spark: SparkSession, data_dir: str, out: str | None = None, batch: str = "backfill", now: datetime = BACKFILL_TIME
+    spark: SparkSession, data_dir: str, out: str | None = None, batch: str = "backfill", now: datetime | None = None
 ) -> DataFrame:
-    """Enrich the backlog of typed lines in one batch, set aside what cannot be enriched, and return the fact rows."""
+    """Enrich the backlog of typed lines in one batch, set aside what cannot be enriched, and return the fact rows.
+
+    Lines without a time of their own are stamped ``now``, by default with the clock.
+    """
     tables = Tables(spark, data_dir)
     return Warehouse(output_folder(spark, out)).backfill(tables.lines(), tables.headers(), tables.catalog(), batch, now)
 
@@ -81,7 +81,7 @@ def backfill_order_lines(
 def backfill_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a backfill would set aside, with the reason."""
     tables = Tables(spark, data_dir)
-    return enrich_lines(tables.lines(), first_headers(tables.headers()), tables.catalog().dimension(), BACKFILL_TIME)[1]
+    return enrich_lines(tables.lines(), first_headers(tables.headers()), tables.catalog().dimension(), utc_now())[1]
 
 
 def unmatched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@
 Given the same ``out`` again, a job goes on from where it stopped.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislewise.operators.filters import EVERYTHING, Selection
 from aislewise.operators.quality import USUAL, Thresholds
@@ -12,6 +15,8 @@ from aislewise.sources.tables import Tables
 from aislewise.sources.topics import ParquetTopic
 from aislewise.streaming.alerts import AnomalyAlerts
 from aislewise.streaming.dashboard import LiveDashboard
+from aislewise.streaming.intake import PacedIntake
+from aislewise.streaming.open_dashboard import OpenDashboard
 from aislewise.streaming.runner import wait_for
 from aislewise.streaming.tail import MessageTail
 from aislewise.streaming.totals import DailyKpis, ProductStats, Throughput, TopProducts
@@ -31,13 +36,44 @@ def stream_live_dashboard(
     return view.figures()
 
 
-def stream_recent_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_dashboard_selections(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] | None = None, out: str | None = None
+) -> DataFrame:
+    """The figures of each named selection, by default of the whole shop, from one job that knew none beforehand."""
+    view = OpenDashboard(output_folder(spark, out) / "open_dashboard")
+    view.start(_fact_stream(spark, data_dir), every=None).awaitTermination()
+    view.choose(selections or {"all": EVERYTHING})
+    view.answer()
+    return view.figures()
+
+
+def _topic(spark: SparkSession, data_dir: str) -> ParquetTopic:
+    return ParquetTopic(Tables(spark, data_dir).location("line_messages"))
+
+
+def stream_recent_lines(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    max_messages: int | None = None,
+    from_latest: bool = False,
+) -> DataFrame:
     """The 50 newest raw messages, the newest ten marked as shown."""
     view = MessageTail(output_folder(spark, out) / "tail")
-    view.start(ParquetTopic(Tables(spark, data_dir).location("line_messages"))).awaitTermination()
+    view.start(_topic(spark, data_dir), None, max_messages, from_latest).awaitTermination()
     return view.read()
 
 
+def stream_paced_intake(
+    spark: SparkSession, data_dir: str, max_messages: int, max_refreshes: int | None = None, out: str | None = None
+) -> DataFrame:
+    """Drain the topic ``max_messages`` at a time. Per message: its size, its refresh, and the lag after that."""
+    intake = PacedIntake(output_folder(spark, out) / "intake", max_messages)
+    intake.start(_topic(spark, data_dir), max_refreshes=max_refreshes).awaitTermination()
+    size = F.length("payload").alias("payload_bytes")
+    return intake.read().select("partition_id", "msg_offset", "msg_time", size, "refresh_no", "lag_after")
+
+
 def stream_top_products(spark: SparkSession, data_dir: str, limit: int = 10, out: str | None = None) -> DataFrame:
     """The best-selling names of every department."""
     view = TopProducts(output_folder(spark, out) / "top_products", limit)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators import marts, sketches
 from aislewise.operators.requests import look_up_customers
-from aislewise.plans.sales import FRESH_FOOD
 from aislewise.session import output_folder
 from aislewise.sources import profile_documents
 from aislewise.sources.tables import Tables
@@ -49,7 +48,7 @@ def customer_top_products(spark: SparkSession, data_dir: str, limit: int = marts
 
 
 def approx_customer_top_products(spark: SparkSession, data_dir: str, limit: int = marts.FAVOURITE_COUNT) -> DataFrame:
-    """Each customer's most bought names, with counts that are off by less than a 15th of their lines."""
+    """Each customer's most bought names, with counts that are too low by at most a 15th of their lines."""
     return sketches.approx_customer_top_products(Tables(spark, data_dir).facts(), limit)
 
 
@@ -59,9 +58,9 @@ def top_customers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFra
 
 
 def popular_products(
-    spark: SparkSession, data_dir: str, departments: Sequence[str] = FRESH_FOOD, limit: int | None = 1000
+    spark: SparkSession, data_dir: str, departments: Sequence[str] = (), limit: int | None = None
 ) -> DataFrame:
-    """The best-selling products of some departments."""
+    """Products from the best seller down: all of them, unless departments or a limit are given."""
     return marts.popular_products(product_stats(spark, data_dir), departments, limit)
 
 

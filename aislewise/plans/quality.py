@@ -5,21 +5,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.functions.times import utc_now
 from aislewise.operators import quality, sales
 from aislewise.operators.enrich import with_customer
 from aislewise.operators.quality import KEY_COLUMNS, USUAL, Thresholds
 from aislewise.sources.tables import Tables
 
-# The checks that follow the close of April, in UTC. A live monitor passes the current time instead.
-REPORT_TIME = datetime(2025, 5, 1, 0, 30)
-CHECK_TIMES = (datetime(2025, 5, 1, 0, 3, 30), datetime(2025, 5, 1, 0, 4), datetime(2025, 5, 1, 0, 59))
-
 
 def quality_report(
-    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME, thresholds: Thresholds = USUAL
+    spark: SparkSession, data_dir: str, now: datetime | None = None, thresholds: Thresholds = USUAL
 ) -> DataFrame:
     """All figures of the quality page. :func:`aislewise.operators.quality.report` gives the sections one by one."""
-    return quality.report(Tables(spark, data_dir).facts(), now, thresholds).figures()
+    return quality.report(Tables(spark, data_dir).facts(), now or utc_now(), thresholds).figures()
 
 
 def quality_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +50,10 @@ def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_freshness(
-    spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = CHECK_TIMES, thresholds: Thresholds = USUAL
+    spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = (), thresholds: Thresholds = USUAL
 ) -> DataFrame:
-    """How old the newest fact row is at each check time."""
-    return quality.freshness(Tables(spark, data_dir).facts(), check_times, thresholds)
+    """How old the newest fact row is at each check time, or now."""
+    return quality.freshness(Tables(spark, data_dir).facts(), check_times or [utc_now()], thresholds)
 
 
 def replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Scores and recommendations from the reorder model saved in ``out``. If there is none, one is trained first."""
+"""Scores and recommendations from the marts and the reorder model in the warehouse ``out``.
+
+A job raises if that warehouse lacks either. Without ``out``, it first builds both in a scratch folder.
+"""
 
 from dataclasses import replace
 
@@ -19,7 +22,7 @@ from aislewise.warehouse import Warehouse
 
 def _warehouse_with_model(spark: SparkSession, data_dir: str, out: str | None) -> Warehouse:
     warehouse = warehouse_with_model_marts(spark, data_dir, out)
-    if not warehouse.has_reorder_model():
+    if not out:
         warehouse.train_reorder_model()
     return warehouse
 
@@ -27,9 +30,8 @@ def _warehouse_with_model(spark: SparkSession, data_dir: str, out: str | None) -
 def recommendation_candidates(spark: SparkSession, data_dir: str, rules: PoolRules = USUAL_POOL) -> DataFrame:
     """Every customer's candidates: best sellers of their main departments, without their favourites."""
     facts = Tables(spark, data_dir).facts()
-    tastes = marts.customer_departments(facts).join(marts.customer_favourites(facts), "user_id")
     products = marts.product_stats(facts).select("product_id", "product_name", "department", "line_count")
-    return candidates(*materialize_together(tastes, products), rules)
+    return candidates(*materialize_together(marts.customer_tastes(facts), products), rules)
 
 
 def score_reorder(

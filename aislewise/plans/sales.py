@@ -1,40 +1,27 @@
-"""Sales reports on the fact table. Each has a usual selection, which the caller can replace."""
+"""Sales reports on the fact table. Each covers the whole shop unless it is given a selection."""
 
+import logging
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators import sales, sketches
 from aislewise.operators.filters import EVERYTHING, Selection
 from aislewise.session import output_folder
+from aislewise.sources.exports import export_rows
+from aislewise.sources.folders import Folder
 from aislewise.sources.tables import Tables
 from aislewise.sources.versions import Snapshot
 
-FRESH_FOOD = ("greengrocer", "crèmerie", "baker's shelf")
-PERIOD_START, PERIOD_END = date(2025, 2, 1), date(2025, 3, 31)
+log = logging.getLogger(__name__)
 
-FRESH_FOOD_IN_PERIOD = Selection(FRESH_FOOD, PERIOD_START, PERIOD_END)
-FRESH_FOOD_SINCE_START = Selection(FRESH_FOOD, first_date=PERIOD_START)
-FRESH_FOOD_EVER = Selection(FRESH_FOOD)
-UNTIL_PERIOD_END = Selection(last_date=PERIOD_END)
 
-AISLES_OF_DEPARTMENT = """
-SELECT aisle, order_type, count(*) AS line_count, count(DISTINCT order_id) AS order_count,
-       count_if(reordered = 1) AS reorder_count
-FROM order_facts
-WHERE department = :department
-GROUP BY aisle, order_type
-"""
-BAKERY = {"department": "baker's shelf"}
-
-
-def filter_fact_lines(spark: SparkSession, data_dir: str, selection: Selection = FRESH_FOOD_IN_PERIOD) -> DataFrame:
+def filter_fact_lines(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The fact rows of the selected departments and dates."""
     return selection.apply(Tables(spark, data_dir).facts())
 
 
-def sales_kpis(spark: SparkSession, data_dir: str, selection: Selection = FRESH_FOOD_SINCE_START) -> DataFrame:
+def sales_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Orders, lines, customers and the average basket."""
     return sales.kpis(filter_fact_lines(spark, data_dir, selection))
 
@@ -44,7 +31,7 @@ def top_products(spark: SparkSession, data_dir: str, selection: Selection = EVER
     return sales.top_products(filter_fact_lines(spark, data_dir, selection), limit)
 
 
-def department_share(spark: SparkSession, data_dir: str, selection: Selection = UNTIL_PERIOD_END) -> DataFrame:
+def department_share(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each department's share of all lines in the selected period. A choice of departments does not apply."""
     return sales.department_share(filter_fact_lines(spark, data_dir, selection.dates_only()))
 
@@ -59,32 +46,39 @@ def department_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.department_lines(Tables(spark, data_dir).facts())
 
 
-def orders_by_hour(spark: SparkSession, data_dir: str, selection: Selection = FRESH_FOOD_EVER) -> DataFrame:
+def orders_by_hour(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Orders per hour of the day."""
     return sales.orders_by_hour(filter_fact_lines(spark, data_dir, selection))
 
 
-def latest_lines(
-    spark: SparkSession, data_dir: str, selection: Selection = FRESH_FOOD_IN_PERIOD, limit: int = 100
-) -> DataFrame:
+def latest_lines(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, limit: int = 100) -> DataFrame:
     """The most recently ingested lines."""
     return sales.latest_lines(filter_fact_lines(spark, data_dir, selection), limit)
 
 
-def sales_dashboard(spark: SparkSession, data_dir: str, selection: Selection = FRESH_FOOD_IN_PERIOD) -> DataFrame:
+def sales_dashboard(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """All figures of the dashboard. :func:`aislewise.operators.sales.dashboard` gives the panels one by one."""
     return sales.dashboard(Tables(spark, data_dir).facts(), selection).figures()
 
 
 def fact_sql(
-    spark: SparkSession, data_dir: str, statement: str = AISLES_OF_DEPARTMENT, parameters: Mapping[str, object] = BAKERY
+    spark: SparkSession, data_dir: str, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """The result of the caller's own statement on ``order_facts``."""
     return sales.run_sql(Tables(spark, data_dir).facts(), statement, parameters)
 
 
+def export_query_result(
+    spark: SparkSession, data_dir: str, statement: str, path: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Write the whole result of the caller's statement to the new folder ``path``, and return it as read back."""
+    written = export_rows(fact_sql(spark, data_dir, statement, parameters), Folder(spark, path))
+    log.info("wrote %d rows to %s", written, path)
+    return spark.read.parquet(path)
+
+
 def approx_top_products(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
-    """The best-selling names, with counts that are off by less than a 5,000th of all lines."""
+    """The best-selling names, with counts that are too low by at most a 5,000th of all lines."""
     return sketches.approx_top_products(Tables(spark, data_dir).facts(), limit)
 
 

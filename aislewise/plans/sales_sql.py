@@ -73,3 +73,21 @@ SELECT aisle, order_type, count(*) AS line_count, count(DISTINCT order_id) AS or
        count(*) FILTER (reordered = 1) AS reorder_count
 FROM order_facts WHERE department = 'baker''s shelf' GROUP BY ALL
 """
+
+PURCHASE_HISTORY = """
+SELECT user_id, product_id, product_name, count(*) AS line_count, max(event_time) AS last_seen,
+       max(CASE WHEN reordered = 1 THEN event_time END) AS last_reorder_at
+FROM order_facts GROUP BY ALL
+"""
+
+_WATCHED = {
+    "all": ("true", "true"),
+    "fresh": (_FRESH_FOOD, f"{_FROM_START} AND {_UNTIL_END}"),
+    "dry": ("department IN ('grains, pulses', 'nibbles')", f"{utc_date('event_time')} >= DATE '2025-04-10'"),
+    "winter": ("department = 'winter market'", f"{utc_date('event_time')} <= DATE '2025-01-20'"),
+}
+DASHBOARD_SELECTIONS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS selection, * FROM (
+        {dashboard_figures(*conditions)} UNION ALL SELECT 'facet', * FROM ({DEPARTMENT_FACETS}))"""
+    for name, conditions in _WATCHED.items()
+)

@@ -56,9 +56,10 @@ def random_negatives(spark: SparkSession, data_dir: str, rules: ExampleRules = U
 
 
 def warehouse_with_model_marts(spark: SparkSession, data_dir: str, out: str | None = None) -> Warehouse:
-    """A warehouse whose customer and product marts have just been refreshed from ``order_facts``."""
+    """The warehouse in ``out``, whose marts are only read. Without one, a scratch one with marts of ``order_facts``."""
     warehouse = Warehouse(output_folder(spark, out))
-    warehouse.marts.refresh(Tables(spark, data_dir).facts(), names=MODEL_MARTS)
+    if not out:
+        warehouse.marts.refresh(Tables(spark, data_dir).facts(), names=MODEL_MARTS)
     return warehouse
 
 
@@ -120,7 +121,7 @@ def standardize_features(
 def train_reorder_model(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = USUAL_SETTINGS, out: str | None = None
 ) -> DataFrame:
-    """Train and save the reorder model, and return one row that says how good it is."""
+    """Train on the marts in ``out``, save the model there, and return one row that says how good it is."""
     return warehouse_with_model_marts(spark, data_dir, out).train_reorder_model(settings).report
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.times import instant, utc_now
 from aislewise.ml.recommend import as_lists
 from aislewise.operators.sales import line_counts
-from aislewise.plans.ingest import BACKFILL_TIME, ingest_waiting_messages
+from aislewise.plans.ingest import ingest_waiting_messages
 from aislewise.session import output_folder
 from aislewise.sources.tables import Tables
 from aislewise.streaming.file_router import FileRouter
@@ -52,7 +52,7 @@ def files_to_recommendations(spark: SparkSession, data_dir: str, out: str | None
 
 
 def incremental_profile_refresh(
-    spark: SparkSession, data_dir: str, out: str | None = None, batch: str = "backfill", now: datetime = BACKFILL_TIME
+    spark: SparkSession, data_dir: str, out: str | None = None, batch: str = "backfill", now: datetime | None = None
 ) -> DataFrame:
     """Backfill the backlog of lines and refresh only the profiles it changes. Returns the customer mart."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(output_folder(spark, out))

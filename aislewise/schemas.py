@@ -55,6 +55,8 @@ PRODUCTS = schema(product_id=LONG, product_name=TEXT, aisle_id=LONG, department_
 AISLES = schema(aisle_id=LONG, aisle=TEXT)
 DEPARTMENTS = schema(department_id=LONG, department=TEXT)
 REQUESTS = schema(request_id=LONG, requested_at=TIME, user_input=TEXT, top_n=INT)
+STOCK_LEVELS = schema(level_id=LONG, product_id=LONG, location_id=LONG, on_hand=INT, counted_at=TIME)
+DELIVERIES = schema(delivery_id=LONG, product_id=LONG, quantity=INT, ordered_at=TIME, received_at=TIME)
 
 TABLES = {
     "order_facts": FACTS,
@@ -66,4 +68,6 @@ TABLES = {
     "aisles": AISLES,
     "departments": DEPARTMENTS,
     "recommendation_requests": REQUESTS,
+    "stock_levels": STOCK_LEVELS,
+    "deliveries": DELIVERIES,
 }

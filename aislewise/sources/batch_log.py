@@ -15,6 +15,12 @@ from aislewise.sources.tables import stream_parquet
 _PREFIX = "batch="
 
 
+def checked_name(batch: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+        raise InvalidDataError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
+    return batch
+
+
 class BatchLog:
     """One ``batch=<name>`` folder per append. Any Parquet reader can use it, as a table or as a stream."""
 
@@ -24,9 +30,7 @@ class BatchLog:
         self._partition_by = partition_by
 
     def _batch_folder(self, batch: str) -> Folder:
-        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
-            raise InvalidDataError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
-        return self.folder / f"{_PREFIX}{batch}"
+        return self.folder / f"{_PREFIX}{checked_name(batch)}"
 
     def batches(self, starting_with: str = "") -> list[str]:
         return [name.removeprefix(_PREFIX) for name in self.folder.names(_PREFIX + starting_with)]

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from aislewise.functions.times import month_text, utc_date
 from aislewise.operators.filters import EVERYTHING, Selection
 from aislewise.operators.joins import lookup_join
 from aislewise.schemas import FACTS, PRODUCT_TEXTS, TEXT, UNKNOWN_TEXT, schema
-from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.folders import Folder
-from aislewise.sources.versions import NOTES, Versions
+from aislewise.sources.merging_log import MergingLog
+from aislewise.sources.versions import NOTES, RETENTION, Versions
 
 _PARTITIONS = schema(catalog_match=TEXT, event_month=TEXT)
+_ORDER = ("event_time", "order_id")
 
 
 def _is_unknown_product() -> Column:
@@ -24,13 +26,9 @@ def _is_unknown_product() -> Column:
     return name & aisle & department
 
 
-def _laid_out(facts: DataFrame) -> DataFrame:
-    """Add the partition columns and sort each file by time and order. Nothing is shuffled."""
-    partitions = {
-        "catalog_match": F.when(_is_unknown_product(), "unknown").otherwise("known"),
-        "event_month": month_text(utc_date("event_time")),
-    }
-    return facts.withColumns(partitions).sortWithinPartitions(*partitions, "event_time", "order_id")
+def _with_partitions(facts: DataFrame) -> DataFrame:
+    match = F.when(_is_unknown_product(), "unknown").otherwise("known")
+    return facts.withColumns({"catalog_match": match, "event_month": month_text(utc_date("event_time"))})
 
 
 def _refuse_nulls(written: DataFrame) -> None:
@@ -41,20 +39,23 @@ def _refuse_nulls(written: DataFrame) -> None:
 
 
 class FactTable:
-    """Append-only order lines. Stored files are never changed.
+    """Append-only order lines. Stored files are never changed, and each is ordered by time and order.
 
     Each batch is divided by month, which lets a date filter skip folders, and keeps the lines of unknown
-    products apart, which lets a repair rewrite those alone.
+    products apart, which lets a repair rewrite those alone. Replaced files stay for ``retention``.
     """
 
-    def __init__(self, folder: Folder):
-        self._batches = folder / "batches"
-        self._schemas = Versions(folder / "added_columns")
-        self._repairs = Versions(folder / "repairs")
+    def __init__(self, folder: Folder, retention: timedelta = RETENTION):
+        self._retention = retention
+        self._schemas = Versions(folder / "added_columns", retention)
+        self._repairs = Versions(folder / "repairs", retention)
+        self._log = MergingLog(
+            folder / "rows", lambda: schema(FACTS, self.added_columns(), _PARTITIONS), _ORDER, _PARTITIONS.names
+        )
 
     def create(self) -> None:
         """Make the table if it is absent. Appending does so too; reading an absent table raises."""
-        self._batches.create()
+        self._log.folder.create()
 
     def added_columns(self) -> StructType:
         """The columns beyond the usual 14. Each field's metadata holds its ``default``."""
@@ -66,17 +67,18 @@ class FactTable:
         previous, added = self._schemas.latest(), self.added_columns()
         if name in added.names and (added[name].dataType, added[name].metadata["default"]) == (kind, default):
             return
-        taken = {*FACTS.names, *added.names, *_PARTITIONS.names, "batch"}
+        taken = {*FACTS.names, *added.names, *_PARTITIONS.names, "batch_no", "merge_no"}
         if name in taken or not re.fullmatch(r"[a-z][a-z0-9_]*", name) or default is None:
             raise InvalidDataError(f"column {name!r} needs an unused lower-case name and a default")
         with self._schemas.draft() as draft:
             draft.write_json(NOTES, added.add(name, kind, metadata={"default": default}).jsonValue())
             self._schemas.publish(draft, after=previous)
 
-    def append(self, facts: DataFrame, batch: str) -> bool:
+    def append(self, facts: DataFrame, batch: str, source: str | None = None) -> bool:
         """Store a batch unless one of that name is there already, and say whether it was stored.
 
-        Added columns that are absent or null get their default. Any other column, type or null is refused.
+        Added columns that are absent or null get their default. Any other column, type or null is refused, and so is
+        a name that was used for another ``source``.
         """
         added = self.added_columns()
         absent = {field.name: F.lit(None).cast(field.dataType) for field in added if field.name not in facts.columns}
@@ -84,14 +86,14 @@ class FactTable:
         if sorted(facts.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in expected):
             raise InvalidDataError(f"expected {expected.simpleString()}, got {facts.schema.simpleString()}")
 
-        rows = _laid_out(facts.withColumns(_defaults(added)).select(*expected.names))
-        return self._log(added).append(rows, batch, check=_refuse_nulls)
+        rows = _with_partitions(_presented(facts, added))
+        return self._log.append(rows, batch, source, check=_refuse_nulls)
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
-        """The table as it is now, repairs included."""
-        self._batches.require("the fact table")
-        added = self.added_columns()
-        rows = self._repaired(self._log(added).read(), self._repairs.latest())
+        """The table as it is now, repairs included. Later appends and merges do not change what the result reads."""
+        self._log.folder.require("the fact table")
+        added, repair = self.added_columns(), self._repairs.latest()
+        rows = self._repaired(self._log.read(), repair)
         if selection.first_date:
             rows = rows.where(F.col("event_month") >= month_text(F.lit(selection.first_date)))
         if selection.last_date:
@@ -100,22 +102,32 @@ class FactTable:
 
     def read_batch(self, batch: str) -> DataFrame:
         """One batch as it was appended."""
-        added = self.added_columns()
-        return _presented(self._log(added).read_batch(batch), added)
+        return _presented(self._log.read_batch(batch), self.added_columns())
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """Every row once, as it was appended. A repair sends nothing again."""
-        added = self.added_columns()
-        return _presented(self._log(added).stream(max_files), added)
+    def stream(self, reader: Folder, max_files: int | None = None) -> DataFrame:
+        """Every row once, for the job in the folder ``reader``. Neither a repair nor a merge sends anything again."""
+        return _presented(self._log.stream(reader, max_files), self.added_columns())
+
+    def compact(self) -> int:
+        """Merge the batches appended since the last merge into few files, and say how many batches they were."""
+        self._log.folder.require("the fact table")
+        return self._log.merge()
+
+    def remove_replaced(self) -> list[str]:
+        """See :meth:`MergingLog.remove_replaced`."""
+        return self._log.remove_replaced(self._retention)
+
+    def tidy(self) -> None:
+        """See :meth:`MergingLog.tidy`."""
+        self._log.tidy(self._retention)
 
     def repair_unknown_products(self, dimension: DataFrame) -> DataFrame:
         """Give the lines of unknown products the texts that the catalog has for them by now.
 
         Returns one row per product that was unknown: its lines, whether it was ``repaired``, and its texts.
         """
-        log, previous = self._log(self.added_columns()), self._repairs.latest()
-        covered = log.batches()
-        rows = self._repaired(log.read().where(F.col("batch").isin(covered)), previous)
+        previous, covered = self._repairs.latest(), self._log.last_batch()
+        rows = self._repaired(self._log.read(through=covered), previous)
         unknown = F.col("catalog_match") == "unknown"
         lookup = dimension.withColumn("repaired", F.lit(True))
 
@@ -123,25 +135,23 @@ class FactTable:
             joined = lookup_join(lines.drop(*PRODUCT_TEXTS), lookup, "product_id", "left")
             return joined.fillna({"repaired": False, **dict.fromkeys(PRODUCT_TEXTS, UNKNOWN_TEXT)})
 
-        repaired_earlier = rows.where(F.col("batch").isNull() & ~unknown)
+        repaired_earlier = rows.where(F.col("batch_no").isNull() & ~unknown)
         corrected = described(rows.where(unknown)).drop("repaired").unionByName(repaired_earlier)
+        ordered = _with_partitions(corrected.drop("batch_no")).sortWithinPartitions(*_PARTITIONS.names, *_ORDER)
         with self._repairs.draft() as draft:
-            (draft / "rows").write_rows(_laid_out(corrected.select(*log.columns.names)), _PARTITIONS.names)
-            draft.write_json(NOTES, {"batches": covered})
+            (draft / "rows").write_rows(ordered, _PARTITIONS.names)
+            draft.write_json(NOTES, {"through": covered})
             self._repairs.publish(draft, after=previous)
 
         products = rows.where(unknown).groupBy("product_id").agg(F.count("*").alias("line_count"))
         return described(products).select("product_id", "line_count", "repaired", *PRODUCT_TEXTS)
 
-    def _log(self, added: StructType) -> BatchLog:
-        return BatchLog(self._batches, schema(FACTS, added, _PARTITIONS), _PARTITIONS.names)
-
     @staticmethod
     def _repaired(appended: DataFrame, repair: Folder | None) -> DataFrame:
-        """Put a repair's rows, which have no ``batch``, in place of the unknown products of the batches it covers."""
+        """Put a repair's rows, which have no ``batch_no``, in place of the unknown products that it covers."""
         if repair is None:
             return appended
-        replaced = (F.col("catalog_match") == "unknown") & F.col("batch").isin(repair.read_json(NOTES)["batches"])
+        replaced = (F.col("catalog_match") == "unknown") & (F.col("batch_no") <= repair.read_json(NOTES)["through"])
         return appended.where(~replaced).unionByName((repair / "rows").read_rows(appended.schema))
 
 

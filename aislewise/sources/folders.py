@@ -33,6 +33,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, f"{self._files.makeQualified(self._location).getParent().toString()}/.")
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

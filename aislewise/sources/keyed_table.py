@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -12,7 +13,7 @@ from aislewise.errors import InvalidDataError
 from aislewise.operators.joins import fits_in_broadcast, narrowed_to
 from aislewise.operators.ranking import top_per_group
 from aislewise.sources.folders import Folder
-from aislewise.sources.versions import NOTES, Versions, read_version, write_version
+from aislewise.sources.versions import NOTES, RETENTION, Versions, read_version, write_version
 
 _OUTCOME = "_outcome"
 
@@ -60,14 +61,18 @@ class KeyedTable:
     touches a few keys every few seconds does not write all the others again.
     """
 
-    def __init__(self, folder: Folder, keys: str | Sequence[str]):
+    def __init__(self, folder: Folder, keys: str | Sequence[str], retention: timedelta = RETENTION):
         self.keys = [keys] if isinstance(keys, str) else list(keys)
-        self._copies = Versions(folder / "full")
-        self._patches = Versions(folder / "patch")
+        self._copies = Versions(folder / "full", retention)
+        self._patches = Versions(folder / "patch", retention)
 
     def exists(self) -> bool:
         return self._copies.latest() is not None
 
+    def version(self) -> str:
+        """A name that changes whenever the rows do."""
+        return "-".join(layer.name for layer in self._layers() if layer)
+
     def read(self, outcome: str | None = None) -> DataFrame:
         """The current rows. ``outcome`` names a column for what the last upsert did: inserted, updated or kept."""
         full, patch = self._layers()

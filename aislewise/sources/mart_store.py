@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from aislewise.operators import marts
 from aislewise.session import materialize, run_together
 from aislewise.sources.folders import Folder
 from aislewise.sources.keyed_table import KeyedTable, UpsertCounts
-from aislewise.sources.versions import NOTES, Versions
+from aislewise.sources.versions import NOTES, RETENTION, Versions
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +24,12 @@ MART_KEYS = {
     "department_performance": "department",
     "temporal_patterns": "pattern_id",
 }
+_BUILDERS = {
+    "customer_profiles": marts.customer_profiles,
+    "product_stats": marts.product_stats,
+    "department_performance": marts.department_performance,
+    "temporal_patterns": marts.temporal_patterns,
+}
 # The marts that the reorder model is trained on and recommends from.
 MODEL_MARTS = ("customer_profiles", "product_stats")
 
@@ -31,9 +37,9 @@ MODEL_MARTS = ("customer_profiles", "product_stats")
 class MartStore:
     """The four marts, each upserted by its key. Every row carries the time it was last computed, ``updated_at``."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, retention: timedelta = RETENTION):
         self._folder = folder
-        self._tables = {name: KeyedTable(folder / name, key) for name, key in MART_KEYS.items()}
+        self._tables = {name: KeyedTable(folder / name, key, retention) for name, key in MART_KEYS.items()}
         self._refreshes = Versions(folder / "last_refresh")
 
     def holds(self, mart: str) -> bool:
@@ -44,6 +50,13 @@ class MartStore:
             raise MissingDataError(f"mart {mart} has never been refreshed in {self._folder.path}")
         return self._tables[mart].read()
 
+    def look_up(self, mart: str, wanted: DataFrame) -> DataFrame:
+        """The mart's rows for the keys in ``wanted``, without reading the rest."""
+        return self._tables[mart].look_up(wanted)
+
+    def version(self, mart: str) -> str:
+        return self._tables[mart].version()
+
     def scan(self, mart: str) -> DataFrame:
         """A mart as the models read it: without the time stamp, and never empty."""
         rows = self.read(mart).drop("updated_at")
@@ -52,7 +65,7 @@ class MartStore:
         return rows
 
     def last_refresh(self) -> dict:
-        """``refreshed_at`` and the ``row_counts`` that were computed then."""
+        """``refreshed_at`` and ``row_counts``: for each mart, the rows computed when it was last refreshed."""
         return self._refreshes.current().read_json(NOTES)
 
     def refresh(
@@ -63,19 +76,13 @@ class MartStore:
         The refresh is recorded last. After a failure, running it again completes it.
         """
         now = now or utc_now()
-        sizes = materialize(marts.order_sizes(facts))
-        builders = {
-            "customer_profiles": partial(marts.customer_profiles, sizes=sizes),
-            "product_stats": marts.product_stats,
-            "department_performance": partial(marts.department_performance, sizes=sizes),
-            "temporal_patterns": partial(marts.temporal_patterns, sizes=sizes),
-        }
 
         def rebuild(name: str) -> UpsertCounts:
-            return self.upsert(name, builders[name](facts), now)
+            return self.upsert(name, _BUILDERS[name](facts), now)
 
         counts = dict(zip(names, run_together(facts.sparkSession, *[partial(rebuild, name) for name in names])))
-        row_counts = {name: upserted.changed for name, upserted in counts.items()}
+        recorded = self._refreshes.notes().get("row_counts", {})
+        row_counts = recorded | {name: upserted.changed for name, upserted in counts.items()}
         self._refreshes.publish_notes({"refreshed_at": now.isoformat(), "row_counts": row_counts})
         log.info("marts refreshed: %s", counts)
         return counts
@@ -89,16 +96,19 @@ class MartStore:
         return self._tables[mart].upsert(rows.withColumn("updated_at", instant(now or utc_now())), few=few)
 
     def row_counts(self) -> DataFrame:
-        """Rows held per mart against those of the last refresh. The surplus is keys that have left the facts."""
+        """Rows held per mart against those of the last refresh. The surplus is keys that have left the facts.
+
+        A mart that only a stream has filled has no recorded count.
+        """
         stored = list(filter(self.holds, MART_KEYS))
         if not stored:
             raise MissingDataError(f"no mart is stored in {self._folder.path}")
-        recorded = self.last_refresh()["row_counts"]
+        recorded = self._refreshes.notes().get("row_counts", {})
         counts = [
             self.read(name).agg(
                 F.lit(name).alias("mart"),
                 F.count("*").alias("stored_count"),
-                F.lit(recorded[name]).cast("bigint").alias("recorded_count"),
+                F.lit(recorded.get(name)).cast("bigint").alias("recorded_count"),
             )
             for name in stored
         ]

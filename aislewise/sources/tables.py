@@ -1,16 +1,20 @@
 """A folder of input tables, one Parquet file or directory each, read with declared schemas."""
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.operators.catalog import Catalog
 from aislewise.schemas import TABLES
-from aislewise.session import task_count
+from aislewise.session import no_rows, task_count
 from aislewise.sources.folders import Folder
 
 BATCH_BYTES_PER_TASK = 64 << 20
+# The subfolder in which a streaming job keeps its read position.
+CHECKPOINT = "_checkpoint"
 
 
 def stream_parquet(folder: Folder, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -27,6 +31,22 @@ def stream_parquet(folder: Folder, schema: StructType, max_files: int | None = N
     return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", folder.path))
 
 
+def files_read(job: Folder) -> DataFrame:
+    """The ``path`` of every file in the micro-batches that the streaming job in this folder has finished."""
+    finished = [int(name) for name in (job / CHECKPOINT / "commits").names("[0-9]")]
+    columns = StructType.fromDDL("path string, batchId bigint")
+    if not finished:
+        return no_rows(job.spark, columns).select("path")
+    # After a version line and the settings, a batch's entry has one line per source: how far its own log was read.
+    offsets = job.spark.read.text((job / CHECKPOINT / f"offsets/{max(finished)}").path, wholetext=True).first()[0]
+    logs = [
+        job.spark.read.json((job / CHECKPOINT / f"sources/{source}").path, columns).where(F.col("batchId") <= int(last))
+        for source, line in enumerate(offsets.splitlines()[2:])
+        for last in re.findall(r'"logOffset":(\d+)', line)
+    ]
+    return reduce(DataFrame.union, logs, no_rows(job.spark, columns)).select("path")
+
+
 class Tables:
     """The input tables under ``data_dir``. Asking for one that is not there raises ``MissingDataError``."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,16 @@ from aislewise.sources.versions import Snapshot
 
 # monotonically_increasing_id() numbers the rows of a task in its lowest 33 bits.
 _OFFSETS_PER_BATCH = 2**33
+_ALL_FILES = 2**31 - 1
 
 
 class Topic(Protocol):
     """A replayable sequence of messages, each known by its ``partition_id`` and ``msg_offset``."""
 
+    keeps_limit: ClassVar[bool]
+
     def stream(self, max_messages: int | None = None, latest_mark: Folder | None = None) -> DataFrame:
-        """Messages from the earliest offset, up to ``max_messages`` per micro-batch.
+        """Messages from the earliest offset; up to ``max_messages`` per micro-batch, if the topic ``keeps_limit``.
 
         With ``latest_mark``, a folder of the reader's own, those sent before its first start are left out.
         """
@@ -38,11 +41,15 @@ class ParquetTopic:
     """A topic kept as files. A batch that is published twice is stored once."""
 
     folder: Folder
+    keeps_limit: ClassVar[bool] = False
+
+    def stream_backlog(self) -> DataFrame:
+        """All waiting files in one micro-batch, since only all of them together tell which offsets come first."""
+        return stream_parquet(self.folder.require("the topic"), MESSAGES, _ALL_FILES)
 
     def stream(self, max_messages: int | None = None, latest_mark: Folder | None = None) -> DataFrame:
-        """Files are read whole, so a micro-batch holds at least one file, whatever ``max_messages`` is."""
-        self.folder.require("the topic")
-        messages = stream_parquet(self.folder, MESSAGES, max_messages and self._files_holding(max_messages))
+        """Files are read whole. With a limit this gives the backlog, for the reader to take in portions."""
+        messages = self.stream_backlog() if max_messages else stream_parquet(self.folder.require("the topic"), MESSAGES)
         if latest_mark is None:
             return messages
         mark = Snapshot(latest_mark)
@@ -61,12 +68,6 @@ class ParquetTopic:
         placed = messages.withColumns({"partition_id": F.spark_partition_id().cast("bigint"), "msg_offset": offset})
         files.append(placed.select(*MESSAGES.names), batch)
 
-    def _files_holding(self, messages: int) -> int:
-        """How many files stay within ``messages``, going by the largest file so far."""
-        sizes = self.folder.read_rows(MESSAGES).groupBy("_metadata.file_path").count()
-        largest = sizes.agg(F.max("count")).first()[0]
-        return max(1, messages // (largest or messages))
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -78,6 +79,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     # A busy partition is read by several tasks.
     messages_per_task: int = 500_000
+    keeps_limit: ClassVar[bool] = True
 
     def reader_options(self, max_messages: int | None = None, latest: bool = False) -> dict[str, str]:
         return {

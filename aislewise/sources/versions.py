@@ -3,31 +3,56 @@
 from collections import deque
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from aislewise.errors import MissingDataError
+from aislewise.functions.times import utc_now
 from aislewise.sources.folders import Folder
 
 NOTES = "_notes.json"
-# Superseded versions left in place for readers that are still at work on them.
-RETAINED_VERSIONS = 20
+# How long replaced files stay in place for readers that are still at work on them.
+RETENTION = timedelta(hours=24)
+
+_DIGITS = 10
+
+
+def number_of(version: Folder | None) -> int:
+    """Versions are numbered from 1; no version has the number 0."""
+    return int(version.name[-_DIGITS:]) if version else 0
 
 
 class Versions:
     """A series of folders that are never changed once published. A failed write leaves the last one current.
 
-    A long-running writer clears away its own old versions. Those of earlier runs are left alone.
+    A long-running writer clears away its own versions once they have been superseded for ``retention``, or with None
+    never. Those of earlier runs are left alone.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, retention: timedelta | None = RETENTION, prefix: str = "v"):
         self.folder = folder
-        self._published_here: deque[Folder] = deque()
+        self._retention = retention
+        self._prefix = prefix
+        self._last_seen: Folder | None = None
+        self._published_here: deque[tuple[Folder, datetime]] = deque()
+
+    def numbered(self, number: int) -> Folder:
+        return self.folder / f"{self._prefix}{number:0{_DIGITS}d}"
+
+    def numbers(self) -> list[int]:
+        return [int(name[-_DIGITS:]) for name in self.folder.names(self._prefix)]
 
     def latest(self) -> Folder | None:
-        names = self.folder.names("v")
-        return self.folder / names[-1] if names else None
+        """The folder is listed once; after that it is enough to look for a successor."""
+        version = self._last_seen
+        if version is None or not version.exists():
+            version = next(map(self.numbered, reversed(self.numbers())), None)
+        while version and (successor := self.numbered(number_of(version) + 1)).exists():
+            version = successor
+        self._last_seen = version
+        return version
 
     def current(self) -> Folder:
         version = self.latest()
@@ -38,12 +63,14 @@ class Versions:
     def draft(self) -> AbstractContextManager[Folder]:
         return self.folder.draft()
 
-    def publish(self, draft: Folder, after: Folder | None) -> None:
+    def publish(self, draft: Folder, after: Folder | None) -> Folder:
         """Make ``draft`` the successor of ``after``. Fails if another writer has replaced ``after`` meanwhile."""
-        number = int(after.name[1:]) + 1 if after else 1
-        self._published_here.append(draft.publish_as(self.folder / f"v{number:010d}"))
-        if len(self._published_here) > RETAINED_VERSIONS:
-            self._published_here.popleft().discard()
+        version = draft.publish_as(self.numbered(number_of(after) + 1))
+        if self._retention is not None:
+            self._published_here.append((version, utc_now()))
+            while len(self._published_here) > 1 and self._published_here[1][1] <= utc_now() - self._retention:
+                self._published_here.popleft()[0].discard()
+        return version
 
     @contextmanager
     def next_version(self) -> Iterator[Folder]:
@@ -78,8 +105,8 @@ def write_version(draft: Folder, rows: DataFrame) -> dict:
 class Snapshot:
     """A small table that is replaced as a whole, such as a dashboard panel."""
 
-    def __init__(self, folder: Folder):
-        self._versions = Versions(folder)
+    def __init__(self, folder: Folder, retention: timedelta = RETENTION):
+        self._versions = Versions(folder, retention)
 
     def exists(self) -> bool:
         return self._versions.latest() is not None

@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
+from aislewise.operators.joins import narrowed_to
 from aislewise.operators.quality import USUAL, Thresholds
 from aislewise.operators.ranking import top_per_group
 from aislewise.operators.sales import line_counts
+from aislewise.schemas import LONG, TIME, schema
 from aislewise.session import materialize
 from aislewise.sources.folders import Folder
 from aislewise.sources.keyed_table import KeyedTable
+from aislewise.sources.merging_log import MergingLog
 from aislewise.streaming import runner
 from aislewise.streaming.totals import plus_stored, with_stored
 
 _BASKET = ["order_id", "user_id"]
+_BASKET_STATES = schema(order_id=LONG, user_id=LONG, line_count=LONG, earliest=ArrayType(TIME))
 
 
 class AnomalyAlerts:
@@ -21,14 +26,15 @@ class AnomalyAlerts:
 
     An alert tells when the threshold was crossed in event time, which a late row can move back. So each basket
     keeps a count and its earliest line times, and each customer a count and their earliest orders. The lists
-    end one past the threshold, as nothing later can decide that time.
+    end one past the threshold, as nothing later can decide that time. A batch appends the baskets that it touched
+    and looks up only their orders, so it neither rewrites nor reads the others.
     """
 
     def __init__(self, folder: Folder, thresholds: Thresholds = USUAL):
         self._folder = folder
         self._crossing_line = thresholds.basket_lines + 1
         self._crossing_order = thresholds.customer_orders + 1
-        self._baskets = KeyedTable(folder / "baskets", _BASKET)
+        self._baskets = MergingLog(folder / "baskets", lambda: _BASKET_STATES, _BASKET)
         self._customers = KeyedTable(folder / "customers", "user_id")
         self._alerts = KeyedTable(folder / "alerts", ["alert_kind", "user_id", "order_id"])
 
@@ -40,18 +46,26 @@ class AnomalyAlerts:
 
     def handle(self, lines: DataFrame, batch: str) -> None:
         """Each table is written before those it is computed from, so a retry finds its inputs unchanged."""
-        baskets = self._with_history(self._summarize_baskets(lines), self._baskets, self._merged_baskets())
-        customers = self._with_history(self._summarize_customers(baskets), self._customers, self._merged_customers())
+        if self._baskets.batch_number(batch):
+            return
+        baskets = self._updated_baskets(materialize(self._summarize_baskets(lines)))
+        customers = self._updated_customers(materialize(self._summarize_customers(baskets)))
         self._alerts.upsert(self._crossings(baskets, customers), batch, few=True)
         self._customers.upsert(customers, batch, few=True)
-        self._baskets.upsert(baskets.drop("is_new"), batch, few=True)
-
-    @staticmethod
-    def _with_history(summaries: DataFrame, table: KeyedTable, merged: dict[str, Column]) -> DataFrame:
-        summaries = materialize(summaries)
-        if not table.exists():
-            return summaries
-        return materialize(with_stored(summaries, table).withColumns(merged).drop("stored"))
+        self._baskets.append(baskets.drop("is_new"), batch)
+        self._baskets.tidy()
+
+    def _updated_baskets(self, touched: DataFrame) -> DataFrame:
+        if not self._baskets.last_batch():
+            return touched
+        states = narrowed_to(self._baskets.read(), touched, "order_id").groupBy(*_BASKET)
+        stored = states.agg(F.max_by(F.struct("line_count", "earliest"), "batch_no").alias("stored"))
+        return materialize(touched.join(stored, _BASKET, "left").withColumns(self._merged_baskets()).drop("stored"))
+
+    def _updated_customers(self, touched: DataFrame) -> DataFrame:
+        if not self._customers.exists():
+            return touched
+        return materialize(with_stored(touched, self._customers).withColumns(self._merged_customers()).drop("stored"))
 
     def _summarize_baskets(self, lines: DataFrame) -> DataFrame:
         earliest = top_per_group(lines, _BASKET, ["event_time"], self._crossing_line, "place")

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewise.errors import InvalidDataError
 from aislewise.functions.ratios import rounded_ratio
 from aislewise.operators import sales
 from aislewise.operators.filters import EVERYTHING, Selection
 from aislewise.session import cached
 from aislewise.sources.folders import Folder
-from aislewise.sources.versions import Snapshot
+from aislewise.sources.versions import Snapshot, Versions
 from aislewise.streaming import runner
 from aislewise.streaming.totals import is_new, with_batch_time
 
@@ -19,7 +20,8 @@ REFRESH_INTERVAL = "3 seconds"
 class LiveDashboard:
     """Publishes the panels after every micro-batch. A refresh costs as much as its new rows, not as the table.
 
-    Orders and customers are counted once each in the way that :mod:`aislewise.streaming.totals` describes.
+    Orders and customers are counted once each in the way that :mod:`aislewise.streaming.totals` describes. The
+    counts hold for one selection only; :class:`aislewise.streaming.open_dashboard.OpenDashboard` answers any.
     """
 
     def __init__(self, folder: Folder, selection: Selection = EVERYTHING, top_products: int = 10):
@@ -31,7 +33,12 @@ class LiveDashboard:
         self._latest = Snapshot(folder / "latest_lines")
 
     def start(self, facts: DataFrame, every: str | None = REFRESH_INTERVAL) -> list[StreamingQuery]:
-        """Start one query for the figures and one for the newest lines."""
+        """Start one query for the figures and one for the newest lines. A folder never changes its selection."""
+        selections = Versions(self._folder / "selection")
+        if not selections.latest():
+            selections.publish_notes(self._selection.notes())
+        if selections.notes() != self._selection.notes():
+            raise InvalidDataError(f"{self._folder.path} holds the counts of another selection: {selections.notes()}")
         groups = (
             with_batch_time(self._selection.dates_only().apply(facts))
             .select(F.inline(self._groups_of_line()), "batch_time")
@@ -50,7 +57,7 @@ class LiveDashboard:
 
     def panels(self) -> sales.Dashboard:
         """The current panels, each as a result of its own."""
-        return self._panels(self._latest.read())
+        return panels_of(self._tallies.read(), self._latest.read(), self._top_products)
 
     def _groups_of_line(self) -> Column:
         """The groups that a line falls in. One with ids is a thing to count once; one without counts lines."""
@@ -84,31 +91,35 @@ class LiveDashboard:
             is_product = F.col("tally") == "product"
             leaders = tallies.where(is_product).orderBy(F.desc("amount"), "item").limit(self._top_products)
             self._tallies.replace(tallies.where(~is_product).unionByName(leaders).repartition(1), batch)
-        self._figures.replace(self._panels().figures().coalesce(1), batch)
+        panels = panels_of(self._tallies.read(), top_products=self._top_products)
+        self._figures.replace(panels.figures().coalesce(1), batch)
 
     def _keep_latest(self, lines: DataFrame, batch: str) -> None:
         if self._latest.exists():
             lines = lines.unionByName(self._latest.read().drop("recency_rank"))
         self._latest.replace(sales.latest_lines(lines), batch)
 
-    def _panels(self, latest_lines: DataFrame | None = None) -> sales.Dashboard:
-        tallies = self._tallies.read()
 
-        def tally(name: str, item: str = "item", amount: str = "amount") -> DataFrame:
-            return tallies.where(F.col("tally") == name).drop("tally").toDF(item, amount)
-
-        def kpi(name: str) -> Column:
-            return F.coalesce(F.max(F.when(F.col("item") == name, F.col("amount"))), F.lit(0))
-
-        kpis = tally("kpi").agg(
-            *[kpi(name).alias(name) for name in ("order_count", "line_count", "customer_count")],
-            rounded_ratio(kpi("line_count"), kpi("basket_count")).alias("avg_basket"),
-        )
-        products = tally("product", "product_name", "line_count")
-        return sales.Dashboard(
-            kpis=kpis,
-            top_products=sales.most_lines(products, "product_name", self._top_products),
-            orders_by_hour=tally("hour", "hour", "order_count").withColumn("hour", F.col("hour").cast("int")),
-            departments=sales.with_share(tally("department", "department", "line_count")),
-            latest_lines=latest_lines,
-        )
+def panels_of(
+    tallies: DataFrame, latest_lines: DataFrame | None = None, top_products: int = 10, with_facets: bool = False
+) -> sales.Dashboard:
+    """The dashboard that rows of (tally, item, amount) stand for."""
+
+    def tally(name: str, item: str = "item", amount: str = "amount") -> DataFrame:
+        return tallies.where(F.col("tally") == name).drop("tally").toDF(item, amount)
+
+    def kpi(name: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("item") == name, F.col("amount"))), F.lit(0))
+
+    kpis = tally("kpi").agg(
+        *[kpi(name).alias(name) for name in ("order_count", "line_count", "customer_count")],
+        rounded_ratio(kpi("line_count"), kpi("basket_count")).alias("avg_basket"),
+    )
+    return sales.Dashboard(
+        kpis=kpis,
+        top_products=sales.most_lines(tally("product", "product_name", "line_count"), "product_name", top_products),
+        orders_by_hour=tally("hour", "hour", "order_count").withColumn("hour", F.col("hour").cast("int")),
+        departments=sales.with_share(tally("department", "department", "line_count")),
+        latest_lines=latest_lines,
+        facets=tally("facet", "department", "line_count") if with_facets else None,
+    )

@@ -20,7 +20,7 @@ from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.fact_table import FactTable
 from aislewise.sources.folders import Folder
 from aislewise.sources.topics import Topic
-from aislewise.streaming import runner
+from aislewise.streaming.intake import start_reading
 
 SET_ASIDE = schema(MESSAGES, LINE_NUMBERS, reason=TEXT, route=TEXT)
 # A small micro-batch is written by few tasks, so that the fact table does not fill up with tiny files.
@@ -44,7 +44,7 @@ class Ingest:
     def start(self, topic: Topic, every: str | None = None, max_messages: int | None = None) -> StreamingQuery:
         """Read from the saved position, or from the earliest offset, up to ``max_messages`` per micro-batch."""
         self._facts.create()
-        return runner.start(topic.stream(max_messages), self.handle, self._folder, every)
+        return start_reading(topic, self.handle, self._folder, every, max_messages)
 
     def set_aside(self) -> DataFrame:
         """Messages that gave no fact row, with their ``route`` (rejected or unmatched) and ``reason``."""
@@ -62,6 +62,7 @@ class Ingest:
                 self._set_aside.append(_left_out(matched), batch)
                 kept = matched.join(self._set_aside.read_batch(batch), list(MESSAGE_KEY), "left_anti")
                 self._facts.append(self._fact_rows(kept, lines).coalesce(1 + line_count // ROWS_PER_WRITER), batch)
+        self._facts.tidy()
 
     def _fact_rows(self, kept: DataFrame, lines: DataFrame) -> DataFrame:
         enriched = attach_products(kept, self._dimension, probe=lines).withColumn("event_time", F.col("msg_time"))

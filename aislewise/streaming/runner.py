@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.session import scratch_scope, unless_set
 from aislewise.sources.folders import Folder
+from aislewise.sources.tables import CHECKPOINT
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -34,7 +36,7 @@ def start(
     A batch that was cut short comes again under the same name. No other batch ever has that name, not
     even after the position is reset, so a sink can use it to store each batch once.
     """
-    checkpoint = folder / "_checkpoint"
+    checkpoint = folder / CHECKPOINT
 
     def named(rows: DataFrame, number: int) -> None:
         with scratch_scope():
@@ -46,6 +48,27 @@ def start(
         return writer.start()
 
 
+class Alarm:
+    """Makes the job in a folder run a micro-batch although no row has arrived. A job that is not woken stays idle."""
+
+    def __init__(self, job: Folder):
+        self._folder = job / "wake_ups"
+        self._last: Folder | None = None
+
+    def waking(self, stream: DataFrame) -> DataFrame:
+        """The same rows, with the alarm's files as a second source that yields none."""
+        reader = stream.sparkSession.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        wake_ups = reader.text(self._folder.create().path).where(F.lit(False))
+        return stream.union(wake_ups.select(*[F.lit(None).cast(field.dataType) for field in stream.schema]))
+
+    def ring(self) -> None:
+        with self._folder.draft() as draft:
+            draft.write_json("wake_up", {})
+            previous, self._last = self._last, draft.publish_as(self._folder / draft.name)
+        if previous:
+            previous.discard()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all have ended. If one fails, or the wait is interrupted, the others are stopped."""
     try:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
+from aislewise.ml.candidates import shelved_products
 from aislewise.ml.demand_model import DemandModel
 from aislewise.ml.recommend import answer_requests
 from aislewise.ml.reorder_model import ReorderModel
 from aislewise.operators import demand
+from aislewise.operators.requests import parse_requests
 from aislewise.schemas import DOUBLE, INT, LONG, TEXT, schema
 from aislewise.session import cached
 from aislewise.sources.batch_log import BatchLog
@@ -27,13 +29,17 @@ ANSWERS = schema(
 
 
 class RequestAnswers:
-    """Stores one answer per request. The model stays the same; the marts are read anew for each micro-batch."""
+    """Stores one answer per request. The model stays the same, and the marts are followed as they change.
+
+    Customers are fetched by key. The products that can be in a pool are picked once per version of the product mart.
+    """
 
     def __init__(self, folder: Folder, model: ReorderModel, marts: MartStore):
         self._folder = folder
         self._model = model
         self._marts = marts
         self._answers = BatchLog(folder / "answers", ANSWERS)
+        self._shelves = Snapshot(folder / "shelves")
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(requests, self.handle, self._folder, every)
@@ -42,8 +48,10 @@ class RequestAnswers:
         return self._answers.read().drop("batch")
 
     def handle(self, requests: DataFrame, batch: str) -> None:
-        profiles, products = self._marts.read("customer_profiles"), self._marts.read("product_stats")
-        self._answers.append(answer_requests(requests, self._model, profiles, products), batch)
+        version = self._marts.version("product_stats")
+        self._shelves.replace(shelved_products(self._marts.read("product_stats")), version)
+        profiles = self._marts.look_up("customer_profiles", parse_requests(requests).select("user_id").distinct())
+        self._answers.append(answer_requests(requests, self._model, profiles, self._shelves.read()), batch)
 
 
 class DemandOutlook:

@@ -15,7 +15,7 @@ from aislewise.session import cached, no_rows, spread
 from aislewise.sources.folders import Folder
 from aislewise.sources.topics import Topic
 from aislewise.sources.versions import Snapshot
-from aislewise.streaming import runner
+from aislewise.streaming.intake import start_reading
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,7 @@ class MessageTail:
     def start(
         self, topic: Topic, every: str | None = None, max_messages: int | None = None, from_latest: bool = False
     ) -> StreamingQuery:
-        messages = topic.stream(max_messages, self._folder / "start" if from_latest else None)
-        return runner.start(messages, self.handle, self._folder, every)
+        return start_reading(topic, self.handle, self._folder, every, max_messages, from_latest)
 
     def handle(self, messages: DataFrame, batch: str) -> None:
         parsed = _with_shown_members(spread(messages, *MESSAGE_KEY))

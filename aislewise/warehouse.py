@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,39 +26,54 @@ from aislewise.sources.fact_table import FactTable
 from aislewise.sources.folders import Folder
 from aislewise.sources.mart_store import MODEL_MARTS, MartStore
 from aislewise.sources.topics import ParquetTopic
-from aislewise.sources.versions import Snapshot, Versions
+from aislewise.sources.versions import RETENTION, Snapshot
 
 log = logging.getLogger(__name__)
 
 
+def _checksum(rows: DataFrame) -> str:
+    """Equal for the same rows in any order and in any files."""
+    row_hash = F.xxhash64(*sorted(rows.columns)).cast("decimal(28,0)")
+    return "{} rows, hash sum {}".format(*rows.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 class Warehouse:
-    """The topic, the fact table, the marts, the models and their results. Each is created when first written."""
+    """The topic, the fact table, the marts, the models and their results. Each is created when first written.
+
+    Files that a newer version has replaced stay for ``retention``, which should outlast the longest read.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, retention: timedelta = RETENTION):
         self.folder = folder
         self.spark = folder.spark
-        self.facts = FactTable(folder / "facts")
-        self.marts = MartStore(folder / "marts")
-        self.recommendations = Snapshot(folder / "recommendations")
-        self.forecasts = Snapshot(folder / "forecasts")
+        self.facts = FactTable(folder / "facts", retention)
+        self.marts = MartStore(folder / "marts", retention)
+        self.recommendations = Snapshot(folder / "recommendations", retention)
+        self.forecasts = Snapshot(folder / "forecasts", retention)
 
     @property
     def topic(self) -> ParquetTopic:
         """The warehouse's own topic, for shops without Kafka."""
         return ParquetTopic((self.folder / "topic").create())
 
-    def load_history(self, facts: DataFrame) -> None:
-        """Start the fact table from rows that were enriched elsewhere. Only the first call stores anything."""
-        self.facts.append(facts, "history")
+    def load_history(self, facts: DataFrame, batch: str = "history") -> bool:
+        """Append rows that were enriched elsewhere, and say whether they were new.
+
+        The same rows under the same name are stored once. Other rows under a name that is taken raise.
+        """
+        return self.facts.append(facts, batch, _checksum(facts))
 
     def backfill(
         self, lines: DataFrame, headers: DataFrame, catalog: Catalog, batch: str, now: datetime | None = None
     ) -> DataFrame:
-        """Enrich lines that missed ingest, append them as ``batch`` and return the stored fact rows."""
+        """Enrich lines that missed ingest, append them as ``batch`` and return the stored fact rows.
+
+        The same lines under the same name are stored once. Other lines under a name that is taken raise.
+        """
         lookups = materialize_together(first_headers(narrowed_to(headers, lines, "order_id")), catalog.dimension())
         facts, set_aside = enrich_lines(lines, *lookups, now or utc_now())
         self.backfill_set_aside.append(set_aside, batch)
-        self.facts.append(facts, batch)
+        self.facts.append(facts, batch, _checksum(lines))
         return self.facts.read_batch(batch)
 
     @property
@@ -81,9 +96,6 @@ class Warehouse:
         training.model.save(self.folder / "reorder_model")
         return training
 
-    def has_reorder_model(self) -> bool:
-        return Versions(self.folder / "reorder_model").latest() is not None
-
     def reorder_model(self) -> ReorderModel:
         return ReorderModel.load(self.folder / "reorder_model")
 

@@ -93,9 +93,27 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     csv = ["reordered,note,product_id,order_id\r", '1,"a, ""b""",3,251', "", "0,,4", '"",x,"5","252"\r', "1,,n/a,253"]
     files = {"a.csv": csv, "b.json": [payload() for _ in range(20)] + ["{", "\r"], "c.csv.tmp": csv, "d.CSV": csv}
     file_lines = [(name, n, at("05-22 08:00:00"), text) for name in files for n, text in enumerate(files[name], 1)]
+    facts = odd_facts(seed)
+
+    def near_a_sale():
+        """A product, and a time that often is the very second of one of its sales."""
+        sale = pick.choice(facts)
+        shift = timedelta(days=pick.choice([0, 0, pick.randrange(-9, 30)]), microseconds=pick.choice([0, 0, 1]))
+        return sometimes(sale["product_id"], pick.choice([None, 500])), sometimes(sale["event_time"] + shift)
+
+    levels = [
+        (number, product_id, pick.randrange(2), sometimes(pick.randrange(-1, 6)), counted_at)
+        for number, (product_id, counted_at) in enumerate(2 * [near_a_sale() for _ in range(150)])
+    ]
+    deliveries = [
+        (number, product_id, sometimes(pick.randrange(-1, 6)), sometimes(pick.choice(EDGE_TIMES)), received_at)
+        for number, (product_id, received_at) in enumerate(near_a_sale() for _ in range(200))
+    ]
     typed = ["7", " 7 ", "+007", "-7", "99", "12345", "", None, "7.0", "7\n", "\t7", "1" * 19, "٧"]
     return {
-        "order_facts": odd_facts(seed),
+        "order_facts": facts,
+        "stock_levels": levels,
+        "deliveries": deliveries,
         "order_headers": headers,
         "order_lines": lines + lines[:20],
         "line_messages": [

@@ -5,13 +5,12 @@ import pytest
 
 from aislewise.ml.demand_model import DAYS_AHEAD, NEXT_DAY, fit_and_backtest
 from aislewise.operators.demand import forecast_errors
-from aislewise.operators.stock import stock_indicators
 from aislewise.plans import demand, demand_sql
 from aislewise.schemas import FACTS
 from aislewise.streaming.serving import DemandOutlook
 from aislewise.warehouse import Warehouse
 from tests.odd_tables import odd_facts, write_tables
-from tests.support import Feed, at, data_dir, fact, forget_last_commit, records_of, rows_of, run_sql, table
+from tests.support import Feed, data_dir, fact, forget_last_commit, records_of, rows_of, run_sql, table
 
 DAILY = "department string, event_date date, line_count long"
 
@@ -87,29 +86,3 @@ def test_forecast_errors(spark):
         ("department", "a", 2, 6, 6.0, 1.0, 1.0, 4.0, 0.75),
         ("overall", "", 4, 12, 16.0, 1.5, 4.5**0.5, pytest.approx(2), pytest.approx(-1.25)),
     ]
-
-
-class TestStock:
-    @pytest.fixture
-    def facts(self, spark):
-        """Products 0 to 3 sold four a day for four weeks, then 4, 6, 1 and 0 a day. Product 4 sold long ago."""
-        first_day = at("03-01 12:00:00")
-        rows = [fact(product_id=4, event_time=first_day - timedelta(1))]
-        for product, recent in enumerate([4, 6, 1, 0]):
-            for day, sold in enumerate([4] * 28 + [recent] * 7):
-                rows += [fact(product_id=product, event_time=first_day + timedelta(day))] * sold
-        return table(spark, rows, FACTS)
-
-    def test_warnings_from_demand_alone(self, facts):
-        assert rows_of(stock_indicators(facts), "product_id", "target_stock", "on_hand", "days_of_cover", "status") == [
-            (0, 36, 8, 2.0, "ok"),
-            (1, 36, 0, 0.0, "stockout"),
-            (2, 36, 29, 29.0, "overstock"),
-            (3, 36, 36, None, "overstock"),
-            (4, 0, 0, None, "idle"),
-        ]
-
-    def test_warnings_from_counted_stock(self, spark, facts):
-        stock = table(spark, [(0, 7), (1, 20), (1, 10), (4, 1)], "product_id long, on_hand long")
-        statuses = [status for _, status in rows_of(stock_indicators(facts, stock), "product_id", "status")]
-        assert statuses == ["reorder", "ok", "stockout", "idle", "overstock"]

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from aislewise.errors import InvalidDataError
 from aislewise.operators import sales
 from aislewise.operators.filters import Selection
 from aislewise.operators.quality import Thresholds
@@ -13,6 +14,7 @@ from aislewise.sources.fact_table import FactTable
 from aislewise.sources.mart_store import MartStore
 from aislewise.streaming.alerts import AnomalyAlerts
 from aislewise.streaming.dashboard import LiveDashboard
+from aislewise.streaming.open_dashboard import OpenDashboard
 from aislewise.streaming.runner import wait_for
 from aislewise.streaming.totals import DailyKpis, ProductStats, Throughput, TopProducts
 from tests.odd_tables import odd_facts
@@ -65,11 +67,41 @@ def test_live_dashboard_with_a_selection(folder, feed):
     assert_same_rows(view.figures(), expected.figures().where("panel <> 'facet'"))
     for panel in ("kpis", "top_products", "orders_by_hour", "departments", "latest_lines"):
         assert_same_rows(getattr(view.panels(), panel), getattr(expected, panel))
+    with pytest.raises(InvalidDataError, match="another selection"):
+        LiveDashboard(folder / "job").start(feed.stream())
+
+
+def test_one_dashboard_job_answers_selections_that_change_between_batches(folder, feed):
+    fresh = Selection(["crèmerie", "greengrocer"], date(2025, 2, 1), date(2025, 3, 31))
+    choices = [{"a": fresh}, {"a": Selection(), "b": fresh}, {"a": fresh, "b": Selection()}]
+    for stream, selections in zip(deliveries(feed, folder / "job"), choices):
+        view = OpenDashboard(folder / "job")
+        view.choose(selections)
+        view.start(stream, every=None).awaitTermination()
+    for name, selection in choices[-1].items():
+        expected = sales.dashboard(feed.read(), selection)
+        assert_same_rows(view.panels(name).figures(), expected.figures())
+        assert_same_rows(view.panels(name).latest_lines, expected.latest_lines)
+
+
+def test_a_running_dashboard_takes_a_selection_from_elsewhere_without_new_rows(folder, feed):
+    feed.add(odd_facts())
+    remote = OpenDashboard(folder / "job")
+    query = OpenDashboard(folder / "job").start(feed.stream(), "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        remote.choose({"dairy": Selection(["crèmerie"])})
+        # The first wait may end with a look for new data that was already under way.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(remote.panels("dairy").kpis, sales.kpis(feed.read().where("department = 'crèmerie'")))
 
 
 def test_an_alert_is_raised_in_the_crossing_batch_and_moved_back_by_a_late_row(spark, folder):
     facts, alerts = FactTable(folder / "facts"), AnomalyAlerts(folder / "job", Thresholds(basket_lines=2))
-    query = alerts.start(facts.stream(), every="100 milliseconds")
+    query = alerts.start(facts.stream(folder / "job"), every="100 milliseconds")
     steps = [([3, 4], []), ([5], [(3, at("03-05 00:00:00"))]), ([1], [(4, at("03-04 00:00:00"))])]
     try:
         for days, expected in steps:

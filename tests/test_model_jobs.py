@@ -5,9 +5,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from aislewise.errors import MissingDataError
 from aislewise.ml.features import FEATURES
 from aislewise.ml.reorder_model import TrainingSettings
-from aislewise.plans import recommendations, recommendations_sql, training, training_sql
+from aislewise.plans import recommendations, recommendations_sql, training, training_sql, workflows
+from aislewise.sources.folders import Folder
+from aislewise.sources.mart_store import MART_KEYS
+from aislewise.sources.tables import Tables
+from aislewise.warehouse import Warehouse
 from tests.odd_tables import odd_facts, odd_tables, write_tables
 from tests.support import records_of, rows_of, run_sql
 
@@ -23,6 +28,7 @@ def tables(tmp_path_factory):
 @pytest.fixture(scope="module")
 def trained(spark, tables, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("out"))
+    Warehouse(Folder(spark, out)).marts.refresh(Tables(spark, tables).facts())
     return out, records_of(training.train_reorder_model(spark, tables, SETTINGS, out))[0]
 
 
@@ -81,3 +87,15 @@ def test_answers_are_the_start_of_the_customers_list(spark, tables, trained, lis
     assert [row[3] for row in answers if row[1] == "ok"] == [10, 5, 12, 10]
     for _, _, user, count, product_ids, probabilities in answers:
         assert list(zip(product_ids, probabilities)) == lists.get(user, [])[:count]
+
+
+def test_model_jobs_only_read_a_live_warehouse_and_do_not_train_unasked(spark, tables, folder):
+    workflows.topic_to_marts(spark, tables, folder.path)
+    with pytest.raises(MissingDataError):
+        recommendations.recommend_top_n(spark, tables, out=folder.path)
+    training.train_reorder_model(spark, tables, SETTINGS, folder.path)
+    recommendations.recommend_top_n(spark, tables, out=folder.path)
+    warehouse = Warehouse(folder)
+    totals = {warehouse.marts.read(mart).agg({"line_count": "sum"}).first()[0] for mart in MART_KEYS}
+    assert totals == {warehouse.facts.read().count()} != {len(odd_facts())}
+    assert rows_of(warehouse.marts.row_counts(), "stale_count") == [(0,)] * 4

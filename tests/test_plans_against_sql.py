@@ -17,6 +17,9 @@ from aislewise.plans import (
     recommendations_sql,
     sales,
     sales_sql,
+    standing,
+    stock,
+    stock_sql,
     training,
     training_sql,
     workflows,
@@ -32,30 +35,30 @@ SQL_OF_JOB = {
     ingest.decode_order_lines: ingest_sql.DECODE_ORDER_LINES,
     ingest.product_dimension: ingest_sql.PRODUCT_DIMENSION,
     ingest.order_header_snapshot: ingest_sql.ORDER_HEADER_SNAPSHOT,
-    ingest.backfill_order_lines: ingest_sql.BACKFILL_ORDER_LINES,
+    standing.backfill_order_lines: ingest_sql.BACKFILL_ORDER_LINES,
     ingest.backfill_set_aside: ingest_sql.BACKFILL_SET_ASIDE,
     ingest.unmatched_order_lines: ingest_sql.UNMATCHED_ORDER_LINES,
     ingest.unknown_products: ingest_sql.UNKNOWN_PRODUCTS,
     ingest.ingest_reconciliation: ingest_sql.INGEST_RECONCILIATION,
     ingest.evolve_fact_schema: ingest_sql.EVOLVE_FACT_SCHEMA,
     ingest.repair_unknown_products: ingest_sql.REPAIR_UNKNOWN_PRODUCTS,
-    sales.sales_dashboard: sales_sql.SALES_DASHBOARD,
-    sales.filter_fact_lines: sales_sql.FILTER_FACT_LINES,
-    sales.sales_kpis: sales_sql.SALES_KPIS,
+    standing.sales_dashboard: sales_sql.SALES_DASHBOARD,
+    standing.filter_fact_lines: sales_sql.FILTER_FACT_LINES,
+    standing.sales_kpis: sales_sql.SALES_KPIS,
     sales.top_products: sales_sql.TOP_PRODUCTS,
-    sales.department_share: sales_sql.DEPARTMENT_SHARE,
+    standing.department_share: sales_sql.DEPARTMENT_SHARE,
     sales.top_department_share: sales_sql.TOP_DEPARTMENT_SHARE,
     sales.department_facets: sales_sql.DEPARTMENT_FACETS,
-    sales.orders_by_hour: sales_sql.ORDERS_BY_HOUR,
-    sales.latest_lines: sales_sql.LATEST_LINES,
-    sales.fact_sql: sales_sql.FACT_SQL,
-    quality.quality_report: quality_sql.QUALITY_REPORT,
+    standing.orders_by_hour: sales_sql.ORDERS_BY_HOUR,
+    standing.latest_lines: sales_sql.LATEST_LINES,
+    standing.fact_sql: sales_sql.FACT_SQL,
+    standing.quality_report: quality_sql.QUALITY_REPORT,
     quality.quality_overview: quality_sql.QUALITY_OVERVIEW,
     quality.column_completeness: quality_sql.COLUMN_COMPLETENESS,
     quality.oversized_baskets: quality_sql.OVERSIZED_BASKETS,
     quality.hyperactive_customers: quality_sql.HYPERACTIVE_CUSTOMERS,
     quality.daily_orders: quality_sql.DAILY_ORDERS,
-    quality.data_freshness: quality_sql.DATA_FRESHNESS,
+    standing.data_freshness: quality_sql.DATA_FRESHNESS,
     quality.replayed_lines: quality_sql.REPLAYED_LINES,
     quality.ingest_throughput: quality_sql.INGEST_THROUGHPUT,
     marts.basket_size: marts_sql.BASKET_SIZE,
@@ -66,7 +69,7 @@ SQL_OF_JOB = {
     marts.customer_departments: marts_sql.CUSTOMER_DEPARTMENTS,
     marts.customer_top_products: marts_sql.CUSTOMER_TOP_PRODUCTS,
     marts.top_customers: marts_sql.TOP_CUSTOMERS,
-    marts.popular_products: marts_sql.POPULAR_PRODUCTS,
+    standing.popular_products: marts_sql.POPULAR_PRODUCTS,
     marts.customer_lookup: marts_sql.CUSTOMER_LOOKUP,
     marts.profile_export: marts_sql.PROFILE_EXPORT,
     training.resolve_product_name: training_sql.RESOLVE_PRODUCT_NAME,
@@ -77,7 +80,11 @@ SQL_OF_JOB = {
     training.standardize_features: training_sql.STANDARDIZE_FEATURES,
     recommendations.recommendation_candidates: recommendations_sql.RECOMMENDATION_CANDIDATES,
     demand.demand_features: demand_sql.DEMAND_FEATURES,
-    demand.stock_kpis: demand_sql.STOCK_KPIS,
+    stock.stock_kpis: stock_sql.STOCK_KPIS,
+    standing.stock_on_hand: stock_sql.STOCK_ON_HAND,
+    stock.stream_stockout_alerts: stock_sql.STREAM_STOCKOUT_ALERTS,
+    standing.stream_dashboard_selections: sales_sql.DASHBOARD_SELECTIONS,
+    standing.export_query_result: sales_sql.PURCHASE_HISTORY,
     live.stream_live_dashboard: live_sql.STREAM_LIVE_DASHBOARD,
     live.stream_recent_lines: live_sql.STREAM_RECENT_LINES,
     live.stream_top_products: live_sql.STREAM_TOP_PRODUCTS,
@@ -86,7 +93,7 @@ SQL_OF_JOB = {
     live.stream_product_stats: live_sql.STREAM_PRODUCT_STATS,
     live.stream_anomaly_alerts: live_sql.STREAM_ANOMALY_ALERTS,
     workflows.topic_to_marts: workflows_sql.TOPIC_TO_MARTS,
-    workflows.incremental_profile_refresh: workflows_sql.INCREMENTAL_PROFILE_REFRESH,
+    standing.incremental_profile_refresh: workflows_sql.INCREMENTAL_PROFILE_REFRESH,
 }
 
 
@@ -112,13 +119,16 @@ def test_on_odd_tables_joined_as_if_they_were_huge(spark, odd_dir, as_if_huge, j
 @pytest.mark.parametrize(
     "job",
     [
-        sales.sales_dashboard,
-        quality.quality_report,
-        quality.data_freshness,
+        standing.sales_dashboard,
+        standing.quality_report,
+        standing.data_freshness,
         quality.column_completeness,
         marts.customer_profiles,
         demand.demand_features,
-        demand.stock_kpis,
+        stock.stock_kpis,
+        stock.stream_stockout_alerts,
+        standing.stream_dashboard_selections,
+        standing.export_query_result,
         live.stream_live_dashboard,
         recommendations.recommendation_candidates,
     ],

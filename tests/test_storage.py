@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -45,13 +45,21 @@ class TestFolders:
             slow.publish(draft, after=None)
         assert slow.notes() == {"by": "fast"}
 
-    def test_a_writer_clears_away_only_its_own_old_versions(self, folder, monkeypatch):
-        monkeypatch.setattr(versions, "RETAINED_VERSIONS", 2)
-        versions.Versions(folder).publish_notes({})
+    def test_a_reader_survives_many_later_writes(self, spark, folder):
         writer = versions.Versions(folder)
+        with writer.next_version() as draft:
+            draft.write_json(versions.NOTES, versions.write_version(draft, spark.range(3)))
+        begun = versions.Snapshot(folder).read()
+        for _ in range(50):
+            writer.publish_notes({})
+        assert begun.count() == 3
+
+    def test_a_writer_clears_away_only_its_own_old_versions(self, folder):
+        versions.Versions(folder).publish_notes({})
+        writer = versions.Versions(folder, retention=timedelta(0))
         for _ in range(4):
             writer.publish_notes({})
-        assert [int(name[1:]) for name in folder.names("v")] == [1, 4, 5]
+        assert [int(name[1:]) for name in folder.names("v")] == [1, 5]
 
     def test_a_folder_that_came_from_outside_is_never_removed(self, folder):
         with pytest.raises(AislewiseError, match="not made by this run"):
@@ -199,6 +207,10 @@ class TestMartStore:
         assert stamps == [(1, self.TUESDAY), (2, self.MONDAY), (3, self.MONDAY), (4, self.TUESDAY)]
         assert rows_of(store.row_counts())[0] == ("customer_profiles", 4, 0, 4)
 
+    def test_a_partial_refresh_keeps_the_record_of_the_other_marts(self, spark, store):
+        store.refresh(table(spark, [fact(user_id=1)], FACTS), names=["customer_profiles"])
+        assert [row[1:3] for row in rows_of(store.row_counts())] == [(3, 1), (1, 1), (2, 2), (1, 1)]
+
     def test_a_new_line_refreshes_everyone_in_its_order_and_nobody_else(self, spark, store):
         new = [fact(user_id=1, product_name="Milk")]
         combined = table(spark, self.FACT_ROWS + new, FACTS)

@@ -11,10 +11,12 @@ from aislewise.operators.decode import LINE_FIELDS, decode_messages
 from aislewise.plans import ingest_sql
 from aislewise.schemas import FILE_LINES, HEADERS, LINES, MESSAGES
 from aislewise.sources.fact_table import FactTable
+from aislewise.sources.merging_log import MergingLog
 from aislewise.sources.topics import ParquetTopic
 from aislewise.streaming.file_router import FileRouter
 from aislewise.streaming.header_wait import HeaderWait
 from aislewise.streaming.ingest import Ingest
+from aislewise.streaming.intake import PacedIntake
 from aislewise.streaming.tail import MessageTail
 from tests.odd_tables import odd_tables
 from tests.support import Feed, assert_same_rows, at, forget_last_commit, header, line, rows_of, run_sql, small_catalog
@@ -73,16 +75,45 @@ class TestIngest:
         assert rows_of(facts.read(), "order_id") == [(1,)] and rows_of(job.set_aside(), "order_id") == [(2,)]
 
     def test_the_rate_limit_divides_the_work_and_an_idle_run_writes_nothing(self, job, facts, messages):
-        for first in (0, 2, 4):
-            messages.add([message(first + n, order_id=1, product_id=10) for n in range(2)])
-        query = job.start(ParquetTopic(messages.folder), max_messages=5)
-        query.awaitTermination()
-        assert [progress.numInputRows for progress in query.recentProgress] == [4, 2]
+        messages.add([message(offset, order_id=1, product_id=10) for offset in range(6)])
+        job.start(ParquetTopic(messages.folder), max_messages=4).awaitTermination()
+        batches = facts.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+        assert [size for _, size in rows_of(batches)] == [4, 2]
         files = set(facts.read().inputFiles())
         job.start(ParquetTopic(messages.folder)).awaitTermination()
         assert set(facts.read().inputFiles()) == files and facts.read().count() == 6
 
 
+class TestPacedIntake:
+    def test_one_large_file_gives_equal_refreshes_across_a_stop_and_a_crash(self, folder, messages, monkeypatch):
+        sent = [(number % 3, *message(7 * number)[1:]) for number in random.Random(1).sample(range(100), 100)]
+        messages.add(sent)
+        topic = ParquetTopic(messages.folder)
+        PacedIntake(folder / "job", 20).start(topic, max_refreshes=2).awaitTermination()
+        assert PacedIntake(folder / "job", 20).read().count() == 40
+        with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+            broken.setattr(MergingLog, "tidy", None)
+            PacedIntake(folder / "job", 20).start(topic).awaitTermination()
+        intake = PacedIntake(folder / "job", 20)
+        intake.start(topic).awaitTermination()
+        assert rows_of(intake.refreshes()) == [(number, 20, 100 - 20 * number) for number in range(1, 6)]
+        assert rows_of(intake.read(), *MESSAGES.names) == sorted(sent)
+        refresh_numbers = [number for _, number in rows_of(intake.read(), "msg_offset", "refresh_no")]
+        assert refresh_numbers == sorted(refresh_numbers)
+
+    def test_a_running_job_works_off_its_queue_without_new_files_and_then_rests(self, folder, messages):
+        messages.add([message(offset) for offset in range(5)])
+        intake = PacedIntake(folder / "job", 2)
+        query = intake.start(ParquetTopic(messages.folder), every="100 milliseconds")
+        try:
+            query.processAllAvailable()
+            messages.add([message(9)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows_of(intake.refreshes()) == [(1, 2, 3), (2, 2, 1), (3, 1, 0), (4, 1, 0)]
+
+
 class TestFileRouter:
     @pytest.fixture
     def topic(self, folder):

@@ -6,11 +6,11 @@ import pytest
 
 from aislewise.cli import main
 from aislewise.ml.candidates import candidates
-from aislewise.plans import ingest_sql, workflows, workflows_sql
+from aislewise.plans import ingest_sql, quality_sql, standing, workflows, workflows_sql
 from aislewise.streaming.totals import DailyKpis
 from aislewise.warehouse import Warehouse
 from tests.odd_tables import odd_facts, odd_tables, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, data_dir, rows_of, run_sql
 
 
 @pytest.fixture
@@ -22,7 +22,7 @@ def tables(tmp_path):
     ("job", "sql"),
     [
         (workflows.topic_to_marts, workflows_sql.TOPIC_TO_MARTS),
-        (workflows.incremental_profile_refresh, workflows_sql.INCREMENTAL_PROFILE_REFRESH),
+        (standing.incremental_profile_refresh, workflows_sql.INCREMENTAL_PROFILE_REFRESH),
     ],
     ids=["topic_to_marts", "incremental_profile_refresh"],
 )
@@ -67,6 +67,11 @@ class TestCommandLine:
             ["refresh-marts"],
             ["backfill", f"{tables}/order_lines.parquet", "late", *lookups],
             ["inspect-marts"],
+            ["compact"],
+            ["choose", "bakery", "--department", "baker's shelf"],
+            ["watch", "open_dashboard", "--once"],
+            ["show-choice", "bakery"],
+            ["watch-stock", f"{tables}/stock_levels.parquet", f"{tables}/deliveries.parquet", "--once"],
             ["watch", "daily_kpis", "--once"],
             ["tail", "--once"],
             ["run", "sales.top_products", tables],
@@ -82,6 +87,32 @@ class TestCommandLine:
         for totals in (DailyKpis(warehouse.folder / "daily_kpis").read(), warehouse.marts.read("customer_profiles")):
             assert totals.agg({"line_count": "sum"}).first()[0] == stored
 
+    def test_a_second_history_is_stored_under_its_own_name_or_refused(self, run, folder, tables):
+        first, second = f"{tables}/order_facts.parquet", f"{data_dir('sf0.001')}/order_facts.parquet"
+        loads = [[first], [first], [second], [second, "--batch", "more"]]
+        assert [run("load-history", *words) for words in loads] == [0, 0, 1, 0]
+        assert Warehouse(folder / "out").facts.read().count() == folder.spark.read.parquet(first, second).count()
+
+    def test_results_are_written_whole_or_not_at_all(self, run, spark, tables, tmp_path, capsys):
+        run("load-history", f"{tables}/order_facts.parquet")
+        assert run("sql", "SELECT * FROM order_facts", "--rows", "2", "--output", f"{tmp_path}/all") == 0
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/all"), run_sql("SELECT * FROM order_facts", tables))
+        assert f"wrote {len(odd_facts())} rows" in capsys.readouterr().out
+
+        assert run("check-quality", "--output", f"{tmp_path}/quality") == 0
+        days = run_sql(quality_sql.DAILY_ORDERS, tables)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/quality/daily_orders"), days)
+        assert "only showing" not in capsys.readouterr().out
+
+        assert run("run", "sales.sales_kpis", tables, "--output", f"{tmp_path}/kpis") == 0
+        assert spark.read.parquet(f"{tmp_path}/kpis").first().line_count == len(odd_facts())
+
+        before = set(tmp_path.iterdir())
+        failing = "SELECT 1 div (order_id - 999) FROM order_facts"
+        for statement, name in [("SELEC", "bad"), (failing, "bad"), ("SELECT 1", "all")]:
+            assert run("sql", statement, "--output", f"{tmp_path}/{name}") == 1
+        assert set(tmp_path.iterdir()) == before and spark.read.parquet(f"{tmp_path}/all").count() == len(odd_facts())
+
     @pytest.mark.parametrize(
         "words", [["train"], ["recommend"], ["inspect-marts"], ["refresh-marts"], ["dashboard"], ["load-history", "/x"]]
     )
