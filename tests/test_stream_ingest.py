@@ -1,6 +1,7 @@
 """Files, messages and lines on their way in, over several micro-batches and restarts. All input is made up."""
 
 import json
+import math
 import random
 from datetime import timedelta
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aislewise.operators.decode import LINE_FIELDS, decode_messages
-from aislewise.plans import ingest_sql
+from aislewise.plans import ingest_sql, standing
 from aislewise.schemas import FILE_LINES, HEADERS, LINES, MESSAGES
 from aislewise.sources.fact_table import FactTable
 from aislewise.sources.merging_log import MergingLog
@@ -19,7 +20,18 @@ from aislewise.streaming.ingest import Ingest
 from aislewise.streaming.intake import PacedIntake
 from aislewise.streaming.tail import MessageTail
 from tests.odd_tables import odd_tables
-from tests.support import Feed, assert_same_rows, at, forget_last_commit, header, line, rows_of, run_sql, small_catalog
+from tests.support import (
+    Feed,
+    assert_same_rows,
+    at,
+    data_dir,
+    forget_last_commit,
+    header,
+    line,
+    rows_of,
+    run_sql,
+    small_catalog,
+)
 
 
 def message(offset, payload=None, **members):
@@ -217,3 +229,13 @@ class TestMessageTail:
             ("-5", "1.5", str(10**40), "N/A", True),
             ("N/A", "N/A", "N/A", "", False),
         ]
+
+
+def test_the_sample_topic_is_drained_in_fifths(spark):
+    taken = standing.stream_paced_intake(spark, data_dir("sf0.001"))
+    sent = "SELECT * EXCLUDE payload, octet_length(payload)::INT AS payload_bytes FROM line_messages"
+    assert_same_rows(taken.drop("refresh_no", "lag_after"), run_sql(sent, data_dir("sf0.001")))
+    total = taken.count()
+    lags = [max(0, total - number * math.ceil(total / 5)) for number in range(6)]
+    expected = [(number, lags[number], lags[number - 1] - lags[number]) for number in range(1, 6)]
+    assert rows_of(taken.groupBy("refresh_no", "lag_after").count()) == expected
