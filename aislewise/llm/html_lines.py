@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -31,6 +32,7 @@ _FURNITURE_WORDS = frozenset(
 _OTHER_STORY_WORDS = frozenset(
     "comment comments discussion disqus recommended related replies reply respond responses teaser".split()
 )
+_STORY_WORDS = frozenset("article entry post story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -56,6 +58,13 @@ class Element:
     holds_story: bool = False
     length: int = 0
 
+    def boxes(self) -> Iterator[Element]:
+        """The layout boxes around this element, from the inside out."""
+        box = self.box
+        while box:
+            yield box
+            box = box.parent and box.parent.box
+
 
 @dataclass(slots=True)
 class Line:
@@ -83,9 +92,10 @@ def _child(parent: Element, tag: str, attributes: dict) -> Element:
     is_labelled = attributes and not (tag in HEADINGS or tag in ("html", "body") or is_main or parent.in_code)
     words = _label_words(attributes) if is_labelled else set()
     is_other_story = bool(words & _OTHER_STORY_WORDS) or tag == "aside"
-    if parent.article:
-        words.discard("header")
-    is_page_part = tag in _FURNITURE and not (tag == "header" and parent.article)
+    # The header of a story holds its headline. An article within an article is a comment on it.
+    own_parts = {"header"} if parent.article or words & _STORY_WORDS else set()
+    words -= own_parts
+    is_page_part = (tag in _FURNITURE and tag not in own_parts) or (tag == "article" and bool(parent.article))
 
     element.block = element if tag in _BLOCKS else parent.block
     element.box = element if tag in _BOXES else parent.box

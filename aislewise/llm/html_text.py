@@ -5,7 +5,9 @@ A line block is a sliding window of lines. Its length of text surges where the a
 where the article ends, and the text between these points is kept.
 """
 
+from collections import Counter
 from collections.abc import Hashable
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +40,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    lines = _declared_content(_without_link_lists(read_lines(html)))
+    lines = _box_of_headline(_declared_content(_without_link_lists(read_lines(html))))
     parts = [_layout_part(line) for line in lines]
     surging = {parts[place] for place in _between_surge_and_dive(lines, parts)}
     # A picture box or a table interrupts an article without ending it, so a part of the layout counts to its last line.
     inside = [place for place, part in enumerate(parts) if part in surging]
-    if not inside:
-        return ""
-    first = inside[0]
-    while first and lines[first].block.tag != "h1" and lines[first - 1].block.tag in HEADINGS:
-        first -= 1
-    return "\n\n".join(line.text for line in lines[first : inside[-1] + 1])
+    return "\n\n".join(line.text for line in lines[_opening(lines, inside[0]) : inside[-1] + 1]) if inside else ""
+
+
+def _opening(lines: list[Line], surge: int) -> int:
+    """A headline is too short to make a surge. It counts, with its lead, if it lies in the window just before one."""
+    window = range(surge, max(surge - WINDOW_LINES, 0) - 1, -1)
+    headlines = [place for place in window if lines[place].block.tag == "h1" and not lines[place].links]
+    headings = takewhile(lambda place: lines[place].block.tag in HEADINGS, window[1:])
+    return headlines[0] if headlines else min(headings, default=surge)
 
 
 def _between_surge_and_dive(lines: list[Line], parts: list[Hashable]) -> np.ndarray:
@@ -86,6 +91,22 @@ def _declared_content(lines: list[Line]) -> list[Line]:
     return [line for line in lines if line.block.article or line.block.tag == "h1"] if is_substantial else lines
 
 
+def _box_of_headline(lines: list[Line]) -> list[Line]:
+    """Hold the search to the innermost box around the headline that has a fair share of the text.
+
+    That keeps out long comments and sidebars which nothing labels as such.
+    """
+    headline = next((line.block for line in lines if line.block.tag == "h1" and not line.links), None)
+    if headline is None or headline.article:
+        return lines
+    lengths = Counter()
+    for line in lines:
+        lengths[_layout_part(line)] += len(line.text)
+    enough = SURGE * max(lengths.values()) + headline.length
+    box = next((box for box in headline.boxes() if box.length >= enough), None)
+    return [line for line in lines if box in line.block.boxes()] or lines
+
+
 def _layout_part(line: Line) -> Hashable:
     """What lines share if they run on. Sibling boxes that look alike, or hold just a line each, are one part."""
     box = line.block.box

@@ -16,7 +16,8 @@ from tests.support import data_dir, rows_of, table
 
 FIRST, SECOND, COMMENT = (prose(random.Random(seed), 70) for seed in range(3))
 ARTICLE = f"Title\n\n{FIRST}\n\nSo.\n\n{SECOND}\n\nEnd."
-STORY = f"<h1>Title</h1><p>{FIRST}</p><p>So.</p><p>{SECOND}</p><p>End.</p>"
+BODY = f"<p>{FIRST}</p><p>So.</p><p>{SECOND}</p><p>End.</p>"
+STORY = f"<h1>Title</h1>{BODY}"
 MENU = "<ul>" + "<li><a href='/x'>A section of the site</a>" * 9 + "</ul>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article></main>"
@@ -25,6 +26,9 @@ LAYOUTS = {
     f"<section class=comments>{f'<article><p>{COMMENT}</article>' * 5}</section>",
     "unlabelled boxes": f"<div>{MENU}</div><div>We use cookies.</div><div>{STORY}</div>"
     "<div><div><p>Nice post!</p></div><div><p>I disagree with all of it.</p></div></div><div>(c) Site</div>",
+    "long unlabelled comments": f"<div class=a>{STORY}</div><div>{f'<div class=b><p>{COMMENT}</div>' * 3}</div>",
+    "headline apart": f"<div><div class=post-header><h1>Title</h1></div><div>{BODY}</div></div>",
+    "comments within the article": f"<article>{STORY}<article><p>{COMMENT}</article></article>",
     "flat": f"<div>We use cookies.</div>{MENU}{STORY}<div>(c) Site</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>Buy now<tr><td>(c) Site</table>",
     "line breaks": f"<div>{MENU}</div><h1>Title</h1><div class=t>{FIRST}<br><br>So.<br> <br>{SECOND}<br><br>End.</div>",
