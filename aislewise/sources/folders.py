@@ -72,6 +72,11 @@ class Folder:
         """Sorted names of the entries that start with ``prefix``."""
         return sorted(entry.getPath().getName() for entry in self._entries(prefix))
 
+    def last(self, prefix: str) -> Folder | None:
+        """The entry with the last of these :meth:`names`, without fetching the others."""
+        entries = self._entries(prefix)
+        return self / entries[-1].getPath().getName() if entries else None
+
     def count(self, prefix: str) -> int:
         """How many :meth:`names` there are, without fetching them."""
         return len(self._entries(prefix))

@@ -14,7 +14,7 @@ from aislewise.sources.folders import Folder
 
 NOTES = "_notes.json"
 # How long replaced files stay in place for readers that are still at work on them.
-RETENTION = timedelta(hours=24)
+RETENTION = timedelta(hours=6)
 
 _DIGITS = 10
 
@@ -35,7 +35,6 @@ class Versions:
         self.folder = folder
         self._retention = retention
         self._prefix = prefix
-        self._last_seen: Folder | None = None
         self._published_here: deque[tuple[Folder, datetime]] = deque()
 
     def numbered(self, number: int) -> Folder:
@@ -45,14 +44,7 @@ class Versions:
         return [int(name[-_DIGITS:]) for name in self.folder.names(self._prefix)]
 
     def latest(self) -> Folder | None:
-        """The folder is listed once; after that it is enough to look for a successor."""
-        version = self._last_seen
-        if version is None or not version.exists():
-            version = next(map(self.numbered, reversed(self.numbers())), None)
-        while version and (successor := self.numbered(number_of(version) + 1)).exists():
-            version = successor
-        self._last_seen = version
-        return version
+        return self.folder.last(self._prefix)
 
     def current(self) -> Folder:
         version = self.latest()

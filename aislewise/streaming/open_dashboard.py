@@ -17,7 +17,7 @@ from aislewise.operators.filters import Selection
 from aislewise.operators.joins import narrowed_to
 from aislewise.operators.ranking import top_per_group
 from aislewise.schemas import INT, LONG, TEXT, TIME, schema
-from aislewise.session import run_together
+from aislewise.session import cached, run_together
 from aislewise.sources.folders import Folder
 from aislewise.sources.merging_log import MergingLog
 from aislewise.sources.versions import Snapshot, Versions
@@ -91,8 +91,9 @@ class OpenDashboard:
         return reduce(DataFrame.union, tables)
 
     def _refresh(self, facts: DataFrame, batch: str) -> None:
-        if not facts.isEmpty():
-            self._summaries.append(_summarize(facts), batch)
+        with cached(facts.select(*sales.LATEST_LINE_COLUMNS, "hour")) as (lines, line_count):
+            if line_count:
+                self._summaries.append(_summarize(lines), batch)
         self.answer()
         self._summaries.tidy()
 
