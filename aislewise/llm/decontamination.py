@@ -6,6 +6,7 @@ therefore finds every occurrence from a fifth of the k-grams. Each hit is then e
 could lie around it, and compared word for word, so hash collisions change nothing.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -41,22 +42,43 @@ class _Sieve(NamedTuple):
     def run_length(self) -> int:
         return self.span - self.gram_words + 1
 
-    def grams(self, words: Column) -> Column:
-        def gram(first: Column) -> Column:
-            hashed = F.xxhash64(*[words[first + step] for step in range(self.gram_words)])
-            return hashed.bitwiseAND(~_PLACE_MASK).bitwiseOR(first)
+    def lowest(self, step: int = 0) -> Column:
+        """Among the columns of :func:`_places`, the lowest of the run of k-grams that starts ``step`` words on."""
+        run = [F.col(f"gram_{self.gram_words}_at_{step + later}") for later in range(self.run_length)]
+        return F.least(*run) if len(run) > 1 else run[0]
 
-        return F.transform(_starts(words, self.gram_words), gram)
+    def fingerprint(self) -> Column:
+        """The lowest k-gram of the span that starts here; null if that is cut short, or the span before kept it."""
+        is_new = (F.col("first") == 0) | (self.lowest() != self.lowest(-1))
+        return F.when((F.col("first") + self.span <= F.size("words")) & is_new, self.lowest())
 
-    def minima(self, grams: Column) -> Column:
-        firsts = _starts(grams, self.run_length)
-        return F.transform(firsts, lambda first: F.array_min(F.slice(grams, first + 1, self.run_length)))
 
+def _with_grams(rows: DataFrame, length: int) -> DataFrame:
+    """Add the hashes of all runs of ``length`` of the ``words``, each made from those of its two halves."""
+    if f"grams_{length}" in rows.columns:
+        return rows
+    if length == 1:
+        return rows.withColumn("grams_1", F.transform("words", lambda word: F.xxhash64(word)))
+    front, back = length - length // 2, length // 2
+    backs = F.slice(f"grams_{back}", front + 1, F.size("words"))
+    grams = F.zip_with(f"grams_{front}", backs, lambda one, other: one.bitwiseXOR(F.shiftleft(other, front)))
+    return _with_grams(_with_grams(rows, front), back).withColumn(f"grams_{length}", grams)
 
-def _starts(values: Column, length: int | Column) -> Column:
-    """The places, from 0, at which a run of ``length`` values starts."""
-    last = F.size(values) - length
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+def _places(rows: DataFrame, sieves: Sequence[_Sieve]) -> DataFrame:
+    """A row for each place ``first`` in ``words``, with a column for each nearby k-gram that a sieve looks at.
+
+    Plain columns let the sliding minimum run in generated code, many times faster than a function over arrays.
+    """
+    rows = reduce(_with_grams, [sieve.gram_words for sieve in sieves], rows)
+    # For an inner explode Spark would add a test for an empty list, and work the whole list out again for it.
+    places, nearby = rows.select("*", F.posexplode_outer("grams_1").alias("first", "word_hash")), {}
+    for sieve in sieves:
+        for step in range(-1, sieve.run_length):
+            place = F.col("first") + step
+            hashed = F.zeroifnull(F.get(f"grams_{sieve.gram_words}", place))
+            nearby[f"gram_{sieve.gram_words}_at_{step}"] = hashed.bitwiseAND(~_PLACE_MASK).bitwiseOR(place)
+    return places.withColumns(nearby)
 
 
 def _words() -> Column:
@@ -90,35 +112,30 @@ class BenchmarkIndex:
         self.items = lookup(windows.select("window", "item_id").distinct(), window_bytes)
 
     def _fingerprinted_windows(self, benchmark: DataFrame) -> DataFrame:
-        words = F.col("words")
-        items = benchmark.select(F.col("item_id").cast("string"), _words()).where(F.size(words) > 0)
+        words, first, length = F.col("words"), F.col("first"), F.col("length")
+        items = benchmark.select(F.col("item_id").cast("string"), _words())
         items = items.withColumn("length", F.least(F.size(words), F.lit(self._window_words)))
-        firsts = items.withColumn("first", F.explode(_starts(words, F.col("length"))))
-        windows = firsts.select("item_id", "length", F.slice(words, F.col("first") + 1, F.col("length")).alias("words"))
-
-        def sieved(span: int) -> Column:
-            lowest = F.array_min(_Sieve(span).grams(F.slice(words, 1, span)))
-            return F.when(F.col("length") >= span, F.struct(F.lit(span).alias("span"), lowest.alias("gram")))
-
         shorter = [1 << power for power in reversed(range((self._window_words - 1).bit_length()))]
-        choices = [sieved(span) for span in [self._window_words, *shorter]]
+        sieves = [_Sieve(span) for span in (self._window_words, *shorter)]
+        windows = _places(items, sieves).where(first + length <= F.size(words))
+        choices = [
+            F.when(length >= sieve.span, F.struct(F.lit(sieve.span).alias("span"), sieve.lowest().alias("gram")))
+            for sieve in sieves
+        ]
         return windows.withColumn("chosen", F.coalesce(*choices)).select(
             "item_id",
             "length",
             "chosen.span",
-            F.array_join(words, " ").alias("window"),
+            F.array_join(F.slice(words, first + 1, length), " ").alias("window"),
             F.col("chosen.gram").bitwiseAND(~_PLACE_MASK).alias("hash"),
-            F.col("chosen.gram").bitwiseAND(_PLACE_MASK).cast("int").alias("offset"),
+            (F.col("chosen.gram").bitwiseAND(_PLACE_MASK) - first).cast("int").alias("offset"),
         )
 
     def occurrences(self, docs: DataFrame) -> DataFrame:
         """Every occurrence of a ``window``: ``doc_id``, ``digest``, ``n_words``, ``start`` (from 0), ``length``."""
         worded = identified(docs).select("doc_id", "digest", _words())
-        grams = worded.withColumns({f"grams_{sieve.span}": sieve.grams(F.col("words")) for sieve in self._sieves})
-        minima = [F.array_distinct(sieve.minima(F.col(f"grams_{sieve.span}"))) for sieve in self._sieves]
-        winnowed = grams.select("doc_id", "digest", "words", reduce(F.array_union, minima).alias("kept"))
-        # For an inner explode Spark would add a test for an empty list, and work the whole list out again for it.
-        kept = winnowed.select("doc_id", "digest", "words", F.explode_outer("kept").alias("gram"))
+        found = F.array(*[sieve.fingerprint() for sieve in self._sieves])
+        kept = _places(worded, self._sieves).select(*worded.columns, F.explode(found).alias("gram"))
 
         place = F.col("gram").bitwiseAND(_PLACE_MASK).cast("int")
         reach = max(sieve.run_length for sieve in self._sieves) - 1
