@@ -80,33 +80,31 @@ def customer_totals(facts: DataFrame, sizes: DataFrame | None = None) -> DataFra
 
 def customer_departments(facts: DataFrame) -> DataFrame:
     """Every department that a customer bought from, the most used first."""
-    return _departments(line_counts(facts, "user_id", "department"))
-
-
-def _departments(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("user_id").agg(ordered_list("department", -F.col("line_count")).alias("departments"))
+    by_customer = line_counts(facts, "user_id", "department").groupBy("user_id")
+    return by_customer.agg(ordered_list("department", -F.col("line_count")).alias("departments"))
 
 
 def customer_top_products(facts: DataFrame, limit: int = FAVOURITE_COUNT) -> DataFrame:
     """Each customer's most bought product names, with exact counts."""
-    return _top_products(line_counts(facts, "user_id", "product_name"), limit)
-
-
-def _top_products(counts: DataFrame, limit: int = FAVOURITE_COUNT) -> DataFrame:
+    counts = line_counts(facts, "user_id", "product_name")
     ranked = top_per_group(counts, ["user_id"], [F.desc("line_count"), "product_name"], limit, "favourite_rank")
     return ranked.select("user_id", "favourite_rank", "product_name", "line_count")
 
 
 def customer_tastes(facts: DataFrame) -> DataFrame:
-    """Each customer's ``departments`` and ``top_products`` as lists, from one scan and one shared shuffle."""
-    purchases = line_counts(facts, "user_id", "department", "product_name")
-
-    def lines_by(name: str) -> DataFrame:
-        return purchases.groupBy("user_id", name).agg(F.sum("line_count").alias("line_count"))
-
-    by_customer = _top_products(lines_by("product_name")).groupBy("user_id")
-    favourites = by_customer.agg(ordered_list("product_name", "favourite_rank").alias("top_products"))
-    return _departments(lines_by("department")).join(favourites, "user_id")
+    """Each customer's ``departments`` and ``top_products`` as lists, from one scan."""
+
+    def most_bought_first(name: str) -> Column:
+        return F.array_compact(ordered_list(name, -F.col("line_count")))
+
+    grains = [["user_id", "department"], ["user_id", "product_name"]]
+    counts = facts.groupingSets(grains, "user_id", "department", "product_name").agg(F.count("*").alias("line_count"))
+    # Each department is a group of its own, so only the names, which have no department here, are cut.
+    best_first = [F.desc("line_count"), "product_name"]
+    kept = top_per_group(counts, ["user_id", "department"], best_first, FAVOURITE_COUNT, "place")
+    return kept.groupBy("user_id").agg(
+        most_bought_first("department").alias("departments"), most_bought_first("product_name").alias("top_products")
+    )
 
 
 def customer_profiles(facts: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
