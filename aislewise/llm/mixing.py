@@ -18,17 +18,23 @@ from collections.abc import Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aislewise.errors import InvalidDataError
 from aislewise.llm.scans import exclusive_scan
+from aislewise.schemas import INT, LONG, TEXT, schema
 from aislewise.session import task_count
 
 # Weights are rounded to multiples of one over this. It is divisible by 100 and by every number up to 10.
 RESOLUTION = 50_400
 # The limit on sources bounds the cycle, which is broadcast, at RESOLUTION + MAX_SOURCES turns.
 MAX_SOURCES = 50_000
+# The repeats of one document are made in runs of this many, which go to different tasks.
+EPOCHS_PER_RUN = 100
 
 _ADDED = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
+_SHARES = schema(source_no=INT, name=TEXT, size=LONG, turns=LONG, wanted=LONG)
+_TURNS = schema(source_no=INT, turn=LONG, slot_in_cycle=LONG)
 
 
 def source_sizes(docs: DataFrame) -> dict[str | None, int]:
@@ -92,31 +98,18 @@ def mix_sources(
     cycle = max(1, sum(map(len, slots)))
     blocks = math.ceil(sum(sizes.values()) / block_documents) if blocks is None else blocks
     whole_cycles, rest = divmod(blocks, cycle)
-
-    def lookup(columns: str, rows: list[tuple]) -> DataFrame:
-        names = [column.split()[0] for column in columns.split(",")]
-        table = pa.table({name: [row[place] for row in rows] for place, name in enumerate(names)})
-        return F.broadcast(docs.sparkSession.createDataFrame(table, columns))
-
-    shares = lookup(
-        "name string, source_no int, size bigint, turns bigint, allowance bigint",
-        [
-            (source, number, sizes[source], len(own), (whole_cycles * len(own) + bisect_left(own, rest)))
-            for number, (source, own) in enumerate(zip(sources, slots))
-        ],
-    )
-    order_of_turns = lookup(
-        "source_no int, turn bigint, slot_in_cycle bigint",
-        [(number, turn, slot) for number, own in enumerate(slots) for turn, slot in enumerate(own)],
-    )
+    wanted = [(whole_cycles * len(own) + bisect_left(own, rest)) * block_documents for own in slots]
+    shares = [(number, name, sizes[name], len(slots[number]), wanted[number]) for number, name in enumerate(sources)]
+    order_of_turns = [(number, turn, slot) for number, own in enumerate(slots) for turn, slot in enumerate(own)]
+    most_epochs = max((count / sizes[source] for source, count in zip(sources, wanted)), default=0)
+    visits = _visits(_ranked(docs, _lookup(docs, shares, _SHARES), seed), most_epochs)
 
     offset, turns = F.col("epoch") * F.col("size") + F.col("rank"), F.col("turns")
     block = _whole_part(offset, F.lit(block_documents))
     slot = _whole_part(block, turns) * cycle + F.col("slot_in_cycle")
-    visits = _visits(_ranked(docs, shares, seed), F.col("allowance") * block_documents)
     return (
         visits.withColumn("turn", block % turns)
-        .join(order_of_turns, ["source_no", "turn"])
+        .join(_lookup(docs, order_of_turns, _TURNS), ["source_no", "turn"])
         .select(
             "document.*",
             (turns / cycle).alias("weight"),
@@ -130,6 +123,11 @@ def mix_sources(
     )
 
 
+def _lookup(docs: DataFrame, rows: list[tuple], columns: StructType) -> DataFrame:
+    table = pa.table({name: [row[place] for row in rows] for place, name in enumerate(columns.names)})
+    return F.broadcast(docs.sparkSession.createDataFrame(table, columns))
+
+
 def _whole_part(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
@@ -144,7 +142,11 @@ def _ranked(docs: DataFrame, shares: DataFrame, seed: int) -> DataFrame:
     return exclusive_scan(rows, "source_no", "chunk", ["draw"], sums={"rank": "one"})
 
 
-def _visits(ranked: DataFrame, wanted: Column) -> DataFrame:
+def _visits(ranked: DataFrame, most_epochs: float) -> DataFrame:
     """A row for each ``epoch`` in which a document is among the first ``wanted`` of its source's endless loop."""
-    last_epoch = _whole_part(wanted - 1 - F.col("rank"), F.col("size"))
-    return ranked.where(F.col("rank") < wanted).withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    first, last = F.col("first_epoch"), _whole_part(F.col("wanted") - 1 - F.col("rank"), F.col("size"))
+    read = ranked.where(F.col("rank") < F.col("wanted"))
+    runs = read.withColumn("first_epoch", F.explode(F.sequence(F.lit(0), last, F.lit(EPOCHS_PER_RUN))))
+    if most_epochs > EPOCHS_PER_RUN:
+        runs = runs.repartition(task_count(ranked.sparkSession), "draw", "rank", first)
+    return runs.withColumn("epoch", F.explode(F.sequence(first, F.least(first + EPOCHS_PER_RUN - 1, last))))

@@ -4,11 +4,12 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from aislewise.errors import InvalidDataError
 from aislewise.llm.mixing import cycle_slots, mix_sources, tempered_weights, turns_per_cycle
 from tests.llm.support import DOCUMENTS, odd_documents
-from tests.support import assert_same_rows, records_of, table
+from tests.support import assert_same_rows, records_of, rows_of, table
 
 
 def assert_fair(order, weights):
@@ -55,6 +56,12 @@ def test_the_stream_is_fair_gapless_and_repeats_only_exhausted_sources(docs, set
     assert_same_rows(mix_sources(docs.repartition(3), weights, block_documents=3, blocks=60), before)
 
 
+def test_the_many_repeats_of_a_tiny_source_are_made_by_several_tasks(docs):
+    stream = mix_sources(docs, {None: 1}, blocks=2000).withColumn("task", F.spark_partition_id())
+    positions, tasks = zip(*rows_of(stream, "position", "task"))
+    assert positions == tuple(range(16_000)) and max(Counter(tasks).values()) < 6000
+
+
 def test_odd_rows_each_take_a_place_and_keep_their_columns(spark):
     docs = odd_documents(spark)
     stream = records_of(mix_sources(docs, tempered_weights(docs, 1), block_documents=1))
