@@ -159,9 +159,13 @@ class MergingLog:
         return others
 
     def tidy(self, retention: timedelta = RETENTION) -> None:
-        """For a job that appends all day: merge whenever enough batches have piled up, and clear away old ones."""
-        if self.merge(BATCHES_PER_MERGE):
-            self.remove_replaced(retention)
+        """For a job that appends all day: merge whenever enough batches have piled up, and clear away old ones.
+
+        If someone else merges them first, so much the better.
+        """
+        with suppress(WriteConflictError):
+            if self.merge(BATCHES_PER_MERGE):
+                self.remove_replaced(retention)
 
     def _merged_through(self) -> int:
         return self._merged.notes().get("through", 0)

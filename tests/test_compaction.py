@@ -5,13 +5,18 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from aislewise.schemas import FACTS, PRODUCT_TEXTS, TEXT
+from aislewise.operators.quality import Thresholds
+from aislewise.schemas import FACTS, HEADERS, MESSAGES, PRODUCT_TEXTS, TEXT
+from aislewise.sources import merging_log
 from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.fact_table import FactTable
+from aislewise.sources.topics import ParquetTopic
 from aislewise.sources.versions import Versions
 from aislewise.streaming import runner
+from aislewise.streaming.alerts import AnomalyAlerts
+from aislewise.streaming.ingest import Ingest
 from tests.odd_tables import odd_facts
-from tests.support import assert_same_rows, fact, forget_last_commit, rows_of, table
+from tests.support import Feed, assert_same_rows, at, fact, forget_last_commit, header, rows_of, small_catalog, table
 
 
 @pytest.fixture
@@ -89,3 +94,20 @@ def test_repairs_and_added_columns_outlast_a_merge(spark, facts):
     facts.compact()
     facts.remove_replaced()
     assert rows_of(facts.read(), "product_name", "channel") == [("Banana", "web"), ("Inconnu", "web")]
+
+
+def test_a_running_ingest_merges_its_own_batches_under_a_running_view(spark, folder, facts, monkeypatch, tmp_path):
+    monkeypatch.setattr(merging_log, "BATCHES_PER_MERGE", 2)
+    messages = Feed(folder / "topic", MESSAGES)
+    messages.add([(0, offset, at("05-01 00:00:00"), b'{"order_id": 1, "product_id": 10}') for offset in range(5)])
+    view = AnomalyAlerts(folder / "view", Thresholds(basket_lines=1))
+    query = view.start(facts.stream(folder / "view", max_files=1), every="100 milliseconds")
+    try:
+        ingest = Ingest(folder / "ingest", facts, small_catalog(spark), lambda: table(spark, [header(1, 1)], HEADERS))
+        ingest.start(ParquetTopic(messages.folder), max_messages=1).awaitTermination()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    facts.remove_replaced()
+    assert facts.read().count() == 5 and rows_of(view.read(), "observed_count") == [(5,)]
+    assert batch_folders(tmp_path / "facts") == 1
