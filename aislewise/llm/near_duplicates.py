@@ -9,9 +9,11 @@ Pairs are never listed, because a text may have millions of copies:
    shipped about once, not once per band.
 4. A neighbourhood is dealt into tiles of bounded size. Each tile is verified together with the centre, and yields one
    link per text at most.
-5. Where there are several tiles, texts linked to the centre need not meet. The remaining *strays* meet every tile.
+5. Where there are several tiles, texts linked to the centre need not meet. The remaining *strays* meet every tile,
+   unless they have too few shingles in common with anyone to reach a text of their neighbours' size.
 
-The classes are thus the same as if every pair that shares a band had been verified.
+The classes are thus the same as if every pair that shares a band had been verified. The work grows faster than a
+group's size only for strays that no bound rules out.
 """
 
 import numpy as np
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.components import connected_components
 from aislewise.llm.corpus import identified, one_row_per, only_once
-from aislewise.llm.probminhash import PROFILE, Similarity
+from aislewise.llm.probminhash import PROFILE, ROUNDING, Similarity
 from aislewise.llm.tokens import per_text
-from aislewise.session import materialize, materialize_steps
+from aislewise.session import materialize, materialize_steps, task_count
 
 TILE_TEXTS = 1000
 # A text takes one place in a tile for each so many shingles, which bounds a tile's bytes as well.
@@ -46,8 +48,9 @@ def near_duplicate_classes(
         signed = materialize(texts.select("doc_id", "digest", signature))
         candidates = _candidates(signed, similarity)
         profiles = _profiles(texts, candidates, similarity)
-        members = _neighbourhoods(candidates.join(_within_reach(profiles, similarity), "node"))
-        components = connected_components(_verified_links(members, profiles, similarity, tile_texts))
+        reach = _within_reach(profiles, similarity)
+        members = _neighbourhoods(candidates.join(reach, "node"))
+        components = connected_components(_verified_links(members, profiles, reach, similarity, tile_texts))
         return _classes(signed.select("doc_id", "digest"), candidates.join(components, "node"))
 
     return materialize_steps(docs.sparkSession, classify)
@@ -73,19 +76,25 @@ def _candidates(signed: DataFrame, similarity: Similarity) -> DataFrame:
 def _profiles(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = one_row_per(texts.select("digest", "text"), "digest").join(candidates.select("digest", "node"), "digest")
     profiled = wanted.select("node", per_text(similarity.profiles, PROFILE, "text").alias("profile"))
-    places = F.ceil(F.size("profile.shingles") / _SHINGLES_PER_PLACE).alias("places")
-    return materialize(profiled.select("node", places, "profile.*"))
+    measures = F.size("profile.shingles").alias("size"), F.array_min("profile.weights").alias("lightest")
+    return materialize(profiled.select("node", *measures, "profile.*"))
 
 
 def _within_reach(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The similarity of two texts is at most the weight that either has in shared shingles."""
+    """The texts that can reach the threshold, with their number of ``sharable`` shingles, which others have too.
+
+    The similarity of two texts is at most the weight that either has in shared shingles.
+    """
     held = profiles.select("node", F.inline(F.arrays_zip("shingles", "weights")))
     holders = held.groupBy("shingles").agg(
         F.count("*").alias("holders"), F.min("node").alias("node"), F.min("weights").alias("weight")
     )
-    unshared = holders.where(F.col("holders") == 1).groupBy("node").agg(F.sum("weight").alias("weight"))
-    out_of_reach = unshared.where(F.col("weight") > 1 - similarity.threshold + 1e-6)
-    return profiles.select("node", "places").join(materialize(out_of_reach), "node", "left_anti")
+    by_holder = holders.where(F.col("holders") == 1).groupBy("node")
+    texts = profiles.join(by_holder.agg(F.sum("weight").alias("weight"), F.count("*").alias("own")), "node", "left")
+    within = texts.where(F.zeroifnull("weight") <= 1 - similarity.threshold + ROUNDING)
+    places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
+    sharable = (F.col("size") - F.zeroifnull("own")).alias("sharable")
+    return materialize(within.select("node", "size", "lightest", places, sharable))
 
 
 def _neighbourhoods(candidates: DataFrame) -> DataFrame:
@@ -107,11 +116,15 @@ def _tile(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("node"), tiles)
 
 
-def _verified_links(members: DataFrame, profiles: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
+def _verified_links(
+    members: DataFrame, profiles: DataFrame, reach: DataFrame, similarity: Similarity, tile_texts: int
+) -> DataFrame:
     """Pairs of nodes that connect exactly those texts which the verified candidate pairs would connect."""
 
     def verify(seats: DataFrame) -> DataFrame:
-        cells = seats.join(profiles, "node").groupBy("centre", "cell")
+        seated = seats.join(reach.select("node", "sharable"), "node").join(profiles, "node")
+        # Near copies compress so well that the number of tasks cannot be left to their size in bytes.
+        cells = seated.repartition(task_count(seats.sparkSession), "centre", "cell").groupBy("centre", "cell")
         linked = cells.applyInArrow(_cell_linker(similarity), "centre bigint, node bigint, label bigint")
         return materialize(linked)
 
@@ -121,12 +134,21 @@ def _verified_links(members: DataFrame, profiles: DataFrame, similarity: Similar
     links = verify(dealt.union(centres).withColumn("label", F.col("node")))
     crowded = sizes.where(F.col("tiles") > 1)
     if not crowded.isEmpty():
-        labelled = members.join(crowded, "centre", "left_semi").join(links, ["centre", "node"], "left")
-        labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
-        links = links.union(verify(_seats_with_strays(labelled, tile_texts)))
+        hopeful = _hopeful(members.join(crowded, "centre", "left_semi"), reach, similarity)
+        labelled = hopeful.join(links, ["centre", "node"], "left").withColumn("label", F.coalesce("label", "node"))
+        links = links.union(verify(_seats_with_strays(materialize(labelled), tile_texts)))
     return links.select("node", "label")
 
 
+def _hopeful(members: DataFrame, reach: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose sharable shingles could weigh enough in the neighbour that favours them most."""
+    measured, size, lightest = members.join(reach.drop("places"), "node"), F.col("size"), F.col("lightest")
+    best = measured.groupBy("centre").agg(F.max(1 - size * lightest).alias("surplus"), F.max(lightest).alias("each"))
+    here = 1 - (size - F.col("sharable")) * lightest
+    there = F.least(F.col("surplus") + F.col("sharable") * F.col("each"), F.lit(1.0))
+    return measured.join(materialize(best), "centre").where(similarity.allows(here, there)).select(*members.columns)
+
+
 def _seats_with_strays(members: DataFrame, tile_texts: int) -> DataFrame:
     """Deal strays and the rest into tiles of their own, and make a cell of each tile of strays with each other tile."""
     is_stray = F.col("label") != F.col("centre")
@@ -151,22 +173,28 @@ def _cell_linker(similarity: Similarity):
         nodes, known = cell["node"].to_numpy(), cell["label"].to_numpy()
         signatures = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8).reshape(len(nodes), -1)
         texts = list(zip(*([row.values.to_numpy() for row in cell[name]] for name in ("shingles", "weights"))))
+        sizes, sharable, lightest = (cell[name].to_numpy() for name in ("size", "sharable", "lightest"))
         labels, is_open = known.copy(), np.ones(len(nodes), bool)
 
-        def reach(text: int, label: int) -> list[int]:
+        def partners(text: int) -> np.ndarray:
+            others = np.flatnonzero(is_open)
+            common = np.minimum(sharable[text], sharable[others])
+            shares = [1 - (sizes[side] - common) * lightest[side] for side in (text, others)]
+            others = others[similarity.allows(*shares)]
+            return others[similarity.worth_verifying(signatures[text], signatures[others])]
+
+        def close(text: int, label: int) -> list[int]:
             group = np.flatnonzero(is_open & (known == known[text]))
             labels[group], is_open[group] = label, False
             return group.tolist()
 
         for seed in np.argsort(known != cell["centre"][0].as_py(), kind="stable"):
-            frontier = reach(seed, known[seed])
-            for text in frontier:
-                others = np.flatnonzero(is_open)
-                if not len(others):
-                    break
-                for other in others[similarity.worth_verifying(signatures[text], signatures[others])]:
+            frontier = close(seed, known[seed])
+            while frontier and is_open.any():
+                text = frontier.pop()
+                for other in partners(text):
                     if is_open[other] and similarity.reaches_threshold(texts[text], texts[other]):
-                        frontier += reach(other, known[seed])
+                        frontier += close(other, known[seed])
         return pa.table({"centre": cell["centre"], "node": nodes, "label": labels}).filter(labels != nodes)
 
     return link_cell

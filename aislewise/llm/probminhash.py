@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from aislewise.llm.tokens import GOLDEN_RATIO, Bags, as_lists, mix, owners_of, tokenize
 
@@ -14,7 +16,10 @@ PROFILE = "struct<signature: binary, shingles: array<bigint>, weights: array<dou
 
 # A pair is verified unless its signatures put it this many standard errors below the threshold.
 _MARGIN = 4.5
-_ROUNDING = 1e-9
+# Sums of weights are taken to reach a threshold that they miss by no more than this.
+ROUNDING = 1e-9
+
+Share = TypeVar("Share", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,13 @@ class Similarity:
         fields = [self._sign(bags, weights), as_lists(bags.offsets, bags.values), as_lists(bags.offsets, weights)]
         return pa.StructArray.from_arrays(fields, ["signature", "shingles", "weights"])
 
+    def allows(self, a: Share, b: Share) -> Share:
+        """Whether texts can reach the threshold if their common shingles weigh at most ``a`` and ``b`` in them.
+
+        The similarity is then at most 1 / (1 / a + 1 / b - 1).
+        """
+        return a * b >= (self.threshold - ROUNDING) * (a + b - a * b)
+
     def worth_verifying(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Which rows of ``others`` share a band with ``signature`` and agree with it in enough registers."""
         error = math.sqrt(self.threshold * (1 - self.threshold) / self.registers)
@@ -89,7 +101,8 @@ class Similarity:
         """Verify two texts, each given as its ascending shingles and their weights."""
         place = np.searchsorted(one[0], other[0]).clip(max=len(one[0]) - 1)
         is_shared = one[0][place] == other[0]
-        return probability_jaccard(one[1][place[is_shared]], other[1][is_shared]) >= self.threshold - _ROUNDING
+        x, y = one[1][place[is_shared]], other[1][is_shared]
+        return self.allows(x.sum(), y.sum()) and probability_jaccard(x, y) >= self.threshold - ROUNDING
 
 
 def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:

@@ -65,6 +65,13 @@ def test_signatures_estimate_and_verification_equals_the_probability_jaccard_ind
         assert np.mean(a == b) == pytest.approx(exact, abs=0.03)
 
 
+def test_the_bound_on_shared_weight_never_rules_out_a_true_pair():
+    generator = np.random.default_rng(0)
+    for _ in range(2000):
+        x, y = generator.dirichlet(np.ones(generator.integers(2, 9)), size=2)[:, 1:]
+        assert Similarity(threshold=probability_jaccard(x, y)).allows(x.sum(), y.sum())
+
+
 @pytest.mark.parametrize("tile_texts", [1000, 6])
 def test_classes_are_those_of_comparing_all_pairs(spark, corpus, tile_texts):
     texts, lowest = corpus
