@@ -57,6 +57,12 @@ class Element:
     is_furniture: bool = False
     holds_story: bool = False
     length: int = 0
+    # Elements are numbered as they open, so those within this one follow it without a gap.
+    number: int = 0
+    descendants: int = 0
+
+    def holds(self, other: Element) -> bool:
+        return 0 <= other.number - self.number <= self.descendants
 
     def boxes(self) -> Iterator[Element]:
         """The layout boxes around this element, from the inside out."""
@@ -142,6 +148,7 @@ class _LineReader(HTMLParser):
             self._open_tags[tag] += 1
             self._links += tag == "a"
             self.elements.append(self._open)
+            self._open.number = len(self.elements)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -183,6 +190,7 @@ def read_lines(html: str) -> list[Line]:
     page_length = sum(element.length for element in reader.elements)
     for element in reversed(reader.elements):
         element.parent.length += element.length
+        element.parent.descendants += 1 + element.descendants
         element.parent.holds_story |= element.holds_story
     for element in reader.elements:
         # A form or a "sidebar-layout" around the headline and most of the text is only a wrapper.

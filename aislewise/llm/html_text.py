@@ -104,7 +104,7 @@ def _box_of_headline(lines: list[Line]) -> list[Line]:
         lengths[_layout_part(line)] += len(line.text)
     enough = SURGE * max(lengths.values()) + headline.length
     box = next((box for box in headline.boxes() if box.length >= enough), None)
-    return [line for line in lines if box in line.block.boxes()] or lines
+    return [line for line in lines if box is None or box.holds(line.block)]
 
 
 def _layout_part(line: Line) -> Hashable:

@@ -56,6 +56,10 @@ def test_a_page_without_an_article_has_no_text():
     assert main_text(f"<head><title>x</title></head><nav>Home</nav>{MENU}<footer>(c) Site</footer>") == ""
 
 
+def test_boxes_that_are_never_closed_lose_no_text():
+    assert main_text("<h1>Title</h1>" + "<div>line" * 30_000) == "\n\n".join(["Title", *["line"] * 30_000])
+
+
 PIECES = ["<p>", "</p>", "<div>", "</div>", "<a href>", "</a>", "<li>", "<td>", "<br>", "<nav>", "<article>", "<svg>"]
 
 
