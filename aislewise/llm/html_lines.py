@@ -15,7 +15,7 @@ _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_BOXES = _FURNITURE | frozenset("article body center div html main td".split())
+_BOXES = _FURNITURE | frozenset("article body center div html main section td".split())
 _BLOCKS = _BOXES | HEADINGS | frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend li ol p pre section "
     "summary table tbody tfoot th thead tr ul".split()
@@ -33,11 +33,15 @@ _OTHER_STORY_WORDS = frozenset(
     "comment comments discussion disqus recommended related replies reply respond responses teaser".split()
 )
 _STORY_WORDS = frozenset("article entry post story".split())
+_WRAPPER_WORDS = _STORY_WORDS | frozenset("blog container content layout main page wrap wrapper".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+_STATE_CLASS = re.compile(r"(?<!\S)(?:(?:category|has|is|no|tag|with)[-_]\S*|\S*[-_](?:closed|enabled|open)(?!\S))")
 _CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# So much text under a heading may be an article, although the markup declares none.
+_ARTICLE_LENGTH = 400
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -52,11 +56,16 @@ class Element:
     in_main: bool = False
     in_link: bool = False
     in_code: bool = False
+    in_story: bool = False
     in_other_story: bool = False
     is_unseen: bool = False
     is_furniture: bool = False
+    may_wrap: bool = False
     holds_story: bool = False
+    holds_heading: bool = False
+    # The characters outside and inside links, without those of furniture within this element.
     length: int = 0
+    link_length: int = 0
     # Elements are numbered as they open, so those within this one follow it without a gap.
     number: int = 0
     descendants: int = 0
@@ -78,6 +87,11 @@ class Line:
     block: Element
     links: int
     is_mostly_links: bool
+    follows_menu: bool = False
+
+    @property
+    def is_heading(self) -> bool:
+        return self.block.tag in HEADINGS
 
 
 def _label_words(attributes: dict) -> set[str]:
@@ -99,7 +113,8 @@ def _child(parent: Element, tag: str, attributes: dict) -> Element:
     words = _label_words(attributes) if is_labelled else set()
     is_other_story = bool(words & _OTHER_STORY_WORDS) or tag == "aside"
     # The header of a story holds its headline. An article within an article is a comment on it.
-    own_parts = {"header"} if parent.article or words & _STORY_WORDS else set()
+    element.in_story = parent.in_story or is_main or is_article or bool(words & _STORY_WORDS)
+    own_parts = {"header"} if element.in_story else set()
     words -= own_parts
     is_page_part = (tag in _FURNITURE and tag not in own_parts) or (tag == "article" and bool(parent.article))
 
@@ -118,6 +133,8 @@ def _child(parent: Element, tag: str, attributes: dict) -> Element:
         or (bool(attributes) and _is_hidden(attributes))
     )
     element.holds_story = (is_main or is_article or tag == "h1") and not element.in_other_story
+    element.holds_heading = tag in HEADINGS
+    element.may_wrap = not element.in_other_story and (tag == "form" if is_page_part else bool(words & _WRAPPER_WORDS))
     return element
 
 
@@ -128,7 +145,7 @@ class _LineReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self._open = Element("")
+        self.page = self._open = Element("")
         self._open.block = self._open.box = self._open
         self._open_tags = Counter()
         self._pieces, self._links, self._link_length, self._after_break = [], 0, 0, False
@@ -175,25 +192,38 @@ class _LineReader(HTMLParser):
             block = self._open.block
             self.lines.append(Line(text, block, self._links, 2 * self._link_length > len(text)))
             block.length += max(0, len(text) - self._link_length)
+            block.link_length += self._link_length
         self._pieces, self._links, self._link_length, self._after_break = [], 0, 0, False
 
 
 def read_lines(html: str) -> list[Line]:
-    """The page's visible blocks of text, without those that its markup labels as menus, adverts, comments and such."""
+    """The page's visible blocks of text. A block ``is_furniture`` if the markup calls it a menu, an advert or such."""
     reader = _LineReader()
     # The parser raises on an unknown marked section and on an endless character number, both of which browsers skip.
     html = _CHARACTER_NUMBER.sub(r"&#\1", html.replace("<![", "<! ["))
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
     reader.end_line()
-
-    page_length = sum(element.length for element in reader.elements)
-    for element in reversed(reader.elements):
-        element.parent.length += element.length
-        element.parent.descendants += 1 + element.descendants
-        element.parent.holds_story |= element.holds_story
+    _add_up(reader.elements)
     for element in reader.elements:
-        # A form or a "sidebar-layout" around the headline and most of the text is only a wrapper.
-        is_wrapper = element.holds_story and 2 * element.length > page_length and element.tag != "header"
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
-    return [line for line in reader.lines if not line.block.is_furniture]
+        element.is_furniture = element.parent.is_furniture or element.is_furniture and not _wraps(element, reader.page)
+    return reader.lines
+
+
+def _add_up(elements: list[Element]) -> None:
+    """Tell every element what it holds, leaving out what is furniture beyond doubt."""
+    for element in reversed(elements):
+        parent = element.parent
+        parent.descendants += 1 + element.descendants
+        element.may_wrap &= element.holds_heading and element.length >= _ARTICLE_LENGTH
+        element.may_wrap |= element.holds_story and element.tag != "header"
+        if element.may_wrap or not element.is_furniture:
+            parent.length += element.length
+            parent.link_length += element.link_length
+            parent.holds_story |= element.holds_story
+            parent.holds_heading |= element.holds_heading
+
+
+def _wraps(element: Element, page: Element) -> bool:
+    """A form or a "sidebar-layout" around the story and most of the text is no furniture."""
+    return element.may_wrap and element.holds_story == page.holds_story and 2 * element.length > page.length

@@ -1,26 +1,45 @@
 """The main text of web pages, found from the distribution of text over line blocks.
 
-Stripping the markup leaves a line per block, and blank lines wherever the page goes on in another part of its layout.
-A line block is a sliding window of lines. Its length of text surges where the article starts and dives to nothing
-where the article ends, and the text between these points is kept.
+Stripping the markup leaves a line per block, and blank lines where a menu stood or the page goes on in another part of
+its layout. A line block is a sliding window of lines. Its length of text surges where the article starts and dives to
+nothing where the article ends, and the text between these points is kept. An article in several sections dives between
+them too, so dives within the box that its headline opens are bridged.
 """
 
 from collections import Counter
 from collections.abc import Hashable
-from itertools import takewhile
+from itertools import pairwise, takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.html_lines import HEADINGS, Line, read_lines
+from aislewise.llm.html_furniture import PAGE_TAGS, without_furniture
+from aislewise.llm.html_lines import Element, Line, read_lines
 from aislewise.llm.tokens import per_text
 from aislewise.session import spread
 
 WINDOW_LINES = 3
 # Text surges where a window holds this share of the page's fullest one. A share also serves very short articles.
 SURGE = 0.5
+# Under the page's headline, a window of so many characters is a surge too.
+HEADED_SURGE = 120
+
+# How many times its length a stretch counts under a heading of these ranks.
+_HEADING_WEIGHTS = {"h1": 8, "h2": 3}
+# A heading opens a box if at most so many elements, too few for a menu, come before it there.
+_OPENING_ELEMENTS = 5
+_EXHIBITS = frozenset("blockquote caption figcaption pre td th".split())
+
+
+class _Stretch(NamedTuple):
+    """The places of the lines between two dives, and the length of their fullest window."""
+
+    places: range
+    peak: float
+    surges: bool
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -40,44 +59,108 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    lines = _box_of_headline(_declared_content(_without_link_lists(read_lines(html))))
-    parts = [_layout_part(line) for line in lines]
-    surging = {parts[place] for place in _between_surge_and_dive(lines, parts)}
-    # A picture box or a table interrupts an article without ending it, so a part of the layout counts to its last line.
-    inside = [place for place, part in enumerate(parts) if part in surging]
-    return "\n\n".join(line.text for line in lines[_opening(lines, inside[0]) : inside[-1] + 1]) if inside else ""
-
-
-def _opening(lines: list[Line], surge: int) -> int:
-    """A headline is too short to make a surge. It counts, with its lead, if it lies in the window just before one."""
-    window = range(surge, max(surge - WINDOW_LINES, 0) - 1, -1)
-    headlines = [place for place in window if lines[place].block.tag == "h1" and not lines[place].links]
-    headings = takewhile(lambda place: lines[place].block.tag in HEADINGS, window[1:])
-    return headlines[0] if headlines else min(headings, default=surge)
-
-
-def _between_surge_and_dive(lines: list[Line], parts: list[Hashable]) -> np.ndarray:
-    """The places of the lines in those stretches between two dives in which the text surges."""
+    lines = _declared_content(without_furniture(read_lines(html)))
+    stretches = _stretches(lines)
+    if not stretches:
+        return ""
+    core, start = max(zip(stretches, _openings(lines, stretches)), key=lambda found: _strength(lines, *found))
+    box = _opened_box(lines[start], lines[core.places[0]])
+    places = _within_box(lines, stretches, core, box) if box else _with_neighbours(lines, stretches, core)
+    return "\n\n".join(lines[place].text for place in [*range(start, places[0]), *places])
+
+
+def _stretches(lines: list[Line]) -> list[_Stretch]:
+    """Sum the text over sliding windows of lines, and cut the page wherever the sum dives to nothing."""
     lengths = [0 if line.is_mostly_links else len(line.text) for line in lines]
     if not any(lengths):
-        return np.zeros(0, int)
-    rows = np.cumsum([1 if part == before else 1 + WINDOW_LINES for before, part in zip([None, *parts], parts)])
+        return []
+    parts = [_layout_part(line) for line in lines]
+    is_apart = [line.follows_menu or part != before for line, before, part in zip(lines, [None, *parts], parts)]
+    rows = np.cumsum(1 + WINDOW_LINES * np.array(is_apart))
     windows = np.convolve(np.bincount(rows, lengths), np.ones(WINDOW_LINES))
-    stretch = np.cumsum(windows == 0)
-    surges = np.bincount(stretch, windows >= SURGE * windows.max())
-    return np.flatnonzero(surges[stretch[rows]])
-
-
-def _without_link_lists(lines: list[Line]) -> list[Line]:
-    """Drop menus: several links with little else, in one line or in neighbouring lines. A lone link may be a source."""
-    links = [0, *(max(1, line.links) * line.is_mostly_links for line in lines), 0]
-    return [
-        line
-        for place, line in enumerate(lines)
-        if not line.is_mostly_links
-        or sum(links[place : place + 3]) < 2
-        or (line.block.article and (line.block.tag == "p" or line.block.tag in HEADINGS))
-    ]
+    firsts = np.flatnonzero(np.diff(np.cumsum(windows == 0)[rows], prepend=-1))
+    peaks, surge = np.maximum.reduceat(windows[rows], firsts).tolist(), SURGE * windows.max()
+    spans = pairwise([*firsts.tolist(), len(lines)])
+    return [_Stretch(range(*span), peak, peak >= surge) for span, peak in zip(spans, peaks) if peak]
+
+
+def _openings(lines: list[Line], stretches: list[_Stretch]) -> list[int]:
+    """Where an article would start if it held each stretch. Its headline is too short to make a surge of its own."""
+    places = np.arange(len(lines))
+    last_headline = np.maximum.accumulate(np.where([_is_headline(line) for line in lines], places, -1))
+    last_menu = np.maximum.accumulate(np.where([line.follows_menu for line in lines], places, -1))
+
+    def opening(stretch: range) -> int:
+        first, headline = stretch[0], int(last_headline[stretch[:WINDOW_LINES][-1]])
+        if headline >= first:
+            return headline
+        if headline >= 0 and (last_menu[first] <= headline or not lines[first].is_heading):
+            is_near = first - headline <= WINDOW_LINES and last_menu[first] <= headline
+            if is_near or _opened_box(lines[headline], lines[first]):
+                return headline
+        before = range(first - 1, max(first - WINDOW_LINES, last_menu[first], 0) - 1, -1)
+        return min(takewhile(lambda place: lines[place].is_heading, before), default=first)
+
+    return [opening(stretch.places) for stretch in stretches]
+
+
+def _is_headline(line: Line) -> bool:
+    return line.block.tag == "h1" and (line.block.in_story or not line.is_mostly_links)
+
+
+def _opened_box(heading: Line, line: Line) -> Element | None:
+    """The innermost box around both lines, if the heading opens it and it is not the whole page."""
+    if not heading.is_heading or line.block.article:
+        return None
+    opened = takewhile(lambda box: heading.block.number - box.number <= _OPENING_ELEMENTS + 1, heading.block.boxes())
+    return next((box for box in opened if box.holds(line.block) and box.tag not in PAGE_TAGS), None)
+
+
+def _strength(lines: list[Line], stretch: _Stretch, start: int) -> tuple[bool, float, float]:
+    """A surge in the headline's own box comes first, then the most prose in one box, which keeps threads out."""
+    opening, lengths = lines[start], Counter()
+    for line in lines[stretch.places.start : stretch.places.stop]:
+        box = line.block.box
+        lengths[box.parent if box is line.block else box] += 0 if line.is_heading else len(line.text)
+    prose = max(lengths.values())
+    is_headed = _is_headline(opening) and bool(_opened_box(opening, lines[stretch.places[-1]]))
+    is_story = is_headed and prose > 0 and (stretch.surges or min(prose, stretch.peak) >= HEADED_SURGE)
+    return is_story, prose * _HEADING_WEIGHTS.get(opening.block.tag, 1), stretch.peak
+
+
+def _within_box(lines: list[Line], stretches: list[_Stretch], core: _Stretch, box: Element) -> list[int]:
+    """The places of the ``core``, of the further sections in its headline's ``box``, and of its sequels outside it."""
+    inside = [place for place in range(core.places[0], len(lines)) if box.holds(lines[place].block)]
+    own = max((lines[place] for place in inside if place in core.places), key=lambda line: len(line.text))
+    subheaded = {lines[place].block.box for place in inside if lines[place].is_heading}
+
+    def runs_on(line: Line) -> bool:
+        around = line.block.box
+        if _layout_part(line) == _layout_part(own) or around is box or line.block.tag in _EXHIBITS:
+            return True
+        is_section = around.parent is own.block.box.parent or around in subheaded and around.parent.box is box
+        return is_section and around is not line.block and not line.is_heading
+
+    end = max(place for place in inside if place in core.places or runs_on(lines[place]))
+    places = list(range(inside[0], end + 1))
+    for stretch in stretches if box.style_class else ():
+        beyond = [place for place in stretch.places if place > inside[-1]]
+        is_sequel = beyond and _layout_part(lines[beyond[0]]) == _layout_part(own) and not lines[beyond[0]].is_heading
+        if is_sequel and sum(len(lines[place].text) for place in beyond) >= SURGE * core.peak:
+            places += beyond
+    return places
+
+
+def _with_neighbours(lines: list[Line], stretches: list[_Stretch], core: _Stretch) -> list[int]:
+    """The places of the ``core`` and of the surges that no menu parts from it.
+
+    A picture box or a table interrupts an article without ending it, so a part of the layout counts to its last line.
+    """
+    menus = np.cumsum([line.follows_menu for line in lines])
+    firsts = [stretch.places[0] for stretch in stretches if stretch.surges or stretch is core]
+    parts = {_layout_part(lines[first]) for first in firsts if menus[first] == menus[core.places[0]]}
+    inside = [place for place, line in enumerate(lines) if _layout_part(line) in parts]
+    return list(range(inside[0], inside[-1] + 1))
 
 
 def _declared_content(lines: list[Line]) -> list[Line]:
@@ -87,24 +170,13 @@ def _declared_content(lines: list[Line]) -> list[Line]:
     headlined = {line.block.article for line in in_articles if line.block.tag == "h1"}
     if headlined:
         return [line for line in in_articles if line.block.article in headlined]
-    is_substantial = 4 * sum(len(line.text) for line in in_articles) >= sum(len(line.text) for line in lines)
-    return [line for line in lines if line.block.article or line.block.tag == "h1"] if is_substantial else lines
-
-
-def _box_of_headline(lines: list[Line]) -> list[Line]:
-    """Hold the search to the innermost box around the headline that has a fair share of the text.
-
-    That keeps out long comments and sidebars which nothing labels as such.
-    """
-    headline = next((line.block for line in lines if line.block.tag == "h1" and not line.links), None)
-    if headline is None or headline.article:
+    longest = max((line.block.article.length for line in in_articles), default=0)
+    others = sum(len(line.text) for line in lines if not line.block.article)
+    headed_boxes = {line.block.box for line in lines if _is_headline(line)}
+    headed_prose = sum(len(line.text) for line in lines if line.block.box in headed_boxes and not line.is_heading)
+    if 3 * longest < others or headed_prose >= HEADED_SURGE:
         return lines
-    lengths = Counter()
-    for line in lines:
-        lengths[_layout_part(line)] += len(line.text)
-    enough = SURGE * max(lengths.values()) + headline.length
-    box = next((box for box in headline.boxes() if box.length >= enough), None)
-    return [line for line in lines if box is None or box.holds(line.block)]
+    return [line for line in lines if line.block.article or line.block.tag == "h1"]
 
 
 def _layout_part(line: Line) -> Hashable:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from aislewise.llm import jobs
 from aislewise.llm.corpus import read_table
 from aislewise.llm.html_text import extract_main_text, main_text
+from tests.llm.pages import STYLES, random_page
 from tests.llm.support import prose
 from tests.support import data_dir, rows_of, table
 
@@ -19,6 +20,8 @@ ARTICLE = f"Title\n\n{FIRST}\n\nSo.\n\n{SECOND}\n\nEnd."
 BODY = f"<p>{FIRST}</p><p>So.</p><p>{SECOND}</p><p>End.</p>"
 STORY = f"<h1>Title</h1>{BODY}"
 MENU = "<ul>" + "<li><a href='/x'>A section of the site</a>" * 9 + "</ul>"
+SUBHEADED = STORY.replace("h1>", "h2>")
+THREAD = f"<div><b>A reader</b> wrote:<p>{COMMENT}</p><a href=#r>Reply</a></div>" * 9
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article></main>"
     f"<aside><p>{COMMENT}</p></aside><footer>{COMMENT}</footer>",
@@ -39,6 +42,23 @@ LAYOUTS = {
     f"Tags</footer><p hidden>x</p></article><article><h2>Read next</h2><p>{COMMENT}</p></article>",
     "unclosed tags": "<title>a<b</title><script>'</p>'</script><![odd]><!-- <p>x -->"
     + STORY.replace("</p>", "<b></i>"),
+    "short last section": "<div>" + STORY.replace("</h1>", "</h1><div class=a>").replace("<p>End", "</div><div><p>End"),
+    "table at the end": "<div>" + STORY.replace("<p>End.</p>", "<table><tr><td>End.</table>") + "</div><div>Bye</div>",
+    "code at the end": "<div>" + STORY.replace("<p>End.</p>", "<div><pre>End.</pre></div>") + "</div><div>Bye</div>",
+    "continued after a box": "<div class=t>" + STORY.replace("<p>So", "</div><div>Buy now</div><div class=t><p>So"),
+    "sections for layout": f"<section>{MENU}</section><section>{STORY}</section><section><p>About us.</section>",
+    "site name as headline": f"<div><h1>Site</h1>{MENU}</div><div>{SUBHEADED}</div><div><h3>Us</h3><p>{COMMENT}</div>",
+    "long notice first": f"<div><p>{COMMENT * 3}</p><button>OK</button></div>{MENU}<div>{STORY}</div>",
+    "announced comments": f"<article>{STORY}<h2>2 Comments</h2><div><p>{COMMENT}</div><p>{COMMENT}</article>",
+    "unannounced thread": f"<article>{SUBHEADED}<div>{THREAD}</div></article>",
+    "teasers as articles": f"<div>{STORY}</div>" + f"<article><h3><a href=/>Other</a></h3><p>{COMMENT}</article>" * 2,
+    "unlabelled adverts": "<div>" + STORY.replace("<p>So", "<div>Advertisement</div><div><a href=/>Buy</a></div><p>So"),
+    "header in main": f"<header>{MENU}</header><main><header><h1>Title</h1></header>{BODY}</main>",
+    "flat copyright note": f"{MENU}{STORY}<hr><p>&copy; Site. All rights reserved.</p>",
+    "form without a headline": f"<form><div>{MENU}</div><div>{SUBHEADED}</div><div>Bye</div></form>",
+    "wrapper named for the sidebar": f"<div class=content-sidebar-wrap><div>{SUBHEADED}</div><div class=sidebar>Us",
+    "wrapper beside many comments": f"<div class=by-sidebar><article>{STORY}</div><div id=comments>{THREAD}</div>",
+    "state in the class": f"<article class='post comments-open'>{STORY}</article>",
 }
 
 
@@ -47,6 +67,21 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_random_pages_give_exactly_their_article(style):
+    pages = [random_page(style, seed) for seed in range(200)]
+    assert [main_text(page) for page, _ in pages] == [article for _, article in pages]
+
+
+def test_a_sentence_of_links_is_no_menu():
+    sentence = "<p>See <a href=a>this long report</a> and <a href=b>that long study</a>.</p>"
+    assert main_text(f"{MENU}<div>{STORY}{sentence}</div>") == f"{ARTICLE}\n\nSee this long report and that long study."
+
+
+def test_a_menu_parts_an_untitled_article_from_a_long_footer():
+    assert main_text(f"<div>{BODY}</div>{MENU}<div><p>{COMMENT}</p></div>") == ARTICLE.removeprefix("Title\n\n")
+
+
 def test_references_are_decoded_once_and_inline_markup_splits_nothing():
     page = "<article><p> a&amp;lt;b &#233;&#x1F33F;\n\tun<b>bro</b>ken<br>line <a href=/>link</a><li>item</article>"
     assert main_text(page) == "a&lt;b é\U0001f33f unbroken line link\n\nitem"
@@ -54,6 +89,7 @@ def test_references_are_decoded_once_and_inline_markup_splits_nothing():
 
 def test_a_page_without_an_article_has_no_text():
     assert main_text(f"<head><title>x</title></head><nav>Home</nav>{MENU}<footer>(c) Site</footer>") == ""
+    assert main_text(f"<form><h2>Join</h2><p>Get our letter.</form><div class=sidebar><h2>Us</h2><p>{COMMENT}") == ""
 
 
 def test_boxes_that_are_never_closed_lose_no_text():
@@ -61,6 +97,7 @@ def test_boxes_that_are_never_closed_lose_no_text():
 
 
 PIECES = ["<p>", "</p>", "<div>", "</div>", "<a href>", "</a>", "<li>", "<td>", "<br>", "<nav>", "<article>", "<svg>"]
+PIECES += ["<h1>", "</h1>", "<h2>Comments</h2>", "<form>", "<main>", "<div class=a>", FIRST]
 
 
 @settings(deadline=None, database=None)
