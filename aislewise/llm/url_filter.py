@@ -15,6 +15,7 @@ from aislewise.session import materialize, materialize_steps
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_ORIGIN_AND_REST = r"^([^/?#]*://[^/?#]*)([^#]*)"
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _CANONICAL = r"""(?i)<link(?=[^<>]*\srel\s*=\s*["']?canonical\b)[^<>]*?\shref\s*=\s*["']?\s*([^"'\s>]+)"""
 _REFRESH = r"""(?i)<meta(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)[^<>]*?[;,]\s*url\s*=\s*["']?([^"'\s>]+)"""
@@ -28,6 +29,25 @@ def _path() -> Column:
     return F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, 2)
 
 
+def _address(url: Column) -> Column:
+    """What all spellings of a url share: the case of its scheme and host and its fragment lead to no other page."""
+    origin, rest = (F.regexp_extract(url, _ORIGIN_AND_REST, part) for part in (1, 2))
+    return F.when(origin == "", url).otherwise(F.concat(ascii_lower(origin), rest))
+
+
+def _without_dot_segments(url: Column) -> Column:
+    """Follow every ``.`` and ``..`` in the path, which cannot climb above the host."""
+    origin, path, rest = (F.regexp_extract(url, r"(?s)^([^/?#]*://[^/?#]*)/([^?#]*)(.*)", part) for part in (1, 2, 3))
+
+    def follow(kept: Column, segment: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", up).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.regexp_replace(path, r"(?:^|/)\.\.?\z", "$0/"), "/")
+    followed = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(url.contains("/.") & (origin != ""), F.concat(origin, F.lit("/"), followed, rest)).otherwise(url)
+
+
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """``url`` and ``target`` for the canonical link and the meta refresh in each page's ``html``, made absolute."""
     markup = pages.select("url", F.regexp_replace("html", _NOT_MARKUP, "").alias("html"))
@@ -43,7 +63,8 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
         .when(target.rlike("^[?#]"), F.concat(origin, _path()))
         .otherwise(F.concat(origin, F.regexp_extract(_path(), "^(.*)/", 1), F.lit("/")))
     )
-    return links.select("url", F.concat(base, target).alias("target"))
+    absolute = links.withColumn("target", F.concat(base, target))
+    return absolute.withColumn("target", _without_dot_segments(F.col("target")))
 
 
 def judge_urls(
@@ -59,12 +80,14 @@ def judge_urls(
     With ``allow_covers_aliases``, an explicitly allowed alias lifts such an inherited block. That is off by default,
     since any page can name a good one as its canonical address.
 
-    A null url, or one without ``://``, has an empty host and path and no rule. Repeated rows are all kept.
+    Urls that differ only in the case of scheme and host, or in their fragment, are one address. A null url, or one
+    without ``://``, has an empty host and path and no rule. Repeated rows are all kept.
     """
 
     def decide() -> DataFrame:
-        classes = connected_components(aliases).withColumnRenamed("node", "url")
-        ruled = materialize(_best_rules(pages.select("url").union(classes.select("url")).distinct(), rules))
+        url, target = (_address(F.col(end)).alias(end) for end in ("url", "target"))
+        classes = connected_components(aliases.toDF("url", "target").select(url, target)).toDF("url", "component")
+        ruled = materialize(_best_rules(pages.select(url).union(classes.select("url")).distinct(), rules))
         blocked = F.when(F.col("ruling") == BLOCK, F.col("url"))
         by_class = classes.join(ruled, "url").groupBy("component")
         blocks = by_class.agg(F.min(blocked).alias("alias"), F.bool_or(F.col("ruling") == ALLOW).alias("has_allow"))
@@ -75,7 +98,7 @@ def judge_urls(
     decided = materialize_steps(pages.sparkSession, decide)
     rows = pages.drop("rule", "verdict", "blocked_alias").withColumns({"host": _host(), "path": _path()})
     verdict = F.coalesce(decided["ruling"], F.when(decided["alias"].isNull(), ALLOW).otherwise(BLOCK))
-    return rows.join(decided, rows["url"] == decided["url"], "left").select(
+    return rows.join(decided, _address(rows["url"]) == decided["url"], "left").select(
         rows["*"], decided["rule"], verdict.alias("verdict"), decided["alias"].alias("blocked_alias")
     )
 

@@ -52,6 +52,14 @@ def test_a_block_reaches_all_aliases_but_not_an_allowed_one(spark, as_if_huge, a
     assert [row[1:] for row in rows_of(judged, "url", "verdict", "blocked_alias")] == expected
 
 
+def test_another_spelling_of_an_alias_does_not_escape_its_block(spark):
+    links = [("HTTP://Short.test/a#top", "http://hop.test/"), ("http://HOP.test/#x", "http://bad.test/")]
+    verdicts = {"http://SHORT.test/a#end": "block", "http://short.test/A": "allow", "http://short.test/a?b": "allow"}
+    pages = table(spark, list(zip(verdicts)), "url string")
+    judged = judge_urls(pages, table(spark, RULES, RULE_COLUMNS), table(spark, links, LINKS))
+    assert dict(rows_of(judged, "url", "verdict")) == verdicts
+
+
 def test_canonical_links_and_refreshes_are_made_absolute(spark):
     cases = {
         '<link rel="canonical" href="http://b.test/x?a=1&amp;b=2">': "http://b.test/x?a=1&b=2",
@@ -59,6 +67,8 @@ def test_canonical_links_and_refreshes_are_made_absolute(spark):
         '<link rel=canonical href="//c.test/">': "https://c.test/",
         '<meta content="0; URL=next.html" http-equiv="Refresh">': "https://a.test/dir/next.html",
         '<link rel="stylesheet" href="/s.css"><!-- <link rel="canonical" href="/old"> -->': None,
+        '<link rel=canonical href="../en/./x?up=../">': "https://a.test/en/x?up=../",
+        '<link rel=canonical href="../../../.well-known/b/..">': "https://a.test/.well-known/",
         None: None,
     }
     pages = table(spark, [("https://a.test/dir/page?x=/", html) for html in cases], "url string, html string")
