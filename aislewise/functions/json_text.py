@@ -10,6 +10,20 @@ from aislewise.schemas import TEXT, schema
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# The parser refuses longer numbers, and names of some 50 times this length.
+_LONGEST_NUMBER = 1000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING_OR_DIGITS = rf'("{_CHARACTER}{{0,100}}+){_CHARACTER}*+(")|(?s:(".*))|([0-9]{{100}})[0-9]++'
+
+
+def abridged(text: Column) -> Column:
+    """A long JSON text with strings and runs of digits cut to 100 characters, for a reader of short members only.
+
+    It is valid exactly if it was before, since nothing is cut from the first faulty string on.
+    """
+    is_long = F.octet_length(text) > _LONGEST_NUMBER
+    return F.when(is_long, F.regexp_replace(text, _STRING_OR_DIGITS, "$1$2$3$4")).otherwise(text)
+
 
 def parse_object(text: Column, members: Sequence[str]) -> Column:
     """A struct of ``parsed`` and ``single``, to be passed to :func:`object_members`.

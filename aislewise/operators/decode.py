@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.json_text import object_members, parse_object
+from aislewise.functions.json_text import abridged, object_members, parse_object
 from aislewise.functions.text import unsigned_number
 from aislewise.schemas import LINE_NUMBERS, MESSAGE_KEY
 from aislewise.session import spread
@@ -31,7 +31,7 @@ def with_members(rows: DataFrame, text: Column, members: Sequence[str]) -> DataF
 def with_line_members(rows: DataFrame, text: Column) -> DataFrame:
     """:func:`with_members` for the four numbers of an order line."""
     # The parser reads a bare -0 as 0. Any other signed number keeps its sign, and so is refused later.
-    keeping_signs = F.when(F.is_valid_utf8(text), F.regexp_replace(text, r":(\s*+)-0(?![0-9])", ":$1-1"))
+    keeping_signs = F.when(F.is_valid_utf8(text), F.regexp_replace(abridged(text), r":(\s*+)-0(?![0-9])", ":$1-1"))
     return with_members(rows, keeping_signs, LINE_FIELDS)
 
 

@@ -68,6 +68,15 @@ def test_nested_and_very_long_members_are_ignored(spark):
     assert_decodes_like_python(spark, [f'{{"was": {VALID}}}', with_extras])
 
 
+def test_endless_numbers_and_names_are_read_and_hide_no_fault(spark):
+    digits, name = "7" * 1200, "\U0001f33f\\u00e9\\n" * 20_000
+    extras = [f'"a": {digits}', f'"a": -{digits}.{digits}e-{digits}', f'"{name}": 1', f'"order_id{name}": 3']
+    extras += [f'"reordered": {digits}', f'"order_id": "{digits}"', f'"a": 0{digits}', f'"a": {digits}x']
+    extras += [f'"a": "{name}{fault}", "b": "{name}"' for fault in ("\t", "\\x", "\\u12", '"', "\\")]
+    extras += ['"x' + "\\ud83c\\udf3f" * 300 + '": {}']
+    assert_decodes_like_python(spark, [f"{VALID[:-1]}, {extra}}}" for extra in extras])
+
+
 @settings(max_examples=4, deadline=None, database=None)
 @given(st.lists(st.lists(st.tuples(st.sampled_from(NAMES), st.sampled_from([*VALUES, *"1234567890"]))), min_size=60))
 def test_any_mix_of_members(spark, objects):
