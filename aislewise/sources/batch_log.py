@@ -32,9 +32,6 @@ class BatchLog:
     def _batch_folder(self, batch: str) -> Folder:
         return self.folder / f"{_PREFIX}{checked_name(batch)}"
 
-    def batches(self, starting_with: str = "") -> list[str]:
-        return [name.removeprefix(_PREFIX) for name in self.folder.names(_PREFIX + starting_with)]
-
     def batch_count(self) -> int:
         return self.folder.count(_PREFIX)
 

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from aislewise.operators.joins import lookup_join, narrowed_to
 from aislewise.schemas import LINES, LONG, TEXT, TIME, schema
 from aislewise.session import cached, materialize
-from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.folders import Folder
+from aislewise.sources.merging_log import MergingLog
 from aislewise.streaming import runner
 
 _HEADER = ("loaded_at", "header_id", "user_id")
-_ENTRIES = schema(LINES, loaded_at=TIME, header_id=LONG, user_id=LONG, outcome=TEXT, step=LONG, output=TEXT)
+_ENTRIES = schema(LINES, loaded_at=TIME, header_id=LONG, user_id=LONG, outcome=TEXT, output=TEXT)
 
 
 def _is(*outputs: str) -> Column:
@@ -31,13 +31,14 @@ class HeaderWait:
     A stream-stream join cannot do this: its watermark forgets old headers and drops late rows. Instead each
     micro-batch is one step in a log, with these outputs side by side: matched, expired, set_aside, the lines
     still waiting, and the headers seen. If a straggling header overturns earlier decisions, the order is
-    marked reopened and its lines are decided again in that step.
+    marked reopened and its lines are decided again in that step. Old steps are merged into files sorted by order, so
+    that looking up the orders of a micro-batch opens few files and skips most of their rows.
     """
 
     def __init__(self, folder: Folder, patience: timedelta = timedelta(hours=1)):
         self._folder = folder
         self._patience = patience
-        self._log = BatchLog(folder / "steps", _ENTRIES, ["output"])
+        self._log = MergingLog(folder / "steps", lambda: _ENTRIES, ["order_id"], ["output"])
 
     def start(self, lines: DataFrame, headers: DataFrame, every: str | None = None) -> StreamingQuery:
         arrivals = lines.unionByName(headers.select("order_id", *_HEADER), allowMissingColumns=True)
@@ -45,15 +46,14 @@ class HeaderWait:
 
     def handle(self, arrivals: DataFrame, batch: str) -> None:
         """Take one micro-batch of lines and headers. A row with a ``header_id`` is a header."""
-        last_step = self._last_step()
-        if last_step.endswith(batch):
+        if self._log.batch_number(batch):
             return
         with cached(arrivals):
             lines = arrivals.where(F.col("header_id").isNull()).select(*LINES.names)
             usable = F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & F.col("event_time").isNotNull()
             headers = _earliest(arrivals.dropna(subset=["order_id", "header_id"]))
             undecided, known, reopened = lines.where(usable), headers, headers.select("order_id").limit(0)
-            if last_step:
+            if self._log.last_batch():
                 headers = materialize(self._new_firsts(headers))
                 reopened, again = self._overturned_by(headers)
                 undecided = undecided.unionByName(self.waiting()).unionByName(again)
@@ -66,17 +66,16 @@ class HeaderWait:
                 headers.withColumn("output", F.lit("header")),
                 reopened.withColumn("output", F.lit("reopened")),
             )
+        self._log.tidy()
 
     def expire_waiting(self) -> None:
         """Give up on the lines that still wait. Call it after the streams have ended."""
         expired = dict.fromkeys(["outcome", "output"], F.lit("expired"))
-        last_batch = self._last_step().rpartition(".")[2]
-        self._append(f"end.{last_batch}", self.waiting().withColumns(expired))
+        self._append(f"end.{self._log.last_batch()}", self.waiting().withColumns(expired))
 
     def waiting(self) -> DataFrame:
-        last_step = self._last_step()
-        entries = self._log.read_batch(last_step) if last_step else self._log.read()
-        return entries.where(_is("waiting")).select(*LINES.names)
+        last_step = self._log.last_batch()
+        return self._log.read(max(0, last_step - 1), last_step).where(_is("waiting")).select(*LINES.names)
 
     def set_aside(self) -> DataFrame:
         """Lines without an order, a product or a time."""
@@ -123,20 +122,15 @@ class HeaderWait:
         orders = lookup_join(decided, newcomers, "order_id").where(overturned).select("order_id").distinct()
         return orders, lookup_join(decided, orders, "order_id", "left_semi").select(*LINES.names)
 
-    def _last_step(self) -> str:
-        """Its name, which is its number and its micro-batch; empty before the first step."""
-        return "".join(self._log.batches(starting_with=f"{self._log.batch_count() - 1:010d}."))
-
     def _append(self, batch: str, *outputs: DataFrame) -> None:
-        step = self._log.batch_count()
         entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
-        self._log.append(entries.withColumn("step", F.lit(step).cast("bigint")), f"{step:010d}.{batch}")
+        self._log.append(entries, batch)
 
 
 def _standing_decisions(entries: DataFrame) -> DataFrame:
-    reopenings = entries.where(_is("reopened")).groupBy("order_id").agg(F.max("step").alias("reopened_in"))
+    reopenings = entries.where(_is("reopened")).groupBy("order_id").agg(F.max("batch_no").alias("reopened_in"))
     decisions = lookup_join(entries.where(_is("matched", "expired")), materialize(reopenings), "order_id", "left")
-    standing = decisions.where(F.col("step") >= F.coalesce("reopened_in", F.lit(0)))
+    standing = decisions.where(F.col("batch_no") >= F.coalesce("reopened_in", F.lit(0)))
     return standing.select(*LINES.names, "outcome", *_HEADER)
 
 

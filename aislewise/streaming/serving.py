@@ -12,9 +12,9 @@ from aislewise.operators import demand
 from aislewise.operators.requests import parse_requests
 from aislewise.schemas import DOUBLE, INT, LONG, TEXT, schema
 from aislewise.session import cached
-from aislewise.sources.batch_log import BatchLog
 from aislewise.sources.folders import Folder
 from aislewise.sources.mart_store import MartStore
+from aislewise.sources.merging_log import MergingLog
 from aislewise.sources.versions import Snapshot
 from aislewise.streaming import runner
 
@@ -38,20 +38,21 @@ class RequestAnswers:
         self._folder = folder
         self._model = model
         self._marts = marts
-        self._answers = BatchLog(folder / "answers", ANSWERS)
+        self._answers = MergingLog(folder / "answers", lambda: ANSWERS, ["request_id"])
         self._shelves = Snapshot(folder / "shelves")
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(requests, self.handle, self._folder, every)
 
     def read(self) -> DataFrame:
-        return self._answers.read().drop("batch")
+        return self._answers.read().drop("batch_no")
 
     def handle(self, requests: DataFrame, batch: str) -> None:
         version = self._marts.version("product_stats")
         self._shelves.replace(shelved_products(self._marts.read("product_stats")), version)
         profiles = self._marts.look_up("customer_profiles", parse_requests(requests).select("user_id").distinct())
         self._answers.append(answer_requests(requests, self._model, profiles, self._shelves.read()), batch)
+        self._answers.tidy()
 
 
 class DemandOutlook:

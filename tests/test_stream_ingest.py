@@ -187,7 +187,8 @@ class TestHeaderWait:
         assert outcomes == [(1, "on_time", 1), (2, "recovered", 2), (3, "expired", None), (4, "expired", None)]
         assert job.waiting().isEmpty()
 
-    def test_arrival_order_does_not_matter(self, folder, run, lines, headers):
+    def test_neither_arrival_order_nor_merging_matters(self, folder, run, lines, headers, monkeypatch):
+        monkeypatch.setattr("aislewise.sources.merging_log.BATCHES_PER_MERGE", 2)
         tables = odd_tables()
         random.Random(5).shuffle(tables["order_lines"])
         for part in range(3):
@@ -198,6 +199,7 @@ class TestHeaderWait:
         job.expire_waiting()
         expected = run_sql(ingest_sql.STREAM_WAIT_FOR_HEADERS, folder.path)
         assert_same_rows(job.decided().select(*expected.column_names), expected)
+        assert (folder / "job/steps/merged").names("merge_no=")
 
 
 class TestMessageTail:
