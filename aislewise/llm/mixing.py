@@ -14,6 +14,7 @@ import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from aislewise.llm.scans import exclusive_scan
 from aislewise.schemas import INT, LONG, TEXT, schema
 from aislewise.session import task_count
 
-# Weights are rounded to multiples of one over this. It is divisible by 100 and by every number up to 10.
+# Weights that would need a longer cycle than this are rounded to multiples of one over it.
 RESOLUTION = 50_400
 # The limit on sources bounds the cycle, which is broadcast, at RESOLUTION + MAX_SOURCES turns.
 MAX_SOURCES = 50_000
@@ -51,10 +52,13 @@ def tempered_weights(docs: DataFrame, temperature: float) -> dict[str | None, fl
 
 
 def turns_per_cycle(weights: Sequence[float]) -> list[int]:
-    """Positive weights as the smallest whole numbers in their ratio. Small whole numbers are not rounded."""
+    """Positive weights as the smallest whole numbers in their ratio, rounded only if these exceed ``RESOLUTION``."""
     total = sum(weights)
-    is_exact = total <= RESOLUTION and all(weight == int(weight) for weight in weights)
-    turns = [max(1, round(weight if is_exact else weight / total * RESOLUTION)) for weight in weights]
+    shares = [weight / total for weight in weights]
+    fractions = [Fraction(share).limit_denominator(RESOLUTION) for share in shares]
+    is_exact = all(math.isclose(*pair, rel_tol=1e-12) for pair in zip(shares, fractions))
+    cycle = min(math.lcm(*[fraction.denominator for fraction in fractions]), RESOLUTION) if is_exact else RESOLUTION
+    turns = [max(1, round(share * cycle)) for share in shares]
     divisor = math.gcd(*turns)
     return [count // divisor for count in turns]
 

@@ -31,6 +31,8 @@ def test_no_source_is_ever_a_whole_block_ahead_or_behind(turns):
 
 def test_round_weights_are_kept_exactly_and_tiny_ones_get_a_turn():
     assert turns_per_cycle([0.5, 0.3, 0.2]) == [5, 3, 2] and turns_per_cycle([26, 22]) == [13, 11]
+    assert turns_per_cycle([0.1237, 0.8763]) == [1237, 8763] and turns_per_cycle([1 / 11, 10 / 11]) == [1, 10]
+    assert turns_per_cycle([13e9, 4e9]) == [13, 4]
     assert turns_per_cycle([1.0, 1e-9])[1] == 1
 
 
