@@ -87,10 +87,10 @@ class ImportanceModel:
         return per_text(weigh, "double", text)
 
 
-def _gumbel_key(seed: int) -> Column:
+def _gumbel_key(log_weight: Column, seed: int) -> Column:
     """The log weight plus noise that depends only on the seed and the id, so a task that is run again draws alike."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
-    return F.col("log_weight") - F.log(-F.log(uniform))
+    return log_weight - F.log(-F.log(uniform))
 
 
 def _kth_largest_key(rows: DataFrame, k: int) -> float:
@@ -111,14 +111,14 @@ def _kth_largest_key(rows: DataFrame, k: int) -> float:
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add ``key`` and ``keep`` to rows of ``doc_id`` and ``log_weight``. Rows that tie with the k-th are all kept."""
-    keyed = weighted.withColumn("key", _gumbel_key(seed))
+    keyed = weighted.withColumn("key", _gumbel_key(F.col("log_weight"), seed))
     return keyed.withColumn("keep", F.col("key") >= _kth_largest_key(keyed, k))
 
 
 def _separating_key(examples: DataFrame, model: ImportanceModel, seed: int) -> float:
     """The key that parts good from bad examples with the fewest errors, midway between its two neighbours."""
     weighted = spread(examples).withColumn("log_weight", model.log_weight("text"))
-    step = F.round(F.asinh(_gumbel_key(seed)) * _STEPS_PER_UNIT)
+    step = F.round(F.asinh(_gumbel_key(F.col("log_weight"), seed)) * _STEPS_PER_UNIT)
     steps = sorted(weighted.groupBy(step).agg(F.count_if(~F.col("good")) - F.count_if("good")).collect())
     rejected = int(np.argmax(np.cumsum([0, *(gain for _, gain in steps)])))
     if rejected in (0, len(steps)):
@@ -126,6 +126,16 @@ def _separating_key(examples: DataFrame, model: ImportanceModel, seed: int) -> f
     return math.sinh((steps[rejected - 1][0] + steps[rejected][0]) / 2 / _STEPS_PER_UNIT)
 
 
+def _rated(examples: DataFrame) -> DataFrame:
+    return examples.select("doc_id", "text", "good").dropna(subset="good")
+
+
+def _fit(docs: DataFrame, examples: DataFrame) -> ImportanceModel:
+    target = count_ngrams(examples.where("good"))
+    others = count_ngrams(docs.select("text").union(examples.where(~F.col("good")).select("text")))
+    return ImportanceModel.from_counts(target, target + others)
+
+
 def resample(docs: DataFrame, examples: DataFrame, size: int | None = None, seed: int = 0) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``digest``, ``log_weight``, ``key``, and ``keep`` if it was drawn.
 
@@ -135,12 +145,22 @@ def resample(docs: DataFrame, examples: DataFrame, size: int | None = None, seed
 
     A null or empty text has the neutral log weight 0. Repeated rows count each time and share their fate.
     """
-    examples = examples.select("doc_id", "text", "good").dropna(subset="good")
-    target = count_ngrams(examples.where("good"))
-    others = count_ngrams(docs.select("text").union(examples.where(~F.col("good")).select("text")))
-    model = ImportanceModel.from_counts(target, target + others)
+    model = _fit(docs, _rated(examples))
     weighted = materialize(identified(docs).select("doc_id", "digest", model.log_weight("text").alias("log_weight")))
     if size is None:
-        lowest = _separating_key(examples, model, seed) if target.any() else -math.inf
-        size = weighted.where(_gumbel_key(seed) >= lowest).count()
+        lowest = _separating_key(_rated(examples), model, seed)
+        size = weighted.where(_gumbel_key(F.col("log_weight"), seed) >= lowest).count()
     return gumbel_top_k(weighted, size, seed)
+
+
+def keep_drawn(docs: DataFrame, examples: DataFrame, size: int | None = None, seed: int = 0) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`resample` draws.
+
+    The top k are the rows whose key reaches the lowest one drawn, so each row is judged where it lies. Joining the
+    decisions back would shuffle all texts as soon as they are too many to broadcast.
+    """
+    model = _fit(docs, _rated(examples))
+    key = _gumbel_key(model.log_weight("text"), seed)
+    if size is None:
+        return docs.where(key >= _separating_key(_rated(examples), model, seed))
+    return docs.where(key >= _kth_largest_key(materialize(docs.select(key.alias("key"))), size))

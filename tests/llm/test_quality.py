@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 
 from aislewise.llm import jobs
 from aislewise.llm.corpus import read_table
-from aislewise.llm.quality import ImportanceModel, count_ngrams, gumbel_top_k, resample
+from aislewise.llm.quality import ImportanceModel, count_ngrams, gumbel_top_k, keep_drawn, resample
 from tests.llm.support import documents, odd_documents
-from tests.support import data_dir, records_of, rows_of
+from tests.support import data_dir, plan_of, records_of, rows_of
 
 
 def test_held_out_junk_goes_and_held_out_prose_stays(spark):
@@ -17,6 +17,15 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark):
     assert kept[True] >= 0.98 and kept[False] <= 0.05
 
 
+@pytest.mark.parametrize("size", [None, 40])
+def test_the_drawn_rows_are_kept_without_a_shuffle(spark, as_if_huge, size):
+    tables = data_dir("sf0.001")
+    docs, examples = read_table(spark, tables, "documents"), jobs.quality_examples(spark, tables)
+    kept = keep_drawn(docs, examples, size)
+    assert rows_of(kept, "doc_id") == rows_of(resample(docs, examples, size).where("keep"), "doc_id")
+    assert kept.columns == docs.columns and 0 < kept.count() < docs.count() and "Exchange" not in plan_of(kept)
+
+
 def test_a_log_weight_is_the_sum_over_all_ngrams_of_the_text(spark):
     docs = documents(spark, ["One, two two!! " * 30_000])
     model = ImportanceModel(np.random.default_rng(0).normal(size=len(counts := count_ngrams(docs))))
