@@ -7,17 +7,15 @@ rows share their fate until deduplication leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aislewise.llm import decontamination, jobs, mixing, near_duplicates, quality, toxicity
-from aislewise.llm.corpus import read_table, without
+from aislewise.llm.corpus import read_table
 from aislewise.session import scratch_folder, scratch_scope
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws towards the well-rated examples."""
-    drawn = quality.resample(docs, jobs.quality_examples(spark, sf_dir))
-    return without(docs, drawn.where(~F.col("keep")))
+    return quality.keep_drawn(docs, jobs.quality_examples(spark, sf_dir))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
