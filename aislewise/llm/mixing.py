@@ -84,12 +84,13 @@ def mix_sources(
     blocks: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """A stream of ``blocks`` blocks, by default about as many documents as there are, in the ratio of ``weights``.
+    """A stream of ``blocks`` blocks in the ratio of ``weights``, by default the shortest that holds every document.
 
-    Each source is read in a seeded random order. One that has less than its share starts over, and ``epoch`` counts
-    how often; one that has more is not read to its end. A row is one place in the stream: the document's columns, the
-    exact ``weight`` of its source, ``epoch``, its ``block`` within the source, that block's ``release``, ``deadline``
-    and ``slot``, and its ``position``, from 0 without gaps. Input columns of these names are replaced.
+    Each source is read in a seeded random order. One that ends before the stream does starts over, and ``epoch`` counts
+    how often, so a large source with a small weight makes a long stream. A row is one place in the stream: the
+    document's columns, the exact ``weight`` of its source, ``epoch``, its ``block`` within the source, that block's
+    ``release``, ``deadline`` and ``slot``, and its ``position``, from 0 without gaps. Input columns of these names are
+    replaced.
 
     A source without a positive weight is left out, and a weight without documents is shared among the others. A null
     source is weighed under the key None. Texts are not looked at, and repeated rows each take a place.
@@ -100,7 +101,10 @@ def mix_sources(
     sources = sorted(sizes, key=lambda source: (source is None, source))
     slots = cycle_slots(turns_per_cycle([weights[source] for source in sources]))
     cycle = max(1, sum(map(len, slots)))
-    blocks = math.ceil(sum(sizes.values()) / block_documents) if blocks is None else blocks
+    if blocks is None:
+        last_blocks = [(sizes[source] - 1) // block_documents for source in sources]
+        ends = [last // len(own) * cycle + own[last % len(own)] + 1 for last, own in zip(last_blocks, slots)]
+        blocks = max(ends, default=0)
     whole_cycles, rest = divmod(blocks, cycle)
     wanted = [(whole_cycles * len(own) + bisect_left(own, rest)) * block_documents for own in slots]
     shares = [(number, name, sizes[name], len(slots[number]), wanted[number]) for number, name in enumerate(sources)]

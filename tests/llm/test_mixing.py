@@ -58,6 +58,16 @@ def test_the_stream_is_fair_gapless_and_repeats_only_exhausted_sources(docs, set
     assert_same_rows(mix_sources(docs.repartition(3), weights, block_documents=3, blocks=60), before)
 
 
+@pytest.mark.parametrize("temperature", [1, 2])
+def test_the_stream_ends_with_the_block_that_reads_the_last_unread_document(spark, temperature):
+    sources = ["large"] * 190 + [f"small{number}" for number in range(19)] * 20
+    docs = table(spark, [{"doc_id": n, "source": source} for n, source in enumerate(sources)], DOCUMENTS)
+    stream = rows_of(mix_sources(docs, tempered_weights(docs, temperature)), "position", "doc_id", "epoch")
+    assert sorted(doc_id for _, doc_id, epoch in stream if epoch == 0) == list(range(len(sources)))
+    assert [position for position, _, _ in stream] == list(range(len(stream)))
+    assert any(epoch == 0 for _, _, epoch in stream[-8:])
+
+
 def test_the_many_repeats_of_a_tiny_source_are_made_by_several_tasks(docs):
     stream = mix_sources(docs, {None: 1}, blocks=2000).withColumn("task", F.spark_partition_id())
     positions, tasks = zip(*rows_of(stream, "position", "task"))
