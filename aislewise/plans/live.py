@@ -3,14 +3,15 @@
 Given the same ``out`` again, a job goes on from where it stopped.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.operators.filters import EVERYTHING, Selection
 from aislewise.operators.quality import USUAL, Thresholds
-from aislewise.session import output_folder
+from aislewise.session import output_folder, small_tasks
 from aislewise.sources.tables import Tables
 from aislewise.sources.topics import ParquetTopic
 from aislewise.streaming.alerts import AnomalyAlerts
@@ -27,6 +28,11 @@ def _fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).stream("order_facts")
 
 
+def _catch_up(start: Callable[[DataFrame], StreamingQuery], facts: DataFrame) -> None:
+    with small_tasks(facts.sparkSession):
+        start(facts).awaitTermination()
+
+
 def stream_live_dashboard(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, out: str | None = None
 ) -> DataFrame:
@@ -77,21 +83,21 @@ def stream_paced_intake(
 def stream_top_products(spark: SparkSession, data_dir: str, limit: int = 10, out: str | None = None) -> DataFrame:
     """The best-selling names of every department."""
     view = TopProducts(output_folder(spark, out) / "top_products", limit)
-    view.start(_fact_stream(spark, data_dir)).awaitTermination()
+    _catch_up(view.start, _fact_stream(spark, data_dir))
     return view.read()
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Exact orders, lines, customers and average basket per day."""
     view = DailyKpis(output_folder(spark, out) / "daily_kpis")
-    view.start(_fact_stream(spark, data_dir)).awaitTermination()
+    _catch_up(view.start, _fact_stream(spark, data_dir))
     return view.read()
 
 
 def stream_ingest_throughput(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lines ingested per minute."""
     view = Throughput(output_folder(spark, out) / "throughput")
-    view.start(_fact_stream(spark, data_dir)).awaitTermination()
+    _catch_up(view.start, _fact_stream(spark, data_dir))
     return view.read()
 
 
@@ -99,7 +105,7 @@ def stream_product_stats(spark: SparkSession, data_dir: str, out: str | None = N
     """The product mart, kept current without recomputing it."""
     warehouse = Warehouse(output_folder(spark, out))
     view = ProductStats(warehouse.folder / "product_stats", warehouse.marts)
-    view.start(_fact_stream(spark, data_dir)).awaitTermination()
+    _catch_up(view.start, Tables(spark, data_dir).stream("order_facts", bytes_per_task=view.BATCH_BYTES_PER_TASK))
     return warehouse.marts.read("product_stats").drop("updated_at")
 
 
@@ -108,5 +114,5 @@ def stream_anomaly_alerts(
 ) -> DataFrame:
     """Every basket and customer that passed its threshold, and when."""
     view = AnomalyAlerts(output_folder(spark, out) / "alerts", thresholds)
-    view.start(_fact_stream(spark, data_dir)).awaitTermination()
+    _catch_up(view.start, _fact_stream(spark, data_dir))
     return view.read()

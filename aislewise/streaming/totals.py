@@ -86,6 +86,9 @@ class DailyKpis:
 class ProductStats:
     """The product mart, upserted for the products that each micro-batch touches."""
 
+    # Each line touches about two groups, and a task holds all its groups of a micro-batch, so backlogs are cut finely.
+    BATCH_BYTES_PER_TASK = 4 << 20
+
     _SUMS = ("line_count", "reorders", "positions")
 
     def __init__(self, folder: Folder, marts: MartStore):
@@ -109,12 +112,16 @@ class ProductStats:
 
     def _handle(self, groups: DataFrame, batch: str) -> None:
         order, user, spelling = (F.col(name).isNotNull() for name in ("order_id", "user_id", "product_name"))
-        products = groups.groupBy("product_id").agg(
-            F.min(F.when(spelling, F.struct(*PRODUCT_TEXTS))).alias("texts"),
+        # The minimum of the texts comes second, because taking it over all groups would sort them.
+        spellings = groups.groupBy("product_id", *PRODUCT_TEXTS).agg(
             *[F.max(F.when(~(order | user | spelling), F.col(name))).alias(name) for name in self._SUMS],
             F.count_if(F.col("is_new") & user).alias("customer_count"),
             F.count_if(F.col("is_new") & order).alias("order_count"),
         )
+        products = spellings.groupBy("product_id").agg(
+            F.min(F.when(spelling, F.struct(*PRODUCT_TEXTS))).alias("texts"),
+            *[F.sum(name).alias(name) for name in (*self._SUMS, "customer_count", "order_count")],
+        )
         with cached(products):
             merged = {"texts": F.least("texts", "stored.texts"), **plus_stored(["customer_count", "order_count"])}
             self._totals.upsert(with_stored(products, self._totals).withColumns(merged).drop("stored"), batch, few=True)
