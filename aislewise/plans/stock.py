@@ -8,7 +8,7 @@ from aislewise.functions.times import utc_now
 from aislewise.operators import stock
 from aislewise.operators.stock import USUAL_POLICY, RecentDays, StockPolicy
 from aislewise.plans.demand import demand_week_ahead
-from aislewise.session import output_folder
+from aislewise.session import output_folder, small_tasks
 from aislewise.sources.tables import Tables
 from aislewise.sources.versions import Snapshot
 from aislewise.streaming.stockouts import StockoutAlerts
@@ -42,5 +42,6 @@ def replenishment_plan(
 def stream_stockout_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream sales, counts and deliveries, and return every period in which a product was out of stock."""
     alerts = StockoutAlerts(output_folder(spark, out) / "stockouts")
-    alerts.start(*map(Tables(spark, data_dir).stream, _INPUTS)).awaitTermination()
+    with small_tasks(spark):
+        alerts.start(*map(Tables(spark, data_dir).stream, _INPUTS)).awaitTermination()
     return alerts.read()

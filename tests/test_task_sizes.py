@@ -3,8 +3,8 @@
 import pytest
 
 from aislewise import session
-from aislewise.plans import live
-from aislewise.schemas import FACTS
+from aislewise.plans import live, stock
+from aislewise.schemas import FACTS, TABLES
 from aislewise.streaming import runner, totals
 from tests.support import Feed, fact, rows_of
 
@@ -47,3 +47,11 @@ def test_the_live_product_mart_takes_a_backlog_in_bounded_batches(spark, folder,
     batches = tasks_at_calls(monkeypatch, runner, "scratch_scope", feed)
     assert rows_of(live.stream_product_stats(spark, folder.path), "line_count", "order_count") == [(FILES * 50, FILES)]
     assert len(batches) == 2
+
+
+def test_stockouts_are_worked_out_in_small_tasks(spark, folder, feed, monkeypatch):
+    for name in ("stock_levels", "deliveries"):
+        Feed(folder / f"{name}.parquet", TABLES[name]).add([])
+    tasks = tasks_at_calls(monkeypatch, runner, "scratch_scope", feed)
+    assert stock.stream_stockout_alerts(spark, folder.path).isEmpty()
+    assert tasks == [FILES]
