@@ -5,6 +5,7 @@ import pytest
 from aislewise import session
 from aislewise.plans import live, stock
 from aislewise.schemas import FACTS, TABLES
+from aislewise.sources.fact_table import FactTable
 from aislewise.streaming import runner, totals
 from tests.support import Feed, fact, rows_of
 
@@ -55,3 +56,9 @@ def test_stockouts_are_worked_out_in_small_tasks(spark, folder, feed, monkeypatc
     tasks = tasks_at_calls(monkeypatch, runner, "scratch_scope", feed)
     assert stock.stream_stockout_alerts(spark, folder.path).isEmpty()
     assert tasks == [FILES]
+
+
+def test_a_large_batch_is_sorted_and_stored_by_small_tasks(folder, feed):
+    facts = FactTable(folder / "facts")
+    facts.append(feed.read(), "history")
+    assert (len(facts.read().inputFiles()), facts.read().count()) == (FILES, FILES * 50)
