@@ -4,10 +4,10 @@ import pytest
 
 from aislewise import session
 from aislewise.plans import live, stock
-from aislewise.schemas import FACTS, TABLES
+from aislewise.schemas import FACTS, PRODUCT_TEXTS, TABLES, UNKNOWN_TEXT
 from aislewise.sources.fact_table import FactTable
 from aislewise.streaming import runner, totals
-from tests.support import Feed, fact, rows_of
+from tests.support import Feed, fact, rows_of, small_catalog
 
 FILES = 12
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -62,3 +62,11 @@ def test_a_large_batch_is_sorted_and_stored_by_small_tasks(folder, feed):
     facts = FactTable(folder / "facts")
     facts.append(feed.read(), "history")
     assert (len(facts.read().inputFiles()), facts.read().count()) == (FILES, FILES * 50)
+
+
+def test_a_repair_is_sorted_and_stored_by_small_tasks(spark, folder, feed):
+    facts, unknown = FactTable(folder / "facts"), dict.fromkeys(["Banana", "fruit", "produce"], UNKNOWN_TEXT)
+    facts.append(feed.read().replace(unknown, subset=list(PRODUCT_TEXTS)), "history")
+    facts.repair_unknown_products(small_catalog(spark).dimension())
+    assert sum("/repairs/" in path for path in facts.read().inputFiles()) == FILES
+    assert rows_of(facts.read(), "product_name") == [("Banana",)] * FILES * 50
