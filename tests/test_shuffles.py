@@ -4,7 +4,7 @@ import re
 
 from aislewise.operators import marts
 from aislewise.schemas import FACTS
-from tests.support import fact, plan_of, rows_of, table
+from tests.support import fact, plan_of, rows_of, rows_scanned, table
 
 
 def shuffles(rows):
@@ -25,3 +25,10 @@ def test_a_busy_customer_is_divided_and_still_counted_exactly(spark, as_if_huge)
     tastes = marts.customer_tastes(table(spark, [*lines, fact(user_id=2)], FACTS))
     assert len(shuffles(tastes)) == 2
     assert rows_of(tastes) == [(1, ["produce", "dairy", "bakery"], list("afhgb")), (2, ["produce"], ["Banana"])]
+
+
+def test_only_shared_orders_have_their_size_looked_up(spark):
+    lines = [fact(order_id=number) for number in range(50)] + [fact(order_id=0, user_id=7)] * 2
+    totals = marts.customer_totals(table(spark, lines, FACTS))
+    assert sorted((row.user_id, row.weighted_basket) for row in totals.collect()) == [(7, 3.0), (100, 1.04)]
+    assert rows_scanned(totals) == 51 + 1
