@@ -3,8 +3,10 @@
 import re
 
 from aislewise.operators import marts
+from aislewise.operators.joins import lookup_join
 from aislewise.schemas import FACTS
-from tests.support import fact, plan_of, rows_of, rows_scanned, table
+from aislewise.session import materialize
+from tests.support import assert_same_rows, fact, plan_of, rows_of, rows_scanned, table
 
 
 def shuffles(rows):
@@ -32,3 +34,18 @@ def test_only_shared_orders_have_their_size_looked_up(spark):
     totals = marts.customer_totals(table(spark, lines, FACTS))
     assert sorted((row.user_id, row.weighted_basket) for row in totals.collect()) == [(7, 3.0), (100, 1.04)]
     assert rows_scanned(totals) == 51 + 1
+
+
+def test_changed_profiles_are_found_without_joining_every_line_by_its_order(spark, as_if_huge, monkeypatch):
+    pairs = [(1, 1), (1, 2), (2, 2), (2, 3), (3, 3)]
+    facts = materialize(table(spark, [fact(order_id=order, user_id=user) for order, user in pairs] * 20, FACTS))
+    expected, joined = marts.customer_profiles(facts).where("user_id < 3"), []
+
+    def counting_join(rows, lookup, on, *rest):
+        if on == "order_id":
+            joined.append(rows.count())
+        return lookup_join(rows, lookup, on, *rest)
+
+    monkeypatch.setattr(marts, "lookup_join", counting_join)
+    assert_same_rows(marts.profiles_changed_by(facts, facts.where("user_id = 1")), expected)
+    assert max(joined) == len(pairs)
