@@ -3,9 +3,11 @@
 import pytest
 
 from aislewise import session
+from aislewise.operators import marts
 from aislewise.plans import live, stock
 from aislewise.schemas import FACTS, PRODUCT_TEXTS, TABLES, UNKNOWN_TEXT
 from aislewise.sources.fact_table import FactTable
+from aislewise.sources.mart_store import MartStore
 from aislewise.streaming import runner, totals
 from tests.support import Feed, fact, rows_of, small_catalog
 
@@ -70,3 +72,9 @@ def test_a_repair_is_sorted_and_stored_by_small_tasks(spark, folder, feed):
     facts.repair_unknown_products(small_catalog(spark).dimension())
     assert sum("/repairs/" in path for path in facts.read().inputFiles()) == FILES
     assert rows_of(facts.read(), "product_name") == [("Banana",)] * FILES * 50
+
+
+def test_marts_are_refreshed_in_small_tasks(folder, feed, monkeypatch):
+    tasks = tasks_at_calls(monkeypatch, marts, "materialize", feed)
+    counts = MartStore(folder / "marts").refresh(feed.read(), names=["customer_profiles"])
+    assert set(tasks) == {FILES} and counts["customer_profiles"].inserted == FILES
