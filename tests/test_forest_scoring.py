@@ -47,3 +47,11 @@ def test_answers_are_listed_where_they_are_scored(spark, shop, loaded):
     best = sorted(rows_of(scored, "product_id", "probability"), key=lambda row: -round(row[1], 10))[:6]
     assert rows_of(answers, "product_ids") == [([product for product, _ in best],)]
     assert "collect_list" not in plan_of(answers)
+
+
+def test_a_loaded_forest_scores_whole_batches_exactly_as_the_fitted_one(spark, training, loaded):
+    base = training.examples.select(*BASE_FEATURES)
+    rows = base.union(spark.createDataFrame([(None,) * 5, (float("nan"),) * 5], base.schema.toNullable()))
+    in_batches, by_row = (model.as_trained().score(rows) for model in (loaded, training.model))
+    assert rows_of(in_batches.fillna(-1)) == rows_of(by_row.fillna(-1))
+    assert "ArrowEvalPython" in plan_of(in_batches)
