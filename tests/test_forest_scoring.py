@@ -55,3 +55,12 @@ def test_a_loaded_forest_scores_whole_batches_exactly_as_the_fitted_one(spark, t
     in_batches, by_row = (model.as_trained().score(rows) for model in (loaded, training.model))
     assert rows_of(in_batches.fillna(-1)) == rows_of(by_row.fillna(-1))
     assert "ArrowEvalPython" in plan_of(in_batches)
+
+
+def test_rows_that_no_threshold_parts_are_scored_once():
+    above = {"order_count": np.array([-np.inf, 2, 2]), "product_lines": np.array([-np.inf, -np.inf, 5])}
+    up_to = {"order_count": np.array([2, np.inf, np.inf]), "product_lines": np.array([np.inf, 5, np.inf])}
+    leaves = Leaves(above, up_to, np.array([0.25, 0.5, 1]), tree_count=1)
+    customers, products = (pa.StructArray.from_arrays([np.arange(9.0)], [name]) for name in above)
+    assert leaves.probabilities(customers, products).tolist() == [[0.25] * 9] * 3 + [[0.5] * 6 + [1] * 3] * 6
+    assert [len(leaves.reached(rows)[0]) for rows in (customers, products)] == [2, 2]
