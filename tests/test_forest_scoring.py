@@ -39,6 +39,14 @@ def loaded(spark, training, tmp_path_factory):
     return ReorderModel.load(folder)
 
 
+def test_remembering_the_nodes_of_each_row_changes_no_score(shop, training, monkeypatch):
+    usual = reorder_model.RandomForestClassifier
+    monkeypatch.setattr(reorder_model, "RandomForestClassifier", lambda **given: usual(**given).setCacheNodeIds(False))
+    from_the_root = reorder_model.train(*shop, TrainingSettings(trees=7, rows_per_leaf=2))
+    assert training.model.forest.getCacheNodeIds()
+    assert rows_of(training.examples) == rows_of(from_the_root.examples)
+
+
 def test_answers_are_listed_where_they_are_scored(spark, shop, loaded):
     profiles, products = shop
     answers = recommend.answer_requests(table(spark, [(1, at("05-01 00:00:00"), "3", 6)], REQUESTS), loaded, *shop)
