@@ -11,7 +11,7 @@ from aislewise.ml.examples import ExampleRules
 from aislewise.ml.reorder_model import labelled_examples
 from aislewise.plans import marts_sql, training, training_sql
 from tests.odd_tables import odd_facts, write_tables
-from tests.support import records_of, rows_of, run_sql, table
+from tests.support import plan_of, records_of, rows_of, run_sql, table
 
 PRODUCTS = "product_id long, product_name string, line_count long, avg_cart_position double"
 SCORED = "label int, probability double, split_name string"
@@ -149,3 +149,15 @@ class TestMetrics:
     def test_the_confusion_matrix_lists_empty_cells_too(self, spark):
         cells = metrics.confusion_matrix(table(spark, [(0, 0.7, "test")] * 2, SCORED))
         assert rows_of(cells) == [(0, 0, "tn", 0), (0, 1, "fp", 2), (1, 0, "fn", 0), (1, 1, "tp", 0)]
+
+
+def test_popular_negatives_are_drawn_from_the_names_left_without_copying_the_pool(spark, products):
+    profiles = customers(spark, 200, ["e", "x", "", "e"])
+    tickets = [sampling.ticket(42, f"draw_{number}", "user_id") for number in range(3)]
+    expected = []
+    for user, *numbers in profiles.select("user_id", *tickets).collect():
+        left = ["a", "b", "c", "g"]
+        expected += [(user, draw, left.pop(number % len(left))) for draw, number in enumerate(numbers, 1)]
+    drawn = examples.popular_negatives(profiles, products, ExampleRules(popular_draws=3))
+    assert rows_of(drawn, "user_id", "draw_no", "product_name") == expected
+    assert "array_except" not in plan_of(drawn)
