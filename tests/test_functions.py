@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions import text, times
 from aislewise.functions.ratios import rounded_percent, rounded_ratio
-from tests.support import at, table
+from tests.support import at, plan_of, rows_of, table
 
 
 def evaluate(spark, expression, schema, rows):
@@ -66,3 +66,11 @@ def test_csv_fields(spark):
 
 def test_split_list_strips_only_spaces(spark):
     assert evaluate(spark, text.split_list(F.col("s")), "s string", [(" a ,, ,\tb,a",)]) == [["a", "\tb", "a"]]
+
+
+def test_ratios_are_exact_on_both_sides_of_the_switch_to_wide_numbers(spark):
+    pairs = [(top, bottom) for top in (-2675, 0, 2675, 2665, 10**16, 10**16 + 1, 2**63 - 1) for bottom in (1000, 2**60)]
+    rows = table(spark, pairs, "top long, bottom long").repartition(1)
+    ratios = rows.withColumn("ratio", rounded_ratio(F.col("top"), F.col("bottom")))
+    assert rows_of(ratios) == sorted((a, b, float(round(Fraction(100 * a, b))) / 100) for a, b in pairs)
+    assert "as bigint) * 100" in plan_of(ratios)
