@@ -1,12 +1,14 @@
 """The forest's fit and its two ways of scoring, on a few made-up customers and products."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aislewise.ml import recommend, reorder_model
-from aislewise.ml.block_scoring import Leaves
+from aislewise.ml.block_scoring import Leaves, rank_blocks
 from aislewise.ml.features import BASE_FEATURES
 from aislewise.ml.reorder_model import ReorderModel, TrainingSettings
 from aislewise.schemas import REQUESTS
@@ -72,3 +74,20 @@ def test_rows_that_no_threshold_parts_are_scored_once():
     customers, products = (pa.StructArray.from_arrays([np.arange(9.0)], [name]) for name in above)
     assert leaves.probabilities(customers, products).tolist() == [[0.25] * 9] * 3 + [[0.5] * 6 + [1] * 3] * 6
     assert [len(leaves.reached(rows)[0]) for rows in (customers, products)] == [2, 2]
+
+
+def test_a_pool_of_ties_is_listed_by_product_id_without_sorting_all_pairs():
+    bounds = ({name: np.array([end]) for name in ("order_count", "product_lines")} for end in (-np.inf, np.inf))
+    leaves = Leaves(*bounds, np.array([0.5]), tree_count=1)
+    customers = [{"user_id": n, "order_count": 1.0, "top_products": ["p1", "elsewhere"]} for n in range(200)]
+    pool = [{"product_id": n, "product_name": f"p{n // 2}", "product_lines": 1.0} for n in reversed(range(1000))]
+    block = pa.record_batch({"customers": [customers], "pool": [pool]})
+    tracemalloc.start()
+    try:
+        (ranked,) = rank_blocks([block], leaves, length=5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rows_of(ranked) == [(n, [0, 1, 4, 5, 6], [0.5] * 5) for n in range(200)]
+    bytes_of_scores = len(customers) * len(pool) * 8
+    assert peak < 2 * bytes_of_scores
