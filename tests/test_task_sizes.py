@@ -1,15 +1,19 @@
 """More input makes more tasks, not larger ones."""
 
+from threading import Lock
+
 import pytest
 
 from aislewise import session
 from aislewise.operators import marts
-from aislewise.plans import live, stock
+from aislewise.plans import live, stock, training
 from aislewise.schemas import FACTS, PRODUCT_TEXTS, TABLES, UNKNOWN_TEXT
 from aislewise.sources.fact_table import FactTable
+from aislewise.sources.folders import Folder
 from aislewise.sources.mart_store import MartStore
 from aislewise.streaming import runner, totals
 from tests.support import Feed, fact, rows_of, small_catalog
+from tests.test_shuffles import shuffles
 
 FILES = 12
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -78,3 +82,26 @@ def test_marts_are_refreshed_in_small_tasks(folder, feed, monkeypatch):
     tasks = tasks_at_calls(monkeypatch, marts, "materialize", feed)
     counts = MartStore(folder / "marts").refresh(feed.read(), names=["customer_profiles"])
     assert set(tasks) == {FILES} and counts["customer_profiles"].inserted == FILES
+
+
+@pytest.fixture
+def stored_steps(feed, monkeypatch):
+    """Notes how many tasks would read the feed, and how many would group it, whenever a step is stored."""
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", session.estimated_bytes(feed.read()) // FILES)
+    tasks, write_rows, printing_plan = set(), Folder.write_rows, Lock()
+
+    def noting(*arguments):
+        with printing_plan:
+            ((_, grouping),) = shuffles(feed.read().groupBy("user_id").count())
+        tasks.add((feed.read().rdd.getNumPartitions(), grouping))
+        write_rows(*arguments)
+
+    monkeypatch.setattr(Folder, "write_rows", noting)
+    return tasks
+
+
+def test_the_marts_of_a_model_are_grouped_by_more_tasks_as_the_facts_grow(spark, folder, feed, stored_steps):
+    profiles, _ = training.warehouse_with_model_marts(spark, folder.path).model_marts()
+    assert rows_of(profiles, "line_count") == [(50,)] * FILES
+    assert stored_steps == {(FILES, FILES)}
+    assert shuffles(feed.read().groupBy("user_id").count()) == [("user_id", 4)]
