@@ -6,7 +6,7 @@ import pytest
 
 from aislewise import session
 from aislewise.operators import marts
-from aislewise.plans import live, stock, training
+from aislewise.plans import live, recommendations, stock, training
 from aislewise.schemas import FACTS, PRODUCT_TEXTS, TABLES, UNKNOWN_TEXT
 from aislewise.sources.fact_table import FactTable
 from aislewise.sources.folders import Folder
@@ -105,3 +105,9 @@ def test_the_marts_of_a_model_are_grouped_by_more_tasks_as_the_facts_grow(spark,
     assert rows_of(profiles, "line_count") == [(50,)] * FILES
     assert stored_steps == {(FILES, FILES)}
     assert shuffles(feed.read().groupBy("user_id").count()) == [("user_id", 4)]
+
+
+def test_candidates_come_from_more_tasks_as_the_facts_grow(spark, folder, stored_steps):
+    # The only product is everyone's favourite.
+    assert recommendations.recommendation_candidates(spark, folder.path).isEmpty()
+    assert stored_steps == {(FILES, FILES)}
