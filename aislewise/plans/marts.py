@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators import marts, sketches
 from aislewise.operators.requests import look_up_customers
-from aislewise.session import output_folder
+from aislewise.session import materialize, output_folder, tasks_sized_for
 from aislewise.sources import profile_documents
 from aislewise.sources.tables import Tables
 
@@ -65,9 +65,11 @@ def popular_products(
 
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile behind each submitted customer id."""
-    requests = Tables(spark, data_dir).read("recommendation_requests")
-    return look_up_customers(requests, customer_profiles(spark, data_dir))
+    """The profile behind each submitted customer id. The answers are stored, so that small tasks compute them."""
+    tables = Tables(spark, data_dir)
+    requests = tables.read("recommendation_requests")
+    with tasks_sized_for(tables.facts()):
+        return materialize(look_up_customers(requests, customer_profiles(spark, data_dir)))
 
 
 def profile_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

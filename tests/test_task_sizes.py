@@ -7,12 +7,13 @@ import pytest
 from aislewise import session
 from aislewise.operators import marts
 from aislewise.plans import live, recommendations, stock, training
+from aislewise.plans.marts import customer_lookup
 from aislewise.schemas import FACTS, PRODUCT_TEXTS, TABLES, UNKNOWN_TEXT
 from aislewise.sources.fact_table import FactTable
 from aislewise.sources.folders import Folder
 from aislewise.sources.mart_store import MartStore
 from aislewise.streaming import runner, totals
-from tests.support import Feed, fact, rows_of, small_catalog
+from tests.support import Feed, at, fact, rows_of, small_catalog
 from tests.test_shuffles import shuffles
 
 FILES = 12
@@ -111,3 +112,11 @@ def test_candidates_come_from_more_tasks_as_the_facts_grow(spark, folder, stored
     # The only product is everyone's favourite.
     assert recommendations.recommendation_candidates(spark, folder.path).isEmpty()
     assert stored_steps == {(FILES, FILES)}
+
+
+def test_customers_are_looked_up_by_more_tasks_as_the_facts_grow(spark, folder, stored_steps):
+    requests = Feed(folder / "recommendation_requests.parquet", TABLES["recommendation_requests"])
+    requests.add([(1, at("05-01 00:00:00"), "3", 5), (2, at("05-01 00:00:00"), "99", 5)])
+    stored_steps.clear()
+    assert rows_of(customer_lookup(spark, folder.path), "request_id", "line_count") == [(1, 50), (2, None)]
+    assert stored_steps == {(FILES, FILES)}
