@@ -49,3 +49,12 @@ def test_changed_profiles_are_found_without_joining_every_line_by_its_order(spar
     monkeypatch.setattr(marts, "lookup_join", counting_join)
     assert_same_rows(marts.profiles_changed_by(facts, facts.where("user_id = 1")), expected)
     assert max(joined) == len(pairs)
+
+
+def test_more_lines_do_not_multiply_the_tasks_that_merge_a_busy_customer(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(marts, "LINES_PER_TASK", 10)
+    busy = [fact(user_id=-1, product_name=name) for name in "abcdefgh" * 7 + "hhhg"]
+    tastes = marts.customer_tastes(table(spark, busy + [fact(user_id=number) for number in range(30)], FACTS))
+    assert sorted(shuffles(tastes)) == [("user_id", spark.sparkContext.defaultParallelism), ("user_id", 9)]
+    others = [(number, ["produce"], ["Banana"]) for number in range(30)]
+    assert rows_of(tastes) == [(-1, ["produce"], list("hgabc")), *others]

@@ -34,3 +34,16 @@ def test_rankings_are_exact_across_portions_and_shares(monkeypatch):
     rankings = [batch for share in shares for batch in tallies.rank_lines(share.to_batches(7), LIMITS)]
     merged = pa.Table.from_batches(tallies.merge_rankings(rankings, LIMITS))
     assert {user: lists for user, *lists in rows_of(merged, "user_id", *LIMITS)} == expected()
+
+
+def test_busy_customers_are_merged_whatever_their_id(spark, as_if_huge):
+    tastes = marts.customer_tastes(table(spark, LINES, "user_id long, department string, product_name string"))
+    rows = rows_of(tastes)
+    assert len(rows) == 4 and {user: lists for user, *lists in rows} == expected()
+
+
+def test_whole_rankings_are_passed_on_before_the_next_batch_is_read():
+    (whole,) = tallies.rank_lines([pa.record_batch(list(map(list, zip(*LINES))), ["user_id", *LIMITS])], LIMITS)
+    batches = iter([whole.append_column("is_share", [False] * len(whole))] * 3)
+    assert next(tallies.merge_shares(batches, LIMITS)) == whole
+    assert len(list(batches)) == 2
